@@ -1,0 +1,190 @@
+"""A blacklist gate that also honours the additions and removals that staff make while it runs.
+
+Edits cut a user's timeline into spells. A spell that begins with an addition drops everything.
+Any other admits clicks up to the first batch that raises a counter to the threshold or beyond.
+Counters hold admitted clicks only and never reset, so a pardoned user can trip again at once.
+
+That makes each spell depend on the user's earlier ones. Only this one step is sequential, and it
+sees just the few batches that can decide a ban; everything else is joins and aggregations.
+Times in this module are epoch seconds of batch starts.
+"""
+
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from footfall.functions.times import ceil_time
+from footfall.operators.bans import COUNTER_KEY, DEFAULT_RULE, BanRule, batched_clicks
+from footfall.operators.joins import lookup
+from footfall.sinks import keyed
+from footfall.sinks.keyed import Commit, KeyedStore, KeyedTable
+from footfall.streaming.gate import COUNTERS
+from footfall.streaming.runner import StreamRun, into_store
+
+# A user's clicks are dropped from `blocked_from` on; null means that a ban was lifted.
+BANS = KeyedTable("bans", "user_id string, blocked_from bigint", {"blocked_from": keyed.replace})
+APPLIED_EDITS = KeyedTable(
+    "applied_edits",
+    "edit_id bigint, edited_at timestamp, user_id string, banned boolean, spell bigint",
+)
+VERDICTS = KeyedTable(
+    "verdicts",
+    "user_id string, admitted_count bigint, dropped_count bigint",
+    {"admitted_count": keyed.add, "dropped_count": keyed.add},
+)
+CLOCK = KeyedTable("clock", "last_batch bigint", {"last_batch": F.max})
+
+_BEGINNING = -(2**62)
+
+
+def open_store(spark: SparkSession, path: str) -> KeyedStore:
+    return KeyedStore(spark, path, (COUNTERS, BANS, APPLIED_EDITS, VERDICTS, CLOCK))
+
+
+def start_edited_gate(
+    messages: DataFrame,
+    read_edits: Callable[[], DataFrame],
+    banned: DataFrame,
+    store: KeyedStore,
+    run: StreamRun,
+    rule: BanRule = DEFAULT_RULE,
+) -> StreamingQuery:
+    """Keep each user's admitted and dropped clicks. Edits are read anew for every micro-batch."""
+    if store.is_empty():
+        with store.commit() as commit:
+            users = banned.select("user_id").distinct()
+            commit.write(BANS, users.withColumn("blocked_from", F.lit(_BEGINNING)))
+
+    def update(batch: DataFrame, commit: Commit) -> None:
+        tallies = (
+            batched_clicks(batch, rule)
+            .groupBy(*COUNTER_KEY, F.unix_seconds("batch_start").alias("batch"))
+            .agg(F.count("*").alias("clicks"))
+        )
+        tallies = commit.scratch(tallies)
+        edits = _take_due_edits(read_edits(), tallies, commit, rule)
+        spells = _spells(commit.before.read(BANS), edits)
+        placed = commit.scratch(_place_in_spells(tallies, spells))
+        counters = commit.before.matching(COUNTERS, tallies, COUNTER_KEY)
+        trips = commit.scratch(_find_trips(placed.where("NOT banned"), counters, rule.threshold))
+        _record_verdicts(placed, trips, commit)
+        _record_bans(edits, trips, commit, rule)
+
+    return into_store(messages, store, update, run)
+
+
+def _take_due_edits(
+    edits: DataFrame, tallies: DataFrame, commit: Commit, rule: BanRule
+) -> DataFrame:
+    """Advance the clock, and record the unapplied edits it has reached with their first batch."""
+    clock = commit.before.read(CLOCK).agg(F.max("last_batch")).first()[0]
+    reached = commit.write(CLOCK, tallies.agg(F.max("batch").alias("last_batch"))).first()[0]
+    # An edit that shows up late cannot reach back into batches that have been judged.
+    first_open = _BEGINNING if clock is None else clock + rule.interval_seconds
+    due_at = F.unix_seconds(ceil_time("edited_at", rule.interval_seconds))
+    due = (
+        edits.where("edit_kind IN ('add', 'remove') AND user_id IS NOT NULL")
+        .withColumn("banned", F.col("edit_kind") == "add")
+        .withColumn("spell", F.greatest(due_at, F.lit(first_open)))
+        .where(F.col("spell") <= F.lit(reached))
+        .join(commit.before.read(APPLIED_EDITS), "edit_id", "left_anti")
+    )
+    return commit.write(APPLIED_EDITS, due)
+
+
+def _spells(bans: DataFrame, edits: DataFrame) -> DataFrame:
+    """Where spells begin. A standing ban counts as an addition that precedes every edit."""
+    standing = bans.dropna().selectExpr("user_id", "blocked_from AS spell", "true AS banned")
+    return (
+        edits.unionByName(standing, allowMissingColumns=True)
+        .groupBy("user_id", "spell")
+        .agg(F.max_by("banned", F.struct("edited_at", "edit_id")).alias("banned"))
+    )
+
+
+def _place_in_spells(tallies: DataFrame, spells: DataFrame) -> DataFrame:
+    """Add each tally's `spell`, and whether that spell began `banned`."""
+    # A user's timeline has at most two rows per batch, however much the user clicks.
+    batches = lookup(tallies, spells, "user_id", "left_semi").select("user_id", "batch").distinct()
+    so_far = Window.partitionBy("user_id").orderBy("batch")
+    timeline = (
+        spells.selectExpr("user_id", "spell AS batch", "struct(spell, banned) AS begun")
+        .unionByName(batches, allowMissingColumns=True)
+        .withColumn("current", F.max("begun").over(so_far))
+        .where("begun IS NULL")
+        .select("user_id", "batch", "current.*")
+    )
+    placed = lookup(tallies, timeline, ["user_id", "batch"], "left")
+    return placed.fillna({"spell": _BEGINNING, "banned": False})
+
+
+def _find_trips(tallies: DataFrame, counters: DataFrame, threshold: int) -> DataFrame:
+    """The `trip_batch` of every spell in which the stream bans the user."""
+    counter = Window.partitionBy(COUNTER_KEY)
+    in_spell = Window.partitionBy(*COUNTER_KEY, "spell").orderBy("batch")
+    stored = F.zeroifnull("click_count")
+    # Only counters that can get to the threshold matter, and only until one spell takes them there.
+    decisive = (
+        tallies.join(counters, COUNTER_KEY, "left")
+        .withColumns({"stored": stored, "possible": stored + F.sum("clicks").over(counter)})
+        .where(F.col("possible") >= threshold)
+        .withColumn("certain", F.col("stored") + F.sum("clicks").over(in_spell))
+        .where(F.col("certain") - F.col("clicks") < F.greatest(F.lit(threshold), stored + 1))
+    )
+    deadlines = (
+        decisive.where(F.col("certain") >= threshold)
+        .groupBy("user_id", "spell")
+        .agg(F.min("batch").alias("deadline"))
+    )
+    decisive = lookup(decisive, deadlines, ["user_id", "spell"], "left").where(
+        "deadline IS NULL OR batch <= deadline"
+    )
+
+    def replay(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        user, admitted, trip = None, {}, None
+        for chunk in chunks:
+            trips = []
+            for row in chunk.itertuples():
+                if row.user_id != user:
+                    user, admitted, trip = row.user_id, {}, None
+                tripped = trip is not None and trip.spell == row.spell
+                if tripped and row.batch > trip.batch:
+                    continue
+                key = (row.click_day, row.ad_id)
+                admitted[key] = admitted.get(key, row.stored) + row.clicks
+                if admitted[key] >= threshold and not tripped:
+                    trip = row
+                    trips.append((user, row.spell, row.batch))
+            yield pd.DataFrame(trips, columns=["user_id", "spell", "trip_batch"])
+
+    return (
+        decisive.select(*COUNTER_KEY, "spell", "batch", "clicks", "stored")
+        .repartition("user_id")
+        .sortWithinPartitions("user_id", "batch")
+        .mapInPandas(replay, "user_id string, spell bigint, trip_batch bigint")
+    )
+
+
+def _record_verdicts(placed: DataFrame, trips: DataFrame, commit: Commit) -> None:
+    passes = F.expr("NOT banned AND (trip_batch IS NULL OR batch <= trip_batch)")
+    judged = lookup(placed, trips, ["user_id", "spell"], "left")
+    admitted = F.when(passes, F.col("clicks")).otherwise(0)
+    counters = judged.where(passes).groupBy(COUNTER_KEY).agg(F.sum("clicks").alias("click_count"))
+    verdicts = judged.groupBy("user_id").agg(
+        F.sum(admitted).alias("admitted_count"),
+        F.sum(F.col("clicks") - admitted).alias("dropped_count"),
+    )
+    commit.write(COUNTERS, counters)
+    commit.write(VERDICTS, verdicts)
+
+
+def _record_bans(edits: DataFrame, trips: DataFrame, commit: Commit, rule: BanRule) -> None:
+    """Store the outcome of each changed user's last edit or trip."""
+    by_staff = edits.withColumn("blocked_from", F.when(F.col("banned"), F.col("spell")))
+    by_stream = trips.withColumn("blocked_from", F.col("trip_batch") + rule.interval_seconds)
+    order = F.struct("spell", "trip_batch", "edited_at", "edit_id")
+    changes = by_staff.unionByName(by_stream, allowMissingColumns=True).groupBy("user_id")
+    commit.write(BANS, changes.agg(F.max_by("blocked_from", order).alias("blocked_from")))
