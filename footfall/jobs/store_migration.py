@@ -6,15 +6,16 @@ from pyspark.sql import functions as F
 from footfall.operators import serving
 from footfall.operators.leaderboards import area_boards, area_totals
 from footfall.sinks.keyed import KeyedStore
+from footfall.sinks.serving import ServingStore
 from footfall.streaming.gate import BLACKLIST, COUNTERS
 from footfall.streaming.outputs import CITY_COUNTS, LEADERBOARDS
 
 
-def export_dump(store: KeyedStore, path: str) -> None:
-    """Write an ad store's counters, city counts and bans to a new folder as serving entries."""
+def export_store(store: KeyedStore, target: ServingStore) -> None:
+    """Copy all of an ad store's counts, bans and leaderboards, as is needed after a backfill."""
     tables = store.snapshot()
-    parts = (tables.read(table) for table in (COUNTERS, CITY_COUNTS, BLACKLIST))
-    serving.export_entries(*parts).write.parquet(path)
+    entries = serving.export_entries(*map(tables.read, (COUNTERS, CITY_COUNTS, BLACKLIST)))
+    target.put(entries.union(serving.leaderboard_entries(tables.read(LEADERBOARDS))))
 
 
 def import_dump(entries: DataFrame, store: KeyedStore, quarantine_path: str) -> DataFrame:

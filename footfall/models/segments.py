@@ -25,7 +25,8 @@ def segment_users(actions: DataFrame, segments: int = 5, seed: int = 1) -> DataF
     if points.isEmpty():
         return users.withColumn("segment_id", F.lit(0))
 
-    clustering = KMeans(k=segments, weightCol="count", seed=seed, maxIter=40, tol=0.01)
+    # Unlike the block solver, the row solver copes with fewer distinct points than segments.
+    clustering = KMeans(k=segments, weightCol="count", seed=seed, maxIter=40, tol=0.01, solver="row")
     model = clustering.fit(points.withColumn("features", point))
     activity = [centre.sum() for centre in model.clusterCenters()]
     by_activity = sorted(range(len(activity)), key=activity.__getitem__)

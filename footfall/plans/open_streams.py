@@ -112,7 +112,7 @@ def stream_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     store = KeyedStore(spark, replay.path("store"), [outputs.CITY_COUNTS])
     feed = AppendLog(spark, replay.path("feed"), counts.CHANGE_FEED_SCHEMA)
     counts.start_change_feed(replay.messages(), store, feed, replay.run).awaitTermination()
-    return feed.read()
+    return counts.updates_per_batch(feed.read())
 
 
 STREAM_RUNNING_COUNTS_SQL = f"""

@@ -138,7 +138,7 @@ def city_ratio_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """)
 
 
-CATEGORY_CITY_REMARKS_SQL = f"""
+CITY_RATIO_SQL = f"""
 WITH city_clicks AS (
     SELECT click_category_id AS category_id, city_name
     FROM user_visit_action JOIN city_info USING (city_id) WHERE click_category_id <> -1)

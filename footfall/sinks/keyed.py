@@ -190,6 +190,12 @@ class KeyedStore:
         live = {span.name for span in self._spans()}
         return [f"{self.folder.path}/{name}" for name in self.folder.names() if name not in live]
 
+    def seed(self, table: KeyedTable, rows: DataFrame) -> None:
+        """Give a table its starting rows. If it was ever written, as on a restart, do nothing."""
+        if not self.snapshot().has(table):
+            with self.commit() as commit:
+                commit.write(table, rows)
+
     @contextmanager
     def commit(self, position: Position | None = None) -> Iterator[Commit]:
         """Merge what the block writes into the tables, all at once or not at all."""

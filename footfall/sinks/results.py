@@ -72,35 +72,31 @@ class JdbcResults(ResultDatabase):
     parallel, and the database then copies it into the result table in a single statement.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        url: str,
-        options: Mapping[str, str] | None = None,
-        text_type: str = "VARCHAR(4000)",
-    ):
+    def __init__(self, spark: SparkSession, url: str, options: Mapping[str, str] | None = None):
         self.spark = spark
         self.url = url
         self.options = {"batchsize": "10000", "numPartitions": "16", **(options or {})}
-        self.text_type = text_type
 
     def append(self, table: ResultTable, rows: DataFrame) -> None:
         rows = table.by_position(rows)
-        # A task that is lost after its commit runs again; fixed row ids let the copy drop its twin.
+        # A task that is lost after its commit stages its rows again. The twins share a row id but
+        # not a copy id, which comes from the JVM because Spark's own randomness repeats on retry.
         numbered = materialize(rows.withColumn("row_id", F.monotonically_increasing_id()), "rows")
-        staging = f"staging_{uuid.uuid4().hex}"
+        copy_id = F.xxhash64(F.reflect(F.lit("java.util.UUID"), F.lit("randomUUID")))
+        staged, staging = numbered.withColumn("copy_id", copy_id), f"staging_{uuid.uuid4().hex}"
         self._write(rows.limit(0), table.name, "ignore")
-        self._write(numbered.limit(0), staging, "error")
+        self._write(staged.limit(0), staging, "error")
         with closing(self._connect()) as connection:
             statement = connection.createStatement()
             quote = connection.getMetaData().getIdentifierQuoteString()
-            columns = ", ".join(f"{quote}{column}{quote}" for column in rows.columns)
+            *values, row, copy = (f"{quote}{column}{quote}" for column in staged.columns)
             try:
-                self._write(numbered, staging, "append")
-                statement.executeUpdate(
-                    f"INSERT INTO {table.name} "
-                    f"SELECT {columns} FROM (SELECT DISTINCT * FROM {staging}) staged"
-                )
+                self._write(staged, staging, "append")
+                statement.executeUpdate(f"""
+                    INSERT INTO {table.name} SELECT {", ".join(values)} FROM {staging}
+                    JOIN (SELECT {row} AS kept_row, MIN({copy}) AS kept_copy
+                          FROM {staging} GROUP BY {row}) kept
+                    ON {row} = kept_row AND {copy} = kept_copy""")
             finally:
                 statement.executeUpdate(f"DROP TABLE {staging}")
 
@@ -109,11 +105,7 @@ class JdbcResults(ResultDatabase):
         return table.by_position(rows)
 
     def _write(self, rows: DataFrame, name: str, mode: str) -> None:
-        writer = rows.write
-        texts = [f"{column} {self.text_type}" for column, kind in rows.dtypes if kind == "string"]
-        if texts:
-            writer = writer.option("createTableColumnTypes", ", ".join(texts))
-        writer.jdbc(self.url, name, mode=mode, properties=self.options)
+        rows.write.jdbc(self.url, name, mode=mode, properties=self.options)
 
     def _connect(self):
         java = self.spark.sparkContext._jvm.java

@@ -76,3 +76,10 @@ class FolderServingStore:
 
     def read(self) -> DataFrame:
         return self._store.read(ENTRIES)
+
+
+def open_serving_store(spark: SparkSession, location: str) -> ServingStore:
+    """The serving store at a Redis URL or in a folder."""
+    if location.startswith(("redis://", "rediss://")):
+        return RedisServingStore.from_url(location)
+    return FolderServingStore(spark, location)

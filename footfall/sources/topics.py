@@ -6,6 +6,7 @@ is committed to its checkpoint; `start_at` only matters for a checkpoint's first
 
 from dataclasses import dataclass, field
 from typing import Literal, Protocol
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -137,6 +138,18 @@ class TextTopic:
         )
 
 
+def open_topic(address: str, start_at: StartAt | None = None) -> Topic:
+    """The topic at `kafka://<servers>/<topic>[?group=<id>]`, `text:<folder>` or a Parquet path."""
+    start = {"start_at": start_at} if start_at else {}
+    if address.startswith("kafka://"):
+        url = urlsplit(address)
+        group = dict(parse_qsl(url.query)).get("group")
+        return KafkaTopic(url.netloc, url.path.strip("/") or AD_LOG.name, group, **start)
+    if address.startswith("text:"):
+        return TextTopic(address.removeprefix("text:"), **start)
+    return ParquetTopic(address, **start)
+
+
 def _skip_backlog(messages: DataFrame, topic: Topic, checkpoint: Folder) -> DataFrame:
     """Leave out what the topic held at the checkpoint's first start, also on later starts."""
     start = checkpoint / "start"

@@ -55,6 +55,13 @@ def start_change_feed(
     return into_store(messages, store, update, run)
 
 
+def updates_per_batch(feed: DataFrame) -> DataFrame:
+    """The change feed with the parts of any batch that spanned two micro-batches joined again."""
+    return feed.groupBy(*CITY_COUNT_KEY, "batch_start").agg(
+        F.sum("batch_clicks").alias("batch_clicks"), F.max("running_count").alias("running_count")
+    )
+
+
 def start_arrival_counts(messages: DataFrame, store: KeyedStore, run: StreamRun) -> StreamingQuery:
     """Keep `ARRIVALS`: each day and area's clicks, and their longest delay, by day of arrival."""
     delay = F.unix_millis("arrived_at") - F.unix_millis("event_time")

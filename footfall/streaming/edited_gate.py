@@ -53,10 +53,7 @@ def start_edited_gate(
     rule: BanRule = DEFAULT_RULE,
 ) -> StreamingQuery:
     """Keep each user's admitted and dropped clicks. Edits are read anew for every micro-batch."""
-    if store.is_empty():
-        with store.commit() as commit:
-            users = banned.select("user_id").distinct()
-            commit.write(BANS, users.withColumn("blocked_from", F.lit(_BEGINNING)))
+    store.seed(BANS, banned.select("user_id", F.lit(_BEGINNING).alias("blocked_from")).distinct())
 
     def update(batch: DataFrame, commit: Commit) -> None:
         tallies = (

@@ -54,22 +54,16 @@ Output = Callable[[GatedBatch, Commit], None]
 
 
 def seed(store: KeyedStore, banned: DataFrame | None, entries: DataFrame | None = None) -> None:
-    """Load a starting blacklist, and the counters in a serving-store dump, into a new store.
-
-    A store that is in use already is left alone, so every start of a job may call this.
-    """
-    if not store.is_empty():
-        return
-    with store.commit() as commit:
-        if banned is not None:
-            commit.write(BLACKLIST, bans.starting_blacklist(banned))
-        if entries is not None:
-            counters = entries.select(
-                store_keys.counter_day().alias("click_day"),
-                "store_field",
-                store_keys.stored_count().alias("click_count"),
-            )
-            commit.write(INHERITED_COUNTERS, counters.dropna())
+    """Load a starting blacklist, and the counters in a serving-store dump, unless done before."""
+    if banned is not None:
+        store.seed(BLACKLIST, bans.starting_blacklist(banned))
+    if entries is not None:
+        counters = entries.select(
+            store_keys.counter_day().alias("click_day"),
+            "store_field",
+            store_keys.stored_count().alias("click_count"),
+        )
+        store.seed(INHERITED_COUNTERS, counters.dropna())
 
 
 def stored_counters(tables: Snapshot, rows: DataFrame) -> DataFrame:

@@ -27,11 +27,9 @@ def start_counter_increments(
     messages: DataFrame, entries: DataFrame, store: KeyedStore, run: StreamRun
 ) -> StreamingQuery:
     """Add every click once to `SERVED_COUNTERS`, which starts as the counters among `entries`."""
-    if store.is_empty():
-        counters = entries.where(F.col("store_key").startswith(store_keys.COUNTER_KEY_PREFIX))
-        counters = counters.withColumn("click_count", store_keys.stored_count()).dropna()
-        with store.commit() as commit:
-            commit.write(SERVED_COUNTERS, counters)
+    counters = entries.where(F.col("store_key").startswith(store_keys.COUNTER_KEY_PREFIX))
+    counters = counters.withColumn("click_count", store_keys.stored_count())
+    store.seed(SERVED_COUNTERS, counters.dropna())
 
     def update(batch: DataFrame, commit: Commit) -> None:
         commit.write(SERVED_COUNTERS, count_clicks(batch, ["store_key", "store_field"]))
@@ -49,12 +47,8 @@ def start_city_count_upserts(
 
     The table starts as the city counts among `entries`.
     """
-    if store.is_empty():
-        loaded = entries.where(F.col("store_key") == store_keys.CITY_COUNT_KEY)
-        with store.commit() as commit:
-            commit.write(
-                SERVED_CITY_COUNTS, loaded.selectExpr("*", "true AS loaded", "false AS counted")
-            )
+    loaded = entries.where(F.col("store_key") == store_keys.CITY_COUNT_KEY)
+    store.seed(SERVED_CITY_COUNTS, loaded.selectExpr("*", "true AS loaded", "false AS counted"))
     totals = (
         parse_clicks(messages)
         .groupBy(store_keys.city_count_field().alias("store_field"))
