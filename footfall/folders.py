@@ -26,6 +26,9 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def is_file(self) -> bool:
+        return self._file_system.isFile(self._hadoop_path)
+
     def names(self) -> list[str]:
         """The entries that Spark's readers would see, in name order."""
         if not self.exists():

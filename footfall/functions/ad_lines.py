@@ -26,9 +26,13 @@ def reject_reason(line: Column) -> Column:
     )
 
 
-def click_fields(line: Column) -> list[Column]:
-    """The columns `event_time`, `area`, `city`, `user_id` and `ad_id` of a click line."""
-    fields = F.split(line, " ", len(TEXT_FIELDS) + 2)
+def split_fields(line: Column) -> Column:
+    """A line's first five fields as an array, followed by the unsplit rest if there is any."""
+    return F.split(line, " ", len(TEXT_FIELDS) + 2)
+
+
+def click_fields(fields: Column) -> list[Column]:
+    """The columns `event_time`, `area`, `city`, `user_id` and `ad_id` of a split click line."""
     event_time = F.timestamp_millis(F.get(fields, 0).try_cast("bigint")).alias("event_time")
     texts = (F.get(fields, place).alias(name) for place, name in enumerate(TEXT_FIELDS, start=1))
     return [event_time, *texts]
@@ -40,7 +44,6 @@ def click_line() -> Column:
 
 
 def fits_one_line() -> Column:
-    """Whether the row's click survives being written as one line and parsed again."""
-    line = click_line()
+    """Whether the row's click makes one line of exactly five fields."""
     complete = F.col("event_time").isNotNull() & F.concat(*TEXT_FIELDS).isNotNull()
-    return complete & line.rlike(r"\A[0-9]{1,13}(?: [^ \r\n]*){3} [^ \r\n]+\z")
+    return complete & click_line().rlike(r"\A[0-9]{1,13}(?: [^ \r\n]*){4}\z")

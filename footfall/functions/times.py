@@ -22,7 +22,9 @@ def exact_date(text: Column | str) -> Column:
 
 def exact_time(text: Column | str) -> Column:
     """The UTC instant that the text spells exactly as yyyy-MM-dd HH:mm:ss, else null."""
-    return F.when(matches(text, _TIME_SHAPE), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+    column = F.col(text) if isinstance(text, str) else text
+    since_epoch = column.try_cast("timestamp_ntz") - F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    return F.when(matches(column, _TIME_SHAPE), F.timestamp_seconds(since_epoch.cast("bigint")))
 
 
 def day_of(instant: Column | str, zone: str = UTC) -> Column:

@@ -13,7 +13,7 @@ from footfall.sources.topics import Topic
 from footfall.streaming import gate, outputs
 from footfall.streaming.runner import StreamRun
 
-_OUTPUTS = (outputs.keep_rejects, outputs.upsert_city_counts, outputs.upsert_leaderboards)
+_OUTPUTS = (outputs.keep_rejects, outputs.upsert_counts_and_leaderboards)
 
 
 def start(
@@ -37,8 +37,8 @@ def start(
     messages = topic.subscribe(store.spark, run.checkpoint)
     if strict:
         messages = fail_on_malformed(messages)
-    served = [outputs.serve_changes(serving)] if serving else []
-    return gate.start_gate(messages, store, [*_OUTPUTS, *served], run, rule)
+    serve = outputs.serve_changes(serving) if serving else None
+    return gate.start_gate(messages, store, _OUTPUTS, run, rule, afterwards=serve)
 
 
 def backfill(
@@ -51,9 +51,8 @@ def backfill(
     clicks = bans.batched_clicks(archive, rule)
     with store.rebuild() as commit:
         blacklist = commit.write(gate.BLACKLIST, bans.replay_blacklist(clicks, banned, rule))
-        whole_log = gate.GatedBatch(archive, bans.judge(clicks, blacklist), rule)
-        for output in (gate.add_counters, *_OUTPUTS):
-            output(whole_log, commit)
+        whole_log = gate.GatedBatch(archive, bans.screen(clicks, blacklist), rule)
+        gate.write_outputs(whole_log, commit, [gate.add_counters, *_OUTPUTS])
 
 
 def read_entries(store: KeyedStore) -> DataFrame:

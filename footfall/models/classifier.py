@@ -21,7 +21,8 @@ def fit(examples: DataFrame, traits: Sequence[str], label: str) -> PipelineModel
     cells = examples.groupBy(*traits, F.col(label).cast("double").alias("label")).count()
     # One blank example of each outcome keeps the fit defined when history lacks either.
     prior = examples.sparkSession.sql("VALUES (0D, 1L), (1D, 1L) AS prior(label, count)")
-    cells = materialize(cells.unionByName(prior, allowMissingColumns=True), "examples")
+    cells = cells.unionByName(prior, allowMissingColumns=True).orderBy(*traits, "label", "count")
+    cells = materialize(cells, "examples")
     hasher = FeatureHasher(
         inputCols=list(traits), categoricalCols=list(traits), numFeatures=4096, outputCol="features"
     )

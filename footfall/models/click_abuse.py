@@ -26,9 +26,9 @@ def early_cases(clicks: DataFrame, first: int = 5, rule: BanRule = DEFAULT_RULE)
 
     Its traits describe only the `first` clicks to arrive; `reaches_threshold` is the outcome.
     """
-    arrival = F.row_number().over(Window.partitionBy(COUNTER_KEY).orderBy("arrived_at", "message_id"))
+    by_arrival = Window.partitionBy(COUNTER_KEY).orderBy("arrived_at", "message_id")
     openings = (
-        clicks.withColumn("place", arrival)
+        clicks.withColumn("place", F.row_number().over(by_arrival))
         .where(F.col("place") <= first)
         .groupBy(COUNTER_KEY)
         .agg(

@@ -19,7 +19,9 @@ from footfall.operators.products import product_clicks
 from footfall.operators.ranking import rank_all, top_k
 
 _EVERYONE = NO_CLICK
-_EVERYONE_WEIGHT = 0.01
+# Weights and scores are whole numbers, so the order in which Spark adds them cannot flip a tie.
+_UNIT = 1_000_000
+_EVERYONE_WEIGHT = _UNIT // 100
 _PAGE_SIZE = 16
 
 
@@ -63,7 +65,7 @@ def _audiences(history: DataFrame, favourites: int) -> DataFrame:
         .groupBy("user_id", F.col("category_id").alias("audience"))
         .agg(F.sum("clicks").alias("clicks"))
     )
-    weight = F.col("clicks") / F.sum("clicks").over(Window.partitionBy("user_id"))
+    weight = F.ceil(F.col("clicks") / F.sum("clicks").over(Window.partitionBy("user_id")) * _UNIT)
     chosen = top_k(interests, favourites, ["clicks"], "audience", "place", ["user_id"])
     everyone = history.select("user_id", F.lit(_EVERYONE), F.lit(_EVERYONE_WEIGHT)).distinct()
     return chosen.select("user_id", "audience", weight.alias("weight")).union(everyone)
@@ -82,5 +84,5 @@ def _rankings(history: DataFrame, members: DataFrame) -> DataFrame:
         "audience",
         F.ceil(F.col("place") / _PAGE_SIZE).alias("page"),
         "product_id",
-        (F.col("reach") / F.col("size")).alias("share"),
+        F.ceil(F.col("reach") / F.col("size") * _UNIT**2).alias("share"),
     )

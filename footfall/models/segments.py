@@ -21,12 +21,14 @@ def segment_users(actions: DataFrame, segments: int = 5, seed: int = 1) -> DataF
     users = materialize(users, "users")
     counts = [f"{kind}_count" for kind in _KINDS]
     point = array_to_vector(F.array(*map(F.log1p, counts)))
-    points = materialize(users.groupBy(counts).count(), "points")
+    points = materialize(users.groupBy(counts).count().orderBy(counts), "points")
     if points.isEmpty():
         return users.withColumn("segment_id", F.lit(0))
 
     # Unlike the block solver, the row solver copes with fewer distinct points than segments.
-    clustering = KMeans(k=segments, weightCol="count", seed=seed, maxIter=40, tol=0.01, solver="row")
+    clustering = KMeans(
+        k=segments, weightCol="count", seed=seed, maxIter=40, tol=0.01, solver="row"
+    )
     model = clustering.fit(points.withColumn("features", point))
     activity = [centre.sum() for centre in model.clusterCenters()]
     by_activity = sorted(range(len(activity)), key=activity.__getitem__)

@@ -6,34 +6,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.actions import CLICK, ID_LISTS, NO_CLICK, ORDER, PAY, action_kind
+from footfall.functions.evaluation import evaluated_once
 from footfall.functions.text import non_empty, tokens
 from footfall.functions.times import exact_date, exact_time
 
 STAGE_COUNTS = ("click_count", "order_count", "pay_count")
 
 
-def _conversion_problem() -> Column:
-    return F.when(exact_date("action_date").isNull(), "bad_date").when(
-        exact_time("action_time").isNull(), "bad_time"
-    )
-
-
 def convert_types(actions: DataFrame) -> DataFrame:
     """The actions whose date and time convert, with real dates, arrays, and null for no click."""
-    return actions.where(_conversion_problem().isNull()).withColumns(
-        {
-            "action_date": exact_date("action_date"),
-            "action_time": exact_time("action_time"),
-            "click_category_id": F.nullif("click_category_id", F.lit(NO_CLICK)),
-            "click_product_id": F.nullif("click_product_id", F.lit(NO_CLICK)),
-            **{name: tokens(name) for name in ID_LISTS},
-        }
+    clicked = ("click_category_id", "click_product_id")
+    return (
+        actions.withColumn("action_date", evaluated_once(exact_date("action_date")))
+        .withColumn("action_time", evaluated_once(exact_time("action_time")))
+        .dropna(subset=["action_date", "action_time"])
+        .withColumns({name: F.nullif(name, F.lit(NO_CLICK)) for name in clicked})
+        .withColumns({name: tokens(name) for name in ID_LISTS})
     )
 
 
 def unconvertible(actions: DataFrame) -> DataFrame:
     """The actions that `convert_types` leaves out, unchanged, with a `reason`."""
-    return actions.withColumn("reason", _conversion_problem()).where("reason IS NOT NULL")
+    bad_date, bad_time = exact_date("action_date").isNull(), exact_time("action_time").isNull()
+    reason = F.when(bad_date, "bad_date").otherwise("bad_time")
+    return actions.where(bad_date | bad_time).withColumn("reason", reason)
 
 
 def daily_kind_mix(actions: DataFrame) -> DataFrame:

@@ -9,17 +9,21 @@ from footfall.functions.ad_lines import (
     fits_one_line,
     is_click_line,
     reject_reason,
+    split_fields,
 )
+from footfall.functions.evaluation import evaluated_once
 from footfall.functions.times import UTC, day_of
 
 
 def parse_clicks(messages: DataFrame, zone: str = UTC) -> DataFrame:
     """One typed click per well-formed message, with its calendar day in the given time zone."""
     line = F.col("raw_line")
-    event_time, *texts = click_fields(line)
+    event_time, *texts = click_fields(F.col("fields"))
     day = day_of(event_time, zone).alias("click_day")
-    return messages.where(is_click_line(line)).select(
-        "message_id", "arrived_at", event_time, day, *texts
+    return (
+        messages.where(is_click_line(line))
+        .withColumn("fields", evaluated_once(split_fields(line)))
+        .select("message_id", "arrived_at", event_time, day, *texts)
     )
 
 

@@ -1,4 +1,4 @@
-"""Batch reports on ad clicks, for advertisers and for the staff who review bans."""
+"""Batch reports on ad clicks, for advertisers and for the staff who look after bans."""
 
 from collections.abc import Sequence
 
@@ -49,10 +49,10 @@ def regional_rollup(clicks: DataFrame) -> DataFrame:
     return totals.select("grain", *levels, "click_count", "user_count")
 
 
-def blocked_clicks(judged: DataFrame) -> DataFrame:
+def blocked_clicks(screened: DataFrame) -> DataFrame:
     """Per day and ad: clean clicks, admitted clicks of users banned later, and blocked clicks."""
     admitted, offender = F.col("admitted"), F.col("ban_batch").isNotNull()
-    return judged.groupBy("click_day", "ad_id").agg(
+    return screened.groupBy("click_day", "ad_id").agg(
         F.count_if(admitted & ~offender).alias("clean_count"),
         F.count_if(admitted & offender).alias("suspect_count"),
         F.count_if(~admitted).alias("blocked_count"),

@@ -17,6 +17,7 @@ from footfall.operators.ad_log import parse_clicks
 from footfall.operators.joins import lookup
 
 COUNTER_KEY = ["click_day", "user_id", "ad_id"]
+_USER_DAY = ["click_day", "user_id"]
 
 
 @dataclass(frozen=True)
@@ -74,19 +75,42 @@ def over_threshold(counters: DataFrame, rule: BanRule = DEFAULT_RULE) -> DataFra
     return counters.where(F.col("click_count") >= rule.threshold)
 
 
+def find_suspects(
+    clicks: DataFrame, banned: DataFrame, threshold: int, counters: DataFrame | None = None
+) -> DataFrame:
+    """The days and users, outside `banned`, that reach the threshold over all ads together.
+
+    Nobody else can reach it on one ad, and this count is far cheaper than one per ad and batch.
+    Write the result before joining it, so that Spark knows how small it is.
+    """
+    counts = clicks.select(*_USER_DAY, F.lit(1).alias("click_count"))
+    if counters is not None:
+        counts = counts.union(counters.select(counts.columns))
+    totals = counts.groupBy(_USER_DAY).agg(F.sum("click_count").alias("click_count"))
+    busy = totals.where(F.col("click_count") >= threshold)
+    return busy.join(banned, "user_id", "left_anti").select(_USER_DAY)
+
+
+def _suspect_counts(
+    clicks: DataFrame, suspects: DataFrame, counters: DataFrame | None = None
+) -> DataFrame:
+    if counters is not None:
+        counters = lookup(counters, suspects, _USER_DAY, "left_semi")
+    return running_counts(lookup(clicks, suspects, _USER_DAY, "left_semi"), COUNTER_KEY, counters)
+
+
 def new_bans(
-    clicks: DataFrame, banned: DataFrame, rule: BanRule, counters: DataFrame | None = None
+    clicks: DataFrame, suspects: DataFrame, threshold: int, counters: DataFrame | None = None
 ) -> DataFrame:
-    """The `ban_batch` of each user outside `banned` whose clicks bring a counter to the threshold.
+    """The `ban_batch` of each suspect whose clicks bring a counter to the threshold.
 
     Counting starts from `counters`, which ban nobody by themselves.
     """
     return (
-        running_counts(clicks, COUNTER_KEY, counters)
-        .where(F.col("running_count") >= rule.threshold)
+        _suspect_counts(clicks, suspects, counters)
+        .where(F.col("running_count") >= threshold)
         .groupBy("user_id")
         .agg(F.min("batch_start").alias("ban_batch"))
-        .join(banned, "user_id", "left_anti")
     )
 
 
@@ -98,20 +122,21 @@ def starting_blacklist(users: DataFrame) -> DataFrame:
 
 def replay_blacklist(clicks: DataFrame, banned: DataFrame, rule: BanRule) -> DataFrame:
     """The blacklist after a whole log, starting from the users in `banned`."""
-    return starting_blacklist(banned).unionByName(new_bans(clicks, banned, rule))
+    suspects = materialize(find_suspects(clicks, banned, rule.threshold), "suspects")
+    return starting_blacklist(banned).unionByName(new_bans(clicks, suspects, rule.threshold))
 
 
-def judge(clicks: DataFrame, blacklist: DataFrame) -> DataFrame:
+def screen(clicks: DataFrame, blacklist: DataFrame) -> DataFrame:
     """Add the user's `ban_batch`, if any, and whether the click is `admitted`."""
     listed = lookup(clicks, blacklist.withColumn("listed", F.lit(True)), "user_id", "left")
     in_time = F.coalesce(F.col("batch_start") <= F.col("ban_batch"), F.lit(False))
     return listed.withColumn("admitted", F.isnull("listed") | in_time).drop("listed")
 
 
-def judge_log(messages: DataFrame, banned: DataFrame, rule: BanRule = DEFAULT_RULE) -> DataFrame:
-    """Judge every click of an archived log as the stream would have."""
+def screen_log(messages: DataFrame, banned: DataFrame, rule: BanRule = DEFAULT_RULE) -> DataFrame:
+    """Screen every click of an archived log as the stream would have."""
     clicks = batched_clicks(messages, rule)
-    return judge(clicks, materialize(replay_blacklist(clicks, banned, rule), "blacklist"))
+    return screen(clicks, materialize(replay_blacklist(clicks, banned, rule), "blacklist"))
 
 
 def drop_users(clicks: DataFrame, users: DataFrame) -> DataFrame:
@@ -129,12 +154,12 @@ def sweep_thresholds(clicks: DataFrame, banned: DataFrame, thresholds: Sequence[
         F.min(F.when(F.col("running_count") >= level, F.col("batch_start"))).alias(f"at_{level}")
         for level in levels
     )
+    suspects = materialize(find_suspects(clicks, banned, levels[0]), "suspects")
     offenders = (
-        running_counts(clicks, COUNTER_KEY)
+        _suspect_counts(clicks, suspects)
         .where(F.col("running_count") >= levels[0])
         .groupBy("user_id")
         .agg(*first_reached)
-        .join(banned, "user_id", "left_anti")
     )
     before = banned.select("user_id").distinct().withColumn("banned_before", F.lit(True))
     listed = materialize(offenders.unionByName(before, allowMissingColumns=True), "offenders")
@@ -150,7 +175,7 @@ def sweep_thresholds(clicks: DataFrame, banned: DataFrame, thresholds: Sequence[
             dropped.alias("dropped_count"),
         )
 
-    judged = lookup(clicks.select("user_id", "batch_start"), listed, "user_id", "left")
-    clicks_and_users = judged.unionByName(listed, allowMissingColumns=True)
+    screened = lookup(clicks.select("user_id", "batch_start"), listed, "user_id", "left")
+    clicks_and_users = screened.unionByName(listed, allowMissingColumns=True)
     outcomes = clicks_and_users.agg(F.array(*map(outcome, levels)).alias("outcomes"))
     return outcomes.select(F.inline("outcomes"))

@@ -13,12 +13,14 @@ from footfall.functions.text import non_empty
 from footfall.operators.conditions import Conditions
 from footfall.operators.joins import lookup
 
+Bound = Column | str | int | None
+
 # Saved documents meet users on an age band: one per decade that a bound can name, one for all
 # younger or unknown ages, and one for all older ones.
 _LOWEST_BAND, _HIGHEST_BAND = -1, 100
 
 
-def within(value: Column, low: Column | str | int | None, high: Column | str | int | None) -> Column:
+def within(value: Column, low: Bound, high: Bound) -> Column:
     """Inclusive bounds, each off when null. A null value fails any bound that is on."""
     low, high = F.lit(low), F.lit(high)
     return (low.isNull() | (value >= low)) & (high.isNull() | (value <= high))
@@ -98,9 +100,9 @@ def narrowed_cohort_sizes(actions: DataFrame, users: DataFrame, documents: DataF
     documents = documents.where("is_valid")
     visits = actions.groupBy("session_id", "user_id", "action_date", "city_id").count()
     visits = lookup(visits, _session_matches(actions, documents), "session_id", "left")
-    user_test = _allows("professionals", F.col("professional")) & _allows("genders", F.col("gender"))
+    fits = _allows("professionals", F.col("professional")) & _allows("genders", F.col("gender"))
     lists = documents.select("condition_id", "cities", "keywords", "category_ids")
-    members = lookup(weigh_for_documents(visits, users, documents, user_test), lists, "condition_id")
+    members = lookup(weigh_for_documents(visits, users, documents, fits), lists, "condition_id")
     members = members.where(_allows("cities", F.col("city_id").cast("string")))
     for name in ("keywords", "category_ids"):
         matched = F.array_contains(f"{name}_matched", F.col("condition_id"))

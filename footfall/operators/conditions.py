@@ -48,6 +48,10 @@ class Conditions:
     page_flow: tuple[str, ...] = ()
 
 
+# What `DEFAULT_DOCUMENT` says.
+STANDARD = Conditions("2018-11-01", "2019-12-28", 20, 50, tuple("1234567"))
+
+
 def parse_documents(documents: DataFrame) -> DataFrame:
     """Turn `condition_id` and `params_json` into `is_valid`, four bounds and six lists.
 
@@ -81,7 +85,7 @@ def _listed(text: Column) -> Column:
     return F.when(F.size(values) > 0, values)
 
 
-def parse_document(spark: SparkSession, document: str = DEFAULT_DOCUMENT) -> Conditions:
+def parse_document(spark: SparkSession, document: str) -> Conditions:
     """Read one document by the same rules as saved ones. Raises `ValueError` if it is invalid."""
     table = spark.sql("VALUES (0, :text) AS given(condition_id, params_json)", {"text": document})
     parsed = parse_documents(table).first()

@@ -8,6 +8,8 @@ import math
 from itertools import count
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -96,7 +98,7 @@ def page_rank(
 
 
 def success_chances(
-    edges: DataFrame, tolerance: float = 1e-3, max_direct_nodes: int = 500
+    edges: DataFrame, tolerance: float = 1e-3, max_direct_nodes: int = 1500
 ) -> DataFrame:
     """For each `node`, the `chance` that a random walk from it ends in success.
 
@@ -114,21 +116,23 @@ def success_chances(
 
 
 def _solve_chances(moves: DataFrame) -> DataFrame:
-    rows = moves.collect()
-    place = {node: index for index, node in enumerate({row.source for row in rows})}
-    onward, success = np.zeros((len(place), len(place))), np.zeros(len(place))
-    for row in rows:
-        if row.target is not None:
-            onward[place[row.source], place[row.target]] += row.chance
-        elif row.success:
-            success[place[row.source]] += row.chance
-    can_succeed = success > 0
-    for _ in place:
-        can_succeed |= onward @ can_succeed > 0
-    chances = np.where(can_succeed, np.linalg.solve(np.eye(len(place)) - onward, success), 0.0)
-    solved = list(zip(place, chances.clip(0.0, 1.0).tolist()))
-    node_type = dict(moves.dtypes)["source"]
-    return moves.sparkSession.createDataFrame(solved, f"node {node_type}, chance double")
+    table = moves.toArrow()
+    nodes = pc.unique(table["source"])
+    size = len(nodes)
+    # Two columns after the nodes' own stand for a failed and a successful end.
+    ends = pc.add(table["success"].cast("int32"), size)
+    sources = pc.index_in(table["source"], nodes).to_numpy()
+    targets = pc.coalesce(pc.index_in(table["target"], nodes), ends).to_numpy()
+    matrix = np.zeros((size, size + 2))
+    np.add.at(matrix, (sources, targets), table["chance"].to_numpy())
+    onward, success = matrix[:, :size], matrix[:, -1]
+
+    hopeful = frontier = success > 0
+    while frontier.any():
+        frontier = onward[:, frontier].any(axis=1) & ~hopeful
+        hopeful = hopeful | frontier
+    chances = np.linalg.solve(np.eye(size) - onward, success).clip(0.0, 1.0) * hopeful
+    return moves.sparkSession.createDataFrame(pa.table({"node": nodes, "chance": chances}))
 
 
 def _iterate_chances(moves: DataFrame, tolerance: float) -> DataFrame:

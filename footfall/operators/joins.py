@@ -13,9 +13,9 @@ def lookup(
     Spark broadcasts `table` if it measures it as small. Otherwise adaptive execution splits hot
     keys over many tasks, but only if both sides come straight from a shuffle and nothing later
     relies on the join's partitioning. An aggregation on the join key, before or after, silently
-    turns that off; hiding the partitioning on all three edges of the join keeps it on.
+    turns that off; hiding how `table` and the result are partitioned keeps it on.
     """
-    return _hide_partitioning(_hide_partitioning(facts).join(_hide_partitioning(table), on, how))
+    return _hide_partitioning(facts.join(_hide_partitioning(table), on, how))
 
 
 def _hide_partitioning(rows: DataFrame) -> DataFrame:

@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.folders import materialize
 from footfall.functions.actions import is_product_click
 from footfall.functions.shares import LEADING_CITIES, city_remark, share_percent
 from footfall.operators.actions import STAGE_COUNTS, count_stages, weight_of
 from footfall.operators.joins import lookup
 from footfall.operators.ranking import dense_rank_all, top_dense_ranks
 
-AREA_PRODUCT = ("area", "product_id")
+AREA_PRODUCT = ["area", "product_id"]
 
 
 def product_clicks(actions: DataFrame) -> DataFrame:
@@ -60,10 +61,15 @@ def rank_area_products(located: DataFrame) -> DataFrame:
     return with_city_remark(dense_rank_all(groups, "click_count", "product_rank", ["area"]))
 
 
+def area_product_clicks(located: DataFrame) -> DataFrame:
+    """Clicks per area and product."""
+    return located.groupBy(*AREA_PRODUCT).agg(F.sum(weight_of(located)).alias("click_count"))
+
+
 def leading_area_products(located: DataFrame, ranks: int = 3) -> DataFrame:
-    """The products in each area's first `ranks` dense ranks, with their city remarks."""
-    groups = clicks_by_city(located, AREA_PRODUCT)
-    return with_city_remark(top_dense_ranks(groups, ranks, "click_count", "product_rank", ["area"]))
+    """The products in each area's first `ranks` dense ranks, with all ties."""
+    counts = area_product_clicks(located)
+    return top_dense_ranks(counts, ranks, "click_count", "product_rank", ["area"])
 
 
 def area_report(located: DataFrame, products: DataFrame, ranks: int = 3) -> DataFrame:
@@ -72,7 +78,11 @@ def area_report(located: DataFrame, products: DataFrame, ranks: int = 3) -> Data
     Names are added after ranking: a product that is missing from the catalogue takes its rank and
     then drops out, and one that is catalogued twice appears twice.
     """
-    named = lookup(leading_area_products(located, ranks), products, "product_id")
+    # A second narrow scan for the leaders' cities is cheaper than splitting every product by city.
+    leaders = materialize(leading_area_products(located, ranks), "leaders")
+    their_clicks = lookup(located, leaders, AREA_PRODUCT, "left_semi")
+    remarks = with_city_remark(clicks_by_city(their_clicks, AREA_PRODUCT))
+    named = lookup(remarks, products, "product_id")
     return named.select("area", "product_name", "click_count", "city_remark")
 
 

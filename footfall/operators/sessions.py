@@ -13,6 +13,7 @@ from footfall.functions.actions import (
     is_product_click,
     kind_counts,
 )
+from footfall.functions.evaluation import evaluated_once
 from footfall.functions.text import non_empty, normal_keyword, tokens
 from footfall.functions.times import day_of, exact_time
 from footfall.operators.joins import lookup
@@ -20,8 +21,8 @@ from footfall.operators.joins import lookup
 
 def timed_actions(actions: DataFrame) -> DataFrame:
     """The actions that belong to a session, with their time as the timestamp `at`."""
-    timed = actions.where(non_empty("session_id")).withColumn("at", exact_time("action_time"))
-    return timed.where(F.col("at").isNotNull())
+    at = evaluated_once(exact_time("action_time"))
+    return actions.where(non_empty("session_id")).withColumn("at", at).where("at IS NOT NULL")
 
 
 def summarize(actions: DataFrame) -> DataFrame:

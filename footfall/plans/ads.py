@@ -16,8 +16,8 @@ from footfall.sources.topics import TextTopic
 from footfall.streaming.outputs import CITY_COUNTS, open_ad_store
 
 
-def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bans.judge_log(*read_all(spark, data_dir, AD_LOG, BANNED_USERS))
+def _screened(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bans.screen_log(*read_all(spark, data_dir, AD_LOG, BANNED_USERS))
 
 
 def parse_ad_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +88,7 @@ DISTINCT_OFFENDERS_SQL = f"SELECT DISTINCT user_id FROM ({FILTER_CLICK_THRESHOLD
 
 def area_ad_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admitted clicks per day, area and ad."""
-    return count_clicks(_judged(spark, data_dir).where("admitted"), [*BOARD_KEY, "ad_id"])
+    return count_clicks(_screened(spark, data_dir).where("admitted"), [*BOARD_KEY, "ad_id"])
 
 
 AREA_AD_COUNTS_SQL = f"""
@@ -136,7 +136,7 @@ AD_BACKFILL_SQL = f"WITH {sql.RANKED_ADS} SELECT * FROM ranked_ads"
 
 def ad_click_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admitted clicks and clickers by day, area and city, with subtotals and a grand total."""
-    return ad_reports.regional_rollup(_judged(spark, data_dir).where("admitted"))
+    return ad_reports.regional_rollup(_screened(spark, data_dir).where("admitted"))
 
 
 AD_CLICK_ROLLUP_SQL = f"""
@@ -167,7 +167,7 @@ GROUP BY threshold"""
 
 def blocked_click_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and ad, the clean clicks, those of users banned later, and the blocked ones."""
-    return ad_reports.blocked_clicks(_judged(spark, data_dir))
+    return ad_reports.blocked_clicks(_screened(spark, data_dir))
 
 
 BLOCKED_CLICK_REPORT_SQL = f"""
@@ -237,7 +237,7 @@ def serving_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     messages, banned = read_all(spark, data_dir, AD_LOG, BANNED_USERS)
     clicks = bans.batched_clicks(messages)
     blacklist = materialize(bans.replay_blacklist(clicks, banned, DEFAULT_RULE), "blacklist")
-    admitted = bans.judge(clicks, blacklist).where("admitted")
+    admitted = bans.screen(clicks, blacklist).where("admitted")
     entries = serving.export_entries(
         count_clicks(admitted, COUNTER_KEY), count_clicks(admitted, CITY_COUNT_KEY), blacklist
     )

@@ -43,4 +43,5 @@ QUERIES: dict[str, Query] = {
 
 def sql_of(name: str) -> str | None:
     """The DuckDB SQL that states the named query's result, if SQL can."""
-    return getattr(inspect.getmodule(QUERIES[name]), f"{name.removesuffix('_sql').upper()}_SQL", None)
+    constant = name.removesuffix("_sql").upper() + "_SQL"
+    return getattr(inspect.getmodule(QUERIES[name]), constant, None)

@@ -8,7 +8,7 @@ from footfall.folders import scratch_folder
 from footfall.jobs import category_report
 from footfall.operators import categories
 from footfall.operators.cohorts import weigh_actions
-from footfall.operators.conditions import parse_document, parse_documents
+from footfall.operators.conditions import STANDARD, parse_documents
 from footfall.plans import sql
 from footfall.plans.inputs import Replay, read, read_all
 from footfall.sinks.results import open_results
@@ -21,7 +21,7 @@ _log = logging.getLogger(__name__)
 
 def category_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard cohort's ten leading categories by clicks, then orders, then payments."""
-    cohort = weigh_actions(*read_all(spark, data_dir, ACTIONS, USERS), parse_document(spark))
+    cohort = weigh_actions(*read_all(spark, data_dir, ACTIONS, USERS), STANDARD)
     return categories.top_categories(categories.category_counts(cohort))
 
 
@@ -30,7 +30,7 @@ CATEGORY_TOP10_SQL = f"WITH {sql.COHORT} {sql.top_categories('cohort')}"
 
 def category_session_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each of the cohort's ten leading categories, the ten sessions that clicked it most."""
-    _, sessions = category_report.rank_cohort(FolderSource(spark, data_dir), parse_document(spark))
+    _, sessions = category_report.rank_cohort(FolderSource(spark, data_dir), STANDARD)
     return sessions
 
 
@@ -79,7 +79,7 @@ def segment_category_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort's ten leading categories within each profession and gender."""
     segment = ["professional", "gender"]
     actions, users = read_all(spark, data_dir, ACTIONS, USERS)
-    cohort = weigh_actions(actions, users, parse_document(spark), by=segment)
+    cohort = weigh_actions(actions, users, STANDARD, by=segment)
     return categories.top_categories(categories.category_counts(cohort, segment), by=segment)
 
 

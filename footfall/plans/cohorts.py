@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators import cohorts
-from footfall.operators.conditions import Conditions, parse_document, parse_documents
+from footfall.operators.conditions import STANDARD, Conditions, parse_documents
 from footfall.plans import sql
 from footfall.plans.inputs import read, read_all
 from footfall.sources.schemas import ACTIONS, CONDITIONS, USERS
@@ -11,7 +11,7 @@ from footfall.sources.schemas import ACTIONS, CONDITIONS, USERS
 
 def cohort_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The actions of known users inside the standard date and age bounds."""
-    return cohorts.select_actions(*read_all(spark, data_dir, ACTIONS, USERS), parse_document(spark))
+    return cohorts.select_actions(*read_all(spark, data_dir, ACTIONS, USERS), STANDARD)
 
 
 COHORT_ACTIONS_SQL = f"WITH {sql.COHORT} SELECT * EXCLUDE (professional, gender) FROM cohort"
@@ -19,7 +19,7 @@ COHORT_ACTIONS_SQL = f"WITH {sql.COHORT} SELECT * EXCLUDE (professional, gender)
 
 def filter_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The actions inside the standard date bounds, whoever made them."""
-    return cohorts.in_date_range(read(spark, data_dir, ACTIONS), parse_document(spark))
+    return cohorts.in_date_range(read(spark, data_dir, ACTIONS), STANDARD)
 
 
 FILTER_DATE_RANGE_SQL = """
@@ -28,7 +28,7 @@ SELECT * FROM user_visit_action WHERE action_date BETWEEN '2018-11-01' AND '2019
 
 def filter_age_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user records inside the standard age bounds."""
-    return cohorts.in_age_range(read(spark, data_dir, USERS), parse_document(spark))
+    return cohorts.in_age_range(read(spark, data_dir, USERS), STANDARD)
 
 
 FILTER_AGE_RANGE_SQL = "SELECT * FROM user_info WHERE age BETWEEN 20 AND 50"

@@ -75,8 +75,8 @@ SELECT click_day, area, city, ad_id, count(*) AS click_count FROM admitted GROUP
 
 def area_ad_top3(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored JSON leaderboard of each day and area's three most-clicked ads."""
-    kept = (outputs.upsert_city_counts, outputs.upsert_leaderboards)
-    return _catch_up(Replay(spark, data_dir), *kept).read(outputs.LEADERBOARDS).drop("ads")
+    store = _catch_up(Replay(spark, data_dir), outputs.upsert_counts_and_leaderboards)
+    return store.read(outputs.LEADERBOARDS).drop("ads")
 
 
 AREA_AD_TOP3_SQL = f"WITH {sql.BOARDS} SELECT * FROM boards"

@@ -6,7 +6,6 @@ from footfall.folders import scratch_folder
 from footfall.jobs import analyst_views, area_report
 from footfall.operators import baskets, products
 from footfall.operators.joins import lookup
-from footfall.operators.products import AREA_PRODUCT
 from footfall.operators.ranking import top_k
 from footfall.plans import sql
 from footfall.plans.inputs import read, read_all
@@ -35,7 +34,7 @@ FROM ({sql.city_remarks("located", "area, product_id")})"""
 
 def area_product_dense_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product ids in each area's first three ranks, with all ties."""
-    return products.leading_area_products(_located(spark, data_dir)).drop("city_remark")
+    return products.leading_area_products(_located(spark, data_dir))
 
 
 AREA_PRODUCT_DENSE_RANK_SQL = f"""
@@ -76,7 +75,7 @@ WITH {sql.LOCATED} SELECT action_time, session_id, product_id, area, city_name F
 
 def area_product_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks per area and product id."""
-    return products.clicks_by_city(_located(spark, data_dir), AREA_PRODUCT).drop("cities")
+    return products.area_product_clicks(_located(spark, data_dir))
 
 
 AREA_PRODUCT_COUNTS_SQL = f"""

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.folders import Folder, OwnFolder, empty_table
+from footfall.operators.joins import lookup
 
 _VERSION = "_version"
 _POSITION_NOTE = "_position.json"
@@ -90,28 +91,34 @@ class Snapshot:
 
     def read(self, table: KeyedTable) -> DataFrame:
         """One row per key. Filters on key columns reach the Parquet scan."""
-        paths = self._paths(table)
-        if not paths:
-            return empty_table(self.spark, table.schema)
-        if len(paths) == 1 or not table.merge:
-            return self.spark.read.schema(table.schema).parquet(*paths)
-        changes = self.spark.read.schema(f"{table.schema}, {_VERSION} bigint").parquet(*paths)
-        columns = changes.columns[:-1]
-        keys = [column for column in columns if column not in table.merge]
-        values = [rule(column).alias(column) for column, rule in table.merge.items()]
-        return changes.groupBy(keys).agg(*values).select(columns)
+        return self._read(table, lambda changes: changes)
 
     def matching(self, table: KeyedTable, rows: DataFrame, keys: list[str]) -> DataFrame:
         """The table's rows that agree with any of `rows` on `keys`, the first of which is a day.
 
         The days, which the calendar keeps few, become a scan filter that skips all other history.
         """
-        stored = self.read(table)
-        if not self.has(table):
-            return stored
-        days = [day for (day,) in rows.select(keys[0]).distinct().collect()]
-        on_days = stored.where(F.col(keys[0]).isin(days))
-        return on_days.join(rows.select(keys).distinct(), keys, "left_semi").select(stored.columns)
+
+        def narrow(changes: DataFrame) -> DataFrame:
+            days = [day for (day,) in rows.select(keys[0]).distinct().collect()]
+            on_days = changes.where(F.col(keys[0]).isin(days))
+            if len(keys) == 1:
+                return on_days
+            return lookup(on_days, rows.select(keys).distinct(), keys, "left_semi")
+
+        return self._read(table, narrow)
+
+    def _read(self, table: KeyedTable, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        paths = self._paths(table)
+        if not paths:
+            return empty_table(self.spark, table.schema)
+        changes = self.spark.read.schema(f"{table.schema}, {_VERSION} bigint").parquet(*paths)
+        columns, rows = changes.columns[:-1], narrow(changes)
+        if table.merge and len(paths) > 1:
+            keys = [column for column in columns if column not in table.merge]
+            values = [rule(column).alias(column) for column, rule in table.merge.items()]
+            rows = rows.groupBy(keys).agg(*values)
+        return rows.selectExpr(*columns)
 
     def _paths(self, table: KeyedTable) -> list[str]:
         parts = (commit / table.name for commit in self._commits)

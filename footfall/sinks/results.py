@@ -76,6 +76,9 @@ class JdbcResults(ResultDatabase):
         self.spark = spark
         self.url = url
         self.options = {"batchsize": "10000", "numPartitions": "16", **(options or {})}
+        if url.startswith("jdbc:derby:"):
+            # Spark stores text in Derby as CLOB, which Derby cannot compare.
+            self.options.setdefault("pushDownPredicate", "false")
 
     def append(self, table: ResultTable, rows: DataFrame) -> None:
         rows = table.by_position(rows)

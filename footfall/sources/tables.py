@@ -1,10 +1,10 @@
 """Reading the declared tables from a folder of Parquet files or from a catalog database."""
 
-import re
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.folders import Folder
 from footfall.sources.schemas import Table
 
 
@@ -66,5 +66,7 @@ def stream_parquet(
     reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    # The file source refuses the path of a single file, but takes a glob that matches it.
-    return reader.parquet(re.sub(r"\.parquet$", ".{parquet}", path))
+    if Folder(spark, path).is_file():
+        # The file source refuses the path of a single file, but takes a glob that matches it.
+        path = f"{path[:-1]}[{path[-1]}]"
+    return reader.parquet(path)

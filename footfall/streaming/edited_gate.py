@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.functions.times import ceil_time
+from footfall.functions.times import HOUR, ceil_time
 from footfall.operators.bans import COUNTER_KEY, DEFAULT_RULE, BanRule, batched_clicks
 from footfall.operators.joins import lookup
 from footfall.sinks import keyed
@@ -79,7 +79,7 @@ def _take_due_edits(
     """Advance the clock, and record the unapplied edits it has reached with their first batch."""
     clock = commit.before.read(CLOCK).agg(F.max("last_batch")).first()[0]
     reached = commit.write(CLOCK, tallies.agg(F.max("batch").alias("last_batch"))).first()[0]
-    # An edit that shows up late cannot reach back into batches that have been judged.
+    # An edit that shows up late cannot reach back into batches that have been screened.
     first_open = _BEGINNING if clock is None else clock + rule.interval_seconds
     due_at = F.unix_seconds(ceil_time("edited_at", rule.interval_seconds))
     due = (
@@ -104,18 +104,25 @@ def _spells(bans: DataFrame, edits: DataFrame) -> DataFrame:
 
 def _place_in_spells(tallies: DataFrame, spells: DataFrame) -> DataFrame:
     """Add each tally's `spell`, and whether that spell began `banned`."""
-    # A user's timeline has at most two rows per batch, however much the user clicks.
-    batches = lookup(tallies, spells, "user_id", "left_semi").select("user_id", "batch").distinct()
-    so_far = Window.partitionBy("user_id").orderBy("batch")
+    # A user's timeline has one row per hour, however much the user clicks or is edited.
+    hour = F.floor(F.col("batch") / HOUR).alias("hour")
+    starts = spells.selectExpr("user_id", "spell AS batch", "struct(spell, banned) AS start")
+    earlier = Window.partitionBy("user_id").orderBy("hour")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
     timeline = (
-        spells.selectExpr("user_id", "spell AS batch", "struct(spell, banned) AS begun")
-        .unionByName(batches, allowMissingColumns=True)
-        .withColumn("current", F.max("begun").over(so_far))
-        .where("begun IS NULL")
-        .select("user_id", "batch", "current.*")
+        lookup(tallies.select("user_id", "batch"), spells, "user_id", "left_semi")
+        .unionByName(starts, allowMissingColumns=True)
+        .groupBy("user_id", hour)
+        .agg(F.collect_list("start").alias("starts"))
+        .withColumn("carried", F.max(F.array_max("starts")).over(earlier))
+    )
+    begun = F.array_max(F.filter("starts", lambda start: start.spell <= F.col("batch")))
+    current = F.coalesce(begun, "carried")
+    return (
+        lookup(tallies.select("*", hour), timeline, ["user_id", "hour"], "left")
+        .select(*tallies.columns, current.spell.alias("spell"), current.banned.alias("banned"))
+        .fillna({"spell": _BEGINNING, "banned": False})
     )
-    placed = lookup(tallies, timeline, ["user_id", "batch"], "left")
-    return placed.fillna({"spell": _BEGINNING, "banned": False})
 
 
 def _find_trips(tallies: DataFrame, counters: DataFrame, threshold: int) -> DataFrame:
@@ -167,10 +174,10 @@ def _find_trips(tallies: DataFrame, counters: DataFrame, threshold: int) -> Data
 
 def _record_verdicts(placed: DataFrame, trips: DataFrame, commit: Commit) -> None:
     passes = F.expr("NOT banned AND (trip_batch IS NULL OR batch <= trip_batch)")
-    judged = lookup(placed, trips, ["user_id", "spell"], "left")
+    screened = lookup(placed, trips, ["user_id", "spell"], "left")
     admitted = F.when(passes, F.col("clicks")).otherwise(0)
-    counters = judged.where(passes).groupBy(COUNTER_KEY).agg(F.sum("clicks").alias("click_count"))
-    verdicts = judged.groupBy("user_id").agg(
+    counters = screened.where(passes).groupBy(COUNTER_KEY).agg(F.sum("clicks").alias("click_count"))
+    verdicts = screened.groupBy("user_id").agg(
         F.sum(admitted).alias("admitted_count"),
         F.sum(F.col("clicks") - admitted).alias("dropped_count"),
     )

@@ -1,6 +1,6 @@
 """The blacklist gate: a stream filtered by the bans that its own earlier batches caused.
 
-Counters and bans live in a keyed store, and each micro-batch is judged by joins against it. State
+Counters and bans live in a keyed store, and each micro-batch is screened by joins against it. State
 kept per user would push all of a robot's clicks through one task; here they are counted where
 they are read, and only one row per counter and batch is shuffled.
 
@@ -9,8 +9,10 @@ middle of a batch, and the order of rows inside one does not matter.
 """
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -84,23 +86,44 @@ def start_gate(
     outputs: Sequence[Output],
     run: StreamRun,
     rule: BanRule = DEFAULT_RULE,
+    afterwards: Output | None = None,
 ) -> StreamingQuery:
-    """Keep the store's counters and blacklist current, and hand each micro-batch to `outputs`."""
+    """Keep the store's counters and blacklist current, and hand each micro-batch to `outputs`.
+
+    `afterwards` runs once they have all finished, and can read what they wrote.
+    """
 
     def update(batch: DataFrame, commit: Commit) -> None:
         clicks = bans.batched_clicks(batch, rule).drop("arrived_at", "event_time").persist()
         try:
-            banned, counters = commit.before.read(BLACKLIST), stored_counters(commit.before, clicks)
-            commit.write(BLACKLIST, bans.new_bans(clicks, banned, rule, counters))
-            gated = GatedBatch(batch, bans.judge(clicks, commit.after.read(BLACKLIST)), rule)
-            for output in (add_counters, *outputs):
-                output(gated, commit)
+            _ban_offenders(clicks, commit, rule.threshold)
+            gated = GatedBatch(batch, bans.screen(clicks, commit.after.read(BLACKLIST)), rule)
+            write_outputs(gated, commit, [add_counters, *outputs])
+            if afterwards:
+                afterwards(gated, commit)
         finally:
             clicks.unpersist()
 
     return into_store(messages, store, update, run)
 
 
+def write_outputs(batch: GatedBatch, commit: Commit, outputs: Sequence[Output]) -> None:
+    """Run independent outputs side by side, so a batch takes only as long as the slowest."""
+    in_this_job_group = inheritable_thread_target(batch.clicks.sparkSession)
+    with ThreadPoolExecutor(len(outputs)) as pool:
+        writes = [pool.submit(in_this_job_group(output), batch, commit) for output in outputs]
+    for write in writes:
+        write.result()
+
+
+def _ban_offenders(clicks: DataFrame, commit: Commit, threshold: int) -> None:
+    stored, counters = commit.before, None
+    if stored.has(COUNTERS) or stored.has(INHERITED_COUNTERS):
+        counters = commit.scratch(stored_counters(stored, clicks))
+    suspects = bans.find_suspects(clicks, stored.read(BLACKLIST), threshold, counters)
+    commit.write(BLACKLIST, bans.new_bans(clicks, commit.scratch(suspects), threshold, counters))
+
+
 def add_counters(batch: GatedBatch, commit: Commit) -> None:
     """Add the admitted clicks to the day, user and ad counters."""
     commit.write(COUNTERS, bans.count_clicks(batch.admitted, COUNTER_KEY))

@@ -77,8 +77,9 @@ def upsert_city_counts(batch: GatedBatch, commit: Commit) -> None:
     commit.write(CITY_COUNTS, totals)
 
 
-def upsert_leaderboards(batch: GatedBatch, commit: Commit, k: int = 3) -> None:
-    """Rank all ads again in each day and area that `upsert_city_counts` has just changed."""
+def upsert_counts_and_leaderboards(batch: GatedBatch, commit: Commit, k: int = 3) -> None:
+    """Upsert the city counts, then rank all ads again in each day and area that changed."""
+    upsert_city_counts(batch, commit)
     counts = commit.changes.read(CITY_COUNTS)
     if commit.before.has(CITY_COUNTS):
         counts = commit.after.matching(CITY_COUNTS, counts, BOARD_KEY)
@@ -143,7 +144,7 @@ def append_admitted(log: AppendLog) -> Output:
 
 
 def serve_changes(store: ServingStore) -> Output:
-    """An output, to be listed last, that copies the commit's changes to a serving store.
+    """An output, to run after all others, that copies the commit's changes to a serving store.
 
     It runs before the commit and sets totals, so a crash in between only repeats the same writes.
     """

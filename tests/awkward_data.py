@@ -67,7 +67,7 @@ _DOCUMENTS = [
 def write_table(folder: Path, table: schemas.Table, records: list, files: int = 1) -> None:
     """Write tuples or dicts as a folder of Parquet files."""
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in table.columns.items()])
-    dicts = [r if isinstance(r, dict) else dict(zip(table.columns, r, strict=True)) for r in records]
+    dicts = [r if isinstance(r, dict) else dict(zip(schema.names, r, strict=True)) for r in records]
     target = folder / f"{table.name}.parquet"
     target.mkdir(parents=True)
     for part in range(files):
@@ -113,7 +113,8 @@ def _actions(rng: random.Random) -> list[dict]:
             "click_category_id": rng.choice([-1, None]),
             "click_product_id": rng.choice([-1, None]),
         }
-        for kind in rng.choices(["click", "search", "order", "pay"], [4, 2, 2, 1], k=rng.randint(0, 2)):
+        kinds = rng.choices(["click", "search", "order", "pay"], [4, 2, 2, 1], k=rng.randint(0, 2))
+        for kind in kinds:
             if kind == "click":
                 action["click_category_id"] = rng.choice([*range(14), 7, 7, -2, -1, None])
                 action["click_product_id"] = rng.choice([*range(14), 1, 1, -2, -1, None])
@@ -147,7 +148,7 @@ def _messages(rng: random.Random) -> list[tuple]:
         for _ in range(rng.choice([19, 20, 99, 100, 101, 130, 230])):
             at += rng.choices([0, 300, 900, 60_000, 60_001], [30, 90, 60, 2, 1])[0]
             sent.append((at + rng.choice([0, 50, 6000]), line(user, rng.choice(ads), at)))
-    rare = [line(at=0), line(at="0000000000042"), line(at=9_999_999_999_999), "5    x"]
+    rare = [line(at=0), line(at="0000000000042"), line(at=10**13 - 1), "5    x", "5 N A u  x"]
     sent += [(T0 + rng.randrange(10 * DAY_MS), text) for text in _MALFORMED * 2 + rare]
     rng.shuffle(sent)
     return [(number - 5, instant(at), text) for number, (at, text) in enumerate(sent)]

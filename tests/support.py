@@ -7,12 +7,17 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.sources import schemas
 
 TABLES = [value for value in vars(schemas).values() if isinstance(value, schemas.Table)]
 
+# A failed job raises the first if one stage failed, and the second if several failed at once.
+JOB_FAILURE = (PySparkException, Py4JJavaError)
+
 EPOCH = datetime.datetime(1970, 1, 1, tzinfo=datetime.UTC)
 # Midnight at the start of 2019-12-20 UTC, in epoch milliseconds.
 T0 = 1_576_800_000_000
@@ -30,10 +35,7 @@ def clock(seconds: int) -> str:
 
 def frame(spark: SparkSession, table: schemas.Table, records) -> DataFrame:
     """A table from tuples, or from dicts that leave unnamed columns null."""
-    tuples = [
-        tuple(record.get(column) for column in table.columns) if isinstance(record, dict) else record
-        for record in records
-    ]
+    tuples = [tuple(map(r.get, table.columns)) if isinstance(r, dict) else r for r in records]
     return spark.createDataFrame(tuples, table.schema).coalesce(2)
 
 
@@ -51,7 +53,7 @@ def numbered(arrivals, first_id: int = 0) -> list[tuple]:
 
 def _plain(value):
     if isinstance(value, datetime.datetime):
-        return value.astimezone(datetime.UTC) if value.tzinfo else value.replace(tzinfo=datetime.UTC)
+        return value.replace(tzinfo=value.tzinfo or datetime.UTC).astimezone(datetime.UTC)
     if isinstance(value, list):
         return tuple(map(_plain, value))
     if isinstance(value, dict):

@@ -15,7 +15,7 @@ AFTERWARDS = (60, line(ad="other", at=T0 + 5 * DAY_MS))
 
 def admitted_count(spark, arrivals, rule=bans.DEFAULT_RULE) -> int:
     messages, nobody = frame(spark, AD_LOG, numbered(arrivals)), frame(spark, BANNED_USERS, [])
-    return bans.judge_log(messages, nobody, rule).where("admitted").count()
+    return bans.screen_log(messages, nobody, rule).where("admitted").count()
 
 
 @pytest.mark.parametrize(
@@ -23,7 +23,7 @@ def admitted_count(spark, arrivals, rule=bans.DEFAULT_RULE) -> int:
     [
         pytest.param([(0, line())] * 99, 100, id="99 clicks do not ban"),
         pytest.param([(0, line())] * 99 + [(5, line())], 100, id="the 100th does"),
-        pytest.param([(0, line())] * 99 + [(5, line())] * 4 + [(9.999, line())], 104, id="whole batch"),
+        pytest.param([(at, line()) for at in [0] * 99 + [5, 6, 7, 8, 9.999]], 104, id="full batch"),
         pytest.param([(0, line(ad=ad)) for ad in "ab" * 60], 121, id="two ads"),
         pytest.param([(0, line(at=at)) for at in (T0 - 1, T0) * 60], 121, id="two days"),
     ],
@@ -45,7 +45,7 @@ def test_threshold_interval_and_zone_are_parameters(spark):
 def test_the_loop_free_form_equals_a_batch_by_batch_replay(spark, awkward_dir, threshold):
     messages, banned = read_all(spark, awkward_dir, AD_LOG, BANNED_USERS)
     expected = brute_force.replay(rows(messages), [u for (u,) in rows(banned)], threshold=threshold)
-    judged = bans.judge_log(messages, banned, BanRule(threshold))
-    assert rows(judged.where("admitted").select("message_id")) == sorted(
+    screened = bans.screen_log(messages, banned, BanRule(threshold))
+    assert rows(screened.where("admitted").select("message_id")) == sorted(
         (click.message_id,) for click in expected.admitted
     )

@@ -68,3 +68,9 @@ def test_one_basket_in_two_hundred_is_just_frequent(spark, others, listed):
 
 def test_four_baskets_hold_nothing_frequent(spark):
     assert rows(baskets.frequent_sets(orders(spark, [["a"]] * 4, "order_category_ids"))) == []
+
+
+def test_a_bulk_basket_of_frequent_categories_counts_like_any_other(spark):
+    lists = [[category] for category in range(190) for _ in range(4)] + [range(190)]
+    found = rows(baskets.frequent_sets(orders(spark, lists, "order_category_ids")))
+    assert [row[1:3] for row in found] == [(1, 5)] * 190

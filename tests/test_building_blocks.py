@@ -13,7 +13,9 @@ from tests.support import instant, rows
 @pytest.fixture(scope="module")
 def scored(spark):
     return spark.range(3000).selectExpr(
-        "IF(id % 3 = 0, 0, id % 17) AS team", "pmod(hash(id), 5) AS score", "nullif(id, 3) AS player"
+        "IF(id % 3 = 0, 0, id % 17) AS team",
+        "pmod(hash(id), 5) AS score",
+        "nullif(id, 3) AS player",
     )
 
 
@@ -44,10 +46,8 @@ def test_successors_do_not_depend_on_the_slice_length(spark, slice_seconds):
 
 def test_as_of_finds_the_latest_event_within_the_horizon(spark):
     rng = random.Random(5)
-    events = [
-        (rng.choice("ab"), rng.randrange(-100, 100) * 1000 + rng.choice([-1, 0, 0, 1]), rng.choice("xyz"))
-        for _ in range(60)
-    ]
+    times = [rng.randrange(-100, 100) * 1000 + rng.choice([-1, 0, 0, 1]) for _ in range(60)]
+    events = [(rng.choice("ab"), at, rng.choice("xyz")) for at in times]
     events += [(who, at, "w") for who, at, _ in events[:10]]
     probes = [(who, second * 1000) for who in "abc" for second in range(-110, 110)]
     expected = []

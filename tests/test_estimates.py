@@ -69,7 +69,8 @@ def test_a_reach_summary_stays_small_and_accurate_for_many_users(spark):
 
 
 def test_session_quantiles_lie_near_their_rank(spark, data_dir):
-    exact = f"SELECT started_at::DATE, list(duration_seconds) FROM ({SESSION_SUMMARY_SQL}) GROUP BY 1"
+    exact = f"""
+        SELECT started_at::DATE, list(duration_seconds) FROM ({SESSION_SUMMARY_SQL}) GROUP BY ALL"""
     durations = {day: sorted(values) for day, values in sql_rows(exact, data_dir)}
     got = rows(estimates.approx_session_quantiles(spark, data_dir))
     assert {row[0]: row[1] for row in got} == {day: len(v) for day, v in durations.items()}
@@ -160,8 +161,10 @@ def test_a_cases_traits_ignore_clicks_that_arrive_after_its_fifth(spark):
 
 def test_recommendations_are_complete_new_and_better_than_popularity(spark, data_dir, medium_dir):
     clicks = f"""
-        SELECT DISTINCT user_id, click_product_id, {sql.exact_date("action_date")} < '2019-12-29' AS old
-        FROM user_visit_action WHERE user_id IS NOT NULL AND click_product_id > 0 AND old IS NOT NULL"""
+        SELECT DISTINCT user_id, click_product_id,
+            {sql.exact_date("action_date")} < '2019-12-29' AS old
+        FROM user_visit_action
+        WHERE user_id IS NOT NULL AND click_product_id > 0 AND old IS NOT NULL"""
     seen, later, offered = defaultdict(set), defaultdict(set), defaultdict(list)
     for user, product, old in sql_rows(clicks, data_dir):
         (seen if old else later)[user].add(product)
@@ -194,7 +197,8 @@ def test_a_user_who_clicked_nearly_everything_is_offered_the_rest(spark):
 @pytest.mark.parametrize("folder", ["tiny_dir", "small_dir", "medium_dir"])
 def test_segments_are_tight_clusters_of_exact_counts(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    kinds = ", ".join(f"count(*) FILTER (kind = '{k}')" for k in ("search", "click", "order", "pay"))
+    names = ("search", "click", "order", "pay")
+    kinds = ", ".join(f"count(*) FILTER (kind = '{name}')" for name in names)
     exact = f"""
         SELECT user_id, {kinds} FROM (SELECT user_id, {sql.KIND} AS kind FROM user_visit_action)
         WHERE user_id IS NOT NULL GROUP BY ALL"""

@@ -63,7 +63,8 @@ def test_payment_chance_matches_a_long_iteration(spark, data_dir):
 
     got = rows(sessions.page_payment_chance(spark, data_dir))
     assert [row[:2] for row in got] == sorted((page, ways.total()) for page, ways in leads.items())
-    assert [row[2] for row in got] == pytest.approx([chance[row[0]] for row in got], rel=1e-6, abs=0)
+    for page, _, payment_chance in got:
+        assert payment_chance == pytest.approx(chance[page], rel=1e-6, abs=0)
 
 
 @pytest.mark.parametrize("max_direct_nodes", [0, 500], ids=["iterated", "solved"])

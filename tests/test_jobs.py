@@ -4,7 +4,6 @@ import datetime
 import uuid
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from footfall.cli import build_parser
@@ -24,12 +23,20 @@ from footfall.plans.inputs import read, read_all
 from footfall.plans.products import AREA_PRODUCT_TOP3_SQL
 from footfall.sinks.results import FolderResults
 from footfall.sinks.serving import FolderServingStore
-from footfall.sources.schemas import ACTIONS, AD_LOG, CITIES, PRODUCTS, STORE_SNAPSHOT, USERS, SchemaError
+from footfall.sources.schemas import (
+    ACTIONS,
+    AD_LOG,
+    CITIES,
+    PRODUCTS,
+    STORE_SNAPSHOT,
+    USERS,
+    SchemaError,
+)
 from footfall.sources.tables import FolderSource
 from footfall.sources.topics import KafkaTopic, TextTopic, open_topic
 from footfall.streaming import gate, outputs
 from tests.awkward_data import write_table
-from tests.support import T0, assert_matches_sql, instant, rows
+from tests.support import JOB_FAILURE, T0, assert_matches_sql, instant, rows
 
 
 @pytest.fixture
@@ -83,7 +90,8 @@ def test_one_bad_source_stops_the_load_before_any_table_changes(spark, database,
 
 def test_typing_binds_by_name_and_loses_no_row(spark, awkward_dir, tmp_path):
     actions, source = read(spark, awkward_dir, ACTIONS), FolderSource(spark, tmp_path)
-    actions.select(F.lit(0).alias("extra"), *actions.columns[::-1]).write.parquet(source.path(ACTIONS))
+    reordered = actions.select(F.lit(0).alias("extra"), *actions.columns[::-1])
+    reordered.write.parquet(source.path(ACTIONS))
     typed = action_typing.run(source, str(tmp_path / "quarantine"))
     quarantined = spark.read.parquet(str(tmp_path / "quarantine"))
     assert typed.columns == actions.columns
@@ -109,14 +117,14 @@ def test_replacing_a_day_rewrites_no_other_day(spark, footfall, awkward_dir, tmp
     assert daily_actions.read_days(spark, str(table)).where(F.col("stored_day") == day).count() == 1
 
 
-def test_deliveries_merge_once_and_feed_the_area_report(spark, footfall, awkward_dir, tmp_path, capsys):
+def test_deliveries_merge_once_and_feed_the_report(spark, footfall, awkward_dir, tmp_path, capsys):
     actions, cities, products = read_all(spark, awkward_dir, ACTIONS, CITIES, PRODUCTS)
     store = product_totals.open_store(spark, tmp_path)
     is_early = F.expr("ifnull(action_date < '2019-12-24', false)")
     assert product_totals.merge_delivery(store, 2, actions.where(is_early), cities)
     before = rows(store.read(product_totals.TOTALS))
     corrupt = actions.withColumn("city_id", F.raise_error("made to fail").cast("bigint"))
-    with pytest.raises(PySparkException, match="made to fail"):
+    with pytest.raises(JOB_FAILURE, match="made to fail"):
         product_totals.merge_delivery(store, 1, corrupt, cities)
     assert rows(store.read(product_totals.TOTALS)) == before
 
@@ -147,7 +155,7 @@ def test_landed_messages_give_the_same_store_streamed_or_backfilled(
     for name in ("live", "rebuilt"):
         entries = ad_stream.read_entries(outputs.open_ad_store(spark, tmp_path / name))
         assert_matches_sql(entries, gated_streams.AD_STREAM_JOB_SQL, awkward_dir)
-    live, rebuilt = (FolderServingStore(spark, tmp_path / f"served-{n}") for n in ("live", "rebuilt"))
+    live, rebuilt = (FolderServingStore(spark, path) for path in sorted(tmp_path.glob("served-*")))
     assert rows(live.read()) == rows(rebuilt.read())
 
 
@@ -167,7 +175,8 @@ def test_published_clicks_parse_back_and_reach_the_job(spark, footfall, tmp_path
     assert spark.read.parquet(str(tmp_path / "aside")).count() == len(unfit)
 
     store = outputs.open_ad_store(spark, tmp_path / "store")
-    footfall("ad-stream", "--catch-up", topic=topic, store=store.folder.path, checkpoint=tmp_path / "c")
+    folders = {"store": store.folder.path, "checkpoint": tmp_path / "checkpoint"}
+    footfall("ad-stream", "--catch-up", topic=topic, **folders)
     assert [row[1:] for row in rows(store.read(gate.COUNTERS))] == [("", "1", 2), ("u", "a\tb", 2)]
 
 

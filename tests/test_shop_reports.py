@@ -3,7 +3,7 @@
 import pytest
 
 from footfall.operators import categories, cohorts, navigation, products, sessions
-from footfall.operators.conditions import Conditions, parse_document
+from footfall.operators.conditions import DEFAULT_DOCUMENT, STANDARD, Conditions, parse_document
 from footfall.sources.schemas import ACTIONS, CITIES, PRODUCTS, USERS
 from tests.support import clock, frame, rows
 
@@ -25,10 +25,12 @@ def test_age_bounds_are_inclusive_and_unknown_users_never_count(spark):
 def test_a_document_gives_bounds_and_a_flow(spark):
     document = """{startDate: "it's", endDate: "", endAge: 45, targetPageFlow: "1,,2", x: [1]}"""
     assert parse_document(spark, document) == Conditions("it's", None, None, 45, ("1", "2"))
+    assert parse_document(spark, DEFAULT_DOCUMENT) == STANDARD
 
 
 @pytest.mark.parametrize(
-    "document", ["", "[]", "{", "{} x", "{}, {}", "{'endAge': '1'}", '{endAge: "old"}', "{endAge: 1.5}"]
+    "document",
+    ["", "[]", "{", "{} x", "{}, {}", "{'endAge': '1'}", '{endAge: "old"}', "{endAge: 1.5}"],
 )
 def test_an_invalid_document_is_refused(spark, document):
     with pytest.raises(ValueError, match="invalid conditions document"):
@@ -47,9 +49,8 @@ def test_categories_rank_by_clicks_then_orders_then_payments_then_id_as_text(spa
 def test_area_ranks_keep_ties_and_an_uncatalogued_leader_keeps_its_rank(spark):
     clicks = {1: 5, 2: 4, 3: 3, 4: 3, 5: 2, 0: 9}
     actions = [{"click_product_id": p, "city_id": 1} for p, n in clicks.items() for _ in range(n)]
-    located = products.with_cities(
-        products.product_clicks(frame(spark, ACTIONS, actions)), frame(spark, CITIES, [(1, "A", "N")])
-    )
+    cities = frame(spark, CITIES, [(1, "A", "N")])
+    located = products.with_cities(products.product_clicks(frame(spark, ACTIONS, actions)), cities)
     catalogue = frame(spark, PRODUCTS, [(product, "same", None) for product in (0, 2, 3, 4, 5)])
     assert rows(products.area_report(located, catalogue)) == [
         ("N", "same", count, "A:100.0%") for count in (3, 3, 4)

@@ -6,7 +6,6 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from footfall.folders import Folder, materialize
@@ -17,7 +16,7 @@ from footfall.sinks.logs import AppendLog
 from footfall.sinks.results import FolderResults, JdbcResults, ResultTable, open_results
 from footfall.sinks.serving import FolderServingStore, RedisServingStore
 from footfall.sources.schemas import STORE_SNAPSHOT
-from tests.support import frame, rows
+from tests.support import JOB_FAILURE, frame, rows
 
 TALLY = KeyedTable(
     "tally",
@@ -132,7 +131,7 @@ def test_a_failing_append_raises_and_adds_nothing(spark, results):
     failing = spark.range(40, numPartitions=20).selectExpr(
         "'lost'", "'x'", "IF(id < 39, id, raise_error('made to fail'))"
     )
-    with pytest.raises(PySparkException, match="made to fail"):
+    with pytest.raises(JOB_FAILURE, match="made to fail"):
         results.append(REPORT, failing)
     assert rows(results.read(REPORT)) == [("kept", "x", 1)]
 

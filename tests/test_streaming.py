@@ -102,15 +102,16 @@ def test_the_gate_and_all_its_outputs(spark, feed, pieces, awkward_dir):
     served = FolderServingStore(spark, feed.folder / "served")
     kept = [
         outputs.keep_rejects,
-        outputs.upsert_city_counts,
-        outputs.upsert_leaderboards,
+        outputs.upsert_counts_and_leaderboards,
         outputs.upsert_evidence,
         outputs.add_to_ledger,
         outputs.append_admitted(admitted),
-        outputs.serve_changes(served),
     ]
+    serve = outputs.serve_changes(served)
     gate.seed(store, read(spark, awkward_dir, BANNED_USERS))
-    feed.play(pieces, lambda: gate.start_gate(feed.stream(), store, kept, feed.run))
+    feed.play(
+        pieces, lambda: gate.start_gate(feed.stream(), store, kept, feed.run, afterwards=serve)
+    )
 
     evidence = store.read(outputs.EVIDENCE).drop("last_batch", "last_batch_clicks")
     expectations = {
@@ -137,7 +138,7 @@ def test_inherited_counters_count_once_however_often_the_job_starts(spark, feed)
     clicks = [numbered([(5 * n, line("u_x")), (5 * n, line("idle", "b"))], 2 * n) for n in range(4)]
     feed.play(clicks, lambda: ad_stream.start(feed.topic, store, feed.run, inherited=dump))
     assert rows(store.read(gate.BLACKLIST)) == [("u_x", instant(T0 + 10_000))]
-    assert [row[1:] for row in rows(store.read(gate.COUNTERS))] == [("idle", "b", 4), ("u_x", "a", 3)]
+    assert rows(store.read(gate.COUNTERS).drop("click_day")) == [("idle", "b", 4), ("u_x", "a", 3)]
 
 
 def test_the_job_carries_on_from_a_backfill(spark, feed, pieces, awkward_dir):
@@ -171,7 +172,8 @@ def test_a_failure_inside_a_micro_batch_changes_nothing_and_is_made_up_for(spark
 
 def test_an_outsider_enters_the_leaderboard_and_other_boards_stay(spark, feed):
     store = outputs.open_ad_store(spark, feed.folder / "store")
-    first = [(0, line(ad=ad)) for ad in "a" * 9 + "b" * 7 + "c" * 5 + "d"] + [(0, line(area="South"))]
+    first = [(0, line(ad=ad)) for ad in "a" * 9 + "b" * 7 + "c" * 5 + "d"]
+    first.append((0, line(area="South")))
     two_days_late = [(2 * 86_400, line(ad="d"))] * 5
     feed.play(
         [numbered(first), numbered(two_days_late, 100)],
@@ -222,7 +224,8 @@ def test_a_backdated_pardon_takes_effect_without_a_restart(spark, feed):
         assert rows(store.read(edited_gate.VERDICTS)) == [("u", 2, 1)]
         edits.append((1, instant(T0), "u", "remove"))
         later = numbered([(10, line(ad="b")), (15, line()), (20, line(ad="c"))], 10)
-        AppendLog(spark, feed.topic.path, AD_LOG.schema).append("later", frame(spark, AD_LOG, later))
+        inbox = AppendLog(spark, feed.topic.path, AD_LOG.schema)
+        inbox.append("later", frame(spark, AD_LOG, later))
         query.processAllAvailable()
     finally:
         query.stop()
@@ -250,7 +253,8 @@ def test_strict_mode_stops_at_a_malformed_line(spark, feed, job):
         target = str(feed.folder / "output")
         if job == "quarantine":
             return intake.quarantine_rejects(feed.stream(), target, feed.run, strict=True)
-        return ad_stream.start(feed.topic, outputs.open_ad_store(spark, target), feed.run, strict=True)
+        store = outputs.open_ad_store(spark, target)
+        return ad_stream.start(feed.topic, store, feed.run, strict=True)
 
     feed.send(numbered([(0, line())]))
     run().awaitTermination()
@@ -310,7 +314,8 @@ def test_the_trend_takes_clicks_in_any_order(spark, feed, pieces, awkward_dir):
 
 def test_late_clicks_join_bursts(spark, feed, log, awkward_dir):
     store = KeyedStore(spark, feed.folder / "store", [bursts.CELLS])
-    feed.play([log[::2], log[1::2]], lambda: bursts.start_click_cells(feed.stream(), store, feed.run))
+    interleaved = [log[::2], log[1::2]]
+    feed.play(interleaved, lambda: bursts.start_click_cells(feed.stream(), store, feed.run))
     found = bursts.find_bursts(store.read(bursts.CELLS))
     assert_matches_sql(found, open_streams.STREAM_CLICK_BURSTS_SQL, awkward_dir)
 
