@@ -3,6 +3,7 @@
 import argparse
 import datetime
 from collections.abc import Callable, Sequence
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,15 @@ from footfall.plans.catalog import QUERIES
 from footfall.session import build_session
 from footfall.sinks.results import RESULTS_SETTING, ResultDatabase, open_results
 from footfall.sinks.serving import open_serving_store
-from footfall.sources.schemas import ACTIONS, AD_LOG, BANNED_USERS, CITIES, STORE_SNAPSHOT, Table
+from footfall.sources.schemas import (
+    ACTIONS,
+    AD_LOG,
+    BANNED_USERS,
+    BLACKLIST_EDITS,
+    CITIES,
+    STORE_SNAPSHOT,
+    Table,
+)
 from footfall.sources.tables import open_source
 from footfall.sources.topics import open_topic
 from footfall.streaming import intake
@@ -78,6 +87,7 @@ def run_merge_delivery(spark: SparkSession, options: Options) -> None:
 
 def run_ad_stream(spark: SparkSession, options: Options) -> None:
     """Keep ad counters, the blacklist, city counts and leaderboards current from a topic."""
+    read_edits = partial(_parquet, spark, options.edits, BLACKLIST_EDITS)
     ad_stream.start(
         open_topic(options.topic, options.start_at),
         open_ad_store(spark, options.store),
@@ -85,6 +95,7 @@ def run_ad_stream(spark: SparkSession, options: Options) -> None:
         BanRule(options.threshold, options.interval, options.zone),
         banned=_parquet(spark, options.blacklist, BANNED_USERS),
         inherited=_parquet(spark, options.inherit, STORE_SNAPSHOT) if options.inherit else None,
+        read_edits=read_edits if options.edits else None,
         serving=open_serving_store(spark, options.serving) if options.serving else None,
         strict=options.strict,
     ).awaitTermination()
@@ -212,6 +223,7 @@ def build_parser() -> argparse.ArgumentParser:
     _add_rule_options(job)
     _add_interval_option(job)
     job.add_argument("--inherit", help="a serving-store dump whose counters bans start from")
+    job.add_argument("--edits", help="Parquet with staff edits to the blacklist, read as it grows")
     job.add_argument("--serving", help="a redis:// URL or a folder to copy changes to")
     job.add_argument("--strict", action="store_true", help="fail on a malformed line")
 

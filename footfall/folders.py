@@ -31,10 +31,13 @@ class Folder:
 
     def names(self) -> list[str]:
         """The entries that Spark's readers would see, in name order."""
-        if not self.exists():
+        entries = self._file_system.listStatus(self._hadoop_path) if self.exists() else []
+        if not entries:
             return []
-        entries = self._file_system.listStatus(self._hadoop_path)
-        names = (entry.getPath().getName() for entry in entries)
+        paths = self._jvm_class("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        # Fetching a long listing entry by entry is slow, so the JVM prints it as `{path,path}`.
+        listing = self._jvm_class("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        _, *names = f",{listing[1:-1]}".split(f",{paths[0].getParent().toString()}/")
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_note(self, name: str) -> str | None:

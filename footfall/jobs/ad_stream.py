@@ -1,5 +1,7 @@
 """The real-time ad job: counters, blacklist, city counts and leaderboards, live or rebuilt."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +12,7 @@ from footfall.operators.bans import DEFAULT_RULE, BanRule
 from footfall.sinks.keyed import KeyedStore
 from footfall.sinks.serving import ServingStore
 from footfall.sources.topics import Topic
-from footfall.streaming import gate, outputs
+from footfall.streaming import gate, outputs, staff_edits
 from footfall.streaming.runner import StreamRun
 
 _OUTPUTS = (outputs.keep_rejects, outputs.upsert_counts_and_leaderboards)
@@ -24,21 +26,28 @@ def start(
     *,
     banned: DataFrame | None = None,
     inherited: DataFrame | None = None,
+    read_edits: Callable[[], DataFrame] | None = None,
     serving: ServingStore | None = None,
     strict: bool = False,
 ) -> StreamingQuery:
     """Start the job, or resume it from the run's checkpoint.
 
     A new store starts from the users in `banned` and from the counters in the serving-store dump
-    `inherited`. Changes are also copied to `serving`, if given. Malformed lines go to the store's
-    rejects table; with `strict` they stop the job instead.
+    `inherited`. `read_edits` supplies the edits that staff make to the blacklist. Changes are also
+    copied to `serving`, if given. Malformed lines go to the store's rejects table; with `strict`
+    they stop the job instead.
     """
+    if read_edits and serving:
+        raise ValueError("a serving store cannot follow staff edits, because it never lifts a ban")
+    if not read_edits and store.snapshot().has(staff_edits.BAN_CHANGES):
+        raise ValueError("this store has taken staff edits, so the job must go on reading them")
+    screen = staff_edits.with_staff_edits(read_edits) if read_edits else gate.with_permanent_bans
     gate.seed(store, banned, inherited)
     messages = topic.subscribe(store.spark, run.checkpoint)
     if strict:
         messages = fail_on_malformed(messages)
     serve = outputs.serve_changes(serving) if serving else None
-    return gate.start_gate(messages, store, _OUTPUTS, run, rule, afterwards=serve)
+    return gate.start_gate(messages, store, _OUTPUTS, run, rule, screen=screen, afterwards=serve)
 
 
 def backfill(
@@ -51,7 +60,7 @@ def backfill(
     clicks = bans.batched_clicks(archive, rule)
     with store.rebuild() as commit:
         blacklist = commit.write(gate.BLACKLIST, bans.replay_blacklist(clicks, banned, rule))
-        whole_log = gate.GatedBatch(archive, bans.screen(clicks, blacklist), rule)
+        whole_log = gate.GatedBatch(archive, bans.screen(clicks, blacklist), days=None, rule=rule)
         gate.write_outputs(whole_log, commit, [gate.add_counters, *_OUTPUTS])
 
 
@@ -60,7 +69,7 @@ def read_entries(store: KeyedStore) -> DataFrame:
     tables = store.snapshot()
     parts = {
         "counter": tables.read(gate.COUNTERS),
-        "blacklist": tables.read(gate.BLACKLIST),
+        "blacklist": staff_edits.standing_bans(tables),
         "city_count": tables.read(outputs.CITY_COUNTS),
         "top3": tables.read(outputs.LEADERBOARDS).select("click_day", "area", F.inline("ads")),
     }

@@ -5,6 +5,7 @@ from footfall.sinks.results import ResultDatabase, ResultTable
 from footfall.sources.schemas import ACTIONS, CITIES, PRODUCTS
 from footfall.sources.tables import Source
 
+# The result table, under the name that existing dashboards read.
 TOP_PRODUCTS = ResultTable(
     "area_product_top3_info",
     "area string, product_name string, click_count bigint, city_remark string",

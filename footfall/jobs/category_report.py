@@ -13,6 +13,7 @@ from footfall.sinks.results import ResultDatabase, ResultTable
 from footfall.sources.schemas import ACTIONS, USERS
 from footfall.sources.tables import Source
 
+# The result tables, under the names that existing dashboards read.
 TOP_CATEGORIES = ResultTable(
     "category_top10",
     "task_id string, category_id string, click_count bigint, order_count bigint, pay_count bigint",

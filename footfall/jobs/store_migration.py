@@ -7,14 +7,16 @@ from footfall.operators import serving
 from footfall.operators.leaderboards import area_boards, area_totals
 from footfall.sinks.keyed import KeyedStore
 from footfall.sinks.serving import ServingStore
-from footfall.streaming.gate import BLACKLIST, COUNTERS
+from footfall.streaming.gate import COUNTERS
 from footfall.streaming.outputs import CITY_COUNTS, LEADERBOARDS
+from footfall.streaming.staff_edits import standing_bans
 
 
 def export_store(store: KeyedStore, target: ServingStore) -> None:
     """Copy all of an ad store's counts, bans and leaderboards, as is needed after a backfill."""
     tables = store.snapshot()
-    entries = serving.export_entries(*map(tables.read, (COUNTERS, CITY_COUNTS, BLACKLIST)))
+    counters, city_counts = tables.read(COUNTERS), tables.read(CITY_COUNTS)
+    entries = serving.export_entries(counters, city_counts, standing_bans(tables))
     target.put(entries.union(serving.leaderboard_entries(tables.read(LEADERBOARDS))))
 
 

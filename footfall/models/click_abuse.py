@@ -6,10 +6,12 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.folders import materialize
 from footfall.functions.text import matches
 from footfall.functions.times import DAY, HOUR
 from footfall.models import classifier
 from footfall.operators.bans import COUNTER_KEY, DEFAULT_RULE, BanRule, count_clicks
+from footfall.operators.joins import lookup
 
 _TRAITS = ("pace", "day_part", "cities", "has_account")
 
@@ -26,11 +28,15 @@ def early_cases(clicks: DataFrame, first: int = 5, rule: BanRule = DEFAULT_RULE)
 
     Its traits describe only the `first` clicks to arrive; `reaches_threshold` is the outcome.
     """
+    totals = count_clicks(clicks, COUNTER_KEY).where(F.col("click_count") >= first)
+    outcome = (F.col("click_count") >= rule.threshold).alias("reaches_threshold")
+    cases = materialize(totals.select(*COUNTER_KEY, outcome), "cases")
     by_arrival = Window.partitionBy(COUNTER_KEY).orderBy("arrived_at", "message_id")
-    openings = (
-        clicks.withColumn("place", F.row_number().over(by_arrival))
+    return (
+        lookup(clicks, cases, COUNTER_KEY)
+        .withColumn("place", F.row_number().over(by_arrival))
         .where(F.col("place") <= first)
-        .groupBy(COUNTER_KEY)
+        .groupBy(cases.columns)
         .agg(
             _pace(F.sort_array(F.collect_list(F.unix_millis("event_time")))).alias("pace"),
             F.floor(F.unix_seconds(F.min("event_time")) % DAY / (3 * HOUR)).alias("day_part"),
@@ -38,9 +44,6 @@ def early_cases(clicks: DataFrame, first: int = 5, rule: BanRule = DEFAULT_RULE)
         )
         .withColumn("has_account", matches("user_id", "[0-9]+"))
     )
-    totals = count_clicks(clicks, COUNTER_KEY).where(F.col("click_count") >= first)
-    outcome = (F.col("click_count") >= rule.threshold).alias("reaches_threshold")
-    return openings.join(totals.select(*COUNTER_KEY, outcome), COUNTER_KEY)
 
 
 def train(cases: DataFrame, before: datetime.date, model_path: str) -> None:

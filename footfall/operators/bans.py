@@ -8,7 +8,7 @@ exactly if it arrived no later than that batch.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.folders import materialize
@@ -17,7 +17,7 @@ from footfall.operators.ad_log import parse_clicks
 from footfall.operators.joins import lookup
 
 COUNTER_KEY = ["click_day", "user_id", "ad_id"]
-_USER_DAY = ["click_day", "user_id"]
+USER_DAY = ["click_day", "user_id"]
 
 
 @dataclass(frozen=True)
@@ -41,9 +41,10 @@ DEFAULT_RULE = BanRule()
 
 
 def batched_clicks(messages: DataFrame, rule: BanRule = DEFAULT_RULE) -> DataFrame:
-    """The parsed clicks with the `batch_start` of their arrival."""
-    clicks = parse_clicks(messages, rule.zone)
-    return clicks.withColumn("batch_start", floor_time("arrived_at", rule.interval_seconds))
+    """The parsed clicks, with the `batch_start` of their arrival in place of their exact times."""
+    start = floor_time("arrived_at", rule.interval_seconds)
+    clicks = parse_clicks(messages, rule.zone).withColumn("batch_start", start)
+    return clicks.drop("arrived_at", "event_time")
 
 
 def count_clicks(clicks: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -76,27 +77,26 @@ def over_threshold(counters: DataFrame, rule: BanRule = DEFAULT_RULE) -> DataFra
 
 
 def find_suspects(
-    clicks: DataFrame, banned: DataFrame, threshold: int, counters: DataFrame | None = None
+    clicks: DataFrame, threshold: int, counters: DataFrame | None = None
 ) -> DataFrame:
-    """The days and users, outside `banned`, that reach the threshold over all ads together.
+    """The days and users that reach the threshold over all ads together.
 
     Nobody else can reach it on one ad, and this count is far cheaper than one per ad and batch.
     Write the result before joining it, so that Spark knows how small it is.
     """
-    counts = clicks.select(*_USER_DAY, F.lit(1).alias("click_count"))
+    counts = clicks.select(*USER_DAY, F.lit(1).alias("click_count"))
     if counters is not None:
         counts = counts.union(counters.select(counts.columns))
-    totals = counts.groupBy(_USER_DAY).agg(F.sum("click_count").alias("click_count"))
-    busy = totals.where(F.col("click_count") >= threshold)
-    return busy.join(banned, "user_id", "left_anti").select(_USER_DAY)
+    totals = counts.groupBy(USER_DAY).agg(F.sum("click_count").alias("click_count"))
+    return totals.where(F.col("click_count") >= threshold).select(USER_DAY)
 
 
 def _suspect_counts(
     clicks: DataFrame, suspects: DataFrame, counters: DataFrame | None = None
 ) -> DataFrame:
     if counters is not None:
-        counters = lookup(counters, suspects, _USER_DAY, "left_semi")
-    return running_counts(lookup(clicks, suspects, _USER_DAY, "left_semi"), COUNTER_KEY, counters)
+        counters = lookup(counters, suspects, USER_DAY, "left_semi")
+    return running_counts(lookup(clicks, suspects, USER_DAY, "left_semi"), COUNTER_KEY, counters)
 
 
 def new_bans(
@@ -122,7 +122,7 @@ def starting_blacklist(users: DataFrame) -> DataFrame:
 
 def replay_blacklist(clicks: DataFrame, banned: DataFrame, rule: BanRule) -> DataFrame:
     """The blacklist after a whole log, starting from the users in `banned`."""
-    suspects = materialize(find_suspects(clicks, banned, rule.threshold), "suspects")
+    suspects = materialize(drop_users(find_suspects(clicks, rule.threshold), banned), "suspects")
     return starting_blacklist(banned).unionByName(new_bans(clicks, suspects, rule.threshold))
 
 
@@ -139,22 +139,22 @@ def screen_log(messages: DataFrame, banned: DataFrame, rule: BanRule = DEFAULT_R
     return screen(clicks, materialize(replay_blacklist(clicks, banned, rule), "blacklist"))
 
 
-def drop_users(clicks: DataFrame, users: DataFrame) -> DataFrame:
-    """Remove every click, whenever it arrived, of the listed users."""
-    return lookup(clicks, users, "user_id", "left_anti").select(clicks.columns)
+def drop_users(rows: DataFrame, users: DataFrame) -> DataFrame:
+    """Remove every row of the listed users, whenever it arrived."""
+    return lookup(rows, users, "user_id", "left_anti").select(rows.columns)
 
 
 def sweep_thresholds(clicks: DataFrame, banned: DataFrame, thresholds: Sequence[int]) -> DataFrame:
     """How many users each threshold would ban, and how many clicks it would admit and drop.
 
-    All thresholds share the same two passes over the clicks, with one column for each.
+    All thresholds share the same passes over the clicks, with one column for each.
     """
     levels = sorted({int(threshold) for threshold in thresholds})
     first_reached = (
         F.min(F.when(F.col("running_count") >= level, F.col("batch_start"))).alias(f"at_{level}")
         for level in levels
     )
-    suspects = materialize(find_suspects(clicks, banned, levels[0]), "suspects")
+    suspects = materialize(drop_users(find_suspects(clicks, levels[0]), banned), "suspects")
     offenders = (
         _suspect_counts(clicks, suspects)
         .where(F.col("running_count") >= levels[0])
@@ -164,7 +164,7 @@ def sweep_thresholds(clicks: DataFrame, banned: DataFrame, thresholds: Sequence[
     before = banned.select("user_id").distinct().withColumn("banned_before", F.lit(True))
     listed = materialize(offenders.unionByName(before, allowMissingColumns=True), "offenders")
 
-    def outcome(level: int):
+    def outcome(level: int) -> Column:
         is_click, ban_batch = F.col("batch_start").isNotNull(), F.col(f"at_{level}")
         too_late = F.col("banned_before") | (F.col("batch_start") > ban_batch)
         dropped = F.count_if(is_click & too_late)

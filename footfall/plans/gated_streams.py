@@ -11,13 +11,18 @@ from footfall.plans.inputs import Replay
 from footfall.sinks.keyed import KeyedStore
 from footfall.sinks.logs import AppendLog
 from footfall.sources.schemas import BANNED_USERS, BLACKLIST_EDITS, STORE_SNAPSHOT
-from footfall.streaming import edited_gate, gate, outputs
+from footfall.streaming import gate, outputs, staff_edits
 
 
-def _catch_up(replay: Replay, *kept: gate.Output, inherited: DataFrame | None = None) -> KeyedStore:
+def _catch_up(
+    replay: Replay,
+    *kept: gate.Output,
+    inherited: DataFrame | None = None,
+    screen: gate.Screen = gate.with_permanent_bans,
+) -> KeyedStore:
     store = outputs.open_ad_store(replay.source.spark, replay.path("store"))
     gate.seed(store, replay.source.read(BANNED_USERS), inherited)
-    gate.start_gate(replay.messages(), store, kept, replay.run).awaitTermination()
+    gate.start_gate(replay.messages(), store, kept, replay.run, screen=screen).awaitTermination()
     return store
 
 
@@ -158,12 +163,5 @@ FROM warm_bans JOIN clicks USING (user_id) WHERE batch_start <= ban_batch GROUP
 def stream_blacklist_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's admitted and dropped clicks when staff edit the blacklist as the stream runs."""
     replay = Replay(spark, data_dir)
-    store = edited_gate.open_store(spark, replay.path("store"))
-    edited_gate.start_edited_gate(
-        replay.messages(),
-        lambda: replay.source.read(BLACKLIST_EDITS),
-        replay.source.read(BANNED_USERS),
-        store,
-        replay.run,
-    ).awaitTermination()
-    return store.read(edited_gate.VERDICTS)
+    screen = staff_edits.with_staff_edits(lambda: replay.source.read(BLACKLIST_EDITS))
+    return _catch_up(replay, outputs.add_verdicts, screen=screen).read(outputs.VERDICTS)

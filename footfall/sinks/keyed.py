@@ -11,6 +11,7 @@ import time
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import asdict, dataclass, field
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -78,72 +79,81 @@ class _Span(NamedTuple):
         return self.last - self.first + 1
 
 
+class _Part(NamedTuple):
+    """Where one commit keeps its changes to one table."""
+
+    table: str
+    path: str
+
+
 class Snapshot:
     """A store's tables as they stood at one moment."""
 
-    def __init__(self, spark: SparkSession, commits: list[Folder]):
+    def __init__(self, spark: SparkSession, parts: list[_Part]):
         self.spark = spark
-        self._commits = commits
+        self._parts = parts
 
     def has(self, table: KeyedTable) -> bool:
         """Whether the table was ever written."""
-        return bool(self._paths(table))
-
-    def read(self, table: KeyedTable) -> DataFrame:
-        """One row per key. Filters on key columns reach the Parquet scan."""
-        return self._read(table, lambda changes: changes)
+        return any(part.table == table.name for part in self._parts)
 
-    def matching(self, table: KeyedTable, rows: DataFrame, keys: list[str]) -> DataFrame:
-        """The table's rows that agree with any of `rows` on `keys`, the first of which is a day.
+    def read(
+        self, table: KeyedTable, days: list[date] | None = None, keys: DataFrame | None = None
+    ) -> DataFrame:
+        """One row per key.
 
-        The days, which the calendar keeps few, become a scan filter that skips all other history.
+        `days` narrows the table on its first column, as a scan filter that skips all other
+        history. `keys`, whose columns are key columns, narrows it to the rows that they name.
         """
-
-        def narrow(changes: DataFrame) -> DataFrame:
-            days = [day for (day,) in rows.select(keys[0]).distinct().collect()]
-            on_days = changes.where(F.col(keys[0]).isin(days))
-            if len(keys) == 1:
-                return on_days
-            return lookup(on_days, rows.select(keys).distinct(), keys, "left_semi")
-
-        return self._read(table, narrow)
-
-    def _read(self, table: KeyedTable, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        paths = self._paths(table)
+        paths = [part.path for part in self._parts if part.table == table.name]
         if not paths:
             return empty_table(self.spark, table.schema)
-        changes = self.spark.read.schema(f"{table.schema}, {_VERSION} bigint").parquet(*paths)
-        columns, rows = changes.columns[:-1], narrow(changes)
+        rows = self.spark.read.schema(f"{table.schema}, {_VERSION} bigint").parquet(*paths)
+        columns = rows.columns[:-1]
+        if days is not None:
+            rows = rows.where(F.col(columns[0]).isin(days))
+        if keys is not None:
+            rows = lookup(rows, keys.distinct(), keys.columns, "left_semi")
         if table.merge and len(paths) > 1:
-            keys = [column for column in columns if column not in table.merge]
             values = [rule(column).alias(column) for column, rule in table.merge.items()]
-            rows = rows.groupBy(keys).agg(*values)
+            rows = rows.groupBy([name for name in columns if name not in table.merge]).agg(*values)
         return rows.selectExpr(*columns)
 
-    def _paths(self, table: KeyedTable) -> list[str]:
-        parts = (commit / table.name for commit in self._commits)
-        return [part.path for part in parts if part.exists()]
-
 
 class Commit:
-    """Changes that are not visible yet. `before` reads the tables without them, `after` with."""
+    """Changes that are not visible yet. Different tables may be written from different threads."""
 
     def __init__(
-        self, draft: Folder, earlier: list[Folder], version: int, position: Position | None
+        self, draft: Folder, earlier: list[_Part], version: int, position: Position | None
     ):
-        self.before = Snapshot(draft.spark, earlier)
-        self.after = Snapshot(draft.spark, [*earlier, draft])
-        self.changes = Snapshot(draft.spark, [draft])
         self.position = position
         self._draft = draft
+        self._earlier = earlier
         self._version = version
+        self._written: list[_Part] = []
         self._scratch: list[OwnFolder] = []
 
+    @property
+    def before(self) -> Snapshot:
+        """The tables without this commit."""
+        return Snapshot(self._draft.spark, self._earlier)
+
+    @property
+    def changes(self) -> Snapshot:
+        """Only what this commit has written so far."""
+        return Snapshot(self._draft.spark, list(self._written))
+
+    @property
+    def after(self) -> Snapshot:
+        """The tables with what this commit has written so far."""
+        return Snapshot(self._draft.spark, self._earlier + self._written)
+
     def write(self, table: KeyedTable, rows: DataFrame) -> DataFrame:
         """Write the table's changes, one row per key, and return them read back."""
+        part = _Part(table.name, f"{self._draft.path}/{table.name}")
         typed = rows.to(StructType.fromDDL(table.schema))
-        stamped = typed.selectExpr("*", f"{self._version}L AS {_VERSION}")
-        stamped.write.parquet(f"{self._draft.path}/{table.name}")
+        typed.selectExpr("*", f"{self._version}L AS {_VERSION}").write.parquet(part.path)
+        self._written.append(part)
         return self.changes.read(table)
 
     def scratch(self, rows: DataFrame) -> DataFrame:
@@ -181,7 +191,7 @@ class KeyedStore:
         return not self._spans()
 
     def snapshot(self) -> Snapshot:
-        return Snapshot(self.spark, self._folders(self._spans()))
+        return Snapshot(self.spark, self._parts(self._spans()))
 
     def read(self, table: KeyedTable) -> DataFrame:
         return self.snapshot().read(table)
@@ -224,7 +234,7 @@ class KeyedStore:
         self, span: _Span, earlier: list[_Span], position: Position | None
     ) -> Iterator[Commit]:
         with self.folder.publish(span.name) as draft:
-            with closing(Commit(draft, self._folders(earlier), span.last, position)) as commit:
+            with closing(Commit(draft, self._parts(earlier), span.last, position)) as commit:
                 yield commit
             if position:
                 draft.write_note(_POSITION_NOTE, json.dumps(asdict(position)))
@@ -239,8 +249,9 @@ class KeyedStore:
                 live.append(span)
         return live
 
-    def _folders(self, spans: list[_Span]) -> list[Folder]:
-        return [self.folder / span.name for span in spans]
+    def _parts(self, spans: list[_Span]) -> list[_Part]:
+        commits = (self.folder / span.name for span in spans)
+        return [_Part(name, f"{each.path}/{name}") for each in commits for name in each.names()]
 
     def _compact(self) -> None:
         """Merge the newest commits for as long as enough of them have the same size."""
@@ -252,7 +263,7 @@ class KeyedStore:
             self._expiring.pop(0)[1].remove()
 
     def _merge(self, run: list[_Span]) -> None:
-        names = {name for folder in self._folders(run) for name in folder.names()}
+        names = {part.table for part in self._parts(run)}
         with self._publish(_Span(run[0].first, run[-1].last), run, self.position()) as commit:
             for table in (self._tables[name] for name in sorted(names)):
                 rows = commit.before.read(table)

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.times import MINUTE, floor_time
 from footfall.operators.ad_log import parse_clicks
+from footfall.operators.joins import lookup
 from footfall.sinks import keyed
 from footfall.sinks.keyed import Commit, KeyedStore, KeyedTable
 from footfall.streaming.runner import StreamRun, into_store
@@ -43,23 +44,24 @@ def start_click_cells(
 
 def find_bursts(cells: DataFrame, gap_seconds: int = MINUTE, min_clicks: int = 20) -> DataFrame:
     """The runs of at least `min_clicks` clicks with no pause longer than the cells' gap."""
-    extent = (F.min("first_click").alias("first_click"), F.max("last_click").alias("last_click"))
+    totals = (
+        F.min("first_click").alias("first_click"),
+        F.max("last_click").alias("last_click"),
+        F.sum("click_count").alias("click_count"),
+    )
     in_order = Window.partitionBy("user_id").orderBy("cell")
     pause = F.unix_millis("first_click") - F.unix_millis(F.lag("last_click").over(in_order))
-    runs = (
+    in_bursts = (
         cells.groupBy("user_id", "cell")
-        .agg(*extent)
+        .agg(*totals)
         .withColumn("after_pause", pause > gap_seconds * 1000)
-        .select("user_id", "cell", F.count_if("after_pause").over(in_order).alias("run"))
+        .withColumn("run", F.count_if("after_pause").over(in_order))
+        .withColumn("run_clicks", F.sum("click_count").over(Window.partitionBy("user_id", "run")))
+        .where(F.col("run_clicks") >= min_clicks)
     )
     return (
-        cells.join(runs, ["user_id", "cell"])
+        lookup(cells, in_bursts.select("user_id", "cell", "run"), ["user_id", "cell"])
         .groupBy("user_id", "run")
-        .agg(
-            *extent,
-            F.sum("click_count").alias("click_count"),
-            F.count_distinct("ad_id").alias("ad_count"),
-        )
-        .where(F.col("click_count") >= min_clicks)
+        .agg(*totals, F.count_distinct("ad_id").alias("ad_count"))
         .drop("run")
     )

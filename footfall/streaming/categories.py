@@ -9,7 +9,7 @@ from footfall.operators.actions import STAGE_COUNTS
 from footfall.operators.categories import category_counts, top_categories
 from footfall.sinks import keyed
 from footfall.sinks.keyed import Commit, KeyedStore, KeyedTable
-from footfall.streaming.runner import StreamRun, into_store
+from footfall.streaming.runner import StreamRun, days_in, into_store
 
 CATEGORY_TOTALS = KeyedTable(
     "category_totals",
@@ -36,7 +36,7 @@ def start_daily_rankings(
 
     def update(batch: DataFrame, commit: Commit) -> None:
         added = commit.write(CATEGORY_TOTALS, category_counts(batch, by=["action_day"]))
-        totals = commit.after.matching(CATEGORY_TOTALS, added, ["action_day"])
+        totals = commit.after.read(CATEGORY_TOTALS, days_in(added, "action_day"))
         entry = F.struct("category_id", "category_rank", *STAGE_COUNTS)
         leaders = top_categories(totals, k, by=["action_day"]).groupBy("action_day")
         commit.write(RANKINGS, leaders.agg(F.collect_list(entry).alias("ranking")))

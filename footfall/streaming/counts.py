@@ -15,7 +15,7 @@ from footfall.sinks import keyed
 from footfall.sinks.keyed import Commit, KeyedStore, KeyedTable
 from footfall.sinks.logs import AppendLog
 from footfall.streaming.outputs import CITY_COUNTS
-from footfall.streaming.runner import StreamRun, into_store, upsert
+from footfall.streaming.runner import StreamRun, cached, days_in, into_store, upsert
 
 CHANGE_FEED_SCHEMA = (
     "click_day date, area string, city string, ad_id string, batch_start timestamp,"
@@ -46,9 +46,10 @@ def start_change_feed(
     """
 
     def update(batch: DataFrame, commit: Commit) -> None:
-        clicks, part = batched_clicks(batch, rule), str(commit.position)
-        stored = commit.before.matching(CITY_COUNTS, clicks, CITY_COUNT_KEY)
-        feed.append(part, running_counts(clicks, CITY_COUNT_KEY, stored))
+        part = str(commit.position)
+        with cached(batched_clicks(batch, rule).select(*CITY_COUNT_KEY, "batch_start")) as clicks:
+            stored = commit.before.read(CITY_COUNTS, days_in(clicks), clicks.select(CITY_COUNT_KEY))
+            feed.append(part, running_counts(clicks, CITY_COUNT_KEY, stored))
         changed = feed.read(part).groupBy(CITY_COUNT_KEY)
         commit.write(CITY_COUNTS, changed.agg(F.max("running_count").alias("click_count")))
 

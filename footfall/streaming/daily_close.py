@@ -10,16 +10,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.times import DAY, HOUR, day_start
 from footfall.operators.ad_log import parse_clicks
-from footfall.operators.bans import count_clicks
 from footfall.operators.joins import lookup
 from footfall.sinks import keyed
 from footfall.sinks.keyed import Commit, KeyedStore, KeyedTable, Snapshot
-from footfall.streaming.runner import StreamRun, into_store
+from footfall.streaming.runner import StreamRun, days_in, into_store
 
 _KEY = ["click_day", "ad_id"]
 
 ON_TIME_COUNTS = KeyedTable(
-    "on_time_counts", "click_day date, ad_id string, click_count bigint", {"click_count": keyed.add}
+    "on_time_counts",
+    "click_day date, ad_id string, click_count bigint, arrived_at timestamp",
+    {"click_count": keyed.add, "arrived_at": F.max},
 )
 DAYS = KeyedTable("days", "click_day date, closed boolean", {"closed": F.bool_or})
 CLOSED_COUNTS = KeyedTable("closed_counts", "click_day date, ad_id string, click_count bigint")
@@ -45,11 +46,15 @@ def start_daily_close(
         known = commit.before.read(DAYS)
         marked = lookup(clicks, known, "click_day", "left").fillna(False, "closed")
         is_late = F.col("closed") | (arrived_at >= closes_at)
-        commit.write(LATE_CLICKS, marked.where(is_late))
-        commit.write(ON_TIME_COUNTS, count_clicks(marked.where(~is_late), _KEY))
-
-        seen = commit.scratch(clicks.groupBy("click_day").agg(F.max(arrived_at).alias("clock")))
-        clock = seen.agg(F.max("clock")).first()[0]
+        on_time = marked.where(~is_late).groupBy(_KEY)
+        counts = on_time.agg(
+            F.count("*").alias("click_count"), F.max("arrived_at").alias("arrived_at")
+        )
+        seen = commit.write(ON_TIME_COUNTS, counts).unionByName(
+            commit.write(LATE_CLICKS, marked.where(is_late)), allowMissingColumns=True
+        )
+
+        clock = seen.agg(F.max(arrived_at)).first()[0]
         days = seen.select("click_day").union(known.select("click_day")).distinct()
         open_days = days.join(known.where("closed"), "click_day", "left_anti")
         is_due = F.coalesce(closes_at <= F.lit(clock), F.lit(False))
@@ -67,7 +72,7 @@ def close_all_days(store: KeyedStore) -> None:
 
 def _close(open_days: DataFrame, commit: Commit) -> None:
     closing = commit.write(DAYS, open_days).where("closed")
-    commit.write(CLOSED_COUNTS, commit.after.matching(ON_TIME_COUNTS, closing, ["click_day"]))
+    commit.write(CLOSED_COUNTS, commit.after.read(ON_TIME_COUNTS, days_in(closing)))
 
 
 def closed_and_late_counts(tables: Snapshot) -> DataFrame:

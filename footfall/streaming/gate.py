@@ -11,6 +11,7 @@ middle of a batch, and the order of rows inside one does not matter.
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
@@ -22,16 +23,15 @@ from footfall.operators import bans
 from footfall.operators.bans import COUNTER_KEY, DEFAULT_RULE, BanRule
 from footfall.sinks import keyed
 from footfall.sinks.keyed import Commit, KeyedStore, KeyedTable, Snapshot
-from footfall.streaming.runner import StreamRun, into_store
+from footfall.streaming.runner import StreamRun, cached, days_in, into_store
 
 COUNTERS = KeyedTable(
     "counters",
     "click_day date, user_id string, ad_id string, click_count bigint",
     {"click_count": keyed.add},
 )
-BLACKLIST = KeyedTable(
-    "blacklist", "user_id string, ban_batch timestamp", {"ban_batch": keyed.keep_first}
-)
+# Only users who are absent get added, so the table needs no merge rule to stay a set.
+BLACKLIST = KeyedTable("blacklist", "user_id string, ban_batch timestamp")
 # Counters of an earlier deployment. They keep their `<user>_<ad>` field, which may be ambiguous.
 INHERITED_COUNTERS = KeyedTable(
     "inherited_counters", "click_day date, store_field string, click_count bigint"
@@ -41,10 +41,11 @@ GATE_TABLES = (COUNTERS, BLACKLIST, INHERITED_COUNTERS)
 
 @dataclass(frozen=True)
 class GatedBatch:
-    """One micro-batch after the gate. `clicks` are all of its clicks, flagged as `admitted`."""
+    """A micro-batch after the gate: all its `clicks`, flagged as `admitted`, and their `days`."""
 
     messages: DataFrame
     clicks: DataFrame
+    days: list[date] | None
     rule: BanRule
 
     @property
@@ -53,6 +54,8 @@ class GatedBatch:
 
 
 Output = Callable[[GatedBatch, Commit], None]
+# Given a micro-batch's clicks and their stored counters, records new bans and adds `admitted`.
+Screen = Callable[[DataFrame, DataFrame | None, Commit, BanRule], DataFrame]
 
 
 def seed(store: KeyedStore, banned: DataFrame | None, entries: DataFrame | None = None) -> None:
@@ -68,41 +71,56 @@ def seed(store: KeyedStore, banned: DataFrame | None, entries: DataFrame | None
         store.seed(INHERITED_COUNTERS, counters.dropna())
 
 
-def stored_counters(tables: Snapshot, rows: DataFrame) -> DataFrame:
-    """The stored value, inherited clicks included, of each counter that `rows` name."""
-    own = tables.matching(COUNTERS, rows, COUNTER_KEY)
+def stored_counters(tables: Snapshot, days: list[date], rows: DataFrame) -> DataFrame:
+    """The stored value, inherited clicks included, of each counter that `rows` name on `days`."""
+    keys = rows.select(COUNTER_KEY)
+    own = tables.read(COUNTERS, days, keys)
     if not tables.has(INHERITED_COUNTERS):
         return own
-    on = ["click_day", "store_field"]
-    keys = rows.select(COUNTER_KEY).distinct().withColumn("store_field", store_keys.counter_field())
-    inherited = keys.join(tables.matching(INHERITED_COUNTERS, keys, on), on).drop("store_field")
+    inherited = (
+        keys.distinct()
+        .withColumn("store_field", store_keys.counter_field())
+        .join(tables.read(INHERITED_COUNTERS, days), ["click_day", "store_field"])
+        .drop("store_field")
+    )
     both = own.unionByName(inherited).groupBy(COUNTER_KEY)
     return both.agg(F.sum("click_count").alias("click_count"))
 
 
+def with_permanent_bans(
+    clicks: DataFrame, counters: DataFrame | None, commit: Commit, rule: BanRule
+) -> DataFrame:
+    """The standard screen: offenders join the blacklist and never leave it."""
+    suspects = bans.find_suspects(clicks, rule.threshold, counters)
+    suspects = commit.scratch(bans.drop_users(suspects, commit.before.read(BLACKLIST)))
+    commit.write(BLACKLIST, bans.new_bans(clicks, suspects, rule.threshold, counters))
+    return bans.screen(clicks, commit.after.read(BLACKLIST))
+
+
 def start_gate(
     messages: DataFrame,
     store: KeyedStore,
     outputs: Sequence[Output],
     run: StreamRun,
     rule: BanRule = DEFAULT_RULE,
+    *,
+    screen: Screen = with_permanent_bans,
     afterwards: Output | None = None,
 ) -> StreamingQuery:
-    """Keep the store's counters and blacklist current, and hand each micro-batch to `outputs`.
+    """Keep the store's counters and bans current, and hand each micro-batch to `outputs`.
 
     `afterwards` runs once they have all finished, and can read what they wrote.
     """
 
     def update(batch: DataFrame, commit: Commit) -> None:
-        clicks = bans.batched_clicks(batch, rule).drop("arrived_at", "event_time").persist()
-        try:
-            _ban_offenders(clicks, commit, rule.threshold)
-            gated = GatedBatch(batch, bans.screen(clicks, commit.after.read(BLACKLIST)), rule)
+        with cached(bans.batched_clicks(batch, rule)) as clicks:
+            days, counters = days_in(clicks), None
+            if commit.before.has(COUNTERS) or commit.before.has(INHERITED_COUNTERS):
+                counters = commit.scratch(stored_counters(commit.before, days, clicks))
+            gated = GatedBatch(batch, screen(clicks, counters, commit, rule), days, rule)
             write_outputs(gated, commit, [add_counters, *outputs])
             if afterwards:
                 afterwards(gated, commit)
-        finally:
-            clicks.unpersist()
 
     return into_store(messages, store, update, run)
 
@@ -116,14 +134,6 @@ def write_outputs(batch: GatedBatch, commit: Commit, outputs: Sequence[Output])
         write.result()
 
 
-def _ban_offenders(clicks: DataFrame, commit: Commit, threshold: int) -> None:
-    stored, counters = commit.before, None
-    if stored.has(COUNTERS) or stored.has(INHERITED_COUNTERS):
-        counters = commit.scratch(stored_counters(stored, clicks))
-    suspects = bans.find_suspects(clicks, stored.read(BLACKLIST), threshold, counters)
-    commit.write(BLACKLIST, bans.new_bans(clicks, commit.scratch(suspects), threshold, counters))
-
-
 def add_counters(batch: GatedBatch, commit: Commit) -> None:
     """Add the admitted clicks to the day, user and ad counters."""
     commit.write(COUNTERS, bans.count_clicks(batch.admitted, COUNTER_KEY))

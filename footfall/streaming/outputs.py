@@ -21,6 +21,7 @@ from footfall.streaming.gate import (
     Output,
     stored_counters,
 )
+from footfall.streaming.staff_edits import EDIT_TABLES
 
 REJECTS = KeyedTable("rejects", f"{AD_LOG.schema}, reason string")
 CITY_COUNTS = KeyedTable(
@@ -52,6 +53,11 @@ LEDGER = KeyedTable(
         keyed.add,
     ),
 )
+VERDICTS = KeyedTable(
+    "verdicts",
+    "user_id string, admitted_count bigint, dropped_count bigint",
+    {"admitted_count": keyed.add, "dropped_count": keyed.add},
+)
 ADMITTED_SCHEMA = (
     "message_id bigint, batch_start timestamp, click_day date, area string, city string,"
     " user_id string, ad_id string"
@@ -60,8 +66,8 @@ ADMITTED_SCHEMA = (
 
 def open_ad_store(spark: SparkSession, path: str) -> KeyedStore:
     """The store that holds the gate's tables and those of its outputs."""
-    tables = (*GATE_TABLES, REJECTS, CITY_COUNTS, LEADERBOARDS, EVIDENCE, LEDGER)
-    return KeyedStore(spark, path, tables)
+    kept = (REJECTS, CITY_COUNTS, LEADERBOARDS, EVIDENCE, LEDGER, VERDICTS)
+    return KeyedStore(spark, path, (*GATE_TABLES, *EDIT_TABLES, *kept))
 
 
 def keep_rejects(batch: GatedBatch, commit: Commit) -> None:
@@ -71,10 +77,10 @@ def keep_rejects(batch: GatedBatch, commit: Commit) -> None:
 
 def upsert_city_counts(batch: GatedBatch, commit: Commit) -> None:
     """Upsert the running count of every day, area, city and ad that got admitted clicks."""
-    stored = commit.before.matching(CITY_COUNTS, batch.admitted, CITY_COUNT_KEY)
-    counts = count_clicks(batch.admitted, CITY_COUNT_KEY).unionByName(stored)
-    totals = counts.groupBy(CITY_COUNT_KEY).agg(F.sum("click_count").alias("click_count"))
-    commit.write(CITY_COUNTS, totals)
+    stored = commit.before.read(CITY_COUNTS, batch.days).withColumnRenamed("click_count", "stored")
+    counts = count_clicks(batch.admitted, CITY_COUNT_KEY).join(stored, CITY_COUNT_KEY, "left")
+    total = F.col("click_count") + F.zeroifnull("stored")
+    commit.write(CITY_COUNTS, counts.withColumn("click_count", total))
 
 
 def upsert_counts_and_leaderboards(batch: GatedBatch, commit: Commit, k: int = 3) -> None:
@@ -82,7 +88,7 @@ def upsert_counts_and_leaderboards(batch: GatedBatch, commit: Commit, k: int = 3
     upsert_city_counts(batch, commit)
     counts = commit.changes.read(CITY_COUNTS)
     if commit.before.has(CITY_COUNTS):
-        counts = commit.after.matching(CITY_COUNTS, counts, BOARD_KEY)
+        counts = commit.after.read(CITY_COUNTS, batch.days, counts.select(BOARD_KEY))
     commit.write(LEADERBOARDS, area_boards(area_totals(counts), k))
 
 
@@ -91,7 +97,8 @@ def upsert_evidence(batch: GatedBatch, commit: Commit) -> None:
 
     A stored row re-enters as its last batch, because this micro-batch may continue that batch.
     """
-    stored = commit.before.matching(EVIDENCE, batch.admitted, COUNTER_KEY).selectExpr(
+    touched = batch.admitted.select(COUNTER_KEY)
+    stored = commit.before.read(EVIDENCE, batch.days, touched).selectExpr(
         *COUNTER_KEY,
         "last_batch AS batch_start",
         "last_batch_clicks AS clicks",
@@ -134,6 +141,15 @@ def add_to_ledger(batch: GatedBatch, commit: Commit) -> None:
     commit.write(LEDGER, entries)
 
 
+def add_verdicts(batch: GatedBatch, commit: Commit) -> None:
+    """Add to each user's numbers of admitted and dropped clicks."""
+    admitted = F.col("admitted")
+    verdicts = batch.clicks.groupBy("user_id").agg(
+        F.count_if(admitted).alias("admitted_count"), F.count_if(~admitted).alias("dropped_count")
+    )
+    commit.write(VERDICTS, verdicts)
+
+
 def append_admitted(log: AppendLog) -> Output:
     """An output that appends each admitted click once to a log of `ADMITTED_SCHEMA`."""
 
@@ -153,7 +169,7 @@ def serve_changes(store: ServingStore) -> Output:
         changes = commit.changes
         # The first micro-batch also delivers the bans that the stream started with.
         blacklist = (commit.after if commit.position.batch_id == 0 else changes).read(BLACKLIST)
-        counters = stored_counters(commit.after, changes.read(COUNTERS))
+        counters = stored_counters(commit.after, batch.days, changes.read(COUNTERS))
         entries = serving.export_entries(counters, changes.read(CITY_COUNTS), blacklist)
         store.put(entries.union(serving.leaderboard_entries(changes.read(LEADERBOARDS))))
 

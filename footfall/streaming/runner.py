@@ -1,7 +1,9 @@
 """Starting streaming queries whose output takes effect exactly once, however often they restart."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -93,6 +95,20 @@ def upsert(
     )
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep a micro-batch's rows for the block, so that each use does not fetch them again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def days_in(rows: DataFrame, column: str = "click_day") -> list[date]:
+    """The days that a micro-batch touches. The calendar keeps this list short."""
+    return [day for (day,) in rows.select(column).distinct().collect()]
+
+
 def _position(batch: DataFrame, batch_id: int) -> Position:
     query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
     return Position(query_id, batch_id)

@@ -1,6 +1,7 @@
 """Every ready-made query that has SQL returns exactly the SQL's rows."""
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -18,9 +19,28 @@ WITH_FIXED_ROWS = [
 ]
 
 
+@pytest.fixture(scope="module", params=["tiny_dir", "awkward_dir"])
+def comparisons(request, spark):
+    """Start the selected comparisons a few at a time; on small data they mostly wait for Spark."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+        and item.callspec.params["comparisons"] == request.param
+    ]
+
+    def compare(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark.newSession(), data_dir), sql_of(name), data_dir)
+
+    pool = ThreadPoolExecutor(5)
+    yield {name: pool.submit(compare, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), sql_of(name), data_dir)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", [*WITH_FIXED_ROWS, "ad_click_rollup", "ad_stream_job"])

@@ -11,6 +11,7 @@ from footfall.plans.catalog import QUERIES
 from footfall.session import session_defaults
 from footfall.sinks.keyed import KeyedStore
 from footfall.streaming.gate import COUNTERS
+from footfall.streaming.runner import days_in
 
 # With these, a few thousand rows behave like tables that are too large to broadcast or to leave
 # in one partition.
@@ -92,5 +93,5 @@ def test_a_micro_batch_reads_only_the_stored_days_it_touches(spark, tmp_path, pl
     )
     store = KeyedStore(spark, tmp_path, [COUNTERS])
     store.seed(COUNTERS, counters)
-    touched = store.snapshot().matching(COUNTERS, counters.limit(1), ["click_day", "user_id"])
+    touched = store.snapshot().read(COUNTERS, days_in(counters.limit(1)))
     assert "EqualTo(click_day,2019-12-20)" in plan_of(touched)

@@ -217,6 +217,15 @@ def test_scratch_tables_lie_under_the_checkpoint_folder(spark):
     assert files and all(shared.removeprefix("file:") in file for file in files)
 
 
+def test_a_listing_skips_hidden_entries_and_takes_any_names(spark, tmp_path):
+    parent = tmp_path / "a, b {灯}"
+    for name in ("x,y", "2", "_hidden", ".hidden"):
+        (parent / name).mkdir(parents=True)
+    folder = Folder(spark, parent)
+    assert folder.names() == ["2", "x,y"]
+    assert (folder / "2").names() == (folder / "absent").names() == []
+
+
 def test_notes_hold_any_text(spark, tmp_path):
     folder = Folder(spark, tmp_path)
     folder.write_note("note", "灯\n")

@@ -29,11 +29,11 @@ from footfall.streaming import (
     categories,
     counts,
     daily_close,
-    edited_gate,
     gate,
     intake,
     outputs,
     serving_tables,
+    staff_edits,
 )
 from footfall.streaming.runner import StreamRun
 from tests import brute_force
@@ -196,40 +196,41 @@ def test_staff_edits_match_a_batch_by_batch_replay(spark, data_dir):
 @pytest.mark.parametrize("threshold", [3, 100])
 def test_staff_edits_across_restarts(spark, feed, log, pieces, awkward_dir, threshold):
     banned, edits = (read(spark, awkward_dir, table) for table in (BANNED_USERS, BLACKLIST_EDITS))
-    store = edited_gate.open_store(spark, feed.folder / "store")
-    feed.play(
-        pieces,
-        lambda: edited_gate.start_edited_gate(
-            feed.stream(), lambda: edits, banned, store, feed.run, BanRule(threshold)
-        ),
-    )
+    store, rule = outputs.open_ad_store(spark, feed.folder / "store"), BanRule(threshold)
+    options = {"banned": banned, "read_edits": lambda: edits}
+    feed.play(pieces, lambda: ad_stream.start(feed.topic, store, feed.run, rule, **options))
     expected = brute_force.replay(log, [user for (user,) in rows(banned)], rows(edits), threshold)
-    assert rows(store.read(edited_gate.VERDICTS)) == expected.verdicts()
     assert rows(store.read(gate.COUNTERS)) == expected.count("day", "user", "ad")
+    assert rows(store.read(outputs.CITY_COUNTS)) == expected.count("day", "area", "city", "ad")
+    standing = ad_stream.read_entries(store).where("store_name = 'blacklist'").select("user_id")
+    assert [user for (user,) in rows(standing)] == sorted(expected.bans.keys() - {None})
+    with pytest.raises(ValueError, match="must go on reading them"):
+        ad_stream.start(feed.topic, store, feed.run, rule)
 
 
 def test_a_backdated_pardon_takes_effect_without_a_restart(spark, feed):
-    edits, store = [], edited_gate.open_store(spark, feed.folder / "store")
+    edits, store = [], outputs.open_ad_store(spark, feed.folder / "store")
     feed.send(numbered([(0, line()), (1, line()), (5, line())]))
-    query = edited_gate.start_edited_gate(
+    query = gate.start_gate(
         feed.stream(),
-        lambda: frame(spark, BLACKLIST_EDITS, edits),
-        frame(spark, BANNED_USERS, []),
         store,
+        [outputs.add_verdicts],
         StreamRun(feed.run.checkpoint, every_seconds=1),
         BanRule(threshold=2),
+        screen=staff_edits.with_staff_edits(lambda: frame(spark, BLACKLIST_EDITS, edits)),
     )
     try:
         query.processAllAvailable()
-        assert rows(store.read(edited_gate.VERDICTS)) == [("u", 2, 1)]
+        assert rows(store.read(outputs.VERDICTS)) == [("u", 2, 1)]
         edits.append((1, instant(T0), "u", "remove"))
         later = numbered([(10, line(ad="b")), (15, line()), (20, line(ad="c"))], 10)
         inbox = AppendLog(spark, feed.topic.path, AD_LOG.schema)
         inbox.append("later", frame(spark, AD_LOG, later))
-        query.processAllAvailable()
+        while store.position().batch_id == 0:
+            query.processAllAvailable()
     finally:
         query.stop()
-    assert rows(store.read(edited_gate.VERDICTS)) == [("u", 4, 2)]
+    assert rows(store.read(outputs.VERDICTS)) == [("u", 4, 2)]
 
 
 def test_landing_keeps_every_message_once(spark, feed, log, pieces):
