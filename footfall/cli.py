@@ -252,7 +252,9 @@ def build_parser() -> argparse.ArgumentParser:
     job.add_argument("--quarantine", required=True, help="a new folder for rejected entries")
 
     job = add("query", run_query)
-    job.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s")
+    job.formatter_class = argparse.RawDescriptionHelpFormatter
+    job.epilog = "\n".join(f"{name}\n    {query.__doc__}" for name, query in QUERIES.items())
+    job.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
     job.add_argument("--data", required=True, help="a folder of <table>.parquet files")
     job.add_argument("--output", help="a new Parquet folder (default: show the first rows)")
     return parser

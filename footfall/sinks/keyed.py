@@ -111,7 +111,8 @@ class Snapshot:
         rows = self.spark.read.schema(f"{table.schema}, {_VERSION} bigint").parquet(*paths)
         columns = rows.columns[:-1]
         if days is not None:
-            rows = rows.where(F.col(columns[0]).isin(days))
+            # As text, because Python dates reach Spark through a calendar that shifts early years.
+            rows = rows.where(F.col(columns[0]).isin([F.expr(f"DATE '{day}'") for day in days]))
         if keys is not None:
             rows = lookup(rows, keys.distinct(), keys.columns, "left_semi")
         if table.merge and len(paths) > 1:

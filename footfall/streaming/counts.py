@@ -1,6 +1,6 @@
 """Running counts over the whole click stream, without the blacklist.
 
-No query here sets a watermark: a click of any lateness updates the period it belongs to.
+By default a click of any lateness updates the period it belongs to.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -87,11 +87,17 @@ def start_trend(
     run: StreamRun,
     length: str = "1 hour",
     slide: str = "15 minutes",
+    lateness: str | None = None,
 ) -> StreamingQuery:
-    """Keep `TREND`: each ad's clicks in sliding windows of event time."""
+    """Keep `TREND`: each ad's clicks in sliding windows of event time.
+
+    A `lateness` such as "3 days" bounds the state; clicks older than that are then ignored.
+    """
+    clicks = parse_clicks(messages)
+    if lateness:
+        clicks = clicks.withWatermark("event_time", lateness)
     totals = (
-        parse_clicks(messages)
-        .groupBy(F.window("event_time", length, slide), "ad_id")
+        clicks.groupBy(F.window("event_time", length, slide), "ad_id")
         .count()
         .selectExpr("window.start AS window_start", "ad_id", "count AS click_count")
     )

@@ -28,15 +28,21 @@ def quarantine_rejects(
     return into_folder(rejected_messages(messages), path, run)
 
 
-def drop_resent_clicks(messages: DataFrame, log: AppendLog, run: StreamRun) -> StreamingQuery:
+def drop_resent_clicks(
+    messages: DataFrame, log: AppendLog, run: StreamRun, lateness: str | None = None
+) -> StreamingQuery:
     """Append each distinct click once, however far apart its copies arrive.
 
+    A `lateness` such as "3 days" bounds the state; clicks older than that are then ignored.
+
     A streaming `dropDuplicates` would shuffle every copy of a much-repeated line to one task. An
     aggregation folds copies where they are read; a click is new if all came in this micro-batch.
     """
+    clicks = parse_clicks(messages)
+    if lateness:
+        clicks = clicks.withWatermark("event_time", lateness)
     sightings = (
-        parse_clicks(messages)
-        .withColumn("seen_at", F.current_timestamp())
+        clicks.withColumn("seen_at", F.current_timestamp())
         .groupBy("event_time", *TEXT_FIELDS)
         .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
     )

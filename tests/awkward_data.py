@@ -23,13 +23,13 @@ _BAD_DATES = [
     None, "", "2019-11-31", "2019/12/20", "2019-12-2", " 2019-12-20", "2019-12-20\n", "2019-02-29",
     "２０１９-12-20", "2019-12-20 00:00:00", "0000-01-01",
 ]
-_RARE_DATES = ["2018-10-31", "2018-11-01", "2020-02-29", "1500-03-01", "9999-12-31"]
+_RARE_DATES = ["2018-10-31", "2018-11-01", "2020-02-29", "0001-01-01", "1582-10-10", "9999-12-31"]
 _BAD_TIMES = [
     None, "", "2019-12-20T10:00:00", "2019-12-20 24:00:00", "2019-12-20 23:59:60",
     "2019-12-20 1:00:00", "2019-12-20 10:00:00.5", "2019-12-20 10:00:00\n", "2019-11-31 10:00:00",
 ]
-# The first does not exist on Los Angeles clocks; the second lies before the epoch.
-_RARE_TIMES = ["2019-03-10 02:30:00", "1969-12-31 23:59:59"]
+# The first does not exist on Los Angeles clocks; the others lie before the epoch.
+_RARE_TIMES = ["2019-03-10 02:30:00", "1969-12-31 23:59:59", "1582-10-10 12:00:00"]
 _USERS = [1, 1, 1, 1, 2, 3, 4, 5, 6, 7, 8, 9, 99, -5, 2**63 - 1, None]
 _KEYWORDS = ["lamp", "LAMP", " Lamp ", "Émile", "émile", "İ", "灯", "\tlamp", " ", "", "x" * 5000]
 _PIECES = ["1", "2", "3", "7", "7", "10", "11", "12", "07", " 7", "", "x", "-1", "0", "𝟕", "￦"]

@@ -313,6 +313,23 @@ def test_the_trend_takes_clicks_in_any_order(spark, feed, pieces, awkward_dir):
     assert_matches_sql(store.read(counts.TREND), open_streams.STREAM_HOURLY_TREND_SQL, awkward_dir)
 
 
+@pytest.mark.parametrize("query", ["trend", "dedup"])
+def test_a_lateness_bound_frees_state_and_ignores_older_clicks(spark, feed, query):
+    store = KeyedStore(spark, feed.folder / "store", [counts.TREND])
+    cleaned = AppendLog(spark, feed.folder / "cleaned", intake.DISTINCT_CLICKS_SCHEMA)
+    start, target = {
+        "trend": (counts.start_trend, store),
+        "dedup": (intake.drop_resent_clicks, cleaned),
+    }[query]
+    for texts in ([line(ad="old"), line(ad="new", at=T0 + 2 * DAY_MS)], [line(ad="too-late")]):
+        feed.send(numbered((0, text) for text in texts))
+        running = start(feed.stream(), target, feed.run, lateness="1 day")
+        running.awaitTermination()
+    result = store.read(counts.TREND) if query == "trend" else cleaned.read()
+    assert rows(result.select("ad_id").distinct()) == [("new",), ("old",)]
+    assert running.lastProgress.stateOperators[0].numRowsTotal == result.count() / 2
+
+
 def test_late_clicks_join_bursts(spark, feed, log, awkward_dir):
     store = KeyedStore(spark, feed.folder / "store", [bursts.CELLS])
     interleaved = [log[::2], log[1::2]]
