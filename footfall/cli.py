@@ -35,7 +35,7 @@ from footfall.sources.schemas import (
     Table,
 )
 from footfall.sources.tables import open_source
-from footfall.sources.topics import open_topic
+from footfall.sources.topics import WritableTopic, open_topic
 from footfall.streaming import intake
 from footfall.streaming.outputs import open_ad_store
 from footfall.streaming.runner import StreamRun
@@ -119,7 +119,10 @@ def run_land_ads(spark: SparkSession, options: Options) -> None:
 
 def run_publish_ads(spark: SparkSession, options: Options) -> None:
     """Publish typed clicks to a Kafka or text topic."""
-    ad_publish.run(spark.read.parquet(options.clicks), open_topic(options.topic), options.set_aside)
+    topic = open_topic(options.topic)
+    if not isinstance(topic, WritableTopic):
+        raise SystemExit("clicks can only be published to a kafka:// or text: topic")
+    ad_publish.run(spark.read.parquet(options.clicks), topic, options.set_aside)
 
 
 def run_export_store(spark: SparkSession, options: Options) -> None:

@@ -11,10 +11,10 @@ from footfall.functions.text import whole_number
 from footfall.functions.times import exact_date
 
 # The key names and separators that readers of the serving store expect.
-COUNTER_KEY_PREFIX = "user_click_ad:"
-CITY_COUNT_KEY = "day_area_city_ad_count"
-LEADERBOARD_KEY_PREFIX = "area_ads_top3:"
-BLACKLIST_KEY = "blacklist"
+COUNTERS_HASH_PREFIX = "user_click_ad:"
+CITY_COUNTS_HASH = "day_area_city_ad_count"
+LEADERBOARDS_HASH_PREFIX = "area_ads_top3:"
+BLACKLIST_SET = "blacklist"
 COUNTER_SEPARATOR = "_"
 CITY_COUNT_SEPARATOR = ":"
 
@@ -25,7 +25,7 @@ def _day_text() -> Column:
 
 def counter_key() -> Column:
     """`user_click_ad:<day>`."""
-    return F.concat(F.lit(COUNTER_KEY_PREFIX), _day_text())
+    return F.concat(F.lit(COUNTERS_HASH_PREFIX), _day_text())
 
 
 def counter_field() -> Column:
@@ -40,14 +40,14 @@ def city_count_field() -> Column:
 
 def leaderboard_key() -> Column:
     """`area_ads_top3:<day>`."""
-    return F.concat(F.lit(LEADERBOARD_KEY_PREFIX), _day_text())
+    return F.concat(F.lit(LEADERBOARDS_HASH_PREFIX), _day_text())
 
 
 def counter_day() -> Column:
     """The day that the entry's `store_key` names if it is a counter key, else null."""
     key = F.col("store_key")
-    day = F.substr(key, F.lit(len(COUNTER_KEY_PREFIX) + 1))
-    return F.when(key.startswith(COUNTER_KEY_PREFIX), exact_date(day))
+    day = F.substr(key, F.lit(len(COUNTERS_HASH_PREFIX) + 1))
+    return F.when(key.startswith(COUNTERS_HASH_PREFIX), exact_date(day))
 
 
 def stored_count() -> Column:

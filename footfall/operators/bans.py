@@ -53,17 +53,24 @@ def count_clicks(clicks: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def running_counts(
-    clicks: DataFrame, by: Sequence[str], opening: DataFrame | None = None
+    clicks: DataFrame,
+    by: Sequence[str],
+    opening: DataFrame | None = None,
+    up_to: int | None = None,
 ) -> DataFrame:
     """Per key and batch, `batch_clicks` and the `running_count` up to and including that batch.
 
     `opening` holds the `click_count` that keys start from. Clicks are counted per batch first, so
-    a key's window has one row per interval, however many clicks it gets.
+    a key's window has one row per interval, however many clicks it gets. If only the moment of
+    reaching `up_to` clicks matters, each task drops the batches that must come after it.
     """
     batches = count_clicks(clicks, [*by, "batch_start"])
     if opening is not None:
         batches = batches.unionByName(opening, allowMissingColumns=True)
     so_far = Window.partitionBy(*by).orderBy(F.asc_nulls_first("batch_start"))
+    if up_to is not None:
+        numbered = batches.withColumn("place", F.row_number().over(so_far))
+        batches = numbered.where(F.col("place") <= up_to + 1).drop("place")
     return (
         batches.withColumn("running_count", F.sum("click_count").over(so_far))
         .where(F.col("batch_start").isNotNull())
@@ -92,11 +99,12 @@ def find_suspects(
 
 
 def _suspect_counts(
-    clicks: DataFrame, suspects: DataFrame, counters: DataFrame | None = None
+    clicks: DataFrame, suspects: DataFrame, up_to: int, counters: DataFrame | None = None
 ) -> DataFrame:
     if counters is not None:
         counters = lookup(counters, suspects, USER_DAY, "left_semi")
-    return running_counts(lookup(clicks, suspects, USER_DAY, "left_semi"), COUNTER_KEY, counters)
+    clicks = lookup(clicks, suspects, USER_DAY, "left_semi")
+    return running_counts(clicks, COUNTER_KEY, counters, up_to)
 
 
 def new_bans(
@@ -107,7 +115,7 @@ def new_bans(
     Counting starts from `counters`, which ban nobody by themselves.
     """
     return (
-        _suspect_counts(clicks, suspects, counters)
+        _suspect_counts(clicks, suspects, threshold, counters)
         .where(F.col("running_count") >= threshold)
         .groupBy("user_id")
         .agg(F.min("batch_start").alias("ban_batch"))
@@ -156,7 +164,7 @@ def sweep_thresholds(clicks: DataFrame, banned: DataFrame, thresholds: Sequence[
     )
     suspects = materialize(drop_users(find_suspects(clicks, levels[0]), banned), "suspects")
     offenders = (
-        _suspect_counts(clicks, suspects)
+        _suspect_counts(clicks, suspects, levels[-1])
         .where(F.col("running_count") >= levels[0])
         .groupBy("user_id")
         .agg(*first_reached)

@@ -25,13 +25,13 @@ def counter_entries(counters: DataFrame) -> DataFrame:
 
 def city_count_entries(city_counts: DataFrame) -> DataFrame:
     """One hash from `<day>:<area>:<city>:<ad>` to its count."""
-    key, field = F.lit(store_keys.CITY_COUNT_KEY), store_keys.city_count_field()
+    key, field = F.lit(store_keys.CITY_COUNTS_HASH), store_keys.city_count_field()
     return _entries(city_counts, key, field, F.col("click_count"))
 
 
 def blacklist_entries(blacklist: DataFrame) -> DataFrame:
     """One set of users; members of a set have no value."""
-    return _entries(blacklist, F.lit(store_keys.BLACKLIST_KEY), F.col("user_id"), F.lit(None))
+    return _entries(blacklist, F.lit(store_keys.BLACKLIST_SET), F.col("user_id"), F.lit(None))
 
 
 def leaderboard_entries(boards: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def parse_entries(entries: DataFrame) -> DataFrame:
     pair = F.split("store_field", store_keys.COUNTER_SEPARATOR)
     parts = F.split("store_field", store_keys.CITY_COUNT_SEPARATOR)
     counter_day, city_day = store_keys.counter_day(), exact_date(parts[0])
-    has_city_key = F.col("store_key") == store_keys.CITY_COUNT_KEY
+    has_city_key = F.col("store_key") == store_keys.CITY_COUNTS_HASH
     kind = (
         F.when(store_keys.stored_count().isNull(), REJECTED)
         .when(counter_day.isNotNull() & (F.size(pair) == 2), COUNTER)

@@ -5,7 +5,7 @@ is committed to its checkpoint; `start_at` only matters for a checkpoint's first
 """
 
 from dataclasses import dataclass, field
-from typing import Literal, Protocol
+from typing import Literal, Protocol, runtime_checkable
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +30,7 @@ class Topic(Protocol):
         """All messages that the topic holds now."""
 
 
+@runtime_checkable
 class WritableTopic(Topic, Protocol):
     """A topic that also takes new messages."""
 

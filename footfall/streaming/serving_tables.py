@@ -27,7 +27,7 @@ def start_counter_increments(
     messages: DataFrame, entries: DataFrame, store: KeyedStore, run: StreamRun
 ) -> StreamingQuery:
     """Add every click once to `SERVED_COUNTERS`, which starts as the counters among `entries`."""
-    counters = entries.where(F.col("store_key").startswith(store_keys.COUNTER_KEY_PREFIX))
+    counters = entries.where(F.col("store_key").startswith(store_keys.COUNTERS_HASH_PREFIX))
     counters = counters.withColumn("click_count", store_keys.stored_count())
     store.seed(SERVED_COUNTERS, counters.dropna())
 
@@ -47,7 +47,7 @@ def start_city_count_upserts(
 
     The table starts as the city counts among `entries`.
     """
-    loaded = entries.where(F.col("store_key") == store_keys.CITY_COUNT_KEY)
+    loaded = entries.where(F.col("store_key") == store_keys.CITY_COUNTS_HASH)
     store.seed(SERVED_CITY_COUNTS, loaded.selectExpr("*", "true AS loaded", "false AS counted"))
     totals = (
         parse_clicks(messages)

@@ -127,7 +127,11 @@ def _place_in_spells(clicks: DataFrame, timeline: DataFrame) -> DataFrame:
 
 
 def _decisive_tallies(clicks: DataFrame, counters: DataFrame | None, threshold: int) -> DataFrame:
-    """Clicks per counter and batch, up to where a spell would trip even without earlier spells."""
+    """Clicks per counter and batch, as far as they can decide a ban.
+
+    A spell is cut where it would trip even without earlier spells, and a counter is left out if
+    all that remains of it cannot reach the threshold.
+    """
     tallies = clicks.groupBy(*COUNTER_KEY, "spell", "batch").agg(F.count("*").alias("clicks"))
     stored = F.lit(0)
     if counters is not None:
@@ -144,6 +148,8 @@ def _decisive_tallies(clicks: DataFrame, counters: DataFrame | None, threshold:
     return (
         lookup(early, deadlines, ["user_id", "spell"], "left")
         .where("deadline IS NULL OR batch <= deadline")
+        .withColumn("at_most", F.sum("clicks").over(Window.partitionBy(COUNTER_KEY)))
+        .where(F.col("stored") + F.col("at_most") >= threshold)
         .select(*COUNTER_KEY, "spell", "batch", "clicks", "stored")
     )
 
