@@ -5,7 +5,7 @@ the current pass.
 """
 
 import math
-from itertools import count
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,35 +22,36 @@ _STEPS_PER_PASS = 6
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every `node` of an undirected graph a `component`, which is one of its members.
 
-    Each pass merges every node into the neighbour, or itself, that hashes lowest. That shrinks
-    any component by a constant factor on average, so even a long chain takes a logarithmic number
-    of passes (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    Each pass merges nodes into neighbours and contracts the graph, until no edge is left. Random
+    tie-breaks shrink even a long chain by a constant factor per pass (Bögeholz, Brand and Todor,
+    "In-database connected component analysis", 2020).
     """
     merges = []
-    for salt in count():
-        lower = F.when(
-            F.xxhash64("source", F.lit(salt)) < F.xxhash64("target", F.lit(salt)), F.col("source")
-        ).otherwise(F.col("target"))
-        merge = (
-            edges.select(F.explode(F.array("source", "target")).alias("node"), lower.alias("lower"))
-            .groupBy("node")
-            .agg(F.min_by("lower", F.xxhash64("lower", F.lit(salt))).alias("component"))
-        )
-        merges.append(materialize(merge, "merges"))
+    while not merges or not edges.isEmpty():
+        choices = _choose_neighbours(edges, salt=len(merges))
+        merge = materialize(_follow(choices, choices), "merges")
         for end in ("source", "target"):
-            renamed = lookup(edges, merges[-1].withColumnRenamed("node", end), end)
+            renamed = lookup(edges, merge.withColumnRenamed("node", end), end)
             edges = renamed.withColumn(end, F.col("component")).drop("component")
         edges = materialize(edges.where("source != target").distinct(), "edges")
-        if edges.isEmpty():
-            break
-
-    components = merges.pop()
-    for merge in reversed(merges):
-        final = components.toDF("component", "final")
-        components = lookup(merge, final, "component", "left").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
-    return components
+        merges.append(merge)
+    return reduce(lambda later, merge: _follow(merge, later), reversed(merges))
+
+
+def _choose_neighbours(edges: DataFrame, salt: int) -> DataFrame:
+    """Each node's `component`: the best connected among itself and its neighbours."""
+    ends = F.explode(F.array("source", "target"))
+    options = edges.withColumn("node", ends).select("node", ends.alias("component"))
+    tie_break = F.xxhash64("component", F.lit(salt)) / 2.0**64
+    pulls = options.groupBy("component").agg((F.count("*") + tie_break).alias("pull"))
+    strongest = F.max_by("component", "pull").alias("component")
+    return lookup(options, pulls, "component").groupBy("node").agg(strongest)
+
+
+def _follow(merge: DataFrame, later: DataFrame) -> DataFrame:
+    """Move each node on to wherever `later` puts its component."""
+    moved = lookup(merge, later.toDF("component", "moved_to"), "component", "left")
+    return moved.select("node", F.coalesce("moved_to", "component").alias("component"))
 
 
 def _with_chances(edges: DataFrame) -> DataFrame:

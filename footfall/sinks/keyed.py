@@ -229,6 +229,8 @@ class KeyedStore:
         spans = self._spans()
         with self._publish(_Span(0, spans[-1].last + 1 if spans else 0), [], None) as commit:
             yield commit
+            if self._spans() != spans:
+                raise RuntimeError(f"{self.folder.path} changed during the rebuild; stop its job")
 
     @contextmanager
     def _publish(

@@ -89,6 +89,12 @@ def test_a_rebuild_replaces_everything_while_earlier_reads_stay_valid(store):
     assert rows(earlier) == [("a", 1, 1, 1)]
 
 
+def test_a_rebuild_gives_way_to_a_job_that_is_still_writing(store):
+    with pytest.raises(RuntimeError, match="changed during the rebuild"), store.rebuild():
+        put(store, "live", 1)
+    assert rows(store.read(TALLY)) == [("live", 1, 1, 1)]
+
+
 def test_a_log_takes_each_part_once_and_can_be_followed(spark, tmp_path):
     log = AppendLog(spark, tmp_path / "log", "id bigint")
     assert rows(log.read()) == []
