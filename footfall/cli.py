@@ -19,6 +19,8 @@ from footfall.jobs import (
     store_migration,
     warehouse,
 )
+from footfall.jobs.ad_monitors import MONITORS
+from footfall.jobs.predictions import PREDICTIONS
 from footfall.operators.bans import DEFAULT_RULE, BanRule
 from footfall.operators.conditions import DEFAULT_DOCUMENT
 from footfall.plans.catalog import QUERIES
@@ -57,7 +59,9 @@ def run_category_report(spark: SparkSession, options: Options) -> None:
 
 def run_area_report(spark: SparkSession, options: Options) -> None:
     """Append each area's leading products, with their split by city, to the result table."""
-    area_report.run(open_source(spark, options.source), _results(spark, options), options.ranks)
+    source, results = open_source(spark, options.source), _results(spark, options)
+    totals = product_totals.open_store(spark, options.totals) if options.totals else None
+    area_report.run(source, results, options.ranks, totals)
 
 
 def run_load_warehouse(spark: SparkSession, options: Options) -> None:
@@ -111,6 +115,20 @@ def run_ad_backfill(spark: SparkSession, options: Options) -> None:
     )
 
 
+def run_ad_monitor(spark: SparkSession, options: Options) -> None:
+    """Watch a topic for hourly trends, late clicks or bursts, or close its days."""
+    monitor = MONITORS[options.kind]
+    store = monitor.open_store(spark, options.store)
+    messages = open_topic(options.topic, options.start_at).subscribe(spark, options.checkpoint)
+    monitor.start(messages, store, _stream_run(options)).awaitTermination()
+
+
+def run_monitor_report(spark: SparkSession, options: Options) -> None:
+    """Read what a monitor has found so far; it may be running meanwhile."""
+    monitor = MONITORS[options.kind]
+    _deliver(monitor.report(monitor.open_store(spark, options.store).snapshot()), options)
+
+
 def run_land_ads(spark: SparkSession, options: Options) -> None:
     """Archive every message of a topic exactly once."""
     messages = open_topic(options.topic, options.start_at).subscribe(spark, options.checkpoint)
@@ -137,9 +155,26 @@ def run_import_store(spark: SparkSession, options: Options) -> None:
     store_migration.import_dump(entries, open_ad_store(spark, options.store), options.quarantine)
 
 
+def run_train(spark: SparkSession, options: Options) -> None:
+    """Learn a prediction model from earlier days and save it."""
+    prediction = PREDICTIONS[options.kind]
+    cases = prediction.read_cases(open_source(spark, options.source))
+    prediction.train(cases, options.before, options.model)
+
+
+def run_score(spark: SparkSession, options: Options) -> None:
+    """Score recent days with a saved prediction model."""
+    prediction = PREDICTIONS[options.kind]
+    cases = prediction.read_cases(open_source(spark, options.source))
+    _deliver(prediction.score(cases, options.since, options.model), options)
+
+
 def run_query(spark: SparkSession, options: Options) -> None:
     """Run a ready-made query on a data folder."""
-    result = QUERIES[options.name](spark, options.data)
+    _deliver(QUERIES[options.name](spark, options.data), options)
+
+
+def _deliver(result: DataFrame, options: Options) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -183,6 +218,17 @@ def _add_interval_option(job: argparse.ArgumentParser) -> None:
     job.add_argument("--interval", type=int, default=default, help="seconds per batch")
 
 
+def _add_output_option(job: argparse.ArgumentParser) -> None:
+    job.add_argument("--output", help="a new Parquet folder (default: show the first rows)")
+
+
+def _add_model_options(job: argparse.ArgumentParser, day: str) -> None:
+    job.add_argument("kind", choices=PREDICTIONS)
+    job.add_argument("--source", required=True, help=_SOURCE_HELP)
+    job.add_argument("--model", required=True, help="the folder of the saved model")
+    job.add_argument(day, required=True, type=datetime.date.fromisoformat, metavar="DAY")
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="footfall", description=__doc__)
     parser.add_argument(
@@ -205,6 +251,7 @@ def build_parser() -> argparse.ArgumentParser:
     job.add_argument("--source", required=True, help=_SOURCE_HELP)
     job.add_argument("--results", help=_RESULTS_HELP)
     job.add_argument("--ranks", type=int, default=3, help="how many ranks each area reports")
+    job.add_argument("--totals", help="the store of merge-delivery, to read instead of the actions")
 
     job = add("load-warehouse", run_load_warehouse)
     job.add_argument("--source", required=True, help=_SOURCE_HELP)
@@ -235,6 +282,17 @@ def build_parser() -> argparse.ArgumentParser:
     _add_rule_options(job)
     _add_interval_option(job)
 
+    job = add("ad-monitor", run_ad_monitor)
+    job.add_argument("kind", choices=MONITORS)
+    job.add_argument("--store", required=True, help=_STORE_HELP)
+    _add_stream_options(job)
+    _add_interval_option(job)
+
+    job = add("monitor-report", run_monitor_report)
+    job.add_argument("kind", choices=MONITORS)
+    job.add_argument("--store", required=True, help=_STORE_HELP)
+    _add_output_option(job)
+
     job = add("land-ads", run_land_ads)
     _add_stream_options(job)
     _add_interval_option(job)
@@ -254,12 +312,19 @@ def build_parser() -> argparse.ArgumentParser:
     job.add_argument("--store", required=True, help=_STORE_HELP)
     job.add_argument("--quarantine", required=True, help="a new folder for rejected entries")
 
+    job = add("train", run_train)
+    _add_model_options(job, "--before")
+
+    job = add("score", run_score)
+    _add_model_options(job, "--since")
+    _add_output_option(job)
+
     job = add("query", run_query)
     job.formatter_class = argparse.RawDescriptionHelpFormatter
     job.epilog = "\n".join(f"{name}\n    {query.__doc__}" for name, query in QUERIES.items())
     job.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
     job.add_argument("--data", required=True, help="a folder of <table>.parquet files")
-    job.add_argument("--output", help="a new Parquet folder (default: show the first rows)")
+    _add_output_option(job)
     return parser
 
 

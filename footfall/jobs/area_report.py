@@ -1,6 +1,8 @@
 """The area report: each area's leading products, and how their clicks split by city."""
 
+from footfall.jobs import product_totals
 from footfall.operators.products import area_report, product_clicks, with_cities
+from footfall.sinks.keyed import KeyedStore
 from footfall.sinks.results import ResultDatabase, ResultTable
 from footfall.sources.schemas import ACTIONS, CITIES, PRODUCTS
 from footfall.sources.tables import Source
@@ -12,7 +14,10 @@ TOP_PRODUCTS = ResultTable(
 )
 
 
-def run(source: Source, results: ResultDatabase, ranks: int = 3) -> None:
-    """Append the report over all actions to the result table."""
-    located = with_cities(product_clicks(source.read(ACTIONS)), source.read(CITIES))
+def run(
+    source: Source, results: ResultDatabase, ranks: int = 3, totals: KeyedStore | None = None
+) -> None:
+    """Append the report over all actions, or over the stored `totals` of their deliveries."""
+    clicks = product_totals.as_clicks(totals) if totals else product_clicks(source.read(ACTIONS))
+    located = with_cities(clicks, source.read(CITIES))
     results.append(TOP_PRODUCTS, area_report(located, source.read(PRODUCTS), ranks))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators.products import area_report, product_clicks, with_cities
+from footfall.operators.products import product_clicks, with_cities
 from footfall.sinks import keyed
 from footfall.sinks.keyed import KeyedStore, KeyedTable
 
@@ -35,9 +35,6 @@ def merge_delivery(store: KeyedStore, delivery: int, actions: DataFrame, cities:
     return True
 
 
-def report_from_totals(
-    store: KeyedStore, cities: DataFrame, products: DataFrame, ranks: int = 3
-) -> DataFrame:
-    """The area report over all deliveries so far."""
-    totals = store.read(TOTALS).selectExpr("city_id", "product_id", "click_count AS weight")
-    return area_report(with_cities(totals, cities), products, ranks)
+def as_clicks(store: KeyedStore) -> DataFrame:
+    """All deliveries so far as weighted product clicks, which the area reports take as input."""
+    return store.read(TOTALS).selectExpr("city_id", "product_id", "click_count AS weight")

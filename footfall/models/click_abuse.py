@@ -52,7 +52,8 @@ def train(cases: DataFrame, before: datetime.date, model_path: str) -> None:
     classifier.fit(history, _TRAITS, "reaches_threshold").save(model_path)
 
 
-def score(cases: DataFrame, model_path: str) -> DataFrame:
-    """Each case's `abuse_probability` under a saved model, next to its outcome."""
-    scored = classifier.predict(PipelineModel.load(model_path), cases, "abuse_probability")
+def score(cases: DataFrame, since: datetime.date, model_path: str) -> DataFrame:
+    """The saved model's `abuse_probability` for each case from a day on, next to its outcome."""
+    recent = cases.where(F.col("click_day") >= since)
+    scored = classifier.predict(PipelineModel.load(model_path), recent, "abuse_probability")
     return scored.select(*COUNTER_KEY, "reaches_threshold", "abuse_probability")

@@ -43,7 +43,8 @@ def train(openings: DataFrame, before: datetime.date, model_path: str) -> None:
     classifier.fit(history, _TRAITS, "has_order").save(model_path)
 
 
-def score(openings: DataFrame, model_path: str) -> DataFrame:
-    """Each session's `order_probability` under a saved model, next to what it did."""
-    scored = classifier.predict(PipelineModel.load(model_path), openings, "order_probability")
+def score(openings: DataFrame, since: datetime.date, model_path: str) -> DataFrame:
+    """The saved model's `order_probability` for each session from a day on, next to what it did."""
+    recent = openings.where(F.col("start_day") >= since)
+    scored = classifier.predict(PipelineModel.load(model_path), recent, "order_probability")
     return scored.select("session_id", "has_order", "order_probability")

@@ -95,6 +95,7 @@ def attribute_orders(
         .groupBy("user_id", "at")
         .count()
     )
+    orders = materialize(orders, "orders")
     credit = (
         as_of(orders, clicks, ["user_id"], "ad_id", lookback_seconds)
         .groupBy("ad_id")

@@ -22,7 +22,7 @@ _STEPS_PER_PASS = 6
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every `node` of an undirected graph a `component`, which is one of its members.
 
-    Each pass merges nodes into neighbours and contracts the graph, until no edge is left. Random
+    Each pass merges nodes into neighbours and drops inner edges, until no edge is left. Random
     tie-breaks shrink even a long chain by a constant factor per pass (Bögeholz, Brand and Todor,
     "In-database connected component analysis", 2020).
     """

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.times import HOUR, floor_time
+from footfall.operators.joins import lookup
 
 
 def with_next(
@@ -51,12 +52,13 @@ def as_of(
         F.struct((own_slice + 1).alias("_slice"), F.lit(None).cast("bigint").alias("_second")),
     )
     latest_first = F.struct((-micros).alias("negated_micros"), value)
+    placed = probes.withColumns({"_slice": own_slice, "_second": second})
+    sliced = events.select(*keys, latest_first.alias("_event"), F.inline(places))
     thinned = (
-        events.select(*keys, latest_first.alias("_event"), F.inline(places))
+        lookup(sliced, placed, [*keys, "_slice"], "left_semi")
         .groupBy(*keys, "_slice", "_second")
         .agg(F.min("_event").alias("_event"))
     )
-    placed = probes.withColumns({"_slice": own_slice, "_second": second})
     is_probe = F.col("at").isNotNull()
     so_far = (
         Window.partitionBy(*keys, "_slice")

@@ -3,15 +3,16 @@
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from footfall.folders import materialize, scratch_folder
+from footfall.folders import scratch_folder
 from footfall.jobs import ad_reach
-from footfall.models import click_abuse, evasion, recommendations, segments, session_orders
+from footfall.jobs.predictions import PREDICTIONS
+from footfall.models import evasion, recommendations, segments
 from footfall.operators import sketches
 from footfall.operators.ad_log import parse_clicks
 from footfall.plans.inputs import read, read_all
-from footfall.sources.schemas import ACTIONS, AD_LOG, USERS
+from footfall.sources.schemas import ACTIONS, AD_LOG
+from footfall.sources.tables import FolderSource
 
 
 def approx_category_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,22 +41,16 @@ def session_order_model(
     spark: SparkSession, data_dir: str, cutoff: datetime.date = datetime.date(2019, 12, 29)
 ) -> DataFrame:
     """Learn from sessions before the cutoff which ones order, and score the later sessions."""
-    openings = session_orders.session_openings(*read_all(spark, data_dir, ACTIONS, USERS))
-    openings = materialize(openings, "openings")
-    model = scratch_folder(spark, "models") / "session-orders"
-    session_orders.train(openings, cutoff, model.path)
-    return session_orders.score(openings.where(F.col("start_day") >= cutoff), model.path)
+    model = scratch_folder(spark, "session-orders") / "model"
+    return PREDICTIONS["session-orders"].backtest(FolderSource(spark, data_dir), cutoff, model.path)
 
 
 def click_abuse_model(
     spark: SparkSession, data_dir: str, cutoff: datetime.date = datetime.date(2019, 12, 27)
 ) -> DataFrame:
     """Learn from days before the cutoff which first five clicks lead to a ban; score later days."""
-    cases = click_abuse.early_cases(parse_clicks(read(spark, data_dir, AD_LOG)))
-    cases = materialize(cases, "cases")
-    model = scratch_folder(spark, "models") / "click-abuse"
-    click_abuse.train(cases, cutoff, model.path)
-    return click_abuse.score(cases.where(F.col("click_day") >= cutoff), model.path)
+    model = scratch_folder(spark, "click-abuse") / "model"
+    return PREDICTIONS["click-abuse"].backtest(FolderSource(spark, data_dir), cutoff, model.path)
 
 
 def product_recommendations(

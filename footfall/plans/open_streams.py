@@ -4,13 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.times import HOUR, floor_time
+from footfall.jobs.ad_monitors import MONITORS, Monitor
 from footfall.plans import sql
 from footfall.plans.inputs import Replay
 from footfall.sinks.keyed import KeyedStore
 from footfall.sinks.logs import AppendLog
 from footfall.sources.schemas import STORE_SNAPSHOT
 from footfall.sources.topics import ParquetTopic
-from footfall.streaming import bursts, counts, daily_close, intake, outputs, serving_tables
+from footfall.streaming import counts, daily_close, intake, outputs, serving_tables
+
+
+def _catch_up(monitor: Monitor, replay: Replay) -> KeyedStore:
+    store = monitor.open_store(replay.source.spark, replay.path("store"))
+    monitor.start(replay.messages(), store, replay.run).awaitTermination()
+    return store
+
+
+def _findings(monitor: Monitor, replay: Replay) -> DataFrame:
+    return monitor.report(_catch_up(monitor, replay).snapshot())
 
 
 def ad_log_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,10 +136,7 @@ FROM clicks GROUP BY click_day, area, city, ad_id, batch_start"""
 
 def stream_late_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late clicks restated each day's area total on the days that followed."""
-    replay = Replay(spark, data_dir)
-    store = KeyedStore(spark, replay.path("store"), [counts.ARRIVALS])
-    counts.start_arrival_counts(replay.messages(), store, replay.run).awaitTermination()
-    return counts.restatements(store.read(counts.ARRIVALS))
+    return _findings(MONITORS["late-clicks"], Replay(spark, data_dir))
 
 
 STREAM_LATE_CLICKS_SQL = f"""
@@ -142,9 +150,7 @@ GROUP BY click_day, area, arrival_day"""
 
 def stream_daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's final count per ad after a two-hour grace period, and the clicks it missed."""
-    replay = Replay(spark, data_dir)
-    store = daily_close.open_store(spark, replay.path("store"))
-    daily_close.start_daily_close(replay.messages(), store, replay.run).awaitTermination()
+    store = _catch_up(MONITORS["daily-close"], Replay(spark, data_dir))
     daily_close.close_all_days(store)
     return daily_close.closed_and_late_counts(store.snapshot())
 
@@ -159,10 +165,7 @@ FROM clicks GROUP BY click_day, ad_id"""
 
 def stream_hourly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ad's clicks in one-hour windows that start every quarter of an hour."""
-    replay = Replay(spark, data_dir)
-    store = KeyedStore(spark, replay.path("store"), [counts.TREND])
-    counts.start_trend(replay.messages(), store, replay.run).awaitTermination()
-    return store.read(counts.TREND)
+    return _findings(MONITORS["trend"], Replay(spark, data_dir))
 
 
 STREAM_HOURLY_TREND_SQL = f"""
@@ -174,10 +177,7 @@ FROM (SELECT *, unnest([0, 15, 30, 45]) AS back FROM clicks) GROUP BY ALL"""
 
 def stream_click_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of twenty or more clicks by one user with no pause longer than a minute."""
-    replay = Replay(spark, data_dir)
-    store = KeyedStore(spark, replay.path("store"), [bursts.CELLS])
-    bursts.start_click_cells(replay.messages(), store, replay.run).awaitTermination()
-    return bursts.find_bursts(store.read(bursts.CELLS))
+    return _findings(MONITORS["bursts"], Replay(spark, data_dir))
 
 
 STREAM_CLICK_BURSTS_SQL = f"""

@@ -4,7 +4,7 @@ The clock is the arrival time of the clicks, not a watermark on their own times,
 device clock cannot close a day early and a replay closes days exactly as the live run did.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,10 +29,7 @@ LATE_CLICKS = KeyedTable(
     "click_day date, message_id bigint, arrived_at timestamp, event_time timestamp, area string,"
     " city string, user_id string, ad_id string",
 )
-
-
-def open_store(spark: SparkSession, path: str) -> KeyedStore:
-    return KeyedStore(spark, path, (ON_TIME_COUNTS, DAYS, CLOSED_COUNTS, LATE_CLICKS))
+TABLES = (ON_TIME_COUNTS, DAYS, CLOSED_COUNTS, LATE_CLICKS)
 
 
 def start_daily_close(

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from footfall.folders import runs_in_one_process
 from footfall.session import session_defaults
 from footfall.sinks.keyed import Commit, KeyedStore, KeyedTable, Position
 from footfall.sinks.logs import AppendLog
@@ -37,7 +38,11 @@ class StreamRun:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.every_seconds} seconds")
-        with session_defaults(stream.sparkSession, _STATE_DEFAULTS):
+        spark, defaults = stream.sparkSession, dict(_STATE_DEFAULTS)
+        if runs_in_one_process(spark):
+            # Each partition is a state store of its own, and one machine gains nothing from 200.
+            defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        with session_defaults(spark, defaults):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
 

@@ -17,7 +17,7 @@ from footfall.jobs import (
     warehouse,
 )
 from footfall.operators.ad_log import parse_clicks
-from footfall.plans import gated_streams
+from footfall.plans import gated_streams, open_streams
 from footfall.plans.categories import CATEGORIES_WITH_SESSIONS_SQL
 from footfall.plans.inputs import read, read_all
 from footfall.plans.products import AREA_PRODUCT_TOP3_SQL
@@ -36,7 +36,7 @@ from footfall.sources.tables import FolderSource
 from footfall.sources.topics import KafkaTopic, TextTopic, open_topic
 from footfall.streaming import gate, outputs
 from tests.awkward_data import write_table
-from tests.support import JOB_FAILURE, T0, assert_matches_sql, instant, rows
+from tests.support import JOB_FAILURE, T0, assert_matches_sql, instant, line, numbered, rows
 
 
 @pytest.fixture
@@ -118,8 +118,8 @@ def test_replacing_a_day_rewrites_no_other_day(spark, footfall, awkward_dir, tmp
 
 
 def test_deliveries_merge_once_and_feed_the_report(spark, footfall, awkward_dir, tmp_path, capsys):
-    actions, cities, products = read_all(spark, awkward_dir, ACTIONS, CITIES, PRODUCTS)
-    store = product_totals.open_store(spark, tmp_path)
+    actions, cities = read_all(spark, awkward_dir, ACTIONS, CITIES)
+    store = product_totals.open_store(spark, tmp_path / "totals")
     is_early = F.expr("ifnull(action_date < '2019-12-24', false)")
     assert product_totals.merge_delivery(store, 2, actions.where(is_early), cities)
     before = rows(store.read(product_totals.TOTALS))
@@ -129,10 +129,11 @@ def test_deliveries_merge_once_and_feed_the_report(spark, footfall, awkward_dir,
     assert rows(store.read(product_totals.TOTALS)) == before
 
     assert product_totals.merge_delivery(store, 1, actions.where(~is_early), cities)
-    footfall("merge-delivery", source=awkward_dir, store=tmp_path, number=2)
+    footfall("merge-delivery", source=awkward_dir, store=store.folder.path, number=2)
     assert "merged before" in capsys.readouterr().out
-    report = product_totals.report_from_totals(store, cities, products)
-    assert_matches_sql(report, AREA_PRODUCT_TOP3_SQL, awkward_dir)
+    results = FolderResults(spark, str(tmp_path / "results"))
+    footfall("area-report", source=awkward_dir, totals=store.folder.path, results=results.path)
+    assert_matches_sql(results.read(area_report.TOP_PRODUCTS), AREA_PRODUCT_TOP3_SQL, awkward_dir)
 
 
 def test_landed_messages_give_the_same_store_streamed_or_backfilled(
@@ -197,6 +198,26 @@ def test_an_import_types_what_is_clear_and_quarantines_the_rest(spark, footfall,
         footfall("import-store", quarantine=tmp_path / "again", **paths)
 
 
+def test_a_monitor_is_run_and_read_separately(spark, footfall, awkward_dir, tmp_path):
+    topic, store = f"{awkward_dir}/ads_log.parquet", tmp_path / "store"
+    footfall("ad-monitor", "bursts", "--catch-up", topic=topic, store=store, checkpoint=tmp_path)
+    footfall("monitor-report", "bursts", store=store, output=tmp_path / "bursts")
+    found = spark.read.parquet(str(tmp_path / "bursts"))
+    assert_matches_sql(found, open_streams.STREAM_CLICK_BURSTS_SQL, awkward_dir)
+
+
+def test_a_saved_model_scores_a_log_that_it_has_never_seen(spark, footfall, small_dir, tmp_path):
+    model, scores = tmp_path / "model", tmp_path / "scores"
+    footfall("train", "click-abuse", source=small_dir, before="2020-01-01", model=model)
+    pauses = {"11": 300, "22": 8000}
+    texts = [line(user, at=T0 + n * pause) for user, pause in pauses.items() for n in range(5)]
+    write_table(tmp_path, AD_LOG, numbered((0, text) for text in texts))
+    new_log = {"source": tmp_path, "since": "2019-12-20"}
+    footfall("score", "click-abuse", model=model, output=scores, **new_log)
+    hasty, calm = (row[-1] for row in rows(spark.read.parquet(str(scores))))
+    assert hasty > 0.5 > calm
+
+
 def test_a_query_runs_from_the_command_line(spark, footfall, tiny_dir, tmp_path):
     footfall("query", "category_top10", data=tiny_dir, output=tmp_path / "top")
     assert spark.read.parquet(str(tmp_path / "top")).count() == 10

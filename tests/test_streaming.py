@@ -339,7 +339,7 @@ def test_late_clicks_join_bursts(spark, feed, log, awkward_dir):
 
 
 def test_a_closed_day_never_changes(spark, feed):
-    store = daily_close.open_store(spark, feed.folder / "store")
+    store = KeyedStore(spark, feed.folder / "store", daily_close.TABLES)
     first_day, second_day = datetime.date(2019, 12, 20), datetime.date(2019, 12, 21)
 
     def published_after(*arrivals):
