@@ -1,7 +1,10 @@
 """Streams that get their input in pieces, and crash in between, end as one clean run would."""
 
 import datetime
-from itertools import pairwise
+import math
+import os
+import time
+from itertools import batched, pairwise
 from pathlib import Path
 
 import pytest
@@ -131,6 +134,19 @@ def test_the_gate_and_all_its_outputs(spark, feed, pieces, awkward_dir):
     assert rows(served.read()) == rows(exported.read())
 
 
+def test_a_throttled_replay_stays_exact_while_its_commits_are_merged(spark, feed, log, awkward_dir):
+    for piece in batched(log, math.ceil(len(log) / 9)):
+        feed.send(piece)
+    for age, file in enumerate(sorted(Path(feed.topic.path).rglob("0.parquet"), reverse=True)):
+        os.utime(file, (time.time() - 60 * age,) * 2)
+    store = outputs.open_ad_store(spark, feed.folder / "store")
+    topic = ParquetTopic(feed.topic.path, files_per_trigger=1)
+    banned = read(spark, awkward_dir, BANNED_USERS)
+    ad_stream.start(topic, store, feed.run, banned=banned).awaitTermination()
+    assert store.position().batch_id == 8 and store.superseded()
+    assert_matches_sql(ad_stream.read_entries(store), gated_streams.AD_STREAM_JOB_SQL, awkward_dir)
+
+
 def test_inherited_counters_count_once_however_often_the_job_starts(spark, feed):
     store = outputs.open_ad_store(spark, feed.folder / "store")
     key = "user_click_ad:2019-12-20"
