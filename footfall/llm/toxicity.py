@@ -15,7 +15,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm import arrays
@@ -27,7 +27,13 @@ _STEM_BYTES = (4, 5, 6, 7)
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _TERM = re.compile(r"[^\W_]+")
 _STEPS = 400
-_SPARSITY = 4.0
+# Repeats within a text make a feature more telling, up to this many.
+_COUNTED_REPEATS = 4
+# Chance alone explains a lesser surprise. At the second value, a unit of weight costs a unit of loss.
+_LEAST_SURPRISE, _UNIT_SURPRISE = 8.0, 10.0
+# A toxic text should be recognised from this share of its features, as with dropout. Otherwise an
+# insult that only ever came with others would get no weight.
+_RETAINED = 0.25
 
 
 @dataclass(frozen=True)
@@ -70,22 +76,27 @@ def train(
     swaps = map_portions(examples, swap, "left long, right long, product long")
     swaps = swaps.groupBy("left", "right").sum("product").toArrow()
     swaps = swaps.sort_by([("left", "ascending"), ("right", "ascending")])
-    left, right, products = (column.to_numpy() for column in swaps.columns)
 
     toxic = encoded["toxic"].to_numpy()
     importance = min(shares.values()) / np.where(toxic, shares.get(True, 1), shares.get(False, 1))
     held, bounds = arrays.unpack(encoded["features"], np.int32)
-    rows, costs = arrays.owners(np.diff(bounds)), _SPARSITY / surprises**2
+    rows, size = arrays.owners(np.diff(bounds)), len(features)
+    left, right, products = (column.to_numpy() for column in swaps.columns)
+    harmless = importance * ~toxic
+    costs = np.bincount(held, harmless[rows], size) + (_UNIT_SURPRISE / surprises) ** 4
 
     def gradient(point: np.ndarray) -> np.ndarray:
-        weights, base = point[:-1], point[-1] ** 2
-        evidence = 1e-4 + base + np.bincount(rows, weights[held], len(toxic))
-        slopes = importance * np.where(toxic, -1 / np.expm1(evidence.clip(0.02, 50)), 1.0)
-        unfairness = np.bincount(left, products * weights[right], len(weights))
-        by_weight = np.bincount(held, slopes[rows], len(weights)) + costs + fairness * unfairness
-        return np.append(by_weight, 2 * point[-1] * slopes.sum())
-
-    best = _descend(gradient, np.full(len(features) + 1, 0.05))
+        """Of the log loss and both penalties, by the weights and the square root of the base."""
+        weights, root = point[:-1], point[-1]
+        silent = 1 + _RETAINED * np.expm1(-weights)
+        evidence = root**2 - np.bincount(rows, np.log(silent)[held], len(toxic))
+        pulls = importance * toxic / np.expm1(evidence.clip(0.002, 50))
+        gains = np.bincount(held, pulls[rows], size) * _RETAINED * np.exp(-weights) / silent
+        unfairness = np.bincount(left, products * weights[right], size)
+        by_root = 2 * root * (harmless.sum() - pulls.sum())
+        return np.append(costs - gains + fairness * unfairness, by_root)
+
+    best = _descend(gradient, np.full(size + 1, 0.05))
     useful = best[:-1] > 1e-3
     return ToxicityModel(features[useful], best[:-1][useful], float(best[-1] ** 2))
 
@@ -104,7 +115,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) ->
     return docs.where(_score(model) < threshold)
 
 
-def _score(model: ToxicityModel):
+def _score(model: ToxicityModel) -> Column:
     return per_text(lambda texts: pa.array(model.scores(texts).round(6)), "double")
 
 
@@ -144,25 +155,37 @@ def _select_features(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.nd
     """
     volume = dict(examples.groupBy("toxic").agg(F.sum(F.length("text"))).collect())
     even = (volume.get(True, 0) + 1) / (sum(volume.values()) + 2)
-    counts = map_portions(examples, _count_features, "feature long, toxic long, total long")
-    counts = counts.groupBy("feature").sum("toxic", "total").toDF("feature", "toxic", "total")
+    schema = "feature long, toxic_texts long, toxic long, total long"
+    counts = map_portions(examples, _count_features, schema)
+    counts = counts.groupBy("feature").sum(*counts.columns[1:]).toDF(*counts.columns)
     toxic, total = F.col("toxic"), F.col("total")
     others = F.coalesce((total - toxic) * F.log((1 - toxic / total) / (1 - even)), F.lit(0.0))
-    leaning = counts.where((toxic >= 2) & (toxic > total * even))
-    leaning = leaning.withColumn("surprise", toxic * F.log(toxic / total / even) + others)
-    best = leaning.orderBy(F.desc("surprise"), "feature").limit(limit).toArrow()
+    best = (
+        counts.where((F.col("toxic_texts") >= 2) & (toxic > total * even))
+        .withColumn("surprise", toxic * F.log(toxic / total / even) + others)
+        .where(F.col("surprise") >= _LEAST_SURPRISE)
+        .orderBy(F.desc("surprise"), "feature")
+        .limit(limit)
+        .toArrow()
+    )
     features = best["feature"].to_numpy().view(np.uint64)
     return np.sort(features), best["surprise"].to_numpy()[features.argsort()]
 
 
 def _count_features(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Each feature's toxic texts, and its occurrences in those and in all texts."""
     words = Texts(batch["text"].to_pylist()).terms()
-    table = np.stack(_features(words), axis=1)
-    held, bounds = arrays.distinct_within(table.ravel(), words.bounds * table.shape[1])
-    toxic = np.repeat(batch["toxic"].to_numpy(zero_copy_only=False), np.diff(bounds))
-    features, which, totals = np.unique(held, return_inverse=True, return_counts=True)
-    in_toxic = np.bincount(which[toxic], minlength=len(features))
-    yield pa.record_batch({"feature": features.view(np.int64), "toxic": in_toxic, "total": totals})
+    table = np.sort(np.stack(_features(words), axis=1))
+    distinct = np.diff(table, prepend=np.uint64(0)) != 0
+    features, which = np.unique(table[distinct], return_inverse=True)
+    owners = np.repeat(words.owners, distinct.sum(axis=1))
+    pairs, repeats = np.unique(which * len(batch) + owners, return_counts=True)
+    which, owners = np.divmod(pairs, len(batch))
+    toxic = batch["toxic"].to_numpy(zero_copy_only=False)[owners]
+    repeats = repeats.clip(max=_COUNTED_REPEATS)
+    counts = {"toxic_texts": toxic, "toxic": repeats * toxic, "total": repeats}
+    totals = {name: np.bincount(which, each).astype(np.int64) for name, each in counts.items()}
+    yield pa.record_batch({"feature": features.view(np.int64)} | totals)
 
 
 def _encode(batch: pa.RecordBatch, vocabulary: arrays.KeySet) -> Iterator[pa.RecordBatch]:
