@@ -176,7 +176,8 @@ def _is_base(span: Column) -> Column:
 
 
 def _has_usual_format(span: Column) -> Column:
-    return _by_rule(span, lambda rule: rule.strict and span["value"].rlike(rf"\A{rule.strict}\z"))
+    usual = _by_rule(span, lambda rule: rule.strict and span["value"].rlike(rf"\A{rule.strict}\z"))
+    return usual & ~_follows(span, _NOT_PERSONAL)
 
 
 def _has_check(span: Column) -> Column:

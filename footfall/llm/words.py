@@ -62,7 +62,7 @@ class Texts:
         described = np.array([*map(_describe, characters.tolist())], np.int64).reshape(-1, 2)
         kind, folded = described[which].T
         for byte in range(4):
-            wide = widths > byte
+            wide = (widths > byte) & (kind != SEPARATOR)
             kinds[leads[wide] + byte] = kind[wide]
             data[leads[wide] + byte] = folded[wide] >> 8 * byte & 0xFF
         return data, kinds
