@@ -65,7 +65,8 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     Of each component of paragraphs, the first by `doc_id` and position stays. Verbatim passages
     stay in the first document that holds them, and elsewhere lose all but fewer than
     `passage_words / 2` words at either end. Spans count code points of the original text, end
-    exclusive. Case of A to Z and the amount of white space do not matter.
+    exclusive, and take in white space between two removals. In matching, case of A to Z and the
+    amount of white space do not matter.
 
     Null and empty texts come back as they are, and so do rows without a `doc_id`, which take no
     part. Repeated rows all get the result of one. Other columns are ignored, and an empty table
