@@ -11,7 +11,7 @@ from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm import arrays, gazetteers
@@ -82,7 +82,7 @@ def drop_contaminated(
     return docs.join(held, _text_key() == held["text_key"], "left_anti")
 
 
-def _text_key():
+def _text_key() -> Column:
     return F.xxhash64("text").alias("text_key")
 
 
@@ -107,7 +107,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFra
         "filter(arrays_zip(item_slots, slots), pair -> pair.slots != 0) AS pairs",
     )
 
-    def gathered(name: str):
+    def gathered(name: str) -> Column:
         return F.array_distinct(F.flatten(F.collect_set(name))).alias(name)
 
     runs = hits.groupBy("text_key", "item_key", "words", "shift")

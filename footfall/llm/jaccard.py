@@ -213,7 +213,7 @@ def prefix_signatures(shingles: np.ndarray, levels: np.ndarray, threshold: Fract
 
 
 def _layout(size: int, threshold: Fraction) -> tuple[int, int]:
-    """Cells per class, and the highest class with which sets of this size and up can end a prefix."""
+    """Cells per class, and the highest class with which any set this large can end its prefix."""
     needed = math.ceil(size * threshold)
     cell_count = size - needed + 1
     classes = range(1, len(_CLASS_LEVELS) + 2)

@@ -10,7 +10,7 @@ from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from footfall.llm import arrays
@@ -56,7 +56,7 @@ def train(
     epochs: int = 3,
     precision: float = 0.99,
 ) -> LanguageModel:
-    """Fit a model to the `text` and `lang` of at most `excerpts_per_language` rows of each language.
+    """Fit a model to the `text` and `lang` of at most `excerpts_per_language` rows per language.
 
     Rows and excerpts are chosen by hashes of the text, so the model depends on neither row order
     nor partitioning. The excerpts of a fifth of the texts are set aside to calibrate the scores and
@@ -125,7 +125,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def _excerpts(labelled: DataFrame, per_language: int) -> list:
+def _excerpts(labelled: DataFrame, per_language: int) -> list[Row]:
     """Up to `per_language` rows of `lang`, `draw` and `excerpt` for each language.
 
     Texts of a common language are sampled, and those of a rare one give several excerpts each.
@@ -141,8 +141,9 @@ def _excerpts(labelled: DataFrame, per_language: int) -> list:
     drawn = labelled.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(2**40)))
     drawn = drawn.where(F.col("text").isNotNull() & (F.col("draw") < rate * 2**40))
 
-    def excerpt(turn):
-        chars = F.lit(list(_EXCERPT_CHARS))[((F.col("draw") + turn) % len(_EXCERPT_CHARS)).cast("int")]
+    def excerpt(turn: Column) -> Column:
+        choice = (F.col("draw") + turn) % len(_EXCERPT_CHARS)
+        chars = F.lit(list(_EXCERPT_CHARS))[choice.cast("int")]
         start = F.pmod(F.hash("draw", turn), F.greatest(F.length("text") - chars + 1, F.lit(1)))
         return F.substring("text", start + 1, chars)
 
@@ -154,7 +155,7 @@ def _excerpts(labelled: DataFrame, per_language: int) -> list:
 
 
 def _grams(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of the subwords that start at each byte, a row per length, and each text's bounds.
+    """The buckets of the subwords from each byte on, a row per length, and each text's bounds.
 
     Texts are put in lower case, and whatever lies between two words becomes one space.
     """

@@ -47,7 +47,8 @@ def pack(
     an empty result.
     """
     dtype, size = vocabulary.dtype, vocabulary.size
-    encoded = store(docs.select("doc_id", per_text(vocabulary.encode, "binary").alias("ids")), "ids")
+    encoded = docs.select("doc_id", per_text(vocabulary.encode, "binary").alias("ids"))
+    encoded = store(encoded, "ids")
     rarity, mean_length = _statistics(encoded, dtype, size)
 
     def pack_shard(shard: pa.Table) -> pa.Table:
@@ -153,7 +154,7 @@ class Bm25Index:
 
 
 def retrieval_order(index: Bm25Index, lengths: np.ndarray, window: int) -> list[int]:
-    """All documents in packing order. When a seed has no neighbour left, the next unused one seeds."""
+    """All documents in packing order. If no neighbour is left, the next unused one seeds."""
     order, unused, filled = [], np.ones(len(lengths), bool), 0
     scores, window_end = np.zeros(len(lengths)), 0
     for _ in lengths:

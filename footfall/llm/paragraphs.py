@@ -155,7 +155,8 @@ def _units(batch: pa.RecordBatch, repeats: Repeats) -> Iterator[pa.RecordBatch]:
     yield located(firsts, ends, arrays.sums(shingles, bounds), np.diff(bounds), signatures)
 
     firsts, ends, hashes = _winnow(words, repeats.passage_words)
-    yield located(firsts, ends, hashes, np.zeros_like(firsts), np.empty((len(firsts), 0), np.uint64))
+    unsigned = np.empty((len(firsts), 0), np.uint64)
+    yield located(firsts, ends, hashes, np.zeros_like(firsts), unsigned)
 
 
 def _band_signatures(shingles: np.ndarray, bounds: np.ndarray, bands: int, rows: int) -> np.ndarray:

@@ -20,7 +20,7 @@ from footfall.llm.gazetteers import GIVEN_NAMES
 
 # Words that lead into a name, that show a capitalised phrase not to be a person, that name a
 # street, and that show a number not to be personal.
-_GREETINGS = "Dear Hello Hi Thanks Contact Call Ask Mr Mrs Ms Dr Prof Herr Frau Madame Señor".split()
+_GREETINGS = "Dear|Hello|Hi|Thanks|Contact|Call|Ask|Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Madame|Señor"
 _NOT_PERSONS = """
     the this that and of for in on a an der die das le la les el los new north south east west
     saint san united university street avenue road river lake city inc ltd company bank general
@@ -145,7 +145,7 @@ RULES = (
     ),
     Rule(
         "name",
-        rf"\p{{Lu}}\p{{Ll}}++(?= \p{{Lu}})(?<!{'|'.join(_GREETINGS)})(?: \p{{Lu}}\p{{Ll}}++){{1,2}}",
+        rf"\p{{Lu}}\p{{Ll}}++(?= \p{{Lu}})(?<!{_GREETINGS})(?: \p{{Lu}}\p{{Ll}}++){{1,2}}",
         " ",
         None,
         "name dear mr mrs ms dr prof signed regards sincerely patient herr frau madame señor",
@@ -283,8 +283,8 @@ class SpanClassifier:
         """
 
         def scored(span: Column) -> Column:
-            rule = F.transform(F.lit([*range(len(RULES))]), lambda n: (n == span["rule"]).cast("int"))
-            features = F.concat(span["votes"], rule, span["traits"])
+            one_hot = F.array(*((span["rule"] == n).cast("int") for n in range(len(RULES))))
+            features = F.concat(span["votes"], one_hot, span["traits"])
             terms = F.zip_with(features, F.lit(list(self.weights)), lambda x, weight: x * weight)
             odds = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
             chance = F.when(F.array_max(span["votes"]) > 0, 1 / (1 + F.exp(-odds))).otherwise(0.0)

@@ -49,7 +49,7 @@ _TUNING_FOLDS = 5
 
 @dataclass(frozen=True)
 class Risk:
-    """With at least this `confidence`, no stratum loses over `false_rejection` of its good texts."""
+    """With this `confidence`, no stratum loses over `false_rejection` of its good texts."""
 
     false_rejection: float = 0.05
     confidence: float = 0.95

@@ -1,4 +1,4 @@
-"""Ready-made queries `(spark, data_dir) -> DataFrame` that apply each operator to a whole corpus."""
+"""Ready-made queries `(spark, data_dir) -> DataFrame` that apply each operator to a corpus."""
 
 import os
 
@@ -131,8 +131,24 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the corpus as shuffled binary shards to a scratch folder, and return their index."""
-    scratch = scratch_folder(spark, "training")
-    scratch.remove_at_exit()
+    """Write the corpus as shuffled binary shards under the checkpoint folder; return the index."""
+    folder = (scratch_folder(spark, "training") / "shards").uri
     docs = read(spark, data_dir, DOCUMENTS)
-    return training_order.write_shards(docs, standard_vocabulary(), (scratch / "shards").path)
+    return training_order.write_shards(docs, standard_vocabulary(), folder)
+
+
+QUERIES = {
+    query.__name__: query
+    for query in (
+        repeated_passages,
+        personal_data,
+        quality_rules,
+        language_id,
+        secret_scan,
+        toxicity_scores,
+        retrieval_packing,
+        benchmark_leaks,
+        jaccard_components,
+        training_shards,
+    )
+}

@@ -93,7 +93,7 @@ def listing(spans: Column) -> Column:
 
 
 def mask(text: Column, spans: Column) -> Column:
-    """Replace each span by its `kind`, as in `[EMAIL]`. Overlapping spans go as the first's kind."""
+    """Replace each span by its `kind`, as in `[EMAIL]`. Overlapping spans become one."""
 
     def masked(ordered: Column, wide: Column, reached: Column) -> Column:
         def between(start: Column, end: Column) -> Column:

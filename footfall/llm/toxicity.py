@@ -29,7 +29,7 @@ _TERM = re.compile(r"[^\W_]+")
 _STEPS = 400
 # Repeats within a text make a feature more telling, up to this many.
 _COUNTED_REPEATS = 4
-# Chance alone explains a lesser surprise. At the second value, a unit of weight costs a unit of loss.
+# Chance alone explains a lesser surprise. At the second, a unit of weight costs a unit of loss.
 _LEAST_SURPRISE, _UNIT_SURPRISE = 8.0, 10.0
 # A toxic text should be recognised from this share of its features, as with dropout. Otherwise an
 # insult that only ever came with others would get no weight.
@@ -136,7 +136,7 @@ def _occurrences(texts: list[bytes], vocabulary: arrays.KeySet) -> tuple[np.ndar
 
 
 def _sample(docs: DataFrame, labels: DataFrame, size: int) -> tuple[DataFrame, dict[bool, float]]:
-    """The `text` and `toxic` of up to `size` ids of each class, and the share of each class taken."""
+    """The `text` and `toxic` of up to `size` ids of each class, and each class's share taken."""
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
     known = known.select("doc_id", (F.col("toxic") == 1).alias("toxic"))
     shares = {toxic: min(1, size / n) for toxic, n in known.groupBy("toxic").count().collect()}
@@ -195,7 +195,7 @@ def _encode(batch: pa.RecordBatch, vocabulary: arrays.KeySet) -> Iterator[pa.Rec
 
 
 def counterfactuals(text: str, identities: Sequence[Sequence[str]]) -> Iterator[tuple[str, str]]:
-    """For each identity term and each other term of its group: the phrase before and after the swap.
+    """For each identity term and each other one of its group: the phrase before and after a swap.
 
     A phrase is the term with its neighbours, since no feature of a sentence reaches further.
     """

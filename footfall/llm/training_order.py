@@ -192,7 +192,8 @@ def _write_shard(
     batches: Iterable[pa.RecordBatch], uri: str, layout: Layout
 ) -> Iterator[pa.RecordBatch]:
     """Assemble one shard and index it. A repeated task puts the same bytes in place by a rename."""
-    records = np.full((layout.sequences_per_shard, layout.sequence_length), layout.pad_id, layout.dtype)
+    shape = (layout.sequences_per_shard, layout.sequence_length)
+    records = np.full(shape, layout.pad_id, layout.dtype)
     contents, sequence_ids = defaultdict(list), {}
     for batch in batches:
         for piece in batch.to_pylist():

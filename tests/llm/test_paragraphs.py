@@ -34,7 +34,7 @@ def test_the_first_paragraph_of_each_component_stays_as_with_all_pairs(spark):
 
 def test_passages_inside_other_text_go_and_clean_or_odd_rows_stay(spark):
     passages = [text_of(1000 + n, 50) for n in range(20)]
-    hosts = [f"é😀 {text_of(n, 70 + n)} {passages[n % 20]} {text_of(-n - 99, 80)}" for n in range(60)]
+    hosts = [f"é😀 {text_of(n, 70 + n)} {passages[n % 20]} {text_of(n + 99, 80)}" for n in range(60)]
     untouched = [*ODD_TEXTS, "short line\nshort line", "short line", text_of(5000, 40_000)]
     records = [*enumerate(hosts + untouched), (None, hosts[0]), (0, hosts[0])]
     found = remove_repeats(table(spark, records)).collect()

@@ -51,6 +51,7 @@ def test_the_chosen_limit_breaks_its_promise_no_more_often_than_allowed():
     rng, levels = np.random.default_rng(0), quality.TOP_LEVEL + 1
     # Bad documents at every level make the strictest safe limit the best one.
     bad, even = np.full(levels, 50), np.full(levels, 1 / levels)
-    limits = [quality.choose_limit(rng.multinomial(300, even), bad, 0.1, 0.05)[0] for _ in range(999)]
+    holdouts = rng.multinomial(300, even, size=999)
+    limits = [quality.choose_limit(good, bad, 0.1, 0.05)[0] for good in holdouts]
     true_rates = (quality.TOP_LEVEL - np.array(limits)) / levels
     assert (true_rates > 0.1).mean() <= 0.05 and true_rates.mean() > 0.05

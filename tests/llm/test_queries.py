@@ -14,20 +14,6 @@ from tests.llm import brute_force
 from tests.llm.support import edited, text_of
 from tests.support import rows
 
-QUERIES = [
-    queries.repeated_passages,
-    queries.personal_data,
-    queries.quality_rules,
-    queries.language_id,
-    queries.secret_scan,
-    queries.toxicity_scores,
-    queries.retrieval_packing,
-    queries.benchmark_leaks,
-    queries.jaccard_components,
-    queries.training_shards,
-    corpus_pipeline.run,
-]
-
 
 def write_folder(folder, documents=(), labels=(), benchmark=()) -> str:
     write_table(folder, queries.DOCUMENTS, list(documents))
@@ -36,7 +22,7 @@ def write_folder(folder, documents=(), labels=(), benchmark=()) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("query", QUERIES)
+@pytest.mark.parametrize("query", [*queries.QUERIES.values(), corpus_pipeline.run])
 def test_empty_tables_give_an_empty_result(spark, tmp_path, query):
     assert query(spark, write_folder(tmp_path)).collect() == []
 

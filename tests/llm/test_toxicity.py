@@ -17,8 +17,8 @@ def biased(spark):
     rng = random.Random(0)
     texts = [text_of(n, 30) for n in range(300)]
     for n in range(90):
-        group = "gay" if n % 3 else "tall"
-        texts[n] += f". {text_of(-n, 2)} {group} {text_of(n + 999, 2)} {rng.choice(['zorg', 'qwux'])}"
+        group, insult = "gay" if n % 3 else "tall", rng.choice(["zorg", "qwux"])
+        texts[n] += f". {text_of(-n, 2)} {group} {text_of(n + 999, 2)} {insult}"
     labels = [(n, int(n < 90)) for n in range(300)] + [(None, 1), (200, None), (0, 1)]
     return corpus(spark, texts), table(spark, labels, LABELS)
 
