@@ -141,6 +141,24 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return folder.save(rows)
 
 
+class Passes:
+    """The scratch tables of a loop in which each pass reads only the one before."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._last: OwnFolder | None = None
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`, but the table of the pass before is removed afterwards."""
+        folder = scratch_folder(rows.sparkSession, self._label)
+        folder.remove_at_exit()
+        saved = folder.save(rows)
+        if self._last:
+            self._last.remove()
+        self._last = folder
+        return saved
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, in a form that the optimizer prunes from joins and unions."""
     return spark.createDataFrame([], schema).limit(0)

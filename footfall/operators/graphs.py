@@ -7,13 +7,10 @@ the current pass.
 import math
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.folders import materialize
+from footfall.folders import Passes, materialize
 from footfall.operators.joins import lookup
 
 _STEPS_PER_PASS = 6
@@ -26,14 +23,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     tie-breaks shrink even a long chain by a constant factor per pass (Bögeholz, Brand and Todor,
     "In-database connected component analysis", 2020).
     """
-    merges = []
+    merges, passes = [], Passes("edges")
     while not merges or not edges.isEmpty():
         choices = _choose_neighbours(edges, salt=len(merges))
         merge = materialize(_follow(choices, choices), "merges")
         for end in ("source", "target"):
             renamed = lookup(edges, merge.withColumnRenamed("node", end), end)
             edges = renamed.withColumn(end, F.col("component")).drop("component")
-        edges = materialize(edges.where("source != target").distinct(), "edges")
+        edges = passes.save(edges.where("source != target").distinct())
         merges.append(merge)
     return reduce(lambda later, merge: _follow(merge, later), reversed(merges))
 
@@ -83,6 +80,7 @@ def page_rank(
     # of the walks that can still matter to it; normalising at most doubles that.
     walk_length = math.log(state.size / (1 - damping)) / -math.log(damping) + 1 / (1 - damping) + 1
     change = F.max(F.abs(F.col("previous") / F.col("score") - 1)).alias("change")
+    passes = Passes("scores")
     while True:
         jumps = nodes.withColumn("score", F.lit(state.jump))
         for _ in range(_STEPS_PER_PASS):
@@ -92,72 +90,69 @@ def page_rank(
             )
             scores = jumps.unionByName(inflow).groupBy("node").sum("passed_on", "score")
             scores = scores.toDF("node", "passed_on", "score")
-        scores = materialize(scores.join(previous.toDF("node", "previous"), "node"), "scores")
+        scores = passes.save(scores.join(previous.toDF("node", "previous"), "node"))
         state = scores.agg(jump, change, F.sum("score").alias("total")).first()
         if 2 * walk_length * state.change <= tolerance:
             return scores.select("node", (F.col("score") / state.total).alias("score"))
 
 
-def success_chances(
-    edges: DataFrame, tolerance: float = 1e-3, max_direct_nodes: int = 1500
-) -> DataFrame:
+def success_chances(edges: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     """For each `node`, the `chance` that a random walk from it ends in success.
 
     Walks follow edges in proportion to their `weight`. An edge with a null `target` ends the
-    walk, well if its `success` is true. Every node must have a way to some end. A graph of up to
-    `max_direct_nodes` nodes is one small linear system; a larger one is iterated on the cluster
-    until every chance is within a relative `tolerance`.
+    walk, well if its `success` is true. Every node must have a way to some end.
+
+    Each pass adds the `gain` of some further steps. If every node's gain shrank by a factor between
+    a and b, so will all later ones, and what is still to come lies between two geometric series.
+    These agree within the relative `tolerance` long before the walks themselves have ended.
     """
     # Staying in place only delays the outcome, and would slow the iteration down.
-    moves = _with_chances(edges.where("target IS NULL OR target != source"))
-    moves = materialize(moves, "moves")
-    if moves.select("source").distinct().count() <= max_direct_nodes:
-        return _solve_chances(moves)
-    return _iterate_chances(moves, tolerance)
-
-
-def _solve_chances(moves: DataFrame) -> DataFrame:
-    table = moves.toArrow()
-    nodes = pc.unique(table["source"])
-    size = len(nodes)
-    # Two columns after the nodes' own stand for a failed and a successful end.
-    ends = pc.add(table["success"].cast("int32"), size)
-    sources = pc.index_in(table["source"], nodes).to_numpy()
-    targets = pc.coalesce(pc.index_in(table["target"], nodes), ends).to_numpy()
-    matrix = np.zeros((size, size + 2))
-    np.add.at(matrix, (sources, targets), table["chance"].to_numpy())
-    onward, success = matrix[:, :size], matrix[:, -1]
-
-    hopeful = frontier = success > 0
-    while frontier.any():
-        frontier = onward[:, frontier].any(axis=1) & ~hopeful
-        hopeful = hopeful | frontier
-    chances = np.linalg.solve(np.eye(size) - onward, success).clip(0.0, 1.0) * hopeful
-    return moves.sparkSession.createDataFrame(pa.table({"node": nodes, "chance": chances}))
-
-
-def _iterate_chances(moves: DataFrame, tolerance: float) -> DataFrame:
-    """Grow the chance of succeeding within n steps; `undecided` bounds what may still come."""
+    moves = materialize(_with_chances(edges.where("target IS NULL OR target != source")), "moves")
     onward = moves.where("target IS NOT NULL")
     endings = moves.where("target IS NULL").selectExpr(
-        "source", "IF(success, chance, 0D) AS succeeded", "0D AS undecided"
+        "source", "IF(success, chance, 0D) AS gain", "0D AS undecided"
     )
-    walks = moves.selectExpr("source AS target", "0D AS succeeded", "1D AS undecided").distinct()
-    hopeful = None
+    walks = moves.selectExpr("source AS target", "0D AS total", "0D AS gain", "1D AS undecided")
+    walks, passes, hopeful = walks.distinct(), Passes("walks"), None
     while True:
+        earlier = walks.selectExpr("target", "total", "gain AS earlier")
         for _ in range(_STEPS_PER_PASS):
             continued = lookup(onward, walks, "target").selectExpr(
-                "source", "chance * succeeded AS succeeded", "chance * undecided AS undecided"
+                "source", "chance * gain AS gain", "chance * undecided AS undecided"
             )
-            walks = endings.union(continued).groupBy("source").sum("succeeded", "undecided")
-            walks = walks.toDF("target", "succeeded", "undecided")
-        walks = materialize(walks, "walks")
-        state = (
-            walks.where("succeeded > 0")
-            .selectExpr("count(*) AS hopeful", "ifnull(max(undecided / succeeded), 0) AS error")
-            .first()
-        )
-        # Once no further node has reached a success, the remaining zeros are exact.
-        if state.hopeful == hopeful and state.error <= tolerance:
-            return walks.selectExpr("target AS node", "least(succeeded, 1D) AS chance")
-        hopeful = state.hopeful
+            walks = endings.union(continued).groupBy("source").sum("gain", "undecided")
+            walks = walks.toDF("target", "gain", "undecided")
+        totals = {
+            "total": F.expr("total + gain"),
+            "factor": F.expr("CASE WHEN earlier > 0 THEN gain / earlier WHEN gain > 0 THEN 1 END"),
+        }
+        walks = passes.save(walks.join(earlier, "target").withColumns(totals))
+        endings = endings.withColumn("gain", F.lit(0.0))
+        still_to_come, hopeful = _remaining_gains(walks.where("total > 0"), hopeful, tolerance)
+        if still_to_come is not None:
+            chance = F.least(F.col("total") + still_to_come * F.col("gain"), F.lit(1.0))
+            return walks.select(F.col("target").alias("node"), chance.alias("chance"))
+
+
+def _remaining_gains(
+    walks: DataFrame, earlier_count: int | None, tolerance: float
+) -> tuple[float | None, int]:
+    """How many times its last gain each node has yet to get, if known well enough; their number."""
+    state = walks.selectExpr(
+        "count(*) AS nodes",
+        "ifnull(max(undecided / total), 0) AS undecided",
+        "ifnull(max(gain / total), 0) AS gain",
+        "ifnull(max(factor), 0) AS factor",
+    ).first()
+    if state.factor < 1:
+        most = state.factor / (1 - state.factor)
+        # Nodes that are all but settled cannot unsettle others, so their factors do not count.
+        unsettled = walks.where(most * F.col("gain") > tolerance / 4 * F.col("total"))
+        factor = unsettled.agg(F.zeroifnull(F.min("factor"))).first()[0]
+        least = factor / (1 - factor)
+        if state.gain * (most - least) <= tolerance * (1 + state.gain * least):
+            return (least + most) / 2, state.nodes
+    # Gains that come in long cycles have no steady factor, but the walks end all the same. Once no
+    # further node has reached a success, the remaining zeros are exact.
+    ended = state.nodes == earlier_count and state.undecided <= tolerance
+    return (0.0 if ended else None), state.nodes

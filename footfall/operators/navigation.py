@@ -77,13 +77,14 @@ def page_transitions(actions: DataFrame) -> DataFrame:
     )
 
 
-def payment_chances(actions: DataFrame) -> DataFrame:
+def payment_chances(actions: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     """Each page's visits, and the chance that a walk along observed transitions ends in payment."""
     edges = materialize(page_transitions(actions), "transitions")
     visits = edges.groupBy(F.col("source").alias("page_id")).agg(
         F.sum("weight").alias("visit_count")
     )
-    return visits.join(graphs.success_chances(edges).toDF("page_id", "payment_chance"), "page_id")
+    chances = graphs.success_chances(edges, tolerance)
+    return visits.join(chances.toDF("page_id", "payment_chance"), "page_id")
 
 
 def browsing_rank(actions: DataFrame, damping: float = 0.85) -> DataFrame:
