@@ -16,67 +16,39 @@ def baskets_of(actions: DataFrame, id_list: str) -> DataFrame:
     return actions.where(non_empty(id_list)).select(items.alias("items")).where("size(items) > 0")
 
 
-def top_partners(actions: DataFrame, k: int = 5, bulk_size: int = 16) -> DataFrame:
+def top_partners(actions: DataFrame, k: int = 5) -> DataFrame:
     """For every product, the `k` products that share the most baskets with it. Counts are exact.
 
-    In a basket of under `bulk_size` items, each item names its few partners. Bulk baskets are not
-    spelled out, since that work would grow with the square of their size. Products that lie in
-    exactly the same bulk baskets are interchangeable there, so overlaps are counted between such
-    classes, and only the first few members of a class can win by bulk baskets alone.
+    Products that lie in exactly the same baskets are interchangeable. Only the first `k + 1` of
+    such a class can be anyone's partner, and all later ones have the partners of the last of those.
+    So baskets shrink to these leaders, whose meetings flow straight into a count and a cut to `k`.
     """
     baskets = baskets_of(actions, "order_product_ids").where("size(items) > 1")
     baskets = materialize(baskets.groupBy("items").agg(F.count("*").alias("copies")), "baskets")
-    is_bulk = F.size("items") >= bulk_size
-    classes, overlaps = _bulk_classes(baskets.where(is_bulk))
-    partner_classes = classes.toDF("partner_id", "partner_class")
-
-    met = (
-        baskets.where(~is_bulk)
-        .withColumn("product_id", F.explode("items"))
-        .withColumn("partner_id", F.explode(F.array_remove("items", F.col("product_id"))))
-        .groupBy("product_id", "partner_id")
-        .agg(F.sum("copies").alias("small_count"))
-    )
-    met = lookup(lookup(met, classes, "product_id", "left"), partner_classes, "partner_id", "left")
-    met = lookup(met, overlaps, ["class", "partner_class"], "left").selectExpr(
-        "product_id", "partner_id", "small_count + ifnull(bulk_count, 0) AS basket_count"
-    )
-
-    # One more than k, because a product may find itself among its class's best partners.
-    first_members = top_k(partner_classes, k + 1, [], "partner_id", "place", ["partner_class"])
-    offered = lookup(overlaps, first_members, "partner_class")
-    best = top_k(offered, k + 1, ["bulk_count"], "partner_id", "place", ["class"])
-    met_in_bulk = (
-        lookup(classes, best, "class")
-        .where("product_id != partner_id")
-        .selectExpr("product_id", "partner_id", "bulk_count AS basket_count")
-    )
-
-    candidates = (
-        met.union(met_in_bulk)
-        .groupBy("product_id", "partner_id")
-        .agg(F.max("basket_count").alias("basket_count"))
+    items = baskets.withColumn("basket", F.unhex(F.sha2(F.array_join("items", ","), 256))).select(
+        "basket", "copies", F.explode("items").alias("product_id")
     )
-    ranked = top_k(candidates, k, ["basket_count"], "partner_id", "partner_rank", ["product_id"])
-    return ranked.select("product_id", "partner_id", "partner_rank", "basket_count")
-
-
-def _bulk_classes(bulk: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each product's class, and the `bulk_count` of baskets that two classes have in common."""
-    items = bulk.select(
-        F.sha2(F.array_join("items", ","), 256).alias("basket"), "copies", "items"
-    ).select("basket", "copies", F.explode("items").alias("product_id"))
     # A 128-bit digest names a product's set of baskets without gathering that set anywhere.
     halves = (F.bit_xor(F.xxhash64(F.lit(salt), "basket")) for salt in (1, 2))
     classes = items.groupBy("product_id").agg(F.concat_ws(":", *halves).alias("class"))
-    classes = materialize(classes, "classes")
-    present = lookup(items, classes, "product_id").select("basket", "copies", "class").distinct()
-    overlaps = (
-        lookup(present, present.selectExpr("basket", "class AS partner_class"), "basket")
-        .groupBy("class", "partner_class")
-        .agg(F.sum("copies").alias("bulk_count"))
+    leaders = top_k(classes, k + 1, [], "product_id", "place", ["class"])
+    last_leaders = leaders.groupBy("class").agg(F.max("product_id").alias("last_leader"))
+    stand_ins = lookup(classes, last_leaders, "class").select(
+        "product_id", F.least("product_id", "last_leader").alias("leader")
+    )
+    stand_ins = materialize(stand_ins, "leaders")
+
+    present = lookup(items, stand_ins.where("product_id = leader"), "product_id")
+    counts = (
+        lookup(present, present.selectExpr("basket", "leader AS partner_id"), "basket")
+        .where("leader != partner_id")
+        .groupBy("leader", "partner_id")
+        .agg(F.sum("copies").alias("basket_count"))
+    )
+    best = top_k(counts, k, ["basket_count"], "partner_id", "partner_rank", ["leader"])
+    return lookup(stand_ins, best, "leader").select(
+        "product_id", "partner_id", "partner_rank", "basket_count"
     )
-    return classes, materialize(overlaps, "overlaps")
 
 
 def frequent_sets(actions: DataFrame, min_baskets: int = 5, one_in: int = 200) -> DataFrame:

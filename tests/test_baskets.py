@@ -16,10 +16,10 @@ def orders(spark, lists, column="order_product_ids"):
     return frame(spark, ACTIONS, [{column: ",".join(map(str, ids))} for ids in lists])
 
 
-@pytest.mark.parametrize("bulk_size", [2, 6, 1000])
-def test_partners_do_not_depend_on_where_bulk_begins(spark, bulk_size):
+@pytest.mark.parametrize(("catalogue", "sizes"), [(70, [1, 2, 3, 5, 12, 40]), (2000, [2, 160])])
+def test_partners_match_all_pairs_in_small_and_overlapping_bulk_baskets(spark, catalogue, sizes):
     rng = random.Random(3)
-    lists = [rng.choices(range(70), k=rng.choice([1, 2, 3, 5, 12, 40])) for _ in range(40)]
+    lists = [rng.choices(range(catalogue), k=rng.choice(sizes)) for _ in range(40)]
     lists += lists[:7]
     together = defaultdict(Counter)
     for ids in lists:
@@ -32,7 +32,7 @@ def test_partners_do_not_depend_on_where_bulk_begins(spark, bulk_size):
             sorted(partners.items(), key=lambda item: (-item[1], item[0]))[:5], 1
         )
     )
-    assert rows(baskets.top_partners(orders(spark, lists), bulk_size=bulk_size)) == expected
+    assert rows(baskets.top_partners(orders(spark, lists))) == expected
 
 
 def test_huge_baskets_are_counted_without_their_billions_of_pairs(spark):
