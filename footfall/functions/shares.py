@@ -51,24 +51,29 @@ def city_remark(city_clicks: Column, total: Column, leading: int = LEADING_CITIE
 def register_city_ratio(spark: SparkSession, leading: int = LEADING_CITIES) -> None:
     """Make the remark callable in the session's SQL as `city_ratio`.
 
-    It takes clicks that are already counted per city, so even a huge group hands it only one
-    entry per city name:
+    It takes clicks that are already counted per city, so even a huge group hands it only a few
+    entries. Those of one name are added up:
 
         SELECT key, city_ratio(collect_list(struct(city_name, click_count)))
         FROM (SELECT key, city_name, count(*) AS click_count FROM clicks GROUP BY ALL)
         GROUP BY key
     """
+
+    def clicks(entries: str) -> str:
+        return f"aggregate({entries}, 0L, (total, one) -> total + one.click_count)"
+
+    names = "array_distinct(cities.city_name)"
     leaders = f"""
-        slice(sort_array(transform(cities, city -> named_struct(
-            'negated', -floor(double(city.click_count)
-                / aggregate(cities, 0L, (total, one) -> total + one.click_count) * 1000D + 0.5D),
-            'name', city.city_name))), 1, {leading:d})"""
+        slice(sort_array(transform({names}, name -> named_struct(
+            'negated', -floor(double({clicks("filter(cities, city -> city.city_name = name)")})
+                / {clicks("cities")} * 1000D + 0.5D),
+            'name', name))), 1, {leading:d})"""
     spark.sql(f"""
         CREATE OR REPLACE TEMPORARY FUNCTION
             city_ratio(cities ARRAY<STRUCT<city_name: STRING, click_count: BIGINT>>)
         RETURNS STRING
         RETURN concat_ws(',',
             transform({leaders}, top -> concat(top.name, ':', -top.negated / 10D, '%')),
-            CASE WHEN size(cities) > {leading:d} THEN concat('{OTHER_CITIES}:',
+            CASE WHEN size({names}) > {leading:d} THEN concat('{OTHER_CITIES}:',
                 aggregate({leaders}, 1000L, (rest, top) -> rest + top.negated) / 10D, '%') END)
     """)

@@ -129,6 +129,14 @@ def test_the_sql_function_agrees_with_the_column_function(spark):
     assert in_sql == apply(spark, remark, groups, CITY_CLICKS)
 
 
+def test_city_ratio_merges_equal_names(spark):
+    shares.register_city_ratio(spark)
+    groups = [[("A", 1), ("B", 1), ("A", 1)]]
+    assert apply(spark, lambda _: F.expr("city_ratio(value)"), groups, CITY_CLICKS) == [
+        "A:66.7%,B:33.3%"
+    ]
+
+
 def test_shares_follow_double_arithmetic(spark):
     pairs = spark.range(1, 401).selectExpr("id AS whole", "explode(sequence(1, id)) AS part")
     tenths = shares.share_tenths(F.col("part"), F.col("whole"))
