@@ -1,6 +1,7 @@
 """Daily user sketches per ad, stored once, from which reach over any period can be estimated."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.operators import sketches
 from footfall.operators.ad_log import parse_clicks
@@ -10,18 +11,26 @@ from footfall.sinks.keyed import KeyedStore, KeyedTable
 SUMMARIES = KeyedTable(
     "summaries",
     "click_day date, ad_id string, click_count bigint, users binary",
-    {"click_count": keyed.replace, "users": keyed.replace},
+    {"click_count": keyed.add, "users": F.hll_union_agg},
 )
+DELIVERIES = KeyedTable("deliveries", "delivery string")
 
 
 def open_store(spark: SparkSession, path: str) -> KeyedStore:
-    return KeyedStore(spark, path, [SUMMARIES])
+    return KeyedStore(spark, path, [SUMMARIES, DELIVERIES])
 
 
-def summarize(messages: DataFrame, store: KeyedStore) -> None:
-    """Store or replace the summary of each day and ad in `messages`, which hold whole days."""
+def summarize(messages: DataFrame, store: KeyedStore, delivery: str) -> bool:
+    """Merge a named delivery into its days' summaries; return False if it was merged before.
+
+    Late clicks simply add to their own day, so deliveries may be cut anywhere.
+    """
+    if not store.read(DELIVERIES).where(F.col("delivery") == delivery).isEmpty():
+        return False
     with store.commit() as commit:
         commit.write(SUMMARIES, sketches.reach_summaries(parse_clicks(messages)))
+        commit.write(DELIVERIES, store.spark.sql("SELECT ? AS delivery", [delivery]))
+    return True
 
 
 def estimate(store: KeyedStore, days: int = 7) -> DataFrame:

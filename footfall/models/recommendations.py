@@ -1,9 +1,9 @@
-"""Recommending the products that shoppers with the same favourite categories click.
+"""Recommending the most popular products of the categories that a user clicks.
 
-A user belongs to the audience of each of their favourite categories, weighted by its share of
-their clicks, and faintly to the audience of everyone. Each audience ranks the products by how
-much of it clicked them. A product's score for a user sums its shares over the user's audiences.
-No pairs of users or of products are formed, so the work grows linearly with the history.
+Each product has one category. Its score for a user is that category's share of the user's products
+times the product's share of the category's fans, plus its share of all fans. Within a category all
+users rank products alike, so the exact best ten come from the heads of a few rankings. No pairs of
+users or of products are formed, and the work grows linearly with the history.
 """
 
 import datetime
@@ -18,71 +18,61 @@ from footfall.operators.joins import lookup
 from footfall.operators.products import product_clicks
 from footfall.operators.ranking import rank_all, top_k
 
-_EVERYONE = NO_CLICK
-# Weights and scores are whole numbers, so the order in which Spark adds them cannot flip a tie.
-_UNIT = 1_000_000
-_EVERYONE_WEIGHT = _UNIT // 100
+# The ranking of all products stands beside those of the categories, under an id that none has.
+_EVERYTHING = NO_CLICK
 _PAGE_SIZE = 16
+# A single product of a category is mostly a passing look, so this much of it is discounted.
+FIRST_LOOK = 0.9
 
 
 def click_history(actions: DataFrame, before: datetime.date) -> DataFrame:
-    """Clicks per user and product on earlier days, with the category they were made in."""
+    """The products that each user clicked on earlier days, with the category of the click."""
     category = F.when(is_category_click(), F.col("click_category_id"))
     return (
         product_clicks(actions)
         .where(F.col("user_id").isNotNull() & (exact_date("action_date") < before))
         .groupBy("user_id", "product_id")
-        .agg(F.count("*").alias("clicks"), F.max(category).alias("category_id"))
+        .agg(F.max(category).alias("category_id"))
     )
 
 
-def recommend(history: DataFrame, k: int = 10, favourites: int = 5) -> DataFrame:
-    """For every user, `k` products of the history that they have not clicked, best first.
+def recommend(history: DataFrame, k: int = 10) -> DataFrame:
+    """For every user, the `k` best products of the history that they have not clicked.
 
-    Each audience's ranking is read at least `k` places further than the user has clicked products,
-    so its `k` best unseen products are always among the candidates.
+    Each of a user's rankings is read `k` places further than they have clicked in it. Whatever lies
+    beyond is beaten by `k` unseen products of that ranking. Ties go to the smaller id.
     """
     history = materialize(history, "history")
-    members = materialize(_audiences(history, favourites), "audiences")
-    rankings = _rankings(history, members)
-
-    depths = history.groupBy("user_id").agg((F.count("*") + k).alias("depth"))
-    pages = F.explode(F.sequence(F.lit(1), F.ceil(F.col("depth") / _PAGE_SIZE)))
-    wanted = members.join(depths, "user_id").withColumn("page", pages)
+    listings = materialize(_listings(history), "listings")
+    all_seen = F.max("seen").over(Window.partitionBy("user_id"))
+    pages = F.sequence(F.lit(1), F.ceil((F.col("seen") + k) / _PAGE_SIZE))
+    wanted = (
+        lookup(history.drop("category_id"), listings, "product_id")
+        .groupBy("user_id", "ranking")
+        .agg(F.count("*").alias("seen"))
+        .withColumn("interest", (F.col("seen") - FIRST_LOOK) / all_seen)
+        .select("user_id", "ranking", "interest", F.explode(pages).alias("page"))
+    )
+    sizes = listings.groupBy("ranking").agg(F.sum("fans").alias("size"))
+    everyone = history.count()
+    ranked = rank_all(listings, ["fans"], "product_id", "place", ["ranking"])
+    ranked = ranked.withColumn("page", F.ceil(F.col("place") / _PAGE_SIZE))
+    ranked = lookup(ranked, sizes, "ranking")
+    liking = F.when(F.col("ranking") != _EVERYTHING, F.col("interest") / F.col("size")).otherwise(0)
     scores = (
-        lookup(wanted.hint("rebalance"), rankings, ["audience", "page"])
+        lookup(wanted.hint("rebalance"), ranked, ["ranking", "page"])
         .groupBy("user_id", "product_id")
-        .agg(F.sum(F.col("weight") * F.col("share")).alias("score"))
+        .agg(F.max(F.col("fans") * (liking + 1 / max(everyone, 1))).alias("score"))
         .join(history, ["user_id", "product_id"], "left_anti")
     )
     best = top_k(scores, k, ["score"], "product_id", "product_rank", ["user_id"])
     return best.select("user_id", "product_rank", "product_id")
 
 
-def _audiences(history: DataFrame, favourites: int) -> DataFrame:
-    interests = (
-        history.where("category_id IS NOT NULL")
-        .groupBy("user_id", F.col("category_id").alias("audience"))
-        .agg(F.sum("clicks").alias("clicks"))
-    )
-    weight = F.ceil(F.col("clicks") / F.sum("clicks").over(Window.partitionBy("user_id")) * _UNIT)
-    chosen = top_k(interests, favourites, ["clicks"], "audience", "place", ["user_id"])
-    everyone = history.select("user_id", F.lit(_EVERYONE), F.lit(_EVERYONE_WEIGHT)).distinct()
-    return chosen.select("user_id", "audience", weight.alias("weight")).union(everyone)
-
-
-def _rankings(history: DataFrame, members: DataFrame) -> DataFrame:
-    """Every audience's products with their `share`, cut into pages from best to worst."""
-    reach = (
-        lookup(history, members, "user_id")
-        .groupBy("audience", "product_id")
-        .agg(F.sum("weight").alias("reach"))
-    )
-    sizes = members.groupBy("audience").agg(F.sum("weight").alias("size"))
-    ranked = rank_all(reach, ["reach"], "product_id", "place", ["audience"])
-    return lookup(ranked, sizes, "audience").select(
-        "audience",
-        F.ceil(F.col("place") / _PAGE_SIZE).alias("page"),
-        "product_id",
-        F.ceil(F.col("reach") / F.col("size") * _UNIT**2).alias("share"),
-    )
+def _listings(history: DataFrame) -> DataFrame:
+    """Each product's `fans`, in the `ranking` of everything and in that of its usual category."""
+    votes = history.groupBy("product_id", "category_id").count()
+    usual = F.max_by("category_id", F.struct(F.isnotnull("category_id"), "count", "category_id"))
+    products = votes.groupBy("product_id").agg(F.sum("count").alias("fans"), usual.alias("usual"))
+    rankings = F.array_compact(F.array("usual", F.lit(_EVERYTHING)))
+    return products.select("product_id", "fans", F.explode(rankings).alias("ranking"))

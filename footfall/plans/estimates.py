@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.folders import scratch_folder
 from footfall.jobs import ad_reach
 from footfall.jobs.predictions import PREDICTIONS
-from footfall.models import evasion, recommendations, segments
+from footfall.models import evasion, recommendations, robots, segments
 from footfall.operators import sketches
 from footfall.operators.ad_log import parse_clicks
 from footfall.plans.inputs import read, read_all
-from footfall.sources.schemas import ACTIONS, AD_LOG
+from footfall.sources.schemas import ACTIONS, AD_LOG, CLICKER_REVIEWS, PARTNER_AD_LOG
 from footfall.sources.tables import FolderSource
 
 
@@ -23,7 +23,7 @@ def approx_category_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_ad_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ad's estimated daily and seven-day reach, answered from stored daily sketches."""
     store = ad_reach.open_store(spark, scratch_folder(spark, "reach").path)
-    ad_reach.summarize(read(spark, data_dir, AD_LOG), store)
+    ad_reach.summarize(read(spark, data_dir, AD_LOG), store, delivery="whole log")
     return ad_reach.estimate(store)
 
 
@@ -70,3 +70,9 @@ def evasive_clicker_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How automated each ad clicker who stays under the ban threshold looks."""
     messages, actions = read_all(spark, data_dir, AD_LOG, ACTIONS)
     return evasion.score_evasion(evasion.click_behaviour(parse_clicks(messages), actions))
+
+
+def robot_chances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each user of the two ad logs is a robot, learned from staff reviews."""
+    own, partners, reviews = read_all(spark, data_dir, AD_LOG, PARTNER_AD_LOG, CLICKER_REVIEWS)
+    return robots.score_robots(robots.click_manners(parse_clicks(own.union(partners))), reviews)

@@ -67,6 +67,10 @@ PRODUCTS = Table(
 )
 CITIES = Table("city_info", {"city_id": "bigint", "city_name": "string", "area": "string"})
 AD_LOG = Table("ads_log", {"message_id": "bigint", "arrived_at": "timestamp", "raw_line": "string"})
+PARTNER_AD_LOG = Table("partner_ads_log", AD_LOG.columns)
+CLICKER_REVIEWS = Table(
+    "clicker_reviews", {"review_id": "bigint", "user_id": "string", "verdict": "string"}
+)
 BANNED_USERS = Table("initial_blacklist", {"user_id": "string"})
 BLACKLIST_EDITS = Table(
     "blacklist_edits",

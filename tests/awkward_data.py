@@ -90,6 +90,10 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> None:
     write_table(folder, schemas.BLACKLIST_EDITS, _edits(rng))
     write_table(folder, schemas.STORE_SNAPSHOT, _entries(rng))
     write_table(folder, schemas.CONDITIONS, list(enumerate(_DOCUMENTS)))
+    write_table(folder, schemas.PARTNER_AD_LOG, _messages(rng))
+    users, verdicts = [*_AD_USERS, "burst-1", None], ["robot", "human", "unsure", "", None]
+    reviews = [(number, rng.choice(users), rng.choice(verdicts)) for number in range(30)]
+    write_table(folder, schemas.CLICKER_REVIEWS, reviews)
 
 
 def _id_list(rng: random.Random) -> str:

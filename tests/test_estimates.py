@@ -1,6 +1,7 @@
 """Sketches against exact answers, and models against held-out outcomes."""
 
 import datetime
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -8,13 +9,21 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.models import click_abuse, evasion, recommendations, segments, session_orders
+from footfall.jobs import ad_reach
+from footfall.models import (
+    click_abuse,
+    evasion,
+    recommendations,
+    robots,
+    segments,
+    session_orders,
+)
 from footfall.operators import sketches
 from footfall.operators.ad_log import parse_clicks
 from footfall.plans import estimates, sql
 from footfall.plans.inputs import read_all
 from footfall.plans.sessions import SESSION_SUMMARY_SQL
-from footfall.sources.schemas import ACTIONS, AD_LOG, USERS
+from footfall.sources.schemas import ACTIONS, AD_LOG, CLICKER_REVIEWS, PARTNER_AD_LOG, USERS
 from tests.support import DAY_MS, T0, clock, frame, line, numbered, rows, sql_rows
 
 CUTOFF = datetime.date(2019, 12, 29)
@@ -59,6 +68,40 @@ def test_ad_reach_is_close_to_exact(spark, data_dir):
     assert_close_counts(got, sql_rows(exact, data_dir), estimates_from=3)
 
 
+def test_deliveries_split_by_arrival_and_repeated_equal_one_pass(spark, tiny_dir, tmp_path):
+    [log], store = read_all(spark, tiny_dir, AD_LOG), ad_reach.open_store(spark, tmp_path)
+    early = F.expr("arrived_at < TIMESTAMP '2019-12-24 12:00:00Z'")
+    deliveries = [("first", early), ("second", ~early), ("first", early)]
+    merged = [ad_reach.summarize(log.where(part), store, name) for name, part in deliveries]
+    assert merged == [True, True, False]
+    assert rows(ad_reach.estimate(store)) == rows(estimates.approx_ad_reach(spark, tiny_dir))
+
+
+def test_recommendations_equal_scoring_every_product(spark):
+    rng = random.Random(4)
+    clicks = {
+        (user, int(400 * rng.random() ** 2))
+        for user in range(60)
+        for _ in range(rng.choice([1, 8, 300]))
+    }
+    fans = Counter(product for _, product in clicks)
+    sizes = Counter(product % 9 for _, product in clicks)
+    expected = []
+    for user in range(60):
+        liked = Counter(product % 9 for product in fans if (user, product) in clicks)
+        interests = {c: (n - recommendations.FIRST_LOOK) / liked.total() for c, n in liked.items()}
+        # Category 0 stands for the products without one.
+        weights = {c: (c > 0) * interests.get(c, 0) / sizes[c] for c in sizes}
+        unseen = (p for p in fans if (user, p) not in clicks)
+        best = sorted(unseen, key=lambda p: (-fans[p] * (weights[p % 9] + 1 / len(clicks)), p))
+        expected += [(user, place, product) for place, product in enumerate(best[:10], 1)]
+    history = spark.createDataFrame(
+        [(user, product, product % 9 or None) for user, product in clicks],
+        "user_id long, product_id long, category_id long",
+    )
+    assert rows(recommendations.recommend(history)) == expected
+
+
 def test_a_reach_summary_stays_small_and_accurate_for_many_users(spark):
     clicks = spark.range(500_000).selectExpr(
         "DATE '2019-12-20' AS click_day", "'a' AS ad_id", "string(id) AS user_id"
@@ -235,3 +278,13 @@ def test_planted_evaders_outscore_real_users_and_offenders_are_left_out(spark, s
     assert {row.user_id for row in ranked[:2]} == {"stopper", "spreader"}
     assert "offender" not in {row.user_id for row in ranked}
     assert np.mean([row.evasion_score < 1 for row in ranked]) > 0.8
+
+
+def test_robot_chances_agree_with_reviews_that_were_held_out(spark, medium_dir):
+    own, partners, reviews = read_all(spark, medium_dir, AD_LOG, PARTNER_AD_LOG, CLICKER_REVIEWS)
+    held_out = F.crc32("user_id") % 3 == 0
+    manners = robots.click_manners(parse_clicks(own.union(partners)))
+    scored = robots.score_robots(manners, reviews.where(~held_out)).drop("reviewed_as_robot")
+    found = scored.join(robots.majority_verdicts(reviews.where(held_out)), "user_id").toPandas()
+    chances, is_robot = found.robot_chance.to_numpy(), found.reviewed_as_robot.to_numpy()
+    assert (chances[is_robot, None] > chances[~is_robot]).mean() > 0.9
