@@ -44,6 +44,6 @@ def click_line() -> Column:
 
 
 def fits_one_line() -> Column:
-    """Whether the row's click makes one line of exactly five fields."""
+    """Whether the row's click makes one line of exactly five fields, the last not empty."""
     complete = F.col("event_time").isNotNull() & F.concat(*TEXT_FIELDS).isNotNull()
-    return complete & click_line().rlike(r"\A[0-9]{1,13}(?: [^ \r\n]*){4}\z")
+    return complete & click_line().rlike(r"\A[0-9]{1,13}(?: [^ \r\n]*){3} [^ \r\n]+\z")

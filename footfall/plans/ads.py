@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from footfall.folders import materialize, scratch_folder
 from footfall.jobs import ad_publish, ad_stream, store_migration
-from footfall.operators import ad_reports, bans, leaderboards, serving
+from footfall.operators import ad_reports, bans, leaderboards, rings, serving
 from footfall.operators.ad_log import parse_clicks
 from footfall.operators.bans import COUNTER_KEY, DEFAULT_RULE, count_clicks
 from footfall.operators.leaderboards import BOARD_KEY, CITY_COUNT_KEY
 from footfall.plans import sql
 from footfall.plans.inputs import read, read_all
-from footfall.sources.schemas import ACTIONS, AD_LOG, BANNED_USERS, STORE_SNAPSHOT
+from footfall.sources.schemas import ACTIONS, AD_LOG, BANNED_USERS, PARTNER_AD_LOG, STORE_SNAPSHOT
 from footfall.sources.topics import TextTopic
 from footfall.streaming.outputs import CITY_COUNTS, open_ad_store
 
@@ -229,13 +229,13 @@ AD_LOG_PUBLISH_SQL = rf"""
 WITH {sql.CLICKS}
 SELECT concat_ws(' ', epoch_ms(event_time), area, city, user_id, ad_id) AS message_text,
     count(*) AS copy_count
-FROM clicks WHERE NOT regexp_matches(message_text, '[\r\n]') GROUP BY ALL"""
+FROM clicks WHERE ad_id <> '' AND NOT regexp_matches(message_text, '[\r\n]') GROUP BY ALL"""
 
 
 def serving_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export counters, city counts and bans as entries of the serving store, and read them back."""
     messages, banned = read_all(spark, data_dir, AD_LOG, BANNED_USERS)
-    clicks = bans.batched_clicks(messages)
+    clicks = materialize(bans.batched_clicks(messages).drop("message_id"), "clicks")
     blacklist = materialize(bans.replay_blacklist(clicks, banned, DEFAULT_RULE), "blacklist")
     admitted = bans.screen(clicks, blacklist).where("admitted")
     entries = serving.export_entries(
@@ -280,3 +280,27 @@ SELECT store_key, store_field, coalesce(kind, 'rejected') AS entry_kind, click_d
     user_id, ad_id, click_count
 FROM store_snapshot
 LEFT JOIN (SELECT * FROM accepted WHERE click_day IS NOT NULL) USING (store_key, store_field)"""
+
+
+def click_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rings of users who, over both ad logs, often click the same ad in the same five seconds."""
+    own, partners = read_all(spark, data_dir, AD_LOG, PARTNER_AD_LOG)
+    return rings.find_rings(parse_clicks(own.union(partners)))
+
+
+CLICK_RINGS_SQL = f"""
+WITH both_logs AS (SELECT * FROM ads_log UNION ALL SELECT * FROM partner_ads_log)
+SELECT * FROM (
+    WITH RECURSIVE ads_log AS (SELECT * FROM both_logs),
+    {sql.CLICKS},
+    slots AS (SELECT DISTINCT user_id, ad_id, epoch_ms(event_time) // 5000 AS span FROM clicks),
+    pairs AS (
+        SELECT a.user_id, b.user_id AS partner FROM slots a JOIN slots b USING (ad_id, span)
+        WHERE a.user_id <> b.user_id GROUP BY ALL HAVING count(*) >= 10),
+    reach AS (
+        SELECT user_id, partner FROM pairs
+        UNION SELECT reach.user_id, pairs.partner
+        FROM reach JOIN pairs ON reach.partner = pairs.user_id)
+    SELECT user_id, min(partner) AS ring_id, count(*) AS ring_size, count(direct) AS partner_count
+    FROM reach LEFT JOIN (SELECT *, true AS direct FROM pairs) USING (user_id, partner)
+    GROUP BY user_id)"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.operators import navigation, retention, sessions
+from footfall.operators import navigation, paths, retention, sessions
 from footfall.operators.cohorts import weigh_actions
 from footfall.operators.conditions import DEFAULT_DOCUMENT, parse_document
 from footfall.plans import sql
@@ -153,3 +153,8 @@ def product_click_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_payment_chance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's chance that a visit to it eventually leads to a payment."""
     return navigation.payment_chances(read(spark, data_dir, ACTIONS))
+
+
+def frequent_page_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page sequences of any length that five sessions hold, and one in a thousand."""
+    return paths.frequent_paths(read(spark, data_dir, ACTIONS))

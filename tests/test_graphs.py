@@ -2,15 +2,17 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import pairwise, takewhile
+from itertools import groupby, pairwise, permutations, takewhile
 
 import numpy as np
 import pytest
 
-from footfall.operators import graphs, navigation
+from footfall.operators import graphs, navigation, paths, rings
+from footfall.operators.ad_log import parse_clicks
 from footfall.plans import sessions, sql
-from footfall.sources.schemas import ACTIONS
-from tests.support import frame, rows, sql_rows
+from footfall.plans.inputs import read
+from footfall.sources.schemas import ACTIONS, AD_LOG
+from tests.support import T0, clock, frame, line, numbered, rows, sql_rows
 
 WALK_SCHEMA = "source bigint, target bigint, success boolean, weight bigint"
 
@@ -46,7 +48,9 @@ def test_page_rank_converges_on_a_trap_a_chain_and_a_lone_node(spark):
     assert got == pytest.approx(exact_page_rank(range(1, 8), moves), rel=1e-3)
 
 
-def test_payment_chance_matches_a_long_iteration(spark, data_dir):
+@pytest.mark.parametrize(("folder", "tolerance"), [("tiny_dir", 1e-3), ("awkward_dir", 1e-6)])
+def test_payment_chance_matches_a_long_iteration(spark, request, folder, tolerance):
+    data_dir = request.getfixturevalue(folder)
     views = f"""
         WITH {sql.TIMED} SELECT list([page_id, pays::INT] ORDER BY moment, pays, page_id)
         FROM (SELECT *, coalesce(pay_category_ids, '') <> '' AS pays FROM timed)
@@ -61,23 +65,24 @@ def test_payment_chance_matches_a_long_iteration(spark, data_dir):
         for page, ways in leads.items():
             chance[page] = sum(chance[to] * n for to, n in ways.items()) / ways.total()
 
-    got = rows(sessions.page_payment_chance(spark, data_dir))
+    got = rows(navigation.payment_chances(read(spark, data_dir, ACTIONS), tolerance))
     assert [row[:2] for row in got] == sorted((page, ways.total()) for page, ways in leads.items())
     for page, _, payment_chance in got:
-        assert payment_chance == pytest.approx(chance[page], rel=1e-6, abs=0)
+        assert payment_chance == pytest.approx(chance[page], rel=tolerance, abs=0)
 
 
-@pytest.mark.parametrize("max_direct_nodes", [0, 500], ids=["iterated", "solved"])
-def test_success_chances_of_a_known_walk(spark, max_direct_nodes):
+def test_success_chances_of_a_known_walk_with_a_slowly_mixing_cycle(spark):
     walk = [
         (1, 2, False, 1), (1, None, False, 1), (1, 1, False, 10**9),
         (2, 1, False, 1), (2, None, True, 1),
         (3, 4, False, 1), (4, 3, False, 1), (4, None, False, 1),
         (5, 1, False, 1), (5, 3, False, 999),
+        (6, 7, False, 10**6), (6, None, True, 1), (7, 6, False, 10**6), (7, None, False, 3),
     ]
     edges = spark.createDataFrame(walk, WALK_SCHEMA)
-    got = dict(rows(graphs.success_chances(edges, max_direct_nodes=max_direct_nodes)))
-    assert got == pytest.approx({1: 1 / 3, 2: 2 / 3, 3: 0, 4: 0, 5: 1 / 3000}, rel=1e-3, abs=0)
+    got = dict(rows(graphs.success_chances(edges)))
+    expected = {1: 1 / 3, 2: 2 / 3, 3: 0, 4: 0, 5: 1 / 3000, 6: 1 / 4, 7: 1 / 4}
+    assert got == pytest.approx(expected, rel=1e-3, abs=0)
 
 
 def test_accounts_link_through_a_long_chain_and_a_crowded_session(spark):
@@ -90,3 +95,55 @@ def test_accounts_link_through_a_long_chain_and_a_crowded_session(spark):
     expected += [(user, 10, 390) for user in range(10, 400)]
     expected += [(user, min(chain), 300) for user in sorted(chain)]
     assert rows(navigation.account_groups(actions)) == expected
+
+
+def frequent_paths(sessions_pages: list) -> list[tuple]:
+    held = Counter()
+    for pages in sessions_pages:
+        visits = [str(page) for page, _ in groupby(pages)]
+        ends = range(len(visits) + 1)
+        held.update({tuple(visits[start:end]) for end in ends for start in range(end - 1)})
+    total = len(sessions_pages)
+    frequent = {path: n for path, n in held.items() if n >= 5 and n * 1000 >= total}
+    return sorted((",".join(path), len(path), n, n / total) for path, n in frequent.items())
+
+
+def test_frequent_paths_match_plain_enumeration(spark, data_dir):
+    views = f"""
+        WITH {sql.TIMED} SELECT list(page_id ORDER BY moment, page_id)
+        FROM timed WHERE page_id IS NOT NULL GROUP BY session_id"""
+    expected = frequent_paths([pages for (pages,) in sql_rows(views, data_dir)])
+    assert expected and rows(sessions.frequent_page_paths(spark, data_dir)) == expected
+
+
+def test_frequent_paths_have_no_greatest_length(spark):
+    walks = [[90 + n, *[1, 2, 2, 3] * 7, *range(10, 10 + n)] for n in range(7)]
+    records = [
+        {"session_id": f"s{n}", "page_id": page, "action_time": clock(1000 * step)}
+        for n, pages in enumerate(walks)
+        for step, page in enumerate(pages)
+    ]
+    assert rows(paths.frequent_paths(frame(spark, ACTIONS, records))) == frequent_paths(walks)
+
+
+def test_rings_match_all_pairs_with_crowded_slots_and_identical_accounts(spark):
+    rng = random.Random(5)
+    crowded = {0, 1, 2}
+    slots = {f"u{n}": crowded | set(rng.sample(range(200), 6)) for n in range(120)}
+    slots |= {f"twin{n}": slots["u0"] for n in range(5)} | {f"few{n}": crowded for n in range(5)}
+    slots |= {f"team{n}": set(range(300, 305)) for n in range(3)}
+    partners = defaultdict(set)
+    for one, other in permutations(slots, 2):
+        if len(slots[one] & slots[other]) >= 5:
+            partners[one].add(other)
+    expected = []
+    for user in sorted(partners):
+        ring = {user}
+        while (grown := ring.union(*(partners[member] for member in ring))) != ring:
+            ring = grown
+        expected.append((user, min(ring), len(ring), len(partners[user])))
+
+    visits = [(user, slot % 2, slot // 2 * 5000) for user in slots for slot in slots[user]]
+    texts = [line(user, ad, T0 + start + rng.randrange(5000)) for user, ad, start in visits]
+    clicks = parse_clicks(frame(spark, AD_LOG, numbered((0, text) for text in texts * 2)))
+    assert rows(rings.find_rings(clicks, min_slots=5)) == expected
