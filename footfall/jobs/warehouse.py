@@ -1,14 +1,17 @@
 """Loading the action table and its dimensions into a warehouse database."""
 
+import uuid
+import warnings
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.operators.joins import lookup
 from footfall.operators.quality import profile_columns
-from footfall.sources.schemas import WAREHOUSE_TABLES, Table
-from footfall.sources.tables import DatabaseSource, Source
+from footfall.sources.schemas import ACTIONS, CITIES, PRODUCTS, USERS, WAREHOUSE_TABLES, Table
+from footfall.sources.tables import DatabaseSource, Source, StoredDatabase
 
 
 def open_database(spark: SparkSession, name: str, location: str | None = None) -> DatabaseSource:
@@ -21,32 +24,80 @@ def open_database(spark: SparkSession, name: str, location: str | None = None) -
     return DatabaseSource(spark, name)
 
 
-def replace_table(rows: DataFrame, identifier: str) -> None:
-    """Make `identifier` a managed table of exactly these rows, whatever it named before."""
-    spark = rows.sparkSession
-    catalog = spark.catalog
-    if catalog.tableExists(identifier) and catalog.getTable(identifier).tableType == "VIEW":
-        spark.sql("DROP VIEW IDENTIFIER(:name)", {"name": identifier})
-    rows.write.saveAsTable(identifier, format="parquet", mode="overwrite")
+def replace_table(rows: DataFrame, identifier: str, partition_by: Sequence[str] = ()) -> None:
+    """Make `identifier` a managed table of exactly these rows, whatever it named before.
+
+    The rows are written under another name first, so a failed write leaves the old table whole.
+    """
+    spark, staged = rows.sparkSession, f"{identifier}_staged_{uuid.uuid4().hex}"
+    catalog, names = spark.catalog, {"name": identifier, "staged": staged}
+    rows.write.partitionBy(*partition_by).saveAsTable(staged, format="parquet")
+    if catalog.tableExists(identifier):
+        kind = "VIEW" if catalog.getTable(identifier).tableType == "VIEW" else "TABLE"
+        spark.sql(f"DROP {kind} IDENTIFIER(:name)", names)
+    spark.sql("ALTER TABLE IDENTIFIER(:staged) RENAME TO IDENTIFIER(:name)", names)
+    if partition_by:
+        spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", names)
+
+
+def store_version(
+    rows: DataFrame, database: StoredDatabase, table: Table, partition_by: Sequence[str] = ()
+) -> None:
+    """Make these rows the table's newest version, all at once or not at all."""
+    folder = database.folder / table.name
+    with folder.publish(f"{max(map(int, folder.names()), default=0) + 1:06d}") as draft:
+        table.bind(rows).write.partitionBy(*partition_by).mode("append").parquet(draft.path)
 
 
 def load(
     source: Source,
-    warehouse: DatabaseSource,
+    warehouse: DatabaseSource | StoredDatabase,
     tables: Sequence[Table] = WAREHOUSE_TABLES,
     preview_rows: int = 10,
+    by_day: bool = False,
 ) -> None:
     """Replace the warehouse's tables by the source's, and show a few rows of each.
 
-    Every source is checked against its declared schema before any table is touched.
+    Every source is checked against its declared schema before any table is touched. With `by_day`,
+    actions are partitioned by `action_date`, and an empty one reads back as null.
     """
     checked = [source.read(table) for table in tables]
+    in_catalog = isinstance(warehouse, DatabaseSource)
+    if in_catalog and source.spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        warnings.warn(
+            f"database {warehouse.database} will not outlive this run; use a metastore, or a stored"
+            " database such as warehouse:<location>/<name>",
+            stacklevel=2,
+        )
     for table, rows in zip(tables, checked, strict=True):
-        replace_table(rows, warehouse.identifier(table))
+        partition_by = ["action_date"] if by_day and table == ACTIONS else []
+        if in_catalog:
+            replace_table(rows, warehouse.identifier(table), partition_by)
+        else:
+            store_version(rows, warehouse, table, partition_by)
         if preview_rows:
             warehouse.read(table).show(preview_rows)
 
 
+def join_coverage(source: Source) -> DataFrame:
+    """Per day and area: the actions, and how many of them find their user and clicked product."""
+    users = source.read(USERS).selectExpr("user_id", "true AS known").distinct()
+    products = source.read(PRODUCTS).where("product_id > 0")
+    products = products.selectExpr("product_id AS click_product_id", "true AS listed").distinct()
+    actions = lookup(source.read(ACTIONS), users, "user_id", "left")
+    per_city = (
+        lookup(actions, products, "click_product_id", "left")
+        .groupBy("action_date", "city_id")
+        .agg(F.count("*").alias("all"), *(F.count(n).alias(n) for n in ("known", "listed")))
+    )
+    return (
+        lookup(per_city, source.read(CITIES), "city_id", "left")
+        .groupBy("action_date", "area")
+        .sum("all", "known", "listed")
+        .toDF("action_date", "area", "action_count", "known_user_actions", "catalogued_clicks")
+    )
+
+
 def profile(source: Source, tables: Sequence[Table] = WAREHOUSE_TABLES) -> DataFrame:
     """Rows, nulls and distinct values of every column, to confirm what a load delivered."""
     profiles = (

@@ -1,5 +1,6 @@
 """Queries that load tables into a warehouse or a report database, and read them back."""
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +22,10 @@ def _scratch_warehouse(spark: SparkSession) -> DatabaseSource:
 
 def _report_database(spark: SparkSession) -> ResultDatabase:
     """The configured result database. Without one, a local session embeds Derby in its own JVM."""
-    if runs_in_one_process(spark) and not spark.conf.get(RESULTS_SETTING, None):
-        return open_results(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+    if not spark.conf.get(RESULTS_SETTING, None):
+        if runs_in_one_process(spark):
+            return open_results(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+        logging.getLogger(__name__).warning("%s is unset; writing Parquet", RESULTS_SETTING)
     return open_results(spark)
 
 

@@ -1,4 +1,4 @@
-"""Reading the declared tables from a folder of Parquet files or from a catalog database."""
+"""Reading the declared tables from Parquet files, a stored warehouse or a catalog database."""
 
 from abc import ABC, abstractmethod
 
@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.folders import Folder
 from footfall.sources.schemas import Table
 
+WAREHOUSE_PREFIX = "warehouse:"
+
 
 class Source(ABC):
     """A place that holds input tables."""
@@ -54,8 +56,34 @@ class DatabaseSource(Source):
         return self.spark.table(self.identifier(table))
 
 
+class StoredDatabase(Source):
+    """A warehouse database that needs no metastore: a folder per table, and in it one per version.
+
+    A version appears in one rename and is never changed, so any later run finds the tables by name,
+    and a reader is not disturbed by a reload.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, database: str):
+        super().__init__(spark)
+        self.folder = Folder(spark, location) / database
+
+    def versions(self, table: Table) -> list[Folder]:
+        """The table's versions, oldest first. All but the last are for a retention job."""
+        folder = self.folder / table.name
+        return [folder / name for name in folder.names()]
+
+    def _load(self, table: Table) -> DataFrame:
+        versions = self.versions(table)
+        if not versions:
+            raise FileNotFoundError(f"{self.folder.path} has no table {table.name}")
+        return self.spark.read.schema(table.schema).parquet(versions[-1].path)
+
+
 def open_source(spark: SparkSession, location: str) -> Source:
-    """A folder if the location contains a slash, otherwise the database of that name."""
+    """The stored `warehouse:<location>/<database>`, a folder if there is a slash, or a database."""
+    if location.startswith(WAREHOUSE_PREFIX):
+        folder, _, database = location.removeprefix(WAREHOUSE_PREFIX).rstrip("/").rpartition("/")
+        return StoredDatabase(spark, folder or spark.conf.get("spark.sql.warehouse.dir"), database)
     return FolderSource(spark, location) if "/" in location else DatabaseSource(spark, location)
 
 
