@@ -25,8 +25,10 @@ from footfall.operators.bans import DEFAULT_RULE, BanRule
 from footfall.operators.conditions import DEFAULT_DOCUMENT
 from footfall.plans.catalog import QUERIES
 from footfall.session import build_session
+from footfall.sinks.logs import AppendLog
 from footfall.sinks.results import RESULTS_SETTING, ResultDatabase, open_results
 from footfall.sinks.serving import open_serving_store
+from footfall.sources.partitioned import RECORDS
 from footfall.sources.schemas import (
     ACTIONS,
     AD_LOG,
@@ -36,17 +38,20 @@ from footfall.sources.schemas import (
     STORE_SNAPSHOT,
     Table,
 )
-from footfall.sources.tables import open_source
-from footfall.sources.topics import WritableTopic, open_topic
+from footfall.sources.tables import WAREHOUSE_PREFIX, open_source
+from footfall.sources.topics import GroupTopic, WritableTopic, open_topic
 from footfall.streaming import intake
 from footfall.streaming.outputs import open_ad_store
 from footfall.streaming.runner import StreamRun
 
 Options = argparse.Namespace
 
-_SOURCE_HELP = "a folder of <table>.parquet files, or the name of a catalog database"
+_SOURCE_HELP = "a folder of <table>.parquet files, warehouse:<location>/<name>, or a database"
 _RESULTS_HELP = f"a JDBC URL or a folder (default: the setting {RESULTS_SETTING})"
-_TOPIC_HELP = "kafka://<servers>/<topic>[?group=<id>], text:<folder>, or a Parquet folder"
+_TOPIC_HELP = (
+    "kafka://<servers>/<topic>, partitioned:<folder>, text:<folder> or a Parquet folder, with"
+    " settings as in ?group=<id>&maxOffsetsPerTrigger=<n> or ?files_per_trigger=<n>"
+)
 _STORE_HELP = "the folder of the job's keyed tables"
 
 
@@ -65,9 +70,12 @@ def run_area_report(spark: SparkSession, options: Options) -> None:
 
 
 def run_load_warehouse(spark: SparkSession, options: Options) -> None:
-    """Replace the action table and its dimensions in a catalog database."""
-    target = warehouse.open_database(spark, options.database, options.location)
-    warehouse.load(open_source(spark, options.source), target)
+    """Replace the action table and its dimensions in a stored or a catalog database."""
+    if options.database.startswith(WAREHOUSE_PREFIX):
+        target = open_source(spark, options.database)
+    else:
+        target = warehouse.open_database(spark, options.database, options.location)
+    warehouse.load(open_source(spark, options.source), target, by_day=options.by_day)
     warehouse.profile(target).show(100, truncate=False)
 
 
@@ -92,17 +100,23 @@ def run_merge_delivery(spark: SparkSession, options: Options) -> None:
 def run_ad_stream(spark: SparkSession, options: Options) -> None:
     """Keep ad counters, the blacklist, city counts and leaderboards current from a topic."""
     read_edits = partial(_parquet, spark, options.edits, BLACKLIST_EDITS)
+    store = open_ad_store(spark, options.store)
+    rule = BanRule(options.threshold, options.interval, options.zone, options.disorder)
+    serving = open_serving_store(spark, options.serving) if options.serving else None
+    started = datetime.datetime.now(datetime.UTC)
     ad_stream.start(
         open_topic(options.topic, options.start_at),
-        open_ad_store(spark, options.store),
+        store,
         _stream_run(options),
-        BanRule(options.threshold, options.interval, options.zone),
+        rule,
         banned=_parquet(spark, options.blacklist, BANNED_USERS),
         inherited=_parquet(spark, options.inherit, STORE_SNAPSHOT) if options.inherit else None,
         read_edits=read_edits if options.edits else None,
-        serving=open_serving_store(spark, options.serving) if options.serving else None,
+        serving=serving,
         strict=options.strict,
     ).awaitTermination()
+    if options.settle_edits:
+        ad_stream.settle_edits(store, read_edits(), serving, rule, until=started)
 
 
 def run_ad_backfill(spark: SparkSession, options: Options) -> None:
@@ -130,9 +144,13 @@ def run_monitor_report(spark: SparkSession, options: Options) -> None:
 
 
 def run_land_ads(spark: SparkSession, options: Options) -> None:
-    """Archive every message of a topic exactly once."""
-    messages = open_topic(options.topic, options.start_at).subscribe(spark, options.checkpoint)
-    intake.land_messages(messages, options.landing, _stream_run(options)).awaitTermination()
+    """Archive every message of a topic exactly once, going on from its consumer group if any."""
+    topic, run = open_topic(options.topic, options.start_at), _stream_run(options)
+    if isinstance(topic, GroupTopic) and topic.group_id:
+        query = intake.land_for_group(topic, AppendLog(spark, options.landing, RECORDS.schema), run)
+    else:
+        query = intake.land_messages(topic.subscribe(spark, run.checkpoint), options.landing, run)
+    query.awaitTermination()
 
 
 def run_publish_ads(spark: SparkSession, options: Options) -> None:
@@ -255,8 +273,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     job = add("load-warehouse", run_load_warehouse)
     job.add_argument("--source", required=True, help=_SOURCE_HELP)
-    job.add_argument("--database", required=True, help="the catalog database to load")
+    job.add_argument("--database", required=True, help="warehouse:<location>/<name>, or a name")
     job.add_argument("--location", help="where to create the database if it is new")
+    job.add_argument("--by-day", action="store_true", help="partition the actions by their date")
 
     job = add("store-days", run_store_days)
     job.add_argument("--actions", required=True, help="Parquet with the delivered actions")
@@ -275,6 +294,10 @@ def build_parser() -> argparse.ArgumentParser:
     job.add_argument("--inherit", help="a serving-store dump whose counters bans start from")
     job.add_argument("--edits", help="Parquet with staff edits to the blacklist, read as it grows")
     job.add_argument("--serving", help="a redis:// URL or a folder to copy changes to")
+    job.add_argument(
+        "--settle-edits", action="store_true", help="after catching up, apply the edits up to now"
+    )
+    job.add_argument("--disorder", type=int, default=0, help="seconds that arrivals may be behind")
     job.add_argument("--strict", action="store_true", help="fail on a malformed line")
 
     job = add("ad-backfill", run_ad_backfill)

@@ -31,9 +31,9 @@ MONITORS = {
         lambda tables: counts.restatements(tables.read(counts.ARRIVALS)),
     ),
     "bursts": Monitor(
-        [bursts.CELLS],
-        bursts.start_click_cells,
-        lambda tables: bursts.find_bursts(tables.read(bursts.CELLS)),
+        [bursts.RUNS],
+        bursts.start_click_runs,
+        lambda tables: bursts.find_bursts(tables.read(bursts.RUNS)),
     ),
     "daily-close": Monitor(
         daily_close.TABLES, daily_close.start_daily_close, daily_close.closed_and_late_counts

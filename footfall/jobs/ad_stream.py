@@ -1,19 +1,24 @@
 """The real-time ad job: counters, blacklist, city counts and leaderboards, live or rebuilt."""
 
+import datetime
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from footfall.folders import empty_table
 from footfall.operators import bans
 from footfall.operators.ad_log import fail_on_malformed
 from footfall.operators.bans import DEFAULT_RULE, BanRule
 from footfall.sinks.keyed import KeyedStore
 from footfall.sinks.serving import ServingStore
+from footfall.sources.schemas import BLACKLIST_EDITS
 from footfall.sources.topics import Topic
 from footfall.streaming import gate, outputs, staff_edits
 from footfall.streaming.runner import StreamRun
+from footfall.streaming.served_bans import ServedBans
 
 _OUTPUTS = (outputs.keep_rejects, outputs.upsert_counts_and_leaderboards)
 
@@ -34,20 +39,46 @@ def start(
 
     A new store starts from the users in `banned` and from the counters in the serving-store dump
     `inherited`. `read_edits` supplies the edits that staff make to the blacklist. Changes are also
-    copied to `serving`, if given. Malformed lines go to the store's rejects table; with `strict`
-    they stop the job instead.
+    copied to `serving`, if given, and a change made directly to the served blacklist counts from
+    the next batch. Malformed lines go to the store's rejects table; with `strict` they stop the job
+    instead.
     """
-    if read_edits and serving:
-        raise ValueError("a serving store cannot follow staff edits, because it never lifts a ban")
-    if not read_edits and store.snapshot().has(staff_edits.BAN_CHANGES):
+    if not (read_edits or serving) and store.snapshot().has(staff_edits.BAN_CHANGES):
         raise ValueError("this store has taken staff edits, so the job must go on reading them")
-    screen = staff_edits.with_staff_edits(read_edits) if read_edits else gate.with_permanent_bans
     gate.seed(store, banned, inherited)
     messages = topic.subscribe(store.spark, run.checkpoint)
     if strict:
         messages = fail_on_malformed(messages)
-    serve = outputs.serve_changes(serving) if serving else None
-    return gate.start_gate(messages, store, _OUTPUTS, run, rule, screen=screen, afterwards=serve)
+    start_gate = partial(gate.start_gate, messages, store, _OUTPUTS, run, rule)
+    if not (read_edits or serving):
+        return start_gate()
+    if not serving:
+        return start_gate(screen=staff_edits.with_staff_edits(read_edits))
+    served = ServedBans(store, serving)
+    served.deliver()
+    read_edits = read_edits or partial(empty_table, store.spark, BLACKLIST_EDITS.schema)
+    return start_gate(
+        screen=staff_edits.with_staff_edits(read_edits, served.direct_changes),
+        afterwards=outputs.serve_changes(serving),
+        committed=served.deliver,
+    )
+
+
+def settle_edits(
+    store: KeyedStore,
+    edits: DataFrame,
+    serving: ServingStore | None = None,
+    rule: BanRule = DEFAULT_RULE,
+    until: datetime.datetime | None = None,
+) -> None:
+    """Once the job has caught up and stopped, apply and serve the edits after its last batch."""
+    if not serving:
+        staff_edits.apply_waiting_edits(store, edits, rule, until)
+        return
+    served = ServedBans(store, serving)
+    served.deliver()
+    staff_edits.apply_waiting_edits(store, edits, rule, until, served.direct_changes)
+    served.deliver()
 
 
 def backfill(
@@ -55,13 +86,14 @@ def backfill(
 ) -> None:
     """Replace the store's tables by what the job would have made of an archived log.
 
-    Readers switch to the new tables all at once, and the job can carry on from them.
+    The log is parsed once and scanned a second time for its malformed lines. Readers switch to the
+    new tables all at once, and the job can carry on from them.
     """
-    clicks = bans.batched_clicks(archive, rule)
     with store.rebuild() as commit:
+        clicks = commit.scratch(bans.batched_clicks(archive, rule).drop("message_id"))
         blacklist = commit.write(gate.BLACKLIST, bans.replay_blacklist(clicks, banned, rule))
-        whole_log = gate.GatedBatch(archive, bans.screen(clicks, blacklist), days=None, rule=rule)
-        gate.write_outputs(whole_log, commit, [gate.add_counters, *_OUTPUTS])
+        whole_log = gate.GatedBatch(archive, bans.screen(clicks, blacklist), rule)
+        gate.write_outputs(whole_log, commit, [gate.add_counters, gate.advance_clock, *_OUTPUTS])
 
 
 def read_entries(store: KeyedStore) -> DataFrame:

@@ -8,16 +8,16 @@ from footfall.operators.leaderboards import area_boards, area_totals
 from footfall.sinks.keyed import KeyedStore
 from footfall.sinks.serving import ServingStore
 from footfall.streaming.gate import COUNTERS
-from footfall.streaming.outputs import CITY_COUNTS, LEADERBOARDS
-from footfall.streaming.staff_edits import standing_bans
+from footfall.streaming.outputs import CITY_COUNTS, LEADERBOARDS, count_entries
+from footfall.streaming.served_bans import ServedBans
 
 
 def export_store(store: KeyedStore, target: ServingStore) -> None:
     """Copy all of an ad store's counts, bans and leaderboards, as is needed after a backfill."""
     tables = store.snapshot()
-    counters, city_counts = tables.read(COUNTERS), tables.read(CITY_COUNTS)
-    entries = serving.export_entries(counters, city_counts, standing_bans(tables))
-    target.put(entries.union(serving.leaderboard_entries(tables.read(LEADERBOARDS))))
+    counts = serving.summed(count_entries(tables))
+    target.put(counts.union(serving.leaderboard_entries(tables.read(LEADERBOARDS))))
+    ServedBans(store, target).deliver(everything=True)
 
 
 def import_dump(entries: DataFrame, store: KeyedStore, quarantine_path: str) -> DataFrame:

@@ -25,12 +25,14 @@ class BanRule:
     """A user is banned on reaching `threshold` clicks on one ad within a day of `zone`.
 
     Batches are epoch-aligned spans of arrival time, not Spark's triggers, so a replay bans the
-    same users at the same moments however fast it runs.
+    same users at the same moments however fast it runs. A stream stops rather than admit a click
+    that comes more than `disorder_seconds` behind later ones, if that could have changed a ban.
     """
 
     threshold: int = 100
     interval_seconds: int = 5
     zone: str = UTC
+    disorder_seconds: int = 0
 
     def __post_init__(self):
         if self.threshold < 1 or self.interval_seconds < 1:
@@ -53,18 +55,17 @@ def count_clicks(clicks: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def running_counts(
-    clicks: DataFrame,
+    batches: DataFrame,
     by: Sequence[str],
     opening: DataFrame | None = None,
     up_to: int | None = None,
 ) -> DataFrame:
     """Per key and batch, `batch_clicks` and the `running_count` up to and including that batch.
 
-    `opening` holds the `click_count` that keys start from. Clicks are counted per batch first, so
-    a key's window has one row per interval, however many clicks it gets. If only the moment of
-    reaching `up_to` clicks matters, each task drops the batches that must come after it.
+    `batches` has the `click_count` per key and `batch_start`, so a key's window has one row per
+    interval, however many clicks it gets. `opening` holds the counts that keys start from. If only
+    the moment of reaching `up_to` clicks matters, each task drops the batches that come after it.
     """
-    batches = count_clicks(clicks, [*by, "batch_start"])
     if opening is not None:
         batches = batches.unionByName(opening, allowMissingColumns=True)
     so_far = Window.partitionBy(*by).orderBy(F.asc_nulls_first("batch_start"))
@@ -104,7 +105,8 @@ def _suspect_counts(
     if counters is not None:
         counters = lookup(counters, suspects, USER_DAY, "left_semi")
     clicks = lookup(clicks, suspects, USER_DAY, "left_semi")
-    return running_counts(clicks, COUNTER_KEY, counters, up_to)
+    batches = count_clicks(clicks, [*COUNTER_KEY, "batch_start"])
+    return running_counts(batches, COUNTER_KEY, counters, up_to)
 
 
 def new_bans(
@@ -142,8 +144,8 @@ def screen(clicks: DataFrame, blacklist: DataFrame) -> DataFrame:
 
 
 def screen_log(messages: DataFrame, banned: DataFrame, rule: BanRule = DEFAULT_RULE) -> DataFrame:
-    """Screen every click of an archived log as the stream would have."""
-    clicks = batched_clicks(messages, rule)
+    """Screen every click of an archived log as the stream would have. It is parsed once."""
+    clicks = materialize(batched_clicks(messages, rule), "clicks")
     return screen(clicks, materialize(replay_blacklist(clicks, banned, rule), "blacklist"))
 
 

@@ -45,6 +45,12 @@ def export_entries(counters: DataFrame, city_counts: DataFrame, blacklist: DataF
     return counts.union(blacklist_entries(blacklist))
 
 
+def summed(entries: DataFrame) -> DataFrame:
+    """Entries of counts, with those whose keys happen to render alike added up."""
+    total = F.sum(F.col("store_value").cast("bigint")).cast("string").alias("store_value")
+    return entries.groupBy("store_key", "store_field").agg(total)
+
+
 def parse_entries(entries: DataFrame) -> DataFrame:
     """Add each entry's `entry_kind` and typed columns, which are all null if it is rejected.
 

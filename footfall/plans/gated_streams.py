@@ -10,8 +10,10 @@ from footfall.plans import sql
 from footfall.plans.inputs import Replay
 from footfall.sinks.keyed import KeyedStore
 from footfall.sinks.logs import AppendLog
+from footfall.sinks.serving import FolderServingStore
 from footfall.sources.schemas import BANNED_USERS, BLACKLIST_EDITS, STORE_SNAPSHOT
 from footfall.streaming import gate, outputs, staff_edits
+from footfall.streaming.served_bans import ServedBans
 
 
 def _catch_up(
@@ -165,3 +167,16 @@ def stream_blacklist_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(spark, data_dir)
     screen = staff_edits.with_staff_edits(lambda: replay.source.read(BLACKLIST_EDITS))
     return _catch_up(replay, outputs.add_verdicts, screen=screen).read(outputs.VERDICTS)
+
+
+def ad_ban_lifting_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the ad job with staff edits and a serving store; say what became of everyone banned."""
+    replay = Replay(spark, data_dir)
+    store = outputs.open_ad_store(spark, replay.path("store"))
+    served = FolderServingStore(spark, replay.path("serving"))
+    banned, edits = replay.source.read(BANNED_USERS), replay.source.read(BLACKLIST_EDITS)
+    ad_stream.start(
+        replay.topic, store, replay.run, banned=banned, read_edits=lambda: edits, serving=served
+    ).awaitTermination()
+    ad_stream.settle_edits(store, edits, served)
+    return ServedBans(store, served).history()

@@ -120,10 +120,11 @@ FROM loaded FULL JOIN counted USING (store_field)"""
 def stream_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change feed of running counts per day, area, city and ad: one update per batch."""
     replay = Replay(spark, data_dir)
-    store = KeyedStore(spark, replay.path("store"), [outputs.CITY_COUNTS])
+    store = KeyedStore(spark, replay.path("store"), counts.CHANGE_FEED_TABLES)
     feed = AppendLog(spark, replay.path("feed"), counts.CHANGE_FEED_SCHEMA)
     counts.start_change_feed(replay.messages(), store, feed, replay.run).awaitTermination()
-    return counts.updates_per_batch(feed.read())
+    counts.close_change_feed(store, feed)
+    return feed.read()
 
 
 STREAM_RUNNING_COUNTS_SQL = f"""

@@ -8,11 +8,10 @@ pile up, which keeps the number that a read visits logarithmic in the number eve
 
 import json
 import time
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import asdict, dataclass, field
-from datetime import date
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +22,11 @@ from footfall.operators.joins import lookup
 
 _VERSION = "_version"
 _POSITION_NOTE = "_position.json"
+_MARKS_NOTE = "_marks.json"
 _FAN_IN = 8
+# A scan skips whole pages, so this is the most that it reads for one key of a sorted file.
+_PAGE_ROWS = 2048
+_LISTED_VALUES = 64
 
 
 def add(column: str) -> Column:
@@ -36,9 +39,27 @@ def replace(column: str) -> Column:
     return F.max_by(column, _VERSION)
 
 
-def keep_first(column: str) -> Column:
-    """Merge rule: a value is inserted only if its key is absent."""
-    return F.min_by(column, _VERSION)
+def covering(rows: DataFrame, *columns: str) -> Column:
+    """A scan filter that lets through every value that `rows` have in these columns.
+
+    It lists a column's smallest values and takes the rest as one range, so that it stays short
+    however many there are. Values travel as text, which keeps early dates in their calendar.
+    """
+
+    def any_of(tests: list[Column]) -> Column:
+        half = len(tests) // 2
+        return any_of(tests[:half]) | any_of(tests[half:]) if half else tests[0]
+
+    passes = F.lit(True)
+    for name in columns:
+        column, kind = F.col(name), rows.schema[name].dataType
+        smallest = rows.select(name).distinct().orderBy(name).limit(_LISTED_VALUES + 1)
+        texts = smallest.select(column.cast("string")).collect()
+        values = [F.lit(text).cast(kind) for (text,) in texts]
+        listed = [column == value for value in values[:_LISTED_VALUES]]
+        rest = [column >= value for value in values[_LISTED_VALUES:]]
+        passes &= any_of([F.lit(False), *listed, *rest])
+    return passes
 
 
 @dataclass(frozen=True)
@@ -46,11 +67,13 @@ class KeyedTable:
     """A table's name, its DDL schema, and a merge rule per value column; the rest are keys.
 
     A rule is an aggregate function of a column name. Without rules, rows simply accumulate.
+    Files are sorted by the SQL expressions in `order`, so that filters on them skip most pages.
     """
 
     name: str
     schema: str
     merge: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
+    order: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -95,24 +118,27 @@ class Snapshot:
 
     def has(self, table: KeyedTable) -> bool:
         """Whether the table was ever written."""
-        return any(part.table == table.name for part in self._parts)
+        return self.depth(table) > 0
+
+    def depth(self, table: KeyedTable) -> int:
+        """How many stored changes one key of the table can have."""
+        return sum(part.table == table.name for part in self._parts)
 
     def read(
-        self, table: KeyedTable, days: list[date] | None = None, keys: DataFrame | None = None
+        self, table: KeyedTable, where: Column | None = None, keys: DataFrame | None = None
     ) -> DataFrame:
         """One row per key.
 
-        `days` narrows the table on its first column, as a scan filter that skips all other
-        history. `keys`, whose columns are key columns, narrows it to the rows that they name.
+        `where` filters the stored changes in the scan, before they are merged. `keys`, whose
+        columns are key columns, narrows the table to the rows that they name.
         """
         paths = [part.path for part in self._parts if part.table == table.name]
         if not paths:
             return empty_table(self.spark, table.schema)
         rows = self.spark.read.schema(f"{table.schema}, {_VERSION} bigint").parquet(*paths)
         columns = rows.columns[:-1]
-        if days is not None:
-            # As text, because Python dates reach Spark through a calendar that shifts early years.
-            rows = rows.where(F.col(columns[0]).isin([F.expr(f"DATE '{day}'") for day in days]))
+        if where is not None:
+            rows = rows.where(where)
         if keys is not None:
             rows = lookup(rows, keys.distinct(), keys.columns, "left_semi")
         if table.merge and len(paths) > 1:
@@ -122,15 +148,25 @@ class Snapshot:
 
 
 class Commit:
-    """Changes that are not visible yet. Different tables may be written from different threads."""
+    """Changes that are not visible yet. Different tables may be written from different threads.
+
+    `marks` are a few JSON values, such as a clock, that are committed with the tables. They start
+    as the last commit left them.
+    """
 
     def __init__(
-        self, draft: Folder, earlier: list[_Part], version: int, position: Position | None
+        self,
+        draft: Folder,
+        earlier: list[_Part],
+        version: int,
+        position: Position | None,
+        marks: dict[str, Any],
     ):
+        self.version = version
         self.position = position
+        self.marks = marks
         self._draft = draft
         self._earlier = earlier
-        self._version = version
         self._written: list[_Part] = []
         self._scratch: list[OwnFolder] = []
 
@@ -153,7 +189,10 @@ class Commit:
         """Write the table's changes, one row per key, and return them read back."""
         part = _Part(table.name, f"{self._draft.path}/{table.name}")
         typed = rows.to(StructType.fromDDL(table.schema))
-        typed.selectExpr("*", f"{self._version}L AS {_VERSION}").write.parquet(part.path)
+        if table.order:
+            typed = typed.sortWithinPartitions(*map(F.expr, table.order))
+        versioned = typed.selectExpr("*", f"{self.version}L AS {_VERSION}")
+        versioned.write.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(part.path)
         self._written.append(part)
         return self.changes.read(table)
 
@@ -197,11 +236,18 @@ class KeyedStore:
     def read(self, table: KeyedTable) -> DataFrame:
         return self.snapshot().read(table)
 
+    def version(self) -> int | None:
+        """The number of the last commit, if any."""
+        return max((span.last for span in self._spans()), default=None)
+
     def position(self) -> Position | None:
         """The last micro-batch that was committed, if any."""
-        spans = self._spans()
-        note = (self.folder / spans[-1].name).read_note(_POSITION_NOTE) if spans else None
-        return Position(**json.loads(note)) if note else None
+        note = self._note(self._spans(), _POSITION_NOTE)
+        return Position(**note) if note else None
+
+    def marks(self) -> dict[str, Any]:
+        """The marks as the last commit left them."""
+        return self._note(self._spans(), _MARKS_NOTE)
 
     def superseded(self) -> list[str]:
         """Paths of commits that no new read uses, for the deployment's own retention job."""
@@ -236,13 +282,20 @@ class KeyedStore:
     def _publish(
         self, span: _Span, earlier: list[_Span], position: Position | None
     ) -> Iterator[Commit]:
+        parts, marks = self._parts(earlier), self._note(earlier, _MARKS_NOTE)
         with self.folder.publish(span.name) as draft:
-            with closing(Commit(draft, self._parts(earlier), span.last, position)) as commit:
+            with closing(Commit(draft, parts, span.last, position, marks)) as commit:
                 yield commit
+            if marks:
+                draft.write_note(_MARKS_NOTE, json.dumps(marks))
             if position:
                 draft.write_note(_POSITION_NOTE, json.dumps(asdict(position)))
         self._written[span] = draft
 
+    def _note(self, spans: list[_Span], name: str) -> dict[str, Any]:
+        text = (self.folder / spans[-1].name).read_note(name) if spans else None
+        return json.loads(text or "{}")
+
     def _spans(self) -> list[_Span]:
         """The commits that no wider commit covers, oldest first."""
         found = (_Span(*map(int, name.split("-"))) for name in self.folder.names())
@@ -269,6 +322,4 @@ class KeyedStore:
         names = {part.table for part in self._parts(run)}
         with self._publish(_Span(run[0].first, run[-1].last), run, self.position()) as commit:
             for table in (self._tables[name] for name in sorted(names)):
-                rows = commit.before.read(table)
-                # Sorted files let a filter on the leading key, usually the day, skip row groups.
-                commit.write(table, rows.sortWithinPartitions(rows.columns[0]))
+                commit.write(table, commit.before.read(table))

@@ -5,9 +5,10 @@ its field a member of a set. Values are totals, never increments, so a retried w
 """
 
 from collections.abc import Callable, Iterator
-from itertools import islice
+from itertools import batched
 from typing import Any, Protocol
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,14 +16,39 @@ from footfall.sinks import keyed
 from footfall.sinks.keyed import KeyedStore, KeyedTable
 from footfall.sources.schemas import STORE_SNAPSHOT
 
-ENTRIES = KeyedTable("entries", STORE_SNAPSHOT.schema, {"store_value": keyed.replace})
+ENTRIES = KeyedTable(
+    "entries",
+    f"{STORE_SNAPSHOT.schema}, removed boolean",
+    dict.fromkeys(["store_value", "removed"], keyed.replace),
+    order=["store_key"],
+)
+_RECEIPT = "ad_job_receipt"
 
 
 class ServingStore(Protocol):
     """A place that takes serving entries."""
 
-    def put(self, entries: DataFrame) -> None:
-        """Set each entry, leaving all others as they are."""
+    def put(
+        self, entries: DataFrame, removed: DataFrame | None = None, receipt: int | None = None
+    ) -> None:
+        """Set each entry and take the `removed` members out of their sets; then keep `receipt`.
+
+        No key and field may come twice.
+        """
+
+    def receipt(self) -> int | None:
+        """The last receipt whose entries were all written."""
+
+    def members(self, spark: SparkSession, key: str) -> DataFrame:
+        """The `store_field` of each member of a set."""
+
+
+def _changes(entries: DataFrame, removed: DataFrame | None) -> DataFrame:
+    def flagged(rows: DataFrame, flag: bool) -> DataFrame:
+        return rows.select(*STORE_SNAPSHOT.columns, F.lit(flag).alias("removed"))
+
+    kept = flagged(entries, False)
+    return kept if removed is None else kept.union(flagged(removed, True))
 
 
 class RedisServingStore:
@@ -44,21 +70,45 @@ class RedisServingStore:
             raise ImportError("writing to Redis needs the redis package") from error
         return cls(lambda: redis.Redis.from_url(url))
 
-    def put(self, entries: DataFrame) -> None:
+    def put(
+        self, entries: DataFrame, removed: DataFrame | None = None, receipt: int | None = None
+    ) -> None:
         connect, chunk_size = self.connect, self.commands_per_request
 
         def send(rows: Iterator[Row]) -> None:
             with connect() as client:
-                while chunk := list(islice(rows, chunk_size)):
+                for chunk in batched(rows, chunk_size):
                     request = client.pipeline(transaction=False)
-                    for key, member, value in chunk:
-                        if value is None:
+                    for key, member, value, is_removed in chunk:
+                        if is_removed:
+                            request.srem(key, member)
+                        elif value is None:
                             request.sadd(key, member)
                         else:
                             request.hset(key, member, value)
                     request.execute()
 
-        entries.select(*STORE_SNAPSHOT.columns).foreachPartition(send)
+        _changes(entries, removed).foreachPartition(send)
+        if receipt is not None:
+            with connect() as client:
+                client.set(_RECEIPT, receipt)
+
+    def receipt(self) -> int | None:
+        with self.connect() as client:
+            value = client.get(_RECEIPT)
+        return None if value is None else int(value)
+
+    def members(self, spark: SparkSession, key: str) -> DataFrame:
+        connect, chunk_size = self.connect, self.commands_per_request
+
+        def scan(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            with connect() as client:
+                for chunk in batched(client.sscan_iter(key, count=chunk_size), chunk_size):
+                    yield pa.record_batch({"store_field": pa.array(chunk, pa.string())})
+
+        # A set lives on one server and has one cursor, which may repeat members.
+        scanned = spark.range(1, numPartitions=1).mapInArrow(scan, "store_field string")
+        return scanned.distinct()
 
 
 class FolderServingStore:
@@ -67,15 +117,23 @@ class FolderServingStore:
     def __init__(self, spark: SparkSession, path: str):
         self._store = KeyedStore(spark, path, [ENTRIES])
 
-    def put(self, entries: DataFrame) -> None:
-        unique = entries.groupBy("store_key", "store_field").agg(
-            F.max("store_value").alias("store_value")
-        )
+    def put(
+        self, entries: DataFrame, removed: DataFrame | None = None, receipt: int | None = None
+    ) -> None:
         with self._store.commit() as commit:
-            commit.write(ENTRIES, unique)
+            commit.write(ENTRIES, _changes(entries, removed))
+            if receipt is not None:
+                commit.marks[_RECEIPT] = receipt
+
+    def receipt(self) -> int | None:
+        return self._store.marks().get(_RECEIPT)
+
+    def members(self, spark: SparkSession, key: str) -> DataFrame:
+        entries = self._store.snapshot().read(ENTRIES, F.col("store_key") == key)
+        return entries.where("NOT removed").select("store_field")
 
     def read(self) -> DataFrame:
-        return self._store.read(ENTRIES)
+        return self._store.read(ENTRIES).where("NOT removed").drop("removed")
 
 
 def open_serving_store(spark: SparkSession, location: str) -> ServingStore:

@@ -1,17 +1,22 @@
 """The ad-click topic: Kafka, or a folder that stands in for it.
 
 Every topic delivers messages as `message_id`, `arrived_at` and `raw_line`. A stream's position
-is committed to its checkpoint; `start_at` only matters for a checkpoint's first start.
+is committed to its checkpoint; a new checkpoint starts where its consumer group stands, and
+otherwise at `start_at`.
 """
 
-from dataclasses import dataclass, field
-from typing import Literal, Protocol, runtime_checkable
+import json
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
+from dataclasses import dataclass, field, fields
+from typing import Any, Literal, Protocol, runtime_checkable
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.folders import Folder
+from footfall.sources.partitioned import PartitionedTopic, Positions
 from footfall.sources.schemas import AD_LOG
 from footfall.sources.tables import stream_parquet
 
@@ -38,6 +43,19 @@ class WritableTopic(Topic, Protocol):
         """Send each `raw_line` as one message without a key."""
 
 
+@runtime_checkable
+class GroupTopic(Topic, Protocol):
+    """A topic that keeps its consumer groups' positions, apart from any checkpoint."""
+
+    group_id: str | None
+
+    def consume(self, spark: SparkSession, checkpoint: str) -> DataFrame:
+        """Like `subscribe`, with each message's `partition_id` and `offset`."""
+
+    def commit(self, spark: SparkSession, positions: Positions) -> None:
+        """Record the group's progress."""
+
+
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic. Needs Spark's Kafka connector on the class path.
@@ -54,27 +72,59 @@ class KafkaTopic:
     options: dict[str, str] = field(default_factory=dict)
 
     def subscribe(self, spark: SparkSession, checkpoint: str) -> DataFrame:
-        reader = spark.readStream.format("kafka").options(**self.consumer_options(self.start_at))
+        return AD_LOG.bind(self.consume(spark, checkpoint))
+
+    def consume(self, spark: SparkSession, checkpoint: str) -> DataFrame:
+        start = self.start_at
+        if self.group_id:
+            with self._consumer(spark) as (consumer, partitions):
+                committed = consumer.committed(set(partitions.values()))
+                found = {number: committed.get(each) for number, each in partitions.items()}
+                start = self.starting_offsets({n: at and at.offset() for n, at in found.items()})
+        reader = spark.readStream.format("kafka").options(**self.consumer_options(start))
         return self.as_messages(reader.load())
 
+    def commit(self, spark: SparkSession, positions: Positions) -> None:
+        at = spark.sparkContext._jvm.org.apache.kafka.clients.consumer.OffsetAndMetadata
+        with self._consumer(spark) as (consumer, partitions):
+            consumer.commitSync({partitions[n]: at(offset) for n, offset in positions.items()})
+
     def read(self, spark: SparkSession) -> DataFrame:
         reader = spark.read.format("kafka").options(**self.consumer_options("earliest"))
-        return self.as_messages(reader.load())
+        return AD_LOG.bind(self.as_messages(reader.load()))
 
     def publish(self, lines: DataFrame) -> None:
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
         lines.selectExpr("raw_line AS value").write.format("kafka").options(**options).save()
 
-    def consumer_options(self, start_at: StartAt) -> dict[str, str]:
+    def consumer_options(self, start: str) -> dict[str, str]:
         group = {"kafka.group.id": self.group_id} if self.group_id else {}
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
-            "startingOffsets": start_at,
+            "startingOffsets": start,
             **group,
             **self.options,
         }
 
+    def starting_offsets(self, committed: dict[int, int | None]) -> str:
+        """The connector's `startingOffsets`, in which -2 stands for earliest and -1 for latest."""
+        default = {"earliest": -2, "latest": -1}[self.start_at]
+        offsets = {number: default if at is None else at for number, at in committed.items()}
+        return json.dumps({self.name: offsets})
+
+    @contextmanager
+    def _consumer(self, spark: SparkSession) -> Iterator[tuple[Any, dict[int, Any]]]:
+        """A client of the group from the connector's own library, and the topic's partitions."""
+        kafka = spark.sparkContext._jvm.org.apache.kafka
+        options = self.consumer_options(self.start_at).items()
+        settings = {key.removeprefix("kafka."): v for key, v in options if key.startswith("kafka.")}
+        settings["enable.auto.commit"] = "false"
+        raw = kafka.common.serialization.ByteArrayDeserializer()
+        with closing(kafka.clients.consumer.KafkaConsumer(settings, raw, raw)) as consumer:
+            numbers = [info.partition() for info in consumer.partitionsFor(self.name)]
+            yield consumer, {n: kafka.common.TopicPartition(self.name, n) for n in numbers}
+
     @staticmethod
     def as_messages(records: DataFrame) -> DataFrame:
         """Turn the connector's records into messages; partition and offset make the id."""
@@ -83,6 +133,8 @@ class KafkaTopic:
             (partition + F.col("offset")).alias("message_id"),
             F.col("timestamp").alias("arrived_at"),
             F.col("value").cast("string").alias("raw_line"),
+            F.col("partition").alias("partition_id"),
+            "offset",
         )
 
 
@@ -101,7 +153,7 @@ class ParquetTopic:
     def subscribe(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         messages = stream_parquet(spark, self.path, AD_LOG, self.files_per_trigger)
         if self.start_at == "latest":
-            return _skip_backlog(messages, self, Folder(spark, checkpoint))
+            return _skip_backlog(messages, lambda: self.read(spark), Folder(spark, checkpoint))
         return messages
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -119,10 +171,10 @@ class TextTopic:
     start_at: StartAt = "earliest"
 
     def subscribe(self, spark: SparkSession, checkpoint: str) -> DataFrame:
-        messages = self._as_messages(spark.readStream.text(self.path))
+        lines, own = spark.readStream.text(self.path), Folder(spark, checkpoint)
         if self.start_at == "latest":
-            return _skip_backlog(messages, self, Folder(spark, checkpoint))
-        return messages
+            lines = _skip_backlog(lines, lambda: spark.read.text(self.path), own)
+        return self._as_messages(lines)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._as_messages(spark.read.text(self.path))
@@ -139,27 +191,41 @@ class TextTopic:
         )
 
 
+_FOLDER_TOPICS = {"text": TextTopic, "partitioned": PartitionedTopic}
+# Each setting of an address: the field that it fills, and its type.
+_SETTINGS = {"group": ("group_id", str), "files_per_trigger": ("files_per_trigger", int)}
+
+
 def open_topic(address: str, start_at: StartAt | None = None) -> Topic:
-    """The topic at `kafka://<servers>/<topic>[?group=<id>]`, `text:<folder>` or a Parquet path."""
-    start = {"start_at": start_at} if start_at else {}
-    if address.startswith("kafka://"):
-        url = urlsplit(address)
-        group = dict(parse_qsl(url.query)).get("group")
-        return KafkaTopic(url.netloc, url.path.strip("/") or AD_LOG.name, group, **start)
-    if address.startswith("text:"):
-        return TextTopic(address.removeprefix("text:"), **start)
-    return ParquetTopic(address, **start)
-
-
-def _skip_backlog(messages: DataFrame, topic: Topic, checkpoint: Folder) -> DataFrame:
-    """Leave out what the topic held at the checkpoint's first start, also on later starts."""
-    start = checkpoint / "start"
+    """The topic at `kafka://<servers>/<topic>`, `partitioned:<folder>`, `text:<folder>` or a path.
+
+    Settings follow as in a URL: `group`, `files_per_trigger`, and for Kafka any option of Spark's
+    connector. One that the topic cannot honour is an error.
+    """
+    location, _, query = address.partition("?")
+    settings = dict(parse_qsl(query, keep_blank_values=True, strict_parsing=True))
+    chosen = {"start_at": start_at} if start_at else {}
+    scheme, _, path = location.partition(":")
+    if scheme == "kafka":
+        url, group = urlsplit(location), settings.pop("group", None)
+        if "files_per_trigger" in settings:
+            raise ValueError("Kafka has no setting files_per_trigger; use maxOffsetsPerTrigger")
+        name = url.path.strip("/") or AD_LOG.name
+        return KafkaTopic(url.netloc, name, group, options=settings, **chosen)
+    kind = _FOLDER_TOPICS.get(scheme, ParquetTopic)
+    for setting, value in settings.items():
+        name, convert = _SETTINGS.get(setting, (None, None))
+        if name not in {known.name for known in fields(kind)}:
+            raise ValueError(f"{location} has no setting {setting}")
+        chosen[name] = convert(value)
+    return kind(location if kind is ParquetTopic else path, **chosen)
+
+
+def _skip_backlog(rows: DataFrame, read: Callable[[], DataFrame], checkpoint: Folder) -> DataFrame:
+    """Leave out the files that the topic held at the checkpoint's first start, on every start."""
+    file, start = F.col("_metadata.file_path").alias("file"), checkpoint / "start"
     if not start.exists():
-        newest = topic.read(checkpoint.spark).agg(F.max(F.unix_micros("arrived_at"))).first()[0]
         with checkpoint.publish("start") as draft:
-            if newest is not None:
-                draft.write_note("after", str(newest))
-    after = start.read_note("after")
-    if after is None:
-        return messages
-    return messages.where(F.col("arrived_at") > F.timestamp_micros(F.lit(int(after))))
+            draft.save(read().select(file).distinct())
+    backlog = checkpoint.spark.read.schema("file string").parquet(start.path)
+    return rows.select("*", file).join(backlog, "file", "left_anti").drop("file")

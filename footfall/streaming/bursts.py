@@ -1,67 +1,95 @@
 """Unbroken runs of ad clicks by one user, across ads and across midnight.
 
-A session window would sort all of a user's clicks in one task. Instead the stream keeps cells of
-time that are as long as the allowed gap. The clicks in a cell always belong to one run, so runs
-are found from a user's cells alone, and a late click simply fills the cell between two runs.
+The stream keeps a table of runs. A micro-batch folds its clicks into cells as long as the allowed
+gap, stitches the cells day by day, and joins the result with the stored runs next to it. So a late
+click can join two runs, no task sorts a user's history, and reading the bursts is a filter.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.functions.times import MINUTE, floor_time
+from footfall.functions.times import MINUTE, day_of, floor_time
 from footfall.operators.ad_log import parse_clicks
 from footfall.operators.joins import lookup
 from footfall.sinks import keyed
-from footfall.sinks.keyed import Commit, KeyedStore, KeyedTable
+from footfall.sinks.keyed import Commit, KeyedStore, KeyedTable, Snapshot
 from footfall.streaming.runner import StreamRun, into_store
 
-CELLS = KeyedTable(
-    "cells",
-    "cell timestamp, user_id string, ad_id string, first_click timestamp, last_click timestamp,"
-    " click_count bigint",
-    {"first_click": F.min, "last_click": F.max, "click_count": keyed.add},
+# A run that became part of an earlier one is left with a `click_count` of 0.
+RUNS = KeyedTable(
+    "runs",
+    "user_id string, first_click timestamp, last_click timestamp, click_count bigint,"
+    " ads array<string>",
+    dict.fromkeys(["last_click", "click_count", "ads"], keyed.replace),
+    order=["last_click"],
 )
 
 
-def start_click_cells(
+def start_click_runs(
     messages: DataFrame, store: KeyedStore, run: StreamRun, gap_seconds: int = MINUTE
 ) -> StreamingQuery:
-    """Keep `CELLS`: each user's clicks per ad and span of `gap_seconds`."""
+    """Keep `RUNS`: each user's runs of clicks with no pause longer than `gap_seconds`."""
+    gap = F.make_dt_interval(secs=F.lit(gap_seconds))
 
     def update(clicks: DataFrame, commit: Commit) -> None:
-        cell = floor_time("event_time", gap_seconds).alias("cell")
-        cells = clicks.groupBy(cell, "user_id", "ad_id").agg(
+        cells = clicks.groupBy("user_id", floor_time("event_time", gap_seconds)).agg(
             F.min("event_time").alias("first_click"),
             F.max("event_time").alias("last_click"),
             F.count("*").alias("click_count"),
+            F.collect_set("ad_id").alias("ads"),
         )
-        commit.write(CELLS, cells)
+        pieces = _stitch(cells.withColumn("slice", day_of("first_click")), gap, ["slice"])
+        pieces = pieces.drop("slice").withColumn("stored", F.lit(False))
+        if commit.before.has(RUNS):
+            pieces = commit.scratch(pieces)
+            neighbours = _neighbours(commit.before, pieces, gap)
+            pieces = pieces.unionByName(neighbours.withColumn("stored", F.lit(True)))
+        replaced = F.collect_list(F.when(F.col("stored"), F.col("first_click"))).alias("replaced")
+        runs = _stitch(pieces, gap, [], replaced)
+        rows = runs.withColumn("key", F.explode(F.array_union(F.array("first_click"), "replaced")))
+        values = {
+            "click_count": F.expr("IF(key = first_click, click_count, 0)"),
+            "ads": F.expr("IF(key = first_click, ads, array())"),
+        }
+        commit.write(RUNS, rows.withColumns({**values, "first_click": F.col("key")}))
 
     clicks = parse_clicks(messages).select("event_time", "user_id", "ad_id")
     return into_store(clicks, store, update, run)
 
 
-def find_bursts(cells: DataFrame, gap_seconds: int = MINUTE, min_clicks: int = 20) -> DataFrame:
-    """The runs of at least `min_clicks` clicks with no pause longer than the cells' gap."""
-    totals = (
-        F.min("first_click").alias("first_click"),
-        F.max("last_click").alias("last_click"),
-        F.sum("click_count").alias("click_count"),
-    )
-    in_order = Window.partitionBy("user_id").orderBy("cell")
-    pause = F.unix_millis("first_click") - F.unix_millis(F.lag("last_click").over(in_order))
-    in_bursts = (
-        cells.groupBy("user_id", "cell")
-        .agg(*totals)
-        .withColumn("after_pause", pause > gap_seconds * 1000)
-        .withColumn("run", F.count_if("after_pause").over(in_order))
-        .withColumn("run_clicks", F.sum("click_count").over(Window.partitionBy("user_id", "run")))
-        .where(F.col("run_clicks") >= min_clicks)
-    )
+def find_bursts(runs: DataFrame, min_clicks: int = 20) -> DataFrame:
+    """The stored runs of at least `min_clicks` clicks, with their number of distinct ads."""
+    bursts = runs.where(F.col("click_count") >= max(min_clicks, 1))
+    return bursts.withColumn("ad_count", F.size("ads").cast("bigint")).drop("ads")
+
+
+def _stitch(pieces: DataFrame, gap: Column, within: list[str], *more: Column) -> DataFrame:
+    """Merge each user's pieces that overlap or lie no more than the gap apart."""
+    in_order = Window.partitionBy("user_id", *within).orderBy("first_click", "last_click")
+    reached = F.max("last_click").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        lookup(cells, in_bursts.select("user_id", "cell", "run"), ["user_id", "cell"])
-        .groupBy("user_id", "run")
-        .agg(*totals, F.count_distinct("ad_id").alias("ad_count"))
+        pieces.withColumn("after_pause", F.col("first_click") > reached + gap)
+        .withColumn("run", F.count_if("after_pause").over(in_order))
+        .groupBy("user_id", *within, "run")
+        .agg(
+            F.min("first_click").alias("first_click"),
+            F.max("last_click").alias("last_click"),
+            F.sum("click_count").alias("click_count"),
+            F.array_distinct(F.flatten(F.collect_set("ads"))).alias("ads"),
+            *more,
+        )
         .drop("run")
     )
+
+
+def _neighbours(tables: Snapshot, pieces: DataFrame, gap: Column) -> DataFrame:
+    """The stored runs that reach into the time that a user's new pieces span."""
+    spans = pieces.groupBy("user_id").agg(
+        (F.min("first_click") - gap).alias("since"), (F.max("last_click") + gap).alias("until")
+    )
+    since = pieces.agg(F.unix_micros(F.min("first_click") - gap)).first()[0]
+    # A run only ever grows, so this filter cannot hide a newer version and show an older one.
+    recent = tables.read(RUNS, F.col("last_click") >= F.timestamp_micros(F.lit(since)))
+    near = "click_count > 0 AND last_click >= since AND first_click <= until"
+    return lookup(recent, spans, "user_id").where(near).select(recent.columns)

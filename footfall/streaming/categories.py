@@ -8,13 +8,14 @@ from footfall.functions.times import exact_date
 from footfall.operators.actions import STAGE_COUNTS
 from footfall.operators.categories import category_counts, top_categories
 from footfall.sinks import keyed
-from footfall.sinks.keyed import Commit, KeyedStore, KeyedTable
-from footfall.streaming.runner import StreamRun, days_in, into_store
+from footfall.sinks.keyed import Commit, KeyedStore, KeyedTable, covering
+from footfall.streaming.runner import StreamRun, into_store
 
 CATEGORY_TOTALS = KeyedTable(
     "category_totals",
     "action_day date, category_id string, click_count bigint, order_count bigint, pay_count bigint",
     dict.fromkeys(STAGE_COUNTS, keyed.add),
+    order=["action_day"],
 )
 # A day's ranking is one value, so replacing it also removes the categories that fell out.
 RANKINGS = KeyedTable(
@@ -36,7 +37,8 @@ def start_daily_rankings(
 
     def update(batch: DataFrame, commit: Commit) -> None:
         added = commit.write(CATEGORY_TOTALS, category_counts(batch, by=["action_day"]))
-        totals = commit.after.read(CATEGORY_TOTALS, days_in(added, "action_day"))
+        days = added.select("action_day")
+        totals = commit.after.read(CATEGORY_TOTALS, covering(days, "action_day"), days)
         entry = F.struct("category_id", "category_rank", *STAGE_COUNTS)
         leaders = top_categories(totals, k, by=["action_day"]).groupBy("action_day")
         commit.write(RANKINGS, leaders.agg(F.collect_list(entry).alias("ranking")))

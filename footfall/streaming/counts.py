@@ -1,6 +1,6 @@
 """Running counts over the whole click stream, without the blacklist.
 
-By default a click of any lateness updates the period it belongs to.
+A click of any lateness updates the period it belongs to.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -9,18 +9,36 @@ from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.times import day_of
 from footfall.operators.ad_log import parse_clicks
-from footfall.operators.bans import DEFAULT_RULE, BanRule, batched_clicks, running_counts
+from footfall.operators.bans import (
+    DEFAULT_RULE,
+    BanRule,
+    batched_clicks,
+    count_clicks,
+    running_counts,
+)
 from footfall.operators.leaderboards import CITY_COUNT_KEY
 from footfall.sinks import keyed
-from footfall.sinks.keyed import Commit, KeyedStore, KeyedTable
+from footfall.sinks.keyed import Commit, KeyedStore, KeyedTable, covering
 from footfall.sinks.logs import AppendLog
 from footfall.streaming.outputs import CITY_COUNTS
-from footfall.streaming.runner import StreamRun, cached, days_in, into_store, upsert
+from footfall.streaming.runner import StreamRun, into_store, upsert
 
 CHANGE_FEED_SCHEMA = (
     "click_day date, area string, city string, ad_id string, batch_start timestamp,"
     " batch_clicks bigint, running_count bigint"
 )
+# The clicks of batches that were still open when their micro-batch ended.
+HELD_BACK = KeyedTable(
+    "held_back",
+    "click_day date, area string, city string, ad_id string, batch_start timestamp,"
+    " click_count bigint",
+    {"click_count": keyed.add},
+    order=["batch_start"],
+)
+CHANGE_FEED_TABLES = (CITY_COUNTS, HELD_BACK)
+# The mark for the oldest batch that has not been logged, in epoch seconds.
+_OPEN_BATCH = "open_batch"
+
 ARRIVALS = KeyedTable(
     "arrivals",
     "click_day date, area string, arrival_day date, click_count bigint, max_delay_ms bigint",
@@ -29,7 +47,7 @@ ARRIVALS = KeyedTable(
 TREND = KeyedTable(
     "trend",
     "window_start timestamp, ad_id string, click_count bigint",
-    {"click_count": keyed.replace},
+    {"click_count": keyed.add},
 )
 
 
@@ -42,25 +60,50 @@ def start_change_feed(
 ) -> StreamingQuery:
     """Append one update for each batch that changes a day, area, city and ad count.
 
-    The store keeps the latest counts in `CITY_COUNTS`; `rule` only sets the batches and the zone.
+    A micro-batch may end inside a batch, so the newest batch is held back in the store until a
+    later one begins or `close_change_feed` is called. A click of a batch that has been logged stops
+    the stream. The store has the `CHANGE_FEED_TABLES`; `rule` only sets the batches and the zone.
     """
+    batch_key = [*CITY_COUNT_KEY, "batch_start"]
 
     def update(batch: DataFrame, commit: Commit) -> None:
-        part = str(commit.position)
-        with cached(batched_clicks(batch, rule).select(*CITY_COUNT_KEY, "batch_start")) as clicks:
-            stored = commit.before.read(CITY_COUNTS, days_in(clicks), clicks.select(CITY_COUNT_KEY))
-            feed.append(part, running_counts(clicks, CITY_COUNT_KEY, stored))
-        changed = feed.read(part).groupBy(CITY_COUNT_KEY)
-        commit.write(CITY_COUNTS, changed.agg(F.max("running_count").alias("click_count")))
+        added = commit.scratch(count_clicks(batched_clicks(batch, rule), batch_key))
+        start = F.unix_seconds("batch_start")
+        oldest, newest = added.agg(F.min(start), F.max(start)).first()
+        if newest is None:
+            return
+        if oldest < commit.marks.get(_OPEN_BATCH, oldest):
+            raise ValueError("clicks are out of arrival order: their batch has been logged")
+        closed = added.unionByName(_held_back(commit)).where(start < newest)
+        _log(closed.groupBy(batch_key).agg(F.sum("click_count").alias("click_count")), commit, feed)
+        commit.write(HELD_BACK, added.where(start == newest))
+        commit.marks[_OPEN_BATCH] = newest
 
     return into_store(messages, store, update, run)
 
 
-def updates_per_batch(feed: DataFrame) -> DataFrame:
-    """The change feed with the parts of any batch that spanned two micro-batches joined again."""
-    return feed.groupBy(*CITY_COUNT_KEY, "batch_start").agg(
-        F.sum("batch_clicks").alias("batch_clicks"), F.max("running_count").alias("running_count")
-    )
+def close_change_feed(store: KeyedStore, feed: AppendLog) -> None:
+    """Log the batch that is held back, once the input has ended and the stream has stopped."""
+    if _OPEN_BATCH in store.marks():
+        with store.commit() as commit:
+            _log(_held_back(commit), commit, feed)
+            commit.marks[_OPEN_BATCH] += 1
+
+
+def _held_back(commit: Commit) -> DataFrame:
+    start = F.timestamp_seconds(F.lit(commit.marks.get(_OPEN_BATCH)))
+    return commit.before.read(HELD_BACK, F.col("batch_start") == start)
+
+
+def _log(batches: DataFrame, commit: Commit, feed: AppendLog) -> None:
+    """Log the updates of whole batches, and add their clicks to the stored counts."""
+    opening = None
+    if commit.before.has(CITY_COUNTS):
+        keys = batches.select(CITY_COUNT_KEY)
+        opening = commit.before.read(CITY_COUNTS, covering(keys, "click_day"), keys)
+    feed.append(f"{commit.version:010d}", running_counts(batches, CITY_COUNT_KEY, opening))
+    added = batches.groupBy(CITY_COUNT_KEY).agg(F.sum("click_count").alias("click_count"))
+    commit.write(CITY_COUNTS, added)
 
 
 def start_arrival_counts(messages: DataFrame, store: KeyedStore, run: StreamRun) -> StreamingQuery:
@@ -87,18 +130,14 @@ def start_trend(
     run: StreamRun,
     length: str = "1 hour",
     slide: str = "15 minutes",
-    lateness: str | None = None,
 ) -> StreamingQuery:
     """Keep `TREND`: each ad's clicks in sliding windows of event time.
 
-    A `lateness` such as "3 days" bounds the state; clicks older than that are then ignored.
+    Each micro-batch adds its own counts to the store, so there is no streaming state to bound.
     """
-    clicks = parse_clicks(messages)
-    if lateness:
-        clicks = clicks.withWatermark("event_time", lateness)
-    totals = (
-        clicks.groupBy(F.window("event_time", length, slide), "ad_id")
-        .count()
-        .selectExpr("window.start AS window_start", "ad_id", "count AS click_count")
-    )
-    return upsert(totals, store, TREND, run)
+
+    def update(clicks: DataFrame, commit: Commit) -> None:
+        added = count_clicks(clicks, [F.window("event_time", length, slide), "ad_id"])
+        commit.write(TREND, added.withColumn("window_start", F.col("window.start")))
+
+    return into_store(parse_clicks(messages).select("event_time", "ad_id"), store, update, run)

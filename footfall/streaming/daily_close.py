@@ -12,8 +12,8 @@ from footfall.functions.times import DAY, HOUR, day_start
 from footfall.operators.ad_log import parse_clicks
 from footfall.operators.joins import lookup
 from footfall.sinks import keyed
-from footfall.sinks.keyed import Commit, KeyedStore, KeyedTable, Snapshot
-from footfall.streaming.runner import StreamRun, days_in, into_store
+from footfall.sinks.keyed import Commit, KeyedStore, KeyedTable, Snapshot, covering
+from footfall.streaming.runner import StreamRun, into_store
 
 _KEY = ["click_day", "ad_id"]
 
@@ -21,6 +21,7 @@ ON_TIME_COUNTS = KeyedTable(
     "on_time_counts",
     "click_day date, ad_id string, click_count bigint, arrived_at timestamp",
     {"click_count": keyed.add, "arrived_at": F.max},
+    order=["click_day"],
 )
 DAYS = KeyedTable("days", "click_day date, closed boolean", {"closed": F.bool_or})
 CLOSED_COUNTS = KeyedTable("closed_counts", "click_day date, ad_id string, click_count bigint")
@@ -68,8 +69,9 @@ def close_all_days(store: KeyedStore) -> None:
 
 
 def _close(open_days: DataFrame, commit: Commit) -> None:
-    closing = commit.write(DAYS, open_days).where("closed")
-    commit.write(CLOSED_COUNTS, commit.after.read(ON_TIME_COUNTS, days_in(closing)))
+    closing = commit.write(DAYS, open_days).where("closed").select("click_day")
+    counts = commit.after.read(ON_TIME_COUNTS, covering(closing, "click_day"), closing)
+    commit.write(CLOSED_COUNTS, counts)
 
 
 def closed_and_late_counts(tables: Snapshot) -> DataFrame:

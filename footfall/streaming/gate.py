@@ -4,48 +4,59 @@ Counters and bans live in a keyed store, and each micro-batch is screened by joi
 kept per user would push all of a robot's clicks through one task; here they are counted where
 they are read, and only one row per counter and batch is shuffled.
 
-Micro-batches must follow arrival order, as a topic's do. They may end anywhere, even in the
-middle of a batch, and the order of rows inside one does not matter.
+Nearly all counters stay at a click or two. They are stored apart from the busy ones and read only
+for users who may be about to reach the threshold, so a micro-batch does not scan its day so far.
+
+Micro-batches must follow arrival order, as a topic's do; where they do not and a ban could depend
+on it, the gate stops. They may end anywhere, even in the middle of a batch, and the order of rows
+inside one does not matter.
 """
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions import store_keys
 from footfall.operators import bans
 from footfall.operators.bans import COUNTER_KEY, DEFAULT_RULE, BanRule
+from footfall.operators.joins import lookup
 from footfall.sinks import keyed
-from footfall.sinks.keyed import Commit, KeyedStore, KeyedTable, Snapshot
-from footfall.streaming.runner import StreamRun, cached, days_in, into_store
+from footfall.sinks.keyed import Commit, KeyedStore, KeyedTable, Snapshot, covering
+from footfall.streaming.runner import StreamRun, cached, into_store
+
+# The mark that holds the start of the newest screened batch, in epoch seconds.
+CLOCK = "newest_batch"
+
+_BUSY = 3
 
 COUNTERS = KeyedTable(
     "counters",
     "click_day date, user_id string, ad_id string, click_count bigint",
     {"click_count": keyed.add},
+    order=[f"click_count >= {_BUSY}", "click_day", "user_id"],
 )
 # Only users who are absent get added, so the table needs no merge rule to stay a set.
 BLACKLIST = KeyedTable("blacklist", "user_id string, ban_batch timestamp")
 # Counters of an earlier deployment. They keep their `<user>_<ad>` field, which may be ambiguous.
 INHERITED_COUNTERS = KeyedTable(
-    "inherited_counters", "click_day date, store_field string, click_count bigint"
+    "inherited_counters",
+    "click_day date, store_field string, click_count bigint",
+    order=[f"click_count >= {_BUSY}", "click_day"],
 )
 GATE_TABLES = (COUNTERS, BLACKLIST, INHERITED_COUNTERS)
 
 
 @dataclass(frozen=True)
 class GatedBatch:
-    """A micro-batch after the gate: all its `clicks`, flagged as `admitted`, and their `days`."""
+    """A micro-batch after the gate: its `messages`, and their `clicks` flagged as `admitted`."""
 
     messages: DataFrame
     clicks: DataFrame
-    days: list[date] | None
     rule: BanRule
 
     @property
@@ -71,22 +82,34 @@ def seed(store: KeyedStore, banned: DataFrame | None, entries: DataFrame | None
         store.seed(INHERITED_COUNTERS, counters.dropna())
 
 
-def stored_counters(tables: Snapshot, days: list[date], rows: DataFrame) -> DataFrame:
-    """The stored value, inherited clicks included, of each counter that `rows` name on `days`."""
-    keys = rows.select(COUNTER_KEY)
-    own = tables.read(COUNTERS, days, keys)
+def _stored_counters(tables: Snapshot, keys: DataFrame, scan: Column, users: Column) -> DataFrame:
+    """The stored clicks, inherited ones included, of `keys` that pass the scan filters."""
+    own = tables.read(COUNTERS, scan & users, keys)
     if not tables.has(INHERITED_COUNTERS):
         return own
-    inherited = (
-        keys.distinct()
-        .withColumn("store_field", store_keys.counter_field())
-        .join(tables.read(INHERITED_COUNTERS, days), ["click_day", "store_field"])
-        .drop("store_field")
-    )
-    both = own.unionByName(inherited).groupBy(COUNTER_KEY)
+    fields = keys.withColumn("store_field", store_keys.counter_field())
+    inherited = lookup(tables.read(INHERITED_COUNTERS, scan), fields, ["click_day", "store_field"])
+    both = own.unionByName(inherited.drop("store_field")).groupBy(COUNTER_KEY)
     return both.agg(F.sum("click_count").alias("click_count"))
 
 
+def counters_at_risk(commit: Commit, clicks: DataFrame, threshold: int) -> DataFrame:
+    """The stored value of every counter that these clicks may bring to the threshold.
+
+    A first look reads only busy changes and takes every other to be as large as it can be. Only
+    the few counters that could then reach the threshold are looked up in full.
+    """
+    tables, days = commit.before, covering(clicks, "click_day")
+    added = bans.count_clicks(clicks, COUNTER_KEY).withColumnRenamed("click_count", "added")
+    is_busy = days & (F.col("click_count") >= _BUSY)
+    busy = _stored_counters(tables, added.select(COUNTER_KEY), is_busy, users=F.lit(True))
+    unseen = (_BUSY - 1) * (tables.depth(COUNTERS) + tables.depth(INHERITED_COUNTERS))
+    at_most = F.col("added") + F.zeroifnull("click_count") + unseen
+    at_risk = added.join(busy, COUNTER_KEY, "left").where(at_most >= threshold)
+    at_risk = commit.scratch(at_risk.select(COUNTER_KEY))
+    return _stored_counters(tables, at_risk, days, covering(at_risk, "user_id"))
+
+
 def with_permanent_bans(
     clicks: DataFrame, counters: DataFrame | None, commit: Commit, rule: BanRule
 ) -> DataFrame:
@@ -94,7 +117,23 @@ def with_permanent_bans(
     suspects = bans.find_suspects(clicks, rule.threshold, counters)
     suspects = commit.scratch(bans.drop_users(suspects, commit.before.read(BLACKLIST)))
     commit.write(BLACKLIST, bans.new_bans(clicks, suspects, rule.threshold, counters))
-    return bans.screen(clicks, commit.after.read(BLACKLIST))
+    screened = bans.screen(clicks, commit.after.read(BLACKLIST))
+    banned_by_then = F.unix_seconds("ban_batch") <= F.lit(commit.marks.get(CLOCK))
+    return refuse_disorder(screened, F.col("admitted") & banned_by_then, commit, rule)
+
+
+def refuse_disorder(clicks: DataFrame, matters: Column, commit: Commit, rule: BanRule) -> DataFrame:
+    """The same clicks, but reading one fails if it `matters` and later batches came before it."""
+    if CLOCK not in commit.marks:
+        return clicks
+    behind = F.unix_seconds("batch_start") < commit.marks[CLOCK] - rule.disorder_seconds
+    problem = F.format_string(
+        "message %s is out of arrival order, which could change the ban of user %s; deliver in"
+        " order, allow more disorder, or rebuild the store from the archive",
+        "message_id",
+        "user_id",
+    )
+    return clicks.where(F.when(behind & matters, F.raise_error(problem)).otherwise(True))
 
 
 def start_gate(
@@ -106,23 +145,25 @@ def start_gate(
     *,
     screen: Screen = with_permanent_bans,
     afterwards: Output | None = None,
+    committed: Callable[[], object] = lambda: None,
 ) -> StreamingQuery:
     """Keep the store's counters and bans current, and hand each micro-batch to `outputs`.
 
-    `afterwards` runs once they have all finished, and can read what they wrote.
+    `afterwards` runs once they have all finished, and can read what they wrote. `committed` runs
+    once the store holds the micro-batch.
     """
 
     def update(batch: DataFrame, commit: Commit) -> None:
         with cached(bans.batched_clicks(batch, rule)) as clicks:
-            days, counters = days_in(clicks), None
+            counters = None
             if commit.before.has(COUNTERS) or commit.before.has(INHERITED_COUNTERS):
-                counters = commit.scratch(stored_counters(commit.before, days, clicks))
-            gated = GatedBatch(batch, screen(clicks, counters, commit, rule), days, rule)
-            write_outputs(gated, commit, [add_counters, *outputs])
+                counters = counters_at_risk(commit, clicks, rule.threshold)
+            gated = GatedBatch(batch, screen(clicks, counters, commit, rule), rule)
+            write_outputs(gated, commit, [add_counters, advance_clock, *outputs])
             if afterwards:
                 afterwards(gated, commit)
 
-    return into_store(messages, store, update, run)
+    return into_store(messages, store, update, run, committed=committed)
 
 
 def write_outputs(batch: GatedBatch, commit: Commit, outputs: Sequence[Output]) -> None:
@@ -137,3 +178,10 @@ def write_outputs(batch: GatedBatch, commit: Commit, outputs: Sequence[Output])
 def add_counters(batch: GatedBatch, commit: Commit) -> None:
     """Add the admitted clicks to the day, user and ad counters."""
     commit.write(COUNTERS, bans.count_clicks(batch.admitted, COUNTER_KEY))
+
+
+def advance_clock(batch: GatedBatch, commit: Commit) -> None:
+    """Mark the newest batch that has been screened."""
+    newest = batch.clicks.agg(F.max(F.unix_seconds("batch_start"))).first()[0]
+    if newest is not None:
+        commit.marks[CLOCK] = max(newest, commit.marks.get(CLOCK, newest))

@@ -7,6 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from footfall.functions.ad_lines import TEXT_FIELDS
 from footfall.operators.ad_log import fail_on_malformed, parse_clicks, rejected_messages
 from footfall.sinks.logs import AppendLog
+from footfall.sources.partitioned import positions_after
+from footfall.sources.topics import GroupTopic
 from footfall.streaming.runner import StreamRun, into_folder, into_log
 
 DISTINCT_CLICKS_SCHEMA = (
@@ -19,6 +21,17 @@ def land_messages(messages: DataFrame, path: str, run: StreamRun) -> StreamingQu
     return into_folder(messages, path, run)
 
 
+def land_for_group(topic: GroupTopic, landing: AppendLog, run: StreamRun) -> StreamingQuery:
+    """Land the records that the topic's consumer group has not taken, and commit its progress.
+
+    Positions are committed after each part has landed. A deployment that crashes in between makes
+    up for it on restart, so let it stop cleanly before another one takes over.
+    """
+    spark = landing.folder.spark
+    records = topic.consume(spark, run.checkpoint)
+    return into_log(records, landing, run, lambda part: topic.commit(spark, positions_after(part)))
+
+
 def quarantine_rejects(
     messages: DataFrame, path: str, run: StreamRun, strict: bool = False
 ) -> StreamingQuery:
@@ -28,21 +41,15 @@ def quarantine_rejects(
     return into_folder(rejected_messages(messages), path, run)
 
 
-def drop_resent_clicks(
-    messages: DataFrame, log: AppendLog, run: StreamRun, lateness: str | None = None
-) -> StreamingQuery:
+def drop_resent_clicks(messages: DataFrame, log: AppendLog, run: StreamRun) -> StreamingQuery:
     """Append each distinct click once, however far apart its copies arrive.
 
-    A `lateness` such as "3 days" bounds the state; clicks older than that are then ignored.
-
     A streaming `dropDuplicates` would shuffle every copy of a much-repeated line to one task. An
     aggregation folds copies where they are read; a click is new if all came in this micro-batch.
     """
-    clicks = parse_clicks(messages)
-    if lateness:
-        clicks = clicks.withWatermark("event_time", lateness)
     sightings = (
-        clicks.withColumn("seen_at", F.current_timestamp())
+        parse_clicks(messages)
+        .withColumn("seen_at", F.current_timestamp())
         .groupBy("event_time", *TEXT_FIELDS)
         .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
     )

@@ -1,15 +1,17 @@
 """What can be kept up to date behind the blacklist gate. Each output joins the gate's commit."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions import store_keys
 from footfall.functions.times import floor_time
 from footfall.operators import serving
 from footfall.operators.ad_log import rejected_messages
 from footfall.operators.bans import COUNTER_KEY, count_clicks
+from footfall.operators.joins import lookup
 from footfall.operators.leaderboards import BOARD_KEY, CITY_COUNT_KEY, area_boards, area_totals
 from footfall.sinks import keyed
-from footfall.sinks.keyed import Commit, KeyedStore, KeyedTable
+from footfall.sinks.keyed import Commit, KeyedStore, KeyedTable, Snapshot, covering
 from footfall.sinks.logs import AppendLog
 from footfall.sinks.serving import ServingStore
 from footfall.sources.schemas import AD_LOG
@@ -17,9 +19,9 @@ from footfall.streaming.gate import (
     BLACKLIST,
     COUNTERS,
     GATE_TABLES,
+    INHERITED_COUNTERS,
     GatedBatch,
     Output,
-    stored_counters,
 )
 from footfall.streaming.staff_edits import EDIT_TABLES
 
@@ -27,13 +29,15 @@ REJECTS = KeyedTable("rejects", f"{AD_LOG.schema}, reason string")
 CITY_COUNTS = KeyedTable(
     "city_counts",
     "click_day date, area string, city string, ad_id string, click_count bigint",
-    {"click_count": keyed.replace},
+    {"click_count": keyed.add},
+    order=["click_day", "ad_id"],
 )
 LEADERBOARDS = KeyedTable(
     "leaderboards",
     "click_day date, area string, ads array<struct<ad_id: string, click_count: bigint>>,"
     " top_ads string",
     dict.fromkeys(["ads", "top_ads"], keyed.replace),
+    order=["click_day"],
 )
 EVIDENCE = KeyedTable(
     "evidence",
@@ -43,6 +47,7 @@ EVIDENCE = KeyedTable(
         ["click_count", "batch_count", "peak_batch_clicks", "last_batch", "last_batch_clicks"],
         keyed.replace,
     ),
+    order=["click_day", "user_id"],
 )
 LEDGER = KeyedTable(
     "ledger",
@@ -76,20 +81,26 @@ def keep_rejects(batch: GatedBatch, commit: Commit) -> None:
 
 
 def upsert_city_counts(batch: GatedBatch, commit: Commit) -> None:
-    """Upsert the running count of every day, area, city and ad that got admitted clicks."""
-    stored = commit.before.read(CITY_COUNTS, batch.days).withColumnRenamed("click_count", "stored")
-    counts = count_clicks(batch.admitted, CITY_COUNT_KEY).join(stored, CITY_COUNT_KEY, "left")
-    total = F.col("click_count") + F.zeroifnull("stored")
-    commit.write(CITY_COUNTS, counts.withColumn("click_count", total))
+    """Add the admitted clicks to the running counts per day, area, city and ad."""
+    commit.write(CITY_COUNTS, count_clicks(batch.admitted, CITY_COUNT_KEY))
 
 
 def upsert_counts_and_leaderboards(batch: GatedBatch, commit: Commit, k: int = 3) -> None:
-    """Upsert the city counts, then rank all ads again in each day and area that changed."""
+    """Add to the city counts, then rank again in each day and area that changed.
+
+    Counts only grow, so just the ads that were clicked can overtake those on the stored board.
+    """
     upsert_city_counts(batch, commit)
-    counts = commit.changes.read(CITY_COUNTS)
+    totals = area_totals(commit.changes.read(CITY_COUNTS))
     if commit.before.has(CITY_COUNTS):
-        counts = commit.after.read(CITY_COUNTS, batch.days, counts.select(BOARD_KEY))
-    commit.write(LEADERBOARDS, area_boards(area_totals(counts), k))
+        clicked = commit.changes.read(CITY_COUNTS).select(*BOARD_KEY, "ad_id")
+        days = covering(clicked, "click_day")
+        boards = commit.before.read(LEADERBOARDS, days, clicked.select(BOARD_KEY))
+        leaders = boards.select(*BOARD_KEY, F.inline("ads"))
+        raised = area_totals(commit.after.read(CITY_COUNTS, days, clicked))
+        rivals = leaders.union(raised.select(leaders.columns)).groupBy(clicked.columns)
+        totals = rivals.agg(F.max("click_count").alias("click_count"))
+    commit.write(LEADERBOARDS, area_boards(totals, k))
 
 
 def upsert_evidence(batch: GatedBatch, commit: Commit) -> None:
@@ -98,7 +109,8 @@ def upsert_evidence(batch: GatedBatch, commit: Commit) -> None:
     A stored row re-enters as its last batch, because this micro-batch may continue that batch.
     """
     touched = batch.admitted.select(COUNTER_KEY)
-    stored = commit.before.read(EVIDENCE, batch.days, touched).selectExpr(
+    scan = covering(touched, "click_day", "user_id") if commit.before.has(EVIDENCE) else None
+    stored = commit.before.read(EVIDENCE, scan, touched).selectExpr(
         *COUNTER_KEY,
         "last_batch AS batch_start",
         "last_batch_clicks AS clicks",
@@ -159,18 +171,26 @@ def append_admitted(log: AppendLog) -> Output:
     return append
 
 
+def count_entries(tables: Snapshot, scan: Column | None = None) -> DataFrame:
+    """The counters, inherited ones included, and the city counts as entries, not yet summed."""
+    inherited = tables.read(INHERITED_COUNTERS, scan).select(
+        store_keys.counter_key(), "store_field", F.col("click_count").cast("string")
+    )
+    counters = serving.counter_entries(tables.read(COUNTERS, scan)).union(inherited)
+    return counters.union(serving.city_count_entries(tables.read(CITY_COUNTS, scan)))
+
+
 def serve_changes(store: ServingStore) -> Output:
-    """An output, to run after all others, that copies the commit's changes to a serving store.
+    """An output, to run after all others, that serves the counts and leaderboards that changed.
 
     It runs before the commit and sets totals, so a crash in between only repeats the same writes.
     """
 
     def serve(batch: GatedBatch, commit: Commit) -> None:
         changes = commit.changes
-        # The first micro-batch also delivers the bans that the stream started with.
-        blacklist = (commit.after if commit.position.batch_id == 0 else changes).read(BLACKLIST)
-        counters = stored_counters(commit.after, batch.days, changes.read(COUNTERS))
-        entries = serving.export_entries(counters, changes.read(CITY_COUNTS), blacklist)
-        store.put(entries.union(serving.leaderboard_entries(changes.read(LEADERBOARDS))))
+        stored = count_entries(commit.after, covering(changes.read(COUNTERS), "click_day"))
+        counts = lookup(stored, count_entries(changes), ["store_key", "store_field"], "left_semi")
+        boards = serving.leaderboard_entries(changes.read(LEADERBOARDS))
+        store.put(serving.summed(counts).union(boards))
 
     return serve

@@ -3,7 +3,6 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -51,8 +50,16 @@ def into_folder(stream: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
     return run.start(stream, stream.writeStream.format("parquet").option("path", path))
 
 
-def into_log(updates: DataFrame, log: AppendLog, run: StreamRun) -> StreamingQuery:
-    """Append the rows that each micro-batch of an aggregation updates, as one part of `log`."""
+def into_log(
+    updates: DataFrame,
+    log: AppendLog,
+    run: StreamRun,
+    appended: Callable[[DataFrame], object] | None = None,
+) -> StreamingQuery:
+    """Append the rows that each micro-batch adds or updates, as one part of `log`.
+
+    `appended` gets each part once the log holds it, also after a replay.
+    """
 
     def append(batch: DataFrame, batch_id: int) -> None:
         part = str(_position(batch, batch_id))
@@ -60,6 +67,8 @@ def into_log(updates: DataFrame, log: AppendLog, run: StreamRun) -> StreamingQue
             _drain(batch)
         else:
             log.append(part, batch)
+        if appended:
+            appended(log.read(part))
 
     return run.start(updates, updates.writeStream.outputMode("update").foreachBatch(append))
 
@@ -70,11 +79,13 @@ def into_store(
     update: Callable[[DataFrame, Commit], object],
     run: StreamRun,
     stateful: bool = False,
+    committed: Callable[[], object] = lambda: None,
 ) -> StreamingQuery:
     """Let `update` turn each micro-batch into one commit; a replayed micro-batch is skipped.
 
     A store follows one checkpoint. Batch ids of another one say nothing about what the store
-    holds, so such a query fails instead of losing or doubling data.
+    holds, so such a query fails instead of losing or doubling data. `committed` is called once the
+    store holds a micro-batch, also after a replay.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -86,6 +97,7 @@ def into_store(
                 update(batch, commit)
         elif stateful:
             _drain(batch)
+        committed()
 
     writer = stream.writeStream.outputMode("update" if stateful else "append")
     return run.start(stream, writer.foreachBatch(apply))
@@ -109,11 +121,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def days_in(rows: DataFrame, column: str = "click_day") -> list[date]:
-    """The days that a micro-batch touches. The calendar keeps this list short."""
-    return [day for (day,) in rows.select(column).distinct().collect()]
-
-
 def _position(batch: DataFrame, batch_id: int) -> Position:
     query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
     return Position(query_id, batch_id)

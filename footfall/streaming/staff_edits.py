@@ -9,9 +9,9 @@ sees just the few batches that can decide a ban; everything else is joins and ag
 Times in this module are epoch seconds of batch starts.
 """
 
-from collections.abc import Callable, Iterator
+import datetime
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,48 +19,102 @@ from footfall.functions.times import HOUR, ceil_time
 from footfall.operators.bans import COUNTER_KEY, DEFAULT_RULE, USER_DAY, BanRule, find_suspects
 from footfall.operators.joins import lookup
 from footfall.sinks import keyed
-from footfall.sinks.keyed import Commit, KeyedTable, Snapshot
-from footfall.streaming.gate import BLACKLIST, Screen
+from footfall.sinks.keyed import Commit, KeyedStore, KeyedTable, Snapshot
+from footfall.streaming.gate import BLACKLIST, CLOCK, Screen, refuse_disorder
 
 # Overrides the blacklist: a user is dropped from `blocked_from` on, and null lifts their ban.
+# `changed_at` is the batch of their last edit or ban, and `changed_in` the store's version then.
 BAN_CHANGES = KeyedTable(
-    "ban_changes", "user_id string, blocked_from bigint", {"blocked_from": keyed.replace}
+    "ban_changes",
+    "user_id string, blocked_from bigint, changed_at bigint, changed_in bigint,"
+    " ever_banned boolean, lift_count bigint",
+    {
+        **dict.fromkeys(["blocked_from", "changed_at", "changed_in"], keyed.replace),
+        "ever_banned": F.bool_or,
+        "lift_count": keyed.add,
+    },
 )
+# An edit without an id was made directly to the served blacklist.
 APPLIED_EDITS = KeyedTable(
     "applied_edits",
     "edit_id bigint, edited_at timestamp, user_id string, banned boolean, spell bigint",
 )
-CLOCK = KeyedTable("clock", "last_batch bigint", {"last_batch": F.max})
-EDIT_TABLES = (BAN_CHANGES, APPLIED_EDITS, CLOCK)
+EDIT_TABLES = (BAN_CHANGES, APPLIED_EDITS)
 
-_BEGINNING = -(2**62)
+# Given the store's tables, the users who were `banned` or pardoned behind its back.
+DirectChanges = Callable[[Snapshot], DataFrame]
 
+_BEGINNING = -(2**62)
 
-def with_staff_edits(read_edits: Callable[[], DataFrame]) -> Screen:
-    """A screen that calls `read_edits` for every micro-batch, so new edits need no restart."""
+# Walks through one user's `tallies` in batch order, with the clicks admitted so far per counter.
+_TRIPS = """
+    aggregate(
+        tallies,
+        named_struct(
+            'admitted', CAST(map() AS map<bigint, bigint>),
+            'trips', CAST(array() AS array<struct<spell: bigint, trip_batch: bigint>>)),
+        (state, tally) -> IF(
+            exists(state.trips, trip -> trip.spell = tally.spell AND trip.trip_batch < tally.batch),
+            state,
+            named_struct(
+                'admitted', map_zip_with(state.admitted, map(tally.counter, tally.clicks),
+                    (counter, earlier, added) -> coalesce(earlier, 0) + coalesce(added, 0)),
+                'trips', IF(
+                    coalesce(state.admitted[tally.counter], 0) + tally.clicks >= tally.allowance,
+                    array_union(state.trips,
+                        array(named_struct('spell', tally.spell, 'trip_batch', tally.batch))),
+                    state.trips))),
+        state -> state.trips)"""
+
+
+def with_staff_edits(
+    read_edits: Callable[[], DataFrame], direct_changes: DirectChanges | None = None
+) -> Screen:
+    """A screen that calls both functions for every micro-batch, so new edits need no restart."""
 
     def screen(
         clicks: DataFrame, counters: DataFrame | None, commit: Commit, rule: BanRule
     ) -> DataFrame:
         batch = F.unix_seconds("batch_start")
+        marked = lookup(clicks, commit.before.read(BAN_CHANGES), "user_id", "left")
+        in_order = refuse_disorder(marked, F.col("changed_at") > batch, commit, rule)
+        reached = in_order.agg(F.max(batch)).first()[0]
+        edits = _take_due_edits(read_edits(), direct_changes, reached, commit, rule)
+        events = _with_standing_bans(edits, commit, rule)
+
         timed = clicks.withColumns({"batch": batch, "hour": F.floor(batch / HOUR)})
-        edits = _take_due_edits(read_edits(), timed, commit, rule)
-        spells = _spells(standing_bans(commit.before, rule), edits)
-        placed = _place_in_spells(timed, commit.scratch(_timeline(timed, spells)))
-        suspects = commit.scratch(find_suspects(clicks, rule.threshold, counters))
+        placed = _place_in_spells(timed, commit.scratch(_timeline(timed, _spells(events))))
+        suspects = find_suspects(clicks, rule.threshold, counters)
         at_risk = lookup(placed.where("NOT banned"), suspects, USER_DAY, "left_semi")
         trips = commit.scratch(_find_trips(at_risk, counters, rule.threshold))
-        commit.write(BAN_CHANGES, _last_changes(edits, trips, rule))
+        _record_changes(events.unionByName(trips, allowMissingColumns=True), commit, rule)
+
         admitted = "NOT banned AND (trip_batch IS NULL OR batch <= trip_batch) AS admitted"
         screened = lookup(placed, trips, ["user_id", "spell"], "left")
+        tripped_by_then = F.col("trip_batch") <= F.lit(commit.marks.get(CLOCK))
+        screened = refuse_disorder(screened, tripped_by_then, commit, rule)
         return screened.selectExpr(*clicks.columns, admitted)
 
     return screen
 
 
+def apply_waiting_edits(
+    store: KeyedStore,
+    edits: DataFrame,
+    rule: BanRule = DEFAULT_RULE,
+    until: datetime.datetime | None = None,
+    direct_changes: DirectChanges | None = None,
+) -> None:
+    """With the stream stopped, apply the edits up to `until`, or all, that no batch has reached."""
+    reached = int(until.timestamp()) if until else -_BEGINNING
+    with store.commit() as commit:
+        due = _take_due_edits(edits, direct_changes, reached, commit, rule)
+        _record_changes(_with_standing_bans(due, commit, rule), commit, rule)
+
+
 def standing_bans(tables: Snapshot, rule: BanRule = DEFAULT_RULE) -> DataFrame:
     """The users who are banned now, whether or not staff ever edited the store."""
-    changes = tables.read(BAN_CHANGES)
+    changes = tables.read(BAN_CHANGES).select("user_id", "blocked_from")
     after_ban = F.unix_seconds("ban_batch") + rule.interval_seconds
     unchanged = tables.read(BLACKLIST).join(changes, "user_id", "left_anti")
     blocked_from = F.coalesce(after_ban, F.lit(_BEGINNING)).alias("blocked_from")
@@ -68,32 +122,41 @@ def standing_bans(tables: Snapshot, rule: BanRule = DEFAULT_RULE) -> DataFrame:
 
 
 def _take_due_edits(
-    edits: DataFrame, clicks: DataFrame, commit: Commit, rule: BanRule
+    edits: DataFrame,
+    direct_changes: DirectChanges | None,
+    reached: int | None,
+    commit: Commit,
+    rule: BanRule,
 ) -> DataFrame:
-    """Advance the clock, and record the unapplied edits it has reached with their first batch."""
-    clock = commit.before.read(CLOCK).first()[0] if commit.before.has(CLOCK) else None
-    reached = commit.write(CLOCK, clicks.agg(F.max("batch").alias("last_batch"))).first()[0]
+    """Record the unapplied edits that the batch `reached` follows, each with its first batch."""
+    clock = commit.marks.get(CLOCK)
     # An edit that shows up late cannot reach back into batches that have been screened.
     first_open = _BEGINNING if clock is None else clock + rule.interval_seconds
-    due_at = F.unix_seconds(ceil_time("edited_at", rule.interval_seconds))
-    due = (
+    waiting = (
         edits.where("edit_kind IN ('add', 'remove') AND user_id IS NOT NULL")
         .withColumn("banned", F.col("edit_kind") == "add")
-        .withColumn("spell", F.greatest(due_at, F.lit(first_open)))
-        .where(F.col("spell") <= F.lit(reached))
         .join(commit.before.read(APPLIED_EDITS), "edit_id", "left_anti")
     )
-    return commit.write(APPLIED_EDITS, due)
+    if direct_changes:
+        waiting = waiting.unionByName(direct_changes(commit.before), allowMissingColumns=True)
+    due_at = F.unix_seconds(ceil_time("edited_at", rule.interval_seconds))
+    placed = waiting.withColumn("spell", F.greatest(due_at, F.lit(first_open)))
+    return commit.write(APPLIED_EDITS, placed.where(F.col("spell") <= F.lit(reached)))
 
 
-def _spells(bans: DataFrame, edits: DataFrame) -> DataFrame:
-    """Where spells begin. A standing ban counts as an addition that precedes every edit."""
-    standing = bans.selectExpr("user_id", "blocked_from AS spell", "true AS banned")
-    return (
-        edits.unionByName(standing, allowMissingColumns=True)
-        .groupBy("user_id", "spell")
-        .agg(F.max_by("banned", F.struct("edited_at", "edit_id")).alias("banned"))
+def _with_standing_bans(edits: DataFrame, commit: Commit, rule: BanRule) -> DataFrame:
+    """The edits, and each standing ban as an addition that is not `new` and precedes them all."""
+    standing = standing_bans(commit.before, rule).selectExpr(
+        "user_id", "blocked_from AS spell", "true AS banned", "false AS new"
     )
+    events = edits.withColumn("new", F.lit(True)).unionByName(standing, allowMissingColumns=True)
+    return events.withColumn("trip_batch", F.lit(None).cast("bigint"))
+
+
+def _spells(events: DataFrame) -> DataFrame:
+    """Where spells begin, and whether they begin `banned`."""
+    last = F.max_by("banned", F.struct("new", "edited_at", "edit_id")).alias("banned")
+    return events.groupBy("user_id", "spell").agg(last)
 
 
 def _timeline(clicks: DataFrame, spells: DataFrame) -> DataFrame:
@@ -133,10 +196,12 @@ def _decisive_tallies(clicks: DataFrame, counters: DataFrame | None, threshold:
     all that remains of it cannot reach the threshold.
     """
     tallies = clicks.groupBy(*COUNTER_KEY, "spell", "batch").agg(F.count("*").alias("clicks"))
-    stored = F.lit(0)
+    in_order = Window.partitionBy(*COUNTER_KEY, "spell").orderBy("batch")
+    numbered = tallies.withColumn("place", F.row_number().over(in_order))
+    tallies, stored = numbered.where(F.col("place") <= threshold), F.lit(0)
     if counters is not None:
         tallies, stored = tallies.join(counters, COUNTER_KEY, "left"), F.zeroifnull("click_count")
-    in_spell = F.sum("clicks").over(Window.partitionBy(*COUNTER_KEY, "spell").orderBy("batch"))
+    in_spell = F.sum("clicks").over(in_order)
     early = tallies.withColumns({"stored": stored, "in_spell": in_spell}).where(
         F.col("in_spell") - F.col("clicks") < threshold
     )
@@ -156,36 +221,35 @@ def _decisive_tallies(clicks: DataFrame, counters: DataFrame | None, threshold:
 
 def _find_trips(clicks: DataFrame, counters: DataFrame | None, threshold: int) -> DataFrame:
     """The `trip_batch` of every spell in which the stream bans the user."""
-
-    def replay(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        user, admitted, trip = None, {}, None
-        for chunk in chunks:
-            trips = []
-            for row in chunk.itertuples():
-                if row.user_id != user:
-                    user, admitted, trip = row.user_id, {}, None
-                tripped = trip is not None and trip.spell == row.spell
-                if tripped and row.batch > trip.batch:
-                    continue
-                key = (row.click_day, row.ad_id)
-                admitted[key] = admitted.get(key, row.stored) + row.clicks
-                if admitted[key] >= threshold and not tripped:
-                    trip = row
-                    trips.append((user, row.spell, row.batch))
-            yield pd.DataFrame(trips, columns=["user_id", "spell", "trip_batch"])
-
-    return (
-        _decisive_tallies(clicks, counters, threshold)
-        .repartition("user_id")
-        .sortWithinPartitions("user_id", "batch")
-        .mapInPandas(replay, "user_id string, spell bigint, trip_batch bigint")
+    tally = F.struct(
+        "batch",
+        "spell",
+        F.xxhash64("click_day", "ad_id").alias("counter"),
+        "clicks",
+        (threshold - F.col("stored")).alias("allowance"),
     )
-
-
-def _last_changes(edits: DataFrame, trips: DataFrame, rule: BanRule) -> DataFrame:
-    """The outcome of each changed user's last edit or trip."""
-    by_staff = edits.withColumn("blocked_from", F.when(F.col("banned"), F.col("spell")))
-    by_stream = trips.withColumn("blocked_from", F.col("trip_batch") + rule.interval_seconds)
-    order = F.struct("spell", "trip_batch", "edited_at", "edit_id")
-    changes = by_staff.unionByName(by_stream, allowMissingColumns=True).groupBy("user_id")
-    return changes.agg(F.max_by("blocked_from", order).alias("blocked_from"))
+    users = _decisive_tallies(clicks, counters, threshold).groupBy("user_id")
+    in_order = users.agg(F.sort_array(F.collect_list(tally)).alias("tallies"))
+    return in_order.select("user_id", F.inline(F.expr(_TRIPS)))
+
+
+def _record_changes(events: DataFrame, commit: Commit, rule: BanRule) -> None:
+    """Write where each changed user's edits and trips leave them. A trip has no `banned`."""
+    order = ["spell", "trip_batch", "new", "edited_at", "edit_id"]
+    was_banned = F.lag("banned").over(Window.partitionBy("user_id").orderBy(*order))
+    takes_effect = F.coalesce(F.col("trip_batch") + rule.interval_seconds, "spell")
+    blocked_from = F.when(F.col("banned"), takes_effect)
+    outcomes = (
+        events.fillna({"banned": True, "new": True})
+        .withColumn("lifts", was_banned & ~F.col("banned"))
+        .groupBy("user_id")
+        .agg(
+            F.bool_or("new").alias("changed"),
+            F.max_by(blocked_from, F.struct(*order)).alias("blocked_from"),
+            F.max(F.coalesce("trip_batch", "spell")).alias("changed_at"),
+            F.lit(commit.version).alias("changed_in"),
+            F.bool_or("banned").alias("ever_banned"),
+            F.count_if("lifts").alias("lift_count"),
+        )
+    )
+    commit.write(BAN_CHANGES, outcomes.where("changed"))

@@ -23,11 +23,23 @@ class Outcome:
     admitted: list[Click] = field(default_factory=list)
     dropped: list[Click] = field(default_factory=list)
     bans: dict = field(default_factory=dict)
+    lifts: Counter = field(default_factory=Counter)
 
     def count(self, *fields: str) -> list[tuple]:
         keys = Counter(tuple(getattr(click, name) for name in fields) for click in self.admitted)
         return sorted((*key, clicks) for key, clicks in keys.items())
 
+    def edit(self, user: str | None, kind: str | None) -> None:
+        if kind == "add" and user is not None:
+            self.bans.setdefault(user, None)
+        elif kind == "remove" and user in self.bans:
+            del self.bans[user]
+            self.lifts[user] += 1
+
+    def history(self) -> list[tuple]:
+        users = self.bans.keys() | self.lifts.keys()
+        return sorted((user, user in self.bans, self.lifts[user]) for user in users)
+
     def verdicts(self) -> list[tuple]:
         admitted = Counter(click.user for click in self.admitted)
         dropped = Counter(click.user for click in self.dropped)
@@ -43,8 +55,8 @@ def parse(message: tuple, interval: int = 5) -> Click | None:
     return Click(message_id, batch, instant(int(fields[0])).date(), *fields[1:5])
 
 
-def replay(messages, banned=(), edits=(), threshold: int = 100) -> Outcome:
-    """Apply the due edits, filter the batch, count it, ban; then the next batch."""
+def replay(messages, banned=(), edits=(), threshold: int = 100, settle: bool = False) -> Outcome:
+    """Apply the due edits, filter the batch, count it, ban, repeat. `settle` applies the rest."""
     batches = defaultdict(list)
     for click in filter(None, map(parse, messages)):
         batches[click.batch].append(click)
@@ -52,11 +64,7 @@ def replay(messages, banned=(), edits=(), threshold: int = 100) -> Outcome:
     outcome, counters = Outcome(bans=dict.fromkeys(banned)), Counter()
     for batch in sorted(batches):
         while waiting and waiting[0][1] <= batch:
-            _, _, user, kind = waiting.pop(0)
-            if kind == "add":
-                outcome.bans.setdefault(user, None)
-            elif kind == "remove":
-                outcome.bans.pop(user, None)
+            outcome.edit(*waiting.pop(0)[2:])
         passing = [click for click in batches[batch] if click.user not in outcome.bans]
         outcome.dropped += [click for click in batches[batch] if click.user in outcome.bans]
         outcome.admitted += passing
@@ -64,4 +72,6 @@ def replay(messages, banned=(), edits=(), threshold: int = 100) -> Outcome:
             counters[click.day, click.user, click.ad] += 1
             if counters[click.day, click.user, click.ad] >= threshold:
                 outcome.bans[click.user] = batch
+    while settle and waiting:
+        outcome.edit(*waiting.pop(0)[2:])
     return outcome

@@ -57,7 +57,8 @@ def database(spark, tmp_path):
 def test_reports_run_from_a_loaded_database(spark, footfall, database, awkward_dir, tmp_path):
     spark.sql(f"CREATE VIEW {database.identifier(CITIES)} AS SELECT 1 AS stale")
     spark.range(3).write.saveAsTable(database.identifier(USERS))
-    footfall("load-warehouse", source=awkward_dir, database=database.database)
+    with pytest.warns(UserWarning, match="will not outlive this run"):
+        footfall("load-warehouse", source=awkward_dir, database=database.database)
     assert rows(database.read(ACTIONS)) == rows(read(spark, awkward_dir, ACTIONS))
 
     results = FolderResults(spark, str(tmp_path / "results"))
@@ -88,6 +89,26 @@ def test_one_bad_source_stops_the_load_before_any_table_changes(spark, database,
     assert spark.table(database.identifier(ACTIONS)).count() == 3
 
 
+def test_a_failed_write_leaves_the_old_table_and_a_good_one_can_partition_it(spark, database):
+    name = f"{database.database}.numbers"
+    warehouse.replace_table(spark.range(3), name)
+    with pytest.raises(JOB_FAILURE, match="broken"):
+        warehouse.replace_table(spark.range(1).where(F.raise_error("broken").isNull()), name)
+    warehouse.replace_table(spark.table(name).selectExpr("id", "id % 2 AS odd"), name, ["odd"])
+    assert rows(spark.table(name)) == [(0, 0), (1, 1), (2, 0)]
+    assert all("/odd=" in file for file in spark.table(name).inputFiles())
+
+
+def test_reports_run_from_a_stored_warehouse(spark, footfall, awkward_dir, tmp_path):
+    address, results = f"warehouse:{tmp_path}/shop", FolderResults(spark, str(tmp_path / "results"))
+    footfall("load-warehouse", "--by-day", source=awkward_dir, database=address)
+    footfall("category-report", source=address, results=results.path, task_id="only")
+    footfall("area-report", source=address, results=results.path)
+    report = category_report.read_report(results, "only").drop("task_id")
+    assert_matches_sql(report, CATEGORIES_WITH_SESSIONS_SQL, awkward_dir)
+    assert_matches_sql(results.read(area_report.TOP_PRODUCTS), AREA_PRODUCT_TOP3_SQL, awkward_dir)
+
+
 def test_typing_binds_by_name_and_loses_no_row(spark, awkward_dir, tmp_path):
     actions, source = read(spark, awkward_dir, ACTIONS), FolderSource(spark, tmp_path)
     reordered = actions.select(F.lit(0).alias("extra"), *actions.columns[::-1])
@@ -235,6 +256,19 @@ def test_topic_addresses():
     }
 
 
+def test_kafka_takes_every_setting_and_starts_at_the_committed_offsets():
+    topic = open_topic("kafka://a.invalid/ads?maxOffsetsPerTrigger=9&kafka.security.protocol=SSL")
+    settings = {"maxOffsetsPerTrigger": "9", "kafka.security.protocol": "SSL"}
+    assert settings.items() <= topic.consumer_options("latest").items()
+    assert topic.starting_offsets({0: 0, 1: None, 2: 7}) == '{"ads": {"0": 0, "1": -1, "2": 7}}'
+
+
+@pytest.mark.parametrize("address", ["/ads?group=g", "text:/ads?x=1", "partitioned:/ads?gruop=g"])
+def test_a_setting_that_a_topic_cannot_honour_is_an_error(address):
+    with pytest.raises(ValueError, match="has no setting"):
+        open_topic(address)
+
+
 def test_kafka_records_become_messages_with_distinct_ids(spark):
     records = spark.createDataFrame(
         [(0, 1, instant(T0), "北".encode()), (1, 1, instant(T0), None)],

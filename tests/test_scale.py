@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.folders import OwnFolder
 from footfall.operators.joins import lookup
 from footfall.plans.catalog import QUERIES
 from footfall.session import session_defaults
-from footfall.sinks.keyed import KeyedStore
-from footfall.streaming.gate import COUNTERS
-from footfall.streaming.runner import days_in
+from footfall.sinks.keyed import Commit, KeyedStore, covering
+from footfall.streaming.gate import COUNTERS, counters_at_risk
+from tests.support import rows
 
 # With these, a few thousand rows behave like tables that are too large to broadcast or to leave
 # in one partition.
@@ -33,6 +34,24 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def all_plans_of(spark, tiny_dir, plan_of, monkeypatch):
+    """The plans of every table that a query writes on its way, and of its result."""
+    stages = []
+
+    def recording(write):
+        return lambda *arguments: stages.append(arguments[-1]) or write(*arguments)
+
+    monkeypatch.setattr(OwnFolder, "save", recording(OwnFolder.save))
+    monkeypatch.setattr(Commit, "write", recording(Commit.write))
+
+    def explain(name: str) -> str:
+        stages.append(QUERIES[name](spark, tiny_dir))
+        return "".join(map(plan_of, stages))
+
+    return explain
+
+
 def test_cohort_bounds_and_columns_reach_the_scans(spark, tiny_dir, plan_of):
     plan = plan_of(QUERIES["category_top10"](spark, tiny_dir))
     assert "LessThanOrEqual(action_date,2019-12-28)" in plan
@@ -57,16 +76,24 @@ def test_top_k_cuts_each_task_before_the_shuffle(spark, tiny_dir, plan_of, name)
         "blacklist_threshold_sweep",
         "city_ratio_sql",
         "city_share_remark",
+        "click_rings",
         "extended_cohort_filter",
+        "frequent_page_paths",
         "page_flow_conversion",
         "product_recommendations",
         "products_ordered_together",
         "search_click_through",
     ],
 )
-def test_joins_are_on_keys_and_rows_stay_in_the_jvm(spark, tiny_dir, plan_of, name):
-    plan = plan_of(QUERIES[name](spark, tiny_dir))
-    assert not re.search("CartesianProduct|NestedLoopJoin|Python|InPandas", plan)
+def test_joins_are_on_keys_and_rows_stay_in_the_jvm(all_plans_of, name):
+    assert not re.search("CartesianProduct|NestedLoopJoin|Python|InPandas", all_plans_of(name))
+
+
+@pytest.mark.parametrize(
+    ("name", "scans"), [("ad_backfill", 2), ("serving_keys", 1), ("ad_click_rollup", 1)]
+)
+def test_the_archive_is_parsed_once(all_plans_of, name, scans):
+    assert len(re.findall("ReadSchema: .*raw_line", all_plans_of(name))) == scans
 
 
 def test_a_line_is_split_once_however_it_is_filtered(spark, tiny_dir, plan_of):
@@ -93,5 +120,25 @@ def test_a_micro_batch_reads_only_the_stored_days_it_touches(spark, tmp_path, pl
     )
     store = KeyedStore(spark, tmp_path, [COUNTERS])
     store.seed(COUNTERS, counters)
-    touched = store.snapshot().read(COUNTERS, days_in(counters.limit(1)))
+    touched = store.snapshot().read(COUNTERS, covering(counters.limit(1), "click_day"))
     assert "EqualTo(click_day,2019-12-20)" in plan_of(touched)
+
+
+def test_a_scan_filter_stays_short_and_complete_for_any_number_of_days(spark):
+    days = spark.range(20_000).selectExpr("date_add(DATE '0001-01-01', int(id * 99)) AS day")
+    scan = covering(days, "day")
+    assert len(str(scan)) < 5000 and days.where(scan).count() == 20_000
+
+
+def test_only_counters_near_the_threshold_are_looked_up(spark, tmp_path):
+    def counters(users: int, clicks: str) -> DataFrame:
+        keys = ("DATE '2019-12-20' AS click_day", "string(id) AS user_id", "'a' AS ad_id")
+        return spark.range(users).selectExpr(*keys, f"bigint({clicks}) AS click_count")
+
+    store = KeyedStore(spark, tmp_path, [COUNTERS])
+    for clicks in ("2", "2", "CASE id WHEN 7 THEN 95 WHEN 8 THEN 50 ELSE 1 END"):
+        with store.commit() as commit:
+            commit.write(COUNTERS, counters(5000, clicks))
+    with store.commit() as commit:
+        at_risk = counters_at_risk(commit, counters(1000, "1").drop("click_count"), 100)
+        assert rows(at_risk.select("user_id", "click_count")) == [("7", 99)]

@@ -8,7 +8,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from footfall.folders import Folder, materialize
+from footfall.folders import Folder, Passes, materialize
 from footfall.session import session_defaults
 from footfall.sinks import keyed
 from footfall.sinks.keyed import KeyedStore, KeyedTable, Position
@@ -20,8 +20,8 @@ from tests.support import JOB_FAILURE, frame, rows
 
 TALLY = KeyedTable(
     "tally",
-    "name string, total bigint, newest bigint, oldest bigint",
-    {"total": keyed.add, "newest": keyed.replace, "oldest": keyed.keep_first},
+    "name string, total bigint, newest bigint, least bigint",
+    {"total": keyed.add, "newest": keyed.replace, "least": F.min},
 )
 EVENTS = KeyedTable("events", "name string")
 REPORT = ResultTable("report", "task_id string, label string, amount bigint")
@@ -29,7 +29,7 @@ REPORT = ResultTable("report", "task_id string, label string, amount bigint")
 
 def put(store: KeyedStore, name: str, value: int, position: Position | None = None) -> None:
     change = store.spark.sql(
-        "SELECT :name AS name, :v AS total, :v AS newest, :v AS oldest", {"name": name, "v": value}
+        "SELECT :name AS name, :v AS total, :v AS newest, :v AS least", {"name": name, "v": value}
     )
     with store.commit(position) as commit:
         commit.write(TALLY, change)
@@ -45,7 +45,7 @@ def test_each_column_merges_by_its_rule(store):
     assert store.is_empty() and rows(store.read(TALLY)) == []
     for name, value in [("a", 5), ("b", 1), ("a", 2)]:
         put(store, name, value)
-    assert rows(store.read(TALLY)) == [("a", 7, 2, 5), ("b", 1, 1, 1)]
+    assert rows(store.read(TALLY)) == [("a", 7, 2, 2), ("b", 1, 1, 1)]
     assert rows(store.read(EVENTS)) == [("a",), ("a",), ("b",)]
 
 
@@ -73,7 +73,7 @@ def test_compaction_keeps_values_and_position_and_removes_only_its_own_commits(s
     for batch_id in range(1, 17):
         put(restarted, "a", batch_id, Position("query", batch_id))
         assert restarted.position() == Position("query", batch_id)
-    assert rows(store.read(TALLY)) == [("a", 236, 16, 100)]
+    assert rows(store.read(TALLY)) == [("a", 236, 16, 1)]
     assert store.read(EVENTS).count() == 17
     assert len(store.folder.names()) == 4
     assert [Path(path).name for path in store.superseded()] == ["0000000000-0000000000"]
@@ -199,15 +199,24 @@ def test_redis_gets_hash_fields_and_set_members(spark, tmp_path):
         def sadd(self, *arguments):
             self.commands.append(["sadd", *arguments])
 
+        def srem(self, *arguments):
+            self.commands.append(["srem", *arguments])
+
+        def sscan_iter(self, key, count):
+            return [b"7", "灯".encode(), b"7"]
+
         def execute(self):
             (tmp_path / uuid.uuid4().hex).write_text(json.dumps(self.commands))
 
     entries = frame(spark, STORE_SNAPSHOT, ENTRIES).coalesce(1)
-    RedisServingStore(RecordingClient, commands_per_request=2).put(entries)
+    pardoned = frame(spark, STORE_SNAPSHOT, [("blacklist", "8", None)]).coalesce(1)
+    redis = RedisServingStore(RecordingClient, commands_per_request=2)
+    redis.put(entries, pardoned)
     assert sorted(json.loads(path.read_text()) for path in tmp_path.iterdir()) == [
-        [["hset", "counts", "b", "2"]],
+        [["hset", "counts", "b", "2"], ["srem", "blacklist", "8"]],
         [["sadd", "blacklist", "7"], ["hset", "counts", "a", "1"]],
     ]
+    assert rows(redis.members(spark, "blacklist")) == [("7",), ("灯",)]
 
 
 def test_a_folder_serves_the_newest_value_of_each_entry(spark, tmp_path):
@@ -223,6 +232,14 @@ def test_scratch_tables_lie_under_the_checkpoint_folder(spark):
     assert files and all(shared.removeprefix("file:") in file for file in files)
 
 
+def test_a_loop_keeps_only_its_last_pass(spark):
+    passes = Passes("numbers")
+    first = passes.save(spark.range(3))
+    [old_file, *_] = first.inputFiles()
+    assert rows(passes.save(first.selectExpr("id + 1 AS id"))) == [(1,), (2,), (3,)]
+    assert not Folder(spark, old_file).exists()
+
+
 def test_a_listing_skips_hidden_entries_and_takes_any_names(spark, tmp_path):
     parent = tmp_path / "a, b {灯}"
     for name in ("x,y", "2", "_hidden", ".hidden"):

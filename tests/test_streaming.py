@@ -18,6 +18,7 @@ from footfall.plans.inputs import read
 from footfall.sinks.keyed import KeyedStore
 from footfall.sinks.logs import AppendLog
 from footfall.sinks.serving import FolderServingStore
+from footfall.sources.partitioned import RECORDS
 from footfall.sources.schemas import (
     ACTIONS,
     AD_LOG,
@@ -26,7 +27,7 @@ from footfall.sources.schemas import (
     STORE_SNAPSHOT,
 )
 from footfall.sources.tables import stream_parquet
-from footfall.sources.topics import ParquetTopic
+from footfall.sources.topics import ParquetTopic, open_topic
 from footfall.streaming import (
     bursts,
     categories,
@@ -39,6 +40,7 @@ from footfall.streaming import (
     staff_edits,
 )
 from footfall.streaming.runner import StreamRun
+from footfall.streaming.served_bans import ServedBans
 from tests import brute_force
 from tests.awkward_data import write_table
 from tests.support import DAY_MS, T0, assert_matches_sql, frame, instant, line, numbered, rows
@@ -131,6 +133,7 @@ def test_the_gate_and_all_its_outputs(spark, feed, pieces, awkward_dir):
         assert_matches_sql(result, statement, awkward_dir)
     exported = FolderServingStore(spark, feed.folder / "exported")
     store_migration.export_store(store, exported)
+    ServedBans(store, served).deliver()
     assert rows(served.read()) == rows(exported.read())
 
 
@@ -249,6 +252,76 @@ def test_a_backdated_pardon_takes_effect_without_a_restart(spark, feed):
     assert rows(store.read(outputs.VERDICTS)) == [("u", 4, 2)]
 
 
+def test_lifted_bans_match_a_batch_by_batch_replay(spark, data_dir):
+    messages, banned, edits = (
+        rows(read(spark, data_dir, table)) for table in (AD_LOG, BANNED_USERS, BLACKLIST_EDITS)
+    )
+    expected = brute_force.replay(messages, [user for (user,) in banned], edits, settle=True)
+    assert rows(gated_streams.ad_ban_lifting_job(spark, data_dir)) == expected.history()
+
+
+def test_direct_changes_to_the_served_set_count_and_a_replay_restores_no_ban(spark, feed):
+    store = outputs.open_ad_store(spark, feed.folder / "store")
+    served = FolderServingStore(spark, feed.folder / "served")
+
+    def run(second: int, *texts: str) -> None:
+        feed.send(numbered((second, text) for text in texts))
+        ad_stream.start(feed.topic, store, feed.run, BanRule(2), serving=served).awaitTermination()
+
+    def member(user: str):
+        return frame(spark, STORE_SNAPSHOT, [("blacklist", user, None)])
+
+    run(0, line("robot"), line("robot"), line("a_b", "c"))
+    assert rows(ServedBans(store, served).members()) == [("robot",)]
+    served.put(member("stranger"), removed=member("robot"))
+    feed.crash()
+    run(5, line("robot", "b"), line("stranger"), line("a", "b_c"))
+    assert rows(ServedBans(store, served).history()) == [("robot", False, 1), ("stranger", True, 0)]
+    counters = served.read().where("store_key LIKE 'user_click_ad%'").drop("store_key")
+    assert rows(counters) == [("a_b_c", "2"), ("robot_a", "2"), ("robot_b", "1")]
+
+
+@pytest.mark.parametrize("with_edits", [False, True])
+def test_disorder_stops_the_gate_only_where_it_could_change_a_ban(spark, feed, with_edits):
+    store = outputs.open_ad_store(spark, feed.folder / "store")
+    read_edits = (lambda: frame(spark, BLACKLIST_EDITS, [])) if with_edits else None
+
+    def run(*arrivals) -> None:
+        feed.send(numbered(arrivals))
+        ad_stream.start(
+            feed.topic, store, feed.run, BanRule(2), read_edits=read_edits
+        ).awaitTermination()
+
+    run((5, line()))
+    run((0, line("harmless")))
+    with pytest.raises(StreamingQueryException, match="out of arrival order"):
+        run((0, line()), (0, line()))
+
+
+def test_a_new_deployment_takes_over_its_group_and_no_other(spark, feed):
+    def append(*ids: int) -> None:
+        messages = frame(spark, AD_LOG, [(n, instant(T0), None) for n in ids])
+        topic = open_topic(f"partitioned:{feed.topic.path}")
+        topic.append(messages.selectExpr("*", "int(pmod(message_id, 3)) AS partition_id"))
+
+    def land(name: str, group: str, checkpoint: str, start_at=None) -> list[int]:
+        topic = open_topic(f"partitioned:{feed.topic.path}?group={group}", start_at)
+        landing = AppendLog(spark, feed.folder / name, RECORDS.schema)
+        run = StreamRun(str(feed.folder / checkpoint))
+        intake.land_for_group(topic, landing, run).awaitTermination()
+        return [message_id for (message_id,) in rows(landing.read().select("message_id"))]
+
+    append(3, 4, 6)
+    assert land("old", "ads", "checkpoint") == [3, 4, 6]
+    feed.crash()
+    assert land("old", "ads", "checkpoint") == [3, 4, 6]
+    assert land("idle", "late", "idle-checkpoint", "latest") == []
+    append(-3, 5, 7)
+    assert land("new", "ads", "new-checkpoint") == [-3, 5, 7]
+    assert land("later", "late", "later-checkpoint") == [-3, 5, 7]
+    assert land("audit", "audit", "audit-checkpoint") == [-3, 3, 4, 5, 6, 7]
+
+
 def test_landing_keeps_every_message_once(spark, feed, log, pieces):
     landing = ParquetTopic(str(feed.folder / "landing"))
     feed.play(pieces, lambda: intake.land_messages(feed.stream(), landing.path, feed.run))
@@ -257,8 +330,8 @@ def test_landing_keeps_every_message_once(spark, feed, log, pieces):
 
 def test_starting_at_the_latest_message_skips_only_the_first_backlog(spark, feed):
     topic, landing = ParquetTopic(feed.topic.path, "latest"), str(feed.folder / "landing")
-    for second in range(3):
-        feed.send(numbered([(second, line())], second))
+    for message_id, second in enumerate([9, 9, 0]):
+        feed.send(numbered([(second, line())], message_id))
         messages = topic.subscribe(spark, feed.run.checkpoint)
         intake.land_messages(messages, landing, feed.run).awaitTermination()
     assert rows(spark.read.parquet(landing).select("message_id")) == [(1,), (2,)]
@@ -309,11 +382,12 @@ def test_upserts_never_bring_back_an_older_value(spark, feed, pieces, awkward_di
 
 
 def test_the_change_feed_continues_its_running_counts(spark, feed, pieces, awkward_dir):
-    store = KeyedStore(spark, feed.folder / "store", [outputs.CITY_COUNTS])
+    store = KeyedStore(spark, feed.folder / "store", counts.CHANGE_FEED_TABLES)
     changes = AppendLog(spark, feed.folder / "changes", counts.CHANGE_FEED_SCHEMA)
     feed.play(pieces, lambda: counts.start_change_feed(feed.stream(), store, changes, feed.run))
-    updates = counts.updates_per_batch(changes.read())
-    assert_matches_sql(updates, open_streams.STREAM_RUNNING_COUNTS_SQL, awkward_dir)
+    for _ in range(2):
+        counts.close_change_feed(store, changes)
+    assert_matches_sql(changes.read(), open_streams.STREAM_RUNNING_COUNTS_SQL, awkward_dir)
 
 
 def test_late_clicks_restate_their_own_day(spark, feed, pieces, awkward_dir):
@@ -330,27 +404,25 @@ def test_the_trend_takes_clicks_in_any_order(spark, feed, pieces, awkward_dir):
 
 
 @pytest.mark.parametrize("query", ["trend", "dedup"])
-def test_a_lateness_bound_frees_state_and_ignores_older_clicks(spark, feed, query):
+def test_a_click_from_the_far_future_drops_nothing(spark, feed, query):
     store = KeyedStore(spark, feed.folder / "store", [counts.TREND])
     cleaned = AppendLog(spark, feed.folder / "cleaned", intake.DISTINCT_CLICKS_SCHEMA)
     start, target = {
         "trend": (counts.start_trend, store),
         "dedup": (intake.drop_resent_clicks, cleaned),
     }[query]
-    for texts in ([line(ad="old"), line(ad="new", at=T0 + 2 * DAY_MS)], [line(ad="too-late")]):
+    for texts in ([line(ad="old"), line(ad="future", at=10**13 - 1)], [line(ad="next")]):
         feed.send(numbered((0, text) for text in texts))
-        running = start(feed.stream(), target, feed.run, lateness="1 day")
-        running.awaitTermination()
+        start(feed.stream(), target, feed.run).awaitTermination()
     result = store.read(counts.TREND) if query == "trend" else cleaned.read()
-    assert rows(result.select("ad_id").distinct()) == [("new",), ("old",)]
-    assert running.lastProgress.stateOperators[0].numRowsTotal == result.count() / 2
+    assert rows(result.select("ad_id").distinct()) == [("future",), ("next",), ("old",)]
 
 
 def test_late_clicks_join_bursts(spark, feed, log, awkward_dir):
-    store = KeyedStore(spark, feed.folder / "store", [bursts.CELLS])
-    interleaved = [log[::2], log[1::2]]
-    feed.play(interleaved, lambda: bursts.start_click_cells(feed.stream(), store, feed.run))
-    found = bursts.find_bursts(store.read(bursts.CELLS))
+    store = KeyedStore(spark, feed.folder / "store", [bursts.RUNS])
+    interleaved = [log[2::3], log[::3], log[1::3]]
+    feed.play(interleaved, lambda: bursts.start_click_runs(feed.stream(), store, feed.run))
+    found = bursts.find_bursts(store.read(bursts.RUNS))
     assert_matches_sql(found, open_streams.STREAM_CLICK_BURSTS_SQL, awkward_dir)
 
 
