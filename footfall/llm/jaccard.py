@@ -8,6 +8,7 @@ similarity search for unstructured text", 2016).
 
 import math
 from collections import defaultdict
+from collections.abc import Callable
 from fractions import Fraction
 from itertools import combinations
 
@@ -51,7 +52,13 @@ def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> Dat
     Repeated rows are copies of each other. A null `doc_id` links like any other, but never names a
     component. Other columns are ignored, and an empty table gives an empty result.
     """
-    rows = store(_join(docs, width, threshold), "joined")
+    rows = _join(docs, width, threshold, linking.link_blocks).selectExpr(
+        "doc_id",
+        "component",
+        "size AS n_shingles",
+        "ifnull(copies - 1, 0) + ifnull(links, 0) AS n_links",
+    )
+    rows = store(rows, "joined")
     names = rows.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = lookup(rows, names, "component")
     return named.select("doc_id", "n_shingles", "component_id", "n_links")
@@ -64,29 +71,26 @@ def drop_near_copies(docs: DataFrame, width: int = 5, threshold: float = 0.8) ->
     row stays only once.
     """
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_key"))["row_key"].alias("row_key")
-    winners = _join(docs, width, threshold).groupBy("component").agg(first).select("row_key")
+    rows = _join(docs, width, threshold, linking.connect_blocks)
+    winners = rows.groupBy("component").agg(first).select("row_key")
     keyed = docs.select(row_key().alias("row_key"), F.struct("*").alias("row"))
     kept = keyed.join(store(winners, "winners"), "row_key", "left_semi")
     repeat = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
     return kept.withColumn("repeat", repeat).where("repeat = 1").select("row.*")
 
 
-def _join(docs: DataFrame, width: int, threshold: float) -> DataFrame:
-    """Every row's `doc_id`, `row_key`, `n_shingles`, `n_links` and unnamed `component`."""
+def _join(
+    docs: DataFrame, width: int, threshold: float, link: Callable[[DataFrame, Fraction], DataFrame]
+) -> DataFrame:
+    """Every row's keys, its set's `size`, `copies` and `component`, and what else `link` found."""
     fraction = linking.exact_threshold(threshold)
     signed = store(_sign(docs, width, fraction), "signatures")
     copies = signed.where("size > 0").groupBy("set_id").agg(F.count("*").alias("copies"))
     sets = signed.where("signatures IS NOT NULL").dropDuplicates(["set_id"])
     blocks = linking.form_blocks(sets).join(sets.select("set_id", "shingles"), "set_id")
-    linked = linking.link_blocks(blocks.join(copies, "set_id"), fraction)
+    linked = link(blocks.join(copies, "set_id"), fraction)
     rows = lookup(signed, copies.join(linked, "set_id", "left"), "set_id", "left")
-    return rows.selectExpr(
-        "doc_id",
-        "row_key",
-        "size AS n_shingles",
-        "ifnull(copies - 1, 0) + ifnull(links, 0) AS n_links",
-        "IF(size = 0, row_key, ifnull(component, set_id)) AS component",
-    )
+    return rows.withColumn("component", F.expr("IF(size = 0, row_key, ifnull(component, set_id))"))
 
 
 def _sign(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:

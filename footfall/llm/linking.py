@@ -22,6 +22,7 @@ from footfall.operators.joins import lookup
 BLOCK_SETS = 256
 _BLOCK_SHINGLES = 2**17
 _COLUMNS_AT_ONCE = 2**13
+_EDGE_COLUMNS = ["block", "source", "target", "links"]
 
 
 def exact_threshold(threshold: float) -> Fraction:
@@ -37,7 +38,7 @@ def form_blocks(sets: DataFrame) -> DataFrame:
     `sets` has one row per `set_id`, with its `size` and `signatures`. A set's home is its most
     crowded signature, and each home is split into as many blocks as its load needs.
     """
-    postings = sets.select("set_id", "size", F.explode("signatures").alias("signature"))
+    postings = _postings(sets).select("set_id", "size", "signature")
     crowds = postings.groupBy("signature").agg(F.count("*").alias("crowd")).where("crowd > 1")
     colliding = (
         lookup(postings, crowds, "signature")
@@ -58,29 +59,72 @@ def link_blocks(blocks: DataFrame, threshold: Fraction) -> DataFrame:
     """Each linked `set_id` with its `component` and `links`: the copies of the sets it links to.
 
     `blocks` is the result of `form_blocks` with two more columns: `shingles`, a set's distinct
-    64-bit hashes as bytes, and its number of `copies`.
+    64-bit hashes as bytes, and its number of `copies`. To count every link, all blocks that share a
+    signature must meet; `connect_blocks` does less.
     """
     blocks = store(blocks, "blocks")
-    index = blocks.select(F.explode("signatures").alias("signature"), "block").distinct()
-    tiles = lookup(index, index.toDF("signature", "other"), "signature")
-    tiles = tiles.where("block <= other").select("block", "other").distinct()
-    members = blocks.groupBy("block").agg(F.collect_list(F.struct("set_id", "copies", "shingles")))
+    index = _postings(blocks).select("signature", "block").distinct()
+    edges = _verified(_tiles(index, index), blocks, threshold)
+    links = edges.groupBy(F.col("source").alias("set_id")).agg(F.sum("links").alias("links"))
+    return links.join(_components(edges), "set_id")
+
+
+def connect_blocks(blocks: DataFrame, threshold: Fraction) -> DataFrame:
+    """The `set_id` and `component` of `link_blocks`, in linear time for a crowd that is all alike.
+
+    Each block first meets itself and the first block of each of its signatures. Sets that were led
+    to the same root are connected already, so only blocks with a stray set meet the others.
+    """
+    blocks = store(blocks, "blocks")
+    index = _postings(blocks).select("signature", "block").distinct()
+    firsts = index.groupBy("signature").agg(F.min("block").alias("block"))
+    opening = _tiles(index, firsts).union(blocks.select("block", "block")).distinct()
+    opening = store(opening, "tiles")
+    edges = _verified(opening, blocks, threshold)
+
+    roots = edges.groupBy(F.col("source").alias("set_id")).agg(F.min_by("target", "block"))
+    rooted = _postings(blocks.join(roots.toDF("set_id", "root"), "set_id", "left"))
+    rooted = rooted.withColumn("root", F.coalesce("root", "set_id"))
+    followings = rooted.groupBy("signature", "root").count().groupBy("signature")
+    usual = followings.agg(F.max(F.struct("count", "root"))["root"].alias("usual"))
+    strays = lookup(rooted, usual, "signature").where("root != usual")
+    rest = _tiles(strays.select("signature", "block").distinct(), index)
+    rest = rest.join(opening, ["block", "other"], "left_anti")
+    return _components(edges.union(_verified(rest, blocks, threshold)))
+
+
+def _postings(sets: DataFrame) -> DataFrame:
+    return sets.withColumn("signature", F.explode("signatures"))
+
+
+def _tiles(one: DataFrame, another: DataFrame) -> DataFrame:
+    """The pairs of a `block` and an `other`, not smaller one that meet in the two indexes."""
+    met = lookup(one, another.toDF("signature", "other"), "signature")
+    ordered = met.select(F.least("block", "other"), F.greatest("block", "other"))
+    return ordered.toDF("block", "other").distinct()
+
+
+def _verified(tiles: DataFrame, blocks: DataFrame, threshold: Fraction) -> DataFrame:
+    """For each tile, an edge from every linked set to the first set that it is connected to."""
+    member = F.struct("set_id", "copies", "shingles")
+    members = blocks.groupBy("block").agg(F.sort_array(F.collect_list(member)))
     tiles = lookup(tiles, members.toDF("block", "left"), "block")
     tiles = lookup(tiles, members.toDF("other", "right"), "other")
-    tiles = tiles.select("left", F.when(F.expr("block != other"), F.col("right")).alias("right"))
+    tiles = tiles.select("block", "left", F.expr("IF(block != other, right, NULL) AS right"))
     expose_library(blocks.sparkSession)
-    verify = partial(_verify, threshold=threshold)
-    edges = store(tiles.mapInArrow(verify, "source long, target long, links long"), "links")
-    components = connected_components(edges.where("source != target").select("source", "target"))
-    links = edges.groupBy(F.col("source").alias("set_id")).agg(F.sum("links").alias("links"))
-    return links.join(components.withColumnRenamed("node", "set_id"), "set_id")
+    schema = ", ".join(f"{name} long" for name in _EDGE_COLUMNS)
+    return store(tiles.mapInArrow(partial(_verify, threshold=threshold), schema), "links")
+
+
+def _components(edges: DataFrame) -> DataFrame:
+    forest = edges.where("source != target").select("source", "target")
+    return connected_components(forest).withColumnRenamed("node", "set_id")
 
 
 def _verify(batches: Iterable[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:
-    """Reduce each pair of blocks to a forest that connects what its links connect."""
     for batch in batches:
-        found = [np.empty((3, 0), np.int64)]
-        for left, right in zip(batch["left"], batch["right"], strict=True):
+        found = [np.empty((len(_EDGE_COLUMNS), 0), np.int64)]
+        for block, left, right in zip(*batch.columns, strict=True):
             members = left.as_py() + (right.as_py() or [])
             if len(members) == 1:
                 continue
@@ -90,9 +134,10 @@ def _verify(batches: Iterable[pa.RecordBatch], threshold: Fraction) -> Iterator[
                 linked[: len(left), : len(left)] = linked[len(left) :, len(left) :] = False
             if linked.any():
                 ids, copies = np.array([(m["set_id"], m["copies"]) for m in members]).T
-                links = linked @ copies
-                found.append(np.array([ids, _smallest_reachable(linked, ids), links])[:, links > 0])
-        yield pa.record_batch(list(np.concatenate(found, axis=1)), ["source", "target", "links"])
+                links, roots = linked @ copies, ids[_first_reachable(linked)]
+                edges = np.array([np.full_like(ids, block.as_py()), ids, roots, links])
+                found.append(edges[:, links > 0])
+        yield pa.record_batch(list(np.concatenate(found, axis=1)), _EDGE_COLUMNS)
 
 
 def _similar(sets: list[np.ndarray], threshold: Fraction) -> np.ndarray:
@@ -117,7 +162,8 @@ def _similar(sets: list[np.ndarray], threshold: Fraction) -> np.ndarray:
     return linked
 
 
-def _smallest_reachable(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    while ((lower := np.where(linked, ids, ids[:, None]).min(axis=1)) < ids).any():
-        ids = lower
-    return ids
+def _first_reachable(linked: np.ndarray) -> np.ndarray:
+    places = np.arange(len(linked), dtype=np.int32)
+    while ((lower := np.where(linked, places, places[:, None]).min(axis=1)) < places).any():
+        places = lower[lower]
+    return places

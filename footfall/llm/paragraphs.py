@@ -112,7 +112,7 @@ def _later_paragraphs(paragraphs: DataFrame, texts: DataFrame, repeats: Repeats)
         partial(_with_shingles, width=repeats.width),
         "set_id long, copies long, block long, signatures array<long>, shingles binary",
     )
-    linked = linking.link_blocks(sets, linking.exact_threshold(repeats.threshold))
+    linked = linking.connect_blocks(sets, linking.exact_threshold(repeats.threshold))
 
     clustered = firsts.join(linked, "set_id", "left").selectExpr(
         "set_id", "first", "ifnull(component, set_id) AS component"

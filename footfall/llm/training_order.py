@@ -13,6 +13,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -129,7 +130,7 @@ def write_shards(
             place = partial(_place, begins=begins, layout=layout, shards=shards)
             shard = F.expr(f"int(slot div {sequences_per_shard} - {first})")
             pieces = map_portions(runs, place, _PIECES, "ids").repartitionById(len(shards), shard)
-            write = partial(_write_shard, uri=draft.uri, layout=layout)
+            write = partial(_write_shard, uri=quote(draft.uri, safe="/:@"), layout=layout)
             pieces.mapInArrow(write, _INDEX).write.mode("append").parquet(index)
         draft.write_note(_MANIFEST, json.dumps(asdict(layout)))
     return spark.read.schema(_INDEX).parquet((target / "index").path)

@@ -29,8 +29,25 @@ def test_the_join_equals_all_pairs(spark, monkeypatch, width, threshold):
     monkeypatch.setattr(jaccard, "SHARD_BYTES", 90_000)
     monkeypatch.setattr(linking, "BLOCK_SETS", 32)
     texts = crowded_texts()
-    found = jaccard.jaccard_join(corpus(spark, texts), width, float(threshold))
-    assert rows(found) == brute_force.jaccard_join(texts, width, threshold)
+    docs, expected = corpus(spark, texts), brute_force.jaccard_join(texts, width, threshold)
+    assert rows(jaccard.jaccard_join(docs, width, float(threshold))) == expected
+    kept = jaccard.drop_near_copies(docs, width, float(threshold)).select("doc_id")
+    assert rows(kept) == sorted({(component,) for _, _, component, _ in expected})
+
+
+def test_a_crowd_of_near_copies_is_connected_without_pairing_all_its_blocks(spark, monkeypatch):
+    verified, counts = linking._verified, []
+
+    def counting(tiles, blocks, threshold):
+        counts.append((tiles.count(), blocks.select("block").distinct().count()))
+        return verified(tiles, blocks, threshold)
+
+    monkeypatch.setattr(linking, "_verified", counting)
+    monkeypatch.setattr(linking, "BLOCK_SETS", 16)
+    rng, original = random.Random(0), text_of(1, 200)
+    crowd = corpus(spark, [edited(rng, original, 1) for _ in range(2000)])
+    assert jaccard.drop_near_copies(crowd).count() == 1
+    assert sum(tiles for tiles, _ in counts) <= 8 * counts[0][1]
 
 
 @pytest.mark.parametrize("threshold", ["0.3", "0.8", "0.9", "1"])

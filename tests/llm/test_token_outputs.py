@@ -101,7 +101,7 @@ def test_keys_give_unrelated_orders_without_a_table():
 def test_shards_read_back_as_the_corpus_and_resume_anywhere(spark, vocabulary, tmp_path):
     records = [(None, "no id"), *enumerate(TEXTS), (len(TEXTS) - 1, TEXTS[-1])]
     shape = {"sequence_length": 64, "sequences_per_shard": 100}
-    folder, twin = str(tmp_path / "one"), tmp_path / "two"
+    folder, twin = str(tmp_path / "one"), tmp_path / "an other" / "two"
     index = rows(training_order.write_shards(table(spark, records), vocabulary, folder, **shape))
     sequences = list(training_order.read_sequences(folder))
 
