@@ -97,7 +97,8 @@ def counters_at_risk(commit: Commit, clicks: DataFrame, threshold: int) -> DataF
     """The stored value of every counter that these clicks may bring to the threshold.
 
     A first look reads only busy changes and takes every other to be as large as it can be. Only
-    the few counters that could then reach the threshold are looked up in full.
+    the few counters that could then reach the threshold are looked up in full. One that is known
+    to have reached it already, as those of banned robots have, may come back somewhat too low.
     """
     tables, days = commit.before, covering(clicks, "click_day")
     added = bans.count_clicks(clicks, COUNTER_KEY).withColumnRenamed("click_count", "added")
@@ -106,8 +107,11 @@ def counters_at_risk(commit: Commit, clicks: DataFrame, threshold: int) -> DataF
     unseen = (_BUSY - 1) * (tables.depth(COUNTERS) + tables.depth(INHERITED_COUNTERS))
     at_most = F.col("added") + F.zeroifnull("click_count") + unseen
     at_risk = added.join(busy, COUNTER_KEY, "left").where(at_most >= threshold)
-    at_risk = commit.scratch(at_risk.select(COUNTER_KEY))
-    return _stored_counters(tables, at_risk, days, covering(at_risk, "user_id"))
+    at_risk = commit.scratch(at_risk.drop("added").fillna(0, "click_count"))
+    reached = F.col("click_count") >= threshold
+    unsure = at_risk.where(~reached).select(COUNTER_KEY)
+    exact = _stored_counters(tables, unsure, days, covering(unsure, "user_id"))
+    return exact.unionByName(at_risk.where(reached))
 
 
 def with_permanent_bans(
