@@ -84,19 +84,13 @@ def over_threshold(counters: DataFrame, rule: BanRule = DEFAULT_RULE) -> DataFra
     return counters.where(F.col("click_count") >= rule.threshold)
 
 
-def find_suspects(
-    clicks: DataFrame, threshold: int, counters: DataFrame | None = None
-) -> DataFrame:
+def find_suspects(clicks: DataFrame, threshold: int) -> DataFrame:
     """The days and users that reach the threshold over all ads together.
 
     Nobody else can reach it on one ad, and this count is far cheaper than one per ad and batch.
     Write the result before joining it, so that Spark knows how small it is.
     """
-    counts = clicks.select(*USER_DAY, F.lit(1).alias("click_count"))
-    if counters is not None:
-        counts = counts.union(counters.select(counts.columns))
-    totals = counts.groupBy(USER_DAY).agg(F.sum("click_count").alias("click_count"))
-    return totals.where(F.col("click_count") >= threshold).select(USER_DAY)
+    return count_clicks(clicks, USER_DAY).where(F.col("click_count") >= threshold).select(USER_DAY)
 
 
 def _suspect_counts(

@@ -51,11 +51,9 @@ def daily_funnel(actions: DataFrame) -> DataFrame:
         F.max(F.when(kind == PAY, at)).alias("last_payment"),
     )
     orders = timed.where(is_order()).select("session_id", "at").distinct()
-    stages = (
-        lookup(orders, sessions, "session_id", "right")
-        .groupBy(sessions.columns)
-        .agg(F.min(F.when(at >= F.col("first_click"), at)).alias("first_order"))
-    )
+    after_click = lookup(orders, sessions, "session_id").where(at >= F.col("first_click"))
+    first_orders = after_click.groupBy("session_id").agg(F.min("at").alias("first_order"))
+    stages = sessions.join(first_orders, "session_id", "left")
     return stages.groupBy("start_day").agg(
         F.count("*").alias("session_count"),
         F.count("first_click").alias("clicked_sessions"),

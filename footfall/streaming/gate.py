@@ -65,7 +65,7 @@ class GatedBatch:
 
 
 Output = Callable[[GatedBatch, Commit], None]
-# Given a micro-batch's clicks and their stored counters, records new bans and adds `admitted`.
+# Given a micro-batch's clicks and its `counters_at_risk`, records new bans and adds `admitted`.
 Screen = Callable[[DataFrame, DataFrame | None, Commit, BanRule], DataFrame]
 
 
@@ -111,16 +111,22 @@ def counters_at_risk(commit: Commit, clicks: DataFrame, threshold: int) -> DataF
     reached = F.col("click_count") >= threshold
     unsure = at_risk.where(~reached).select(COUNTER_KEY)
     exact = _stored_counters(tables, unsure, days, covering(unsure, "user_id"))
-    return exact.unionByName(at_risk.where(reached))
+    best = at_risk.unionByName(exact).groupBy(COUNTER_KEY)
+    return best.agg(F.max("click_count").alias("click_count"))
 
 
 def with_permanent_bans(
     clicks: DataFrame, counters: DataFrame | None, commit: Commit, rule: BanRule
 ) -> DataFrame:
     """The standard screen: offenders join the blacklist and never leave it."""
-    suspects = bans.find_suspects(clicks, rule.threshold, counters)
-    suspects = commit.scratch(bans.drop_users(suspects, commit.before.read(BLACKLIST)))
-    commit.write(BLACKLIST, bans.new_bans(clicks, suspects, rule.threshold, counters))
+    banned = commit.before.read(BLACKLIST)
+    if counters is None:
+        suspects = bans.find_suspects(clicks, rule.threshold)
+        suspects = commit.scratch(bans.drop_users(suspects, banned))
+    else:
+        suspects = counters = commit.scratch(bans.drop_users(counters, banned))
+    if counters is None or not suspects.isEmpty():
+        commit.write(BLACKLIST, bans.new_bans(clicks, suspects, rule.threshold, counters))
     screened = bans.screen(clicks, commit.after.read(BLACKLIST))
     banned_by_then = F.unix_seconds("ban_batch") <= F.lit(commit.marks.get(CLOCK))
     return refuse_disorder(screened, F.col("admitted") & banned_by_then, commit, rule)

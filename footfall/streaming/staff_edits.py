@@ -84,7 +84,7 @@ def with_staff_edits(
 
         timed = clicks.withColumns({"batch": batch, "hour": F.floor(batch / HOUR)})
         placed = _place_in_spells(timed, commit.scratch(_timeline(timed, _spells(events))))
-        suspects = find_suspects(clicks, rule.threshold, counters)
+        suspects = find_suspects(clicks, rule.threshold) if counters is None else counters
         at_risk = lookup(placed.where("NOT banned"), suspects, USER_DAY, "left_semi")
         trips = commit.scratch(_find_trips(at_risk, counters, rule.threshold))
         _record_changes(events.unionByName(trips, allowMissingColumns=True), commit, rule)
