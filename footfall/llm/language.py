@@ -6,7 +6,7 @@ from excerpts of many lengths, so that its confidence can be calibrated for shor
 
 import math
 from dataclasses import dataclass, replace
-from itertools import pairwise, product
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +20,10 @@ from footfall.operators.ranking import top_k
 
 UNDETERMINED = "und"
 
-_GRAM_BYTES = (2, 3, 5)
+# Subwords are runs of two, three and five bytes.
+_GRAM_MASKS = BYTE_MASKS[[2, 3, 5], None]
 _BUCKET_BITS = 17
-_GRAMS_AT_ONCE = 2**15
+_STRETCH_BYTES = 2**13
 _EXCERPT_CHARS = (12, 30, 80, 200)
 _MAX_LANGUAGES = 1000
 _EMBEDDING_RATE, _OUTPUT_RATE = 12.0, 0.02
@@ -68,13 +69,13 @@ def train(
     targets = np.array([languages.index(row.lang) for row in rows], np.int64)
     aside = np.array([row.draw % 5 == 0 for row in rows], bool)
     aside &= np.isin(targets, targets[~aside])
-    grams, bounds = _grams([row.excerpt.encode() for row in rows])
+    texts, sizes = _normalized([row.excerpt.encode() for row in rows])
 
     random = np.random.default_rng(0)
     embeddings = np.zeros((2**_BUCKET_BITS, dimensions), np.float32)
     output = random.normal(0, dimensions**-0.5, (dimensions, len(languages))).astype(np.float32)
-    learned = np.flatnonzero(~aside & (np.diff(bounds) > 0))
-    bags = {i: np.unique(grams[:, bounds[i] : bounds[i + 1]], return_counts=True) for i in learned}
+    learned = np.flatnonzero(~aside & (sizes > 0))
+    bags = {i: np.unique(_grams(texts[i]), return_counts=True) for i in learned}
     order = np.concatenate([random.permutation(learned) for _ in range(epochs)])
     for step, example in enumerate(order):
         buckets, counts = bags[example]
@@ -89,8 +90,8 @@ def train(
     model = LanguageModel(languages, embeddings, output)
     if not aside.any():
         return model
-    logits = _average(embeddings @ output, grams, bounds)
-    return _calibrate(model, logits[aside], np.diff(bounds)[aside], targets[aside], precision)
+    logits = _averages(embeddings @ output, [texts[i] for i in np.flatnonzero(aside)])
+    return _calibrate(model, logits, sizes[aside], targets[aside], precision)
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -107,10 +108,9 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         unit = np.eye(len(model.languages), dtype=np.float32)
         narrow = replace(model, embeddings=model.embeddings @ model.output, output=unit)
 
-    def predict(texts: list[bytes]) -> pa.StructArray:
-        grams, bounds = _grams(texts)
-        logits = _average(narrow.embeddings, grams, bounds) @ narrow.output
-        chances = narrow.chances(logits, np.diff(bounds))
+    def predict(encoded: list[bytes]) -> pa.StructArray:
+        texts, sizes = _normalized(encoded)
+        chances = narrow.chances(_averages(narrow.embeddings, texts) @ narrow.output, sizes)
         best = pa.array(narrow.languages).take(chances.argmax(axis=1))
         return pa.StructArray.from_arrays([best, chances.max(axis=1).round(6)], ["lang", "score"])
 
@@ -154,34 +154,33 @@ def _excerpts(labelled: DataFrame, per_language: int) -> list[Row]:
     return sorted(chosen.select("lang", "draw", "excerpt").collect())
 
 
-def _grams(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of the subwords from each byte on, a row per length, and each text's bounds.
-
-    Texts are put in lower case, and whatever lies between two words becomes one space.
-    """
+def _normalized(encoded: list[bytes]) -> tuple[list[np.ndarray], np.ndarray]:
+    """Each text's bytes in lower case, with one space for all between two words; their sizes."""
     texts = Texts(encoded)
     data, kinds = texts.folded
     letters = kinds >= LETTER
     keep = letters.copy()
     keep[1:] |= letters[:-1]
-    spaced = np.maximum(data * letters, ord(" "))[keep]
-    bounds = arrays.bounds_of(texts.count(keep))
-    ahead = eight_bytes(np.concatenate([spaced, np.zeros(8, np.uint8)]))[:-1].copy()
-    for left in range(1, max(_GRAM_BYTES)):
-        # No subword reaches into the next text.
-        ahead[bounds[1:][np.diff(bounds) >= left] - left] &= BYTE_MASKS[left]
-    return arrays.slots(ahead & BYTE_MASKS[_GRAM_BYTES, None], _BUCKET_BITS), bounds
-
-
-def _average(table: np.ndarray, grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The mean of the table's rows over each text's subwords."""
-    totals = np.zeros((len(bounds) - 1, table.shape[1]))
-    ones = np.ones(_GRAMS_AT_ONCE, np.float32)
-    for total, (first, end) in zip(totals, pairwise(bounds.tolist()), strict=True):
-        for start in range(first, end, _GRAMS_AT_ONCE):
-            for buckets in grams[:, start : min(start + _GRAMS_AT_ONCE, end)]:
-                total += ones[: len(buckets)] @ table.take(buckets, axis=0)
-    return totals / np.maximum(len(grams) * np.diff(bounds), 1)[:, None]
+    sizes = texts.count(keep)
+    return np.split(np.maximum(data * letters, ord(" "))[keep], np.cumsum(sizes))[:-1], sizes
+
+
+def _grams(text: np.ndarray, start: int = 0) -> np.ndarray:
+    """The buckets of the subwords that begin in one stretch of a text."""
+    padded = np.append(text[start : start + _STRETCH_BYTES + 8], np.zeros(7, np.uint8))
+    ahead = eight_bytes(padded)[:_STRETCH_BYTES].copy()
+    return arrays.slots(ahead & _GRAM_MASKS, _BUCKET_BITS).ravel()
+
+
+def _averages(table: np.ndarray, texts: list[np.ndarray]) -> np.ndarray:
+    """The mean of the table's rows over all subwords of each text."""
+    means = np.zeros((len(texts), table.shape[1]))
+    ones = np.ones(len(_GRAM_MASKS) * _STRETCH_BYTES, np.float32)
+    for mean, text in zip(means, texts, strict=True):
+        for start in range(0, len(text), _STRETCH_BYTES):
+            vectors = table.take(_grams(text, start), axis=0)
+            mean += ones[: len(vectors)] @ vectors / (len(_GRAM_MASKS) * len(text))
+    return means
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:

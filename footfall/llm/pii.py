@@ -303,7 +303,7 @@ def fit(docs: DataFrame) -> SpanClassifier:
     """Learn from the votes on every candidate in `docs`. Without any, the prior trust decides.
 
     Only the count of each distinct pattern of rule, votes and traits leaves the cluster, which is
-    at most `len(RULES) * 2**13` rows.
+    at most `len(RULES) * 2**12` rows.
     """
     candidates = docs.select(F.inline(_candidates(whole_text())))
     rows = sorted(candidates.groupBy("rule", "base", "votes", "traits").count().collect())

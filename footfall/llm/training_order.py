@@ -34,6 +34,7 @@ from footfall.llm.frames import (
 )
 
 _FEISTEL_STEPS = 8
+_MOST_PARTITIONS = 2**17
 _MANIFEST = "manifest.json"
 _PIECES = "slot long, sequence_id long, offset long, doc_id long, ids binary"
 _INDEX = (
@@ -104,7 +105,7 @@ def write_shards(
     is padded, with the end id. The index has a row per sequence: its `slot` in training order,
     `sequence_id` in the stream, `shard`, `byte_offset`, unpadded `n_tokens`, the `crc32` of its
     bytes, and its `doc_ids`. The same documents and `key` give the same bytes on any cluster.
-    Shards are written in `waves`, so that only that share of the ids is in a shuffle at once. The
+    Shards are written in at least so many `waves`, to keep only part of the ids in a shuffle. The
     folder appears whole or not at all; PyArrow must be able to reach it from every executor.
 
     A null or empty text is just the end id. Every row is written, also a repeated one. Other
@@ -124,7 +125,7 @@ def write_shards(
     with Folder(spark, parent).publish(name) as draft, lean_writes(spark):
         index = (draft / "index").path
         spark.createDataFrame([], _INDEX).limit(0).write.parquet(index)
-        per_wave = max(-(-layout.shards // waves), 1)
+        per_wave = min(max(-(-layout.shards // waves), 1), _MOST_PARTITIONS)
         for first in range(0, layout.shards, per_wave):
             shards = range(first, min(first + per_wave, layout.shards))
             place = partial(_place, begins=begins, layout=layout, shards=shards)

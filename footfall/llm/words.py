@@ -46,7 +46,7 @@ class Texts:
         self.starts = arrays.bounds_of(np.array([len(text) + 1 for text in texts])) + 1
 
     def count(self, marked: np.ndarray) -> np.ndarray:
-        """How many of each text's bytes are marked. The line feeds between them must not be."""
+        """How many of each text's bytes are marked. The line feed after it counts too."""
         ends = pairwise(self.starts.tolist())
         return np.array([np.count_nonzero(marked[start:end]) for start, end in ends], np.int64)
 
