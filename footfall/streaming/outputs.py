@@ -43,11 +43,12 @@ EVIDENCE = KeyedTable(
     "evidence",
     "click_day date, user_id string, ad_id string, click_count bigint, batch_count bigint,"
     " peak_batch_clicks bigint, last_batch timestamp, last_batch_clicks bigint",
-    dict.fromkeys(
-        ["click_count", "batch_count", "peak_batch_clicks", "last_batch", "last_batch_clicks"],
-        keyed.replace,
-    ),
-    order=["click_day", "user_id"],
+    {
+        **dict.fromkeys(["click_count", "batch_count"], keyed.add),
+        "peak_batch_clicks": F.max,
+        **dict.fromkeys(["last_batch", "last_batch_clicks"], keyed.replace),
+    },
+    order=["last_batch"],
 )
 LEDGER = KeyedTable(
     "ledger",
@@ -104,33 +105,22 @@ def upsert_counts_and_leaderboards(batch: GatedBatch, commit: Commit, k: int = 3
 
 
 def upsert_evidence(batch: GatedBatch, commit: Commit) -> None:
-    """Upsert each touched counter's clicks, number of batches and busiest batch.
+    """Add to each touched counter's clicks and number of batches, and keep its busiest batch.
 
-    A stored row re-enters as its last batch, because this micro-batch may continue that batch.
+    Only counters whose last batch this micro-batch may continue are read.
     """
-    touched = batch.admitted.select(COUNTER_KEY)
-    scan = covering(touched, "click_day", "user_id") if commit.before.has(EVIDENCE) else None
-    stored = commit.before.read(EVIDENCE, scan, touched).selectExpr(
-        *COUNTER_KEY,
-        "last_batch AS batch_start",
-        "last_batch_clicks AS clicks",
-        "click_count - last_batch_clicks AS earlier_clicks",
-        "batch_count - 1 AS earlier_batches",
-        "peak_batch_clicks AS earlier_peak",
-    )
-    figures = ["clicks", "earlier_clicks", "earlier_batches", "earlier_peak"]
-    batches = (
-        batch.admitted.selectExpr(*COUNTER_KEY, "batch_start", "1L AS clicks")
-        .unionByName(stored, allowMissingColumns=True)
-        .groupBy(*COUNTER_KEY, "batch_start")
-        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in figures))
-    )
+    key = [*COUNTER_KEY, "batch_start"]
+    oldest = batch.clicks.agg(F.min(F.unix_seconds("batch_start"))).first()[0]
+    recent = commit.before.read(EVIDENCE, F.col("last_batch") >= F.timestamp_seconds(F.lit(oldest)))
+    begun = recent.select(*COUNTER_KEY, "last_batch", "last_batch_clicks").toDF(*key, "earlier")
+    batches = count_clicks(batch.admitted, key).join(begun, key, "left")
+    whole_batch = F.col("click_count") + F.zeroifnull("earlier")
     totals = batches.groupBy(COUNTER_KEY).agg(
-        F.sum(F.col("clicks") + F.col("earlier_clicks")).alias("click_count"),
-        F.sum(F.col("earlier_batches") + 1).alias("batch_count"),
-        F.max(F.greatest("clicks", "earlier_peak")).alias("peak_batch_clicks"),
+        F.sum("click_count").alias("click_count"),
+        F.count_if(F.isnull("earlier")).alias("batch_count"),
+        F.max(whole_batch).alias("peak_batch_clicks"),
         F.max("batch_start").alias("last_batch"),
-        F.max_by("clicks", "batch_start").alias("last_batch_clicks"),
+        F.max_by(whole_batch, "batch_start").alias("last_batch_clicks"),
     )
     commit.write(EVIDENCE, totals)
 
