@@ -16,6 +16,8 @@ from footfall.session import session_defaults
 
 # Tasks work through their texts in portions of this size, which bounds their temporary arrays.
 _PORTION_BYTES = 2**19
+# An executor holds each batch several times over outside its heap, and Spark's default is 64 MiB.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**22
 
 _LEAN_WRITES = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -54,8 +56,13 @@ def store(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
-def expose_library(spark: SparkSession) -> None:
-    """Let a local session's Python workers import this library from where the caller found it."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Have the session send small batches to Python, unless it has chosen their size itself.
+
+    A local session's workers also learn to import this library from where the caller found it.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     if runs_in_one_process(spark):
         environment = spark.sparkContext.environment
         known = environment.get("PYTHONPATH", "").split(os.pathsep)
@@ -74,7 +81,7 @@ def per_text(function: Callable[[list[bytes]], pa.Array], kind: str) -> Column:
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[part].to_pylist()) for part in portions(texts)])
 
-    expose_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
     return F.arrow_udf(apply, kind)(text_bytes())
 
 
@@ -91,5 +98,5 @@ def map_portions(
             for part in portions(batch[sized_by]):
                 yield from function(batch[part])
 
-    expose_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(apply, schema)

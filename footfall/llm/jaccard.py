@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm import arrays, linking
-from footfall.llm.frames import expose_library, portions, row_key, store, text_bytes
+from footfall.llm.frames import portions, prepare_workers, row_key, store, text_bytes
 from footfall.llm.words import lower_words
 from footfall.operators.joins import lookup
 
@@ -113,7 +113,7 @@ def _sign(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
         levels, _ = arrays.unpack(answers.sort_by("shard")["levels"], np.uint8)
         return _signed_sets(group, shingles, bounds, levels[asked], threshold)
 
-    expose_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     rows = docs.select("doc_id", text_bytes(), row_key().alias("row_key"))
     rows = rows.withColumn("group", F.pmod("row_key", F.lit(groups))).repartition("group")
     answers = (

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm import arrays
-from footfall.llm.frames import expose_library, store
+from footfall.llm.frames import prepare_workers, store
 from footfall.operators.graphs import connected_components
 from footfall.operators.joins import lookup
 
@@ -111,7 +111,7 @@ def _verified(tiles: DataFrame, blocks: DataFrame, threshold: Fraction) -> DataF
     tiles = lookup(tiles, members.toDF("block", "left"), "block")
     tiles = lookup(tiles, members.toDF("other", "right"), "other")
     tiles = tiles.select("block", "left", F.expr("IF(block != other, right, NULL) AS right"))
-    expose_library(blocks.sparkSession)
+    prepare_workers(blocks.sparkSession)
     schema = ", ".join(f"{name} long" for name in _EDGE_COLUMNS)
     return store(tiles.mapInArrow(partial(_verify, threshold=threshold), schema), "links")
 

@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 from footfall.folders import Folder
 from footfall.llm import arrays, tokens
 from footfall.llm.frames import (
-    expose_library,
     lean_writes,
     map_portions,
     portions,
+    prepare_workers,
     store,
     text_bytes,
 )
@@ -163,7 +163,7 @@ def _encode_in_order(docs: DataFrame, vocabulary: tokens.Vocabulary) -> DataFram
                 found = {"position": np.array(positions, np.int64), "length": lengths, "ids": ids}
                 yield pa.record_batch({n: batch[n][part] for n in ("run", "doc_id")} | found)
 
-    expose_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     rows = docs.select("doc_id", text_bytes(), F.xxhash64(text_bytes()).alias("tie"))
     ordered = rows.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
     return ordered.withColumn("run", F.spark_partition_id()).mapInArrow(
