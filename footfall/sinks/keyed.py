@@ -3,23 +3,33 @@
 A store is a folder of commits. A commit holds the changed rows of any of the store's tables and
 appears in one rename, so the tables always agree with each other. A write costs only as much as
 the change; a read folds the commits with one aggregation. Older commits are merged as newer ones
-pile up, which keeps the number that a read visits logarithmic in the number ever made.
+pile up, which keeps the number that a read visits logarithmic in the number ever made. A live
+stream does not wait for those merges, and rows that it never reads go to logs that no merge copies.
 """
 
 import json
+import logging
 import time
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextlib import closing, contextmanager
 from dataclasses import asdict, dataclass, field
 from typing import Any, NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.folders import Folder, OwnFolder, empty_table
 from footfall.operators.joins import lookup
+from footfall.sinks.logs import AppendLog
 
+# With fair scheduling, merges in this pool leave the stream its share of the executors.
+MERGE_POOL = "footfall_merges"
+
+_LOGS = "_logs"
 _VERSION = "_version"
 _POSITION_NOTE = "_position.json"
 _MARKS_NOTE = "_marks.json"
@@ -76,6 +86,19 @@ class KeyedTable:
     order: Sequence[str] = ()
 
 
+@dataclass(frozen=True)
+class LoggedTable:
+    """The name and DDL schema of rows that commits add but never read, such as rejects."""
+
+    name: str
+    schema: str
+
+    @property
+    def mark(self) -> str:
+        """The mark that names the table's log, so that a rebuild starts a new one."""
+        return f"{self.name}_log"
+
+
 @dataclass(frozen=True)
 class Position:
     """A micro-batch of a streaming query."""
@@ -157,6 +180,7 @@ class Commit:
     def __init__(
         self,
         draft: Folder,
+        logs: Folder,
         earlier: list[_Part],
         version: int,
         position: Position | None,
@@ -166,6 +190,7 @@ class Commit:
         self.position = position
         self.marks = marks
         self._draft = draft
+        self._logs = logs
         self._earlier = earlier
         self._written: list[_Part] = []
         self._scratch: list[OwnFolder] = []
@@ -196,6 +221,12 @@ class Commit:
         self._written.append(part)
         return self.changes.read(table)
 
+    def append(self, table: LoggedTable, rows: DataFrame) -> None:
+        """Add rows once for this commit's micro-batch. They may show just before the commit."""
+        name = self.marks.setdefault(table.mark, f"{table.name}-{uuid.uuid4().hex}")
+        log = AppendLog(self._logs.spark, f"{self._logs.path}/{name}", table.schema)
+        log.append(str(self.position or self.version), rows)
+
     def scratch(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once, into a table that lasts only as long as this commit is open."""
         self._scratch.append(OwnFolder(self._draft, "scratch"))
@@ -226,6 +257,8 @@ class KeyedStore:
         self._retention_seconds = retention_seconds
         self._written: dict[_Span, OwnFolder] = {}
         self._expiring: list[tuple[float, OwnFolder]] = []
+        self._mergers = ThreadPoolExecutor(thread_name_prefix=MERGE_POOL)
+        self._merging: dict[Future, list[_Span]] = {}
 
     def is_empty(self) -> bool:
         return not self._spans()
@@ -236,23 +269,32 @@ class KeyedStore:
     def read(self, table: KeyedTable) -> DataFrame:
         return self.snapshot().read(table)
 
+    def read_log(self, table: LoggedTable) -> DataFrame:
+        """The rows that were appended since the store was last built."""
+        name = self.marks().get(table.mark, table.name)
+        return AppendLog(self.spark, f"{self.folder.path}/{_LOGS}/{name}", table.schema).read()
+
     def version(self) -> int | None:
         """The number of the last commit, if any."""
         return max((span.last for span in self._spans()), default=None)
 
     def position(self) -> Position | None:
         """The last micro-batch that was committed, if any."""
-        note = self._note(self._spans(), _POSITION_NOTE)
-        return Position(**note) if note else None
+        return self._position(self._spans())
 
     def marks(self) -> dict[str, Any]:
         """The marks as the last commit left them."""
         return self._note(self._spans(), _MARKS_NOTE)
 
     def superseded(self) -> list[str]:
-        """Paths of commits that no new read uses, for the deployment's own retention job."""
-        live = {span.name for span in self._spans()}
-        return [f"{self.folder.path}/{name}" for name in self.folder.names() if name not in live]
+        """Paths of commits and logs that no new read uses, for the deployment's retention job."""
+        # Listed first, so that a commit which appears meanwhile is not taken for an old one.
+        names, live = self.folder.names(), {span.name for span in self._spans()}
+        old = [self.folder / name for name in names if name not in live]
+        marks = [json.loads(commit.read_note(_MARKS_NOTE) or "{}").values() for commit in old]
+        logs, current = self.folder / _LOGS, self.marks().values()
+        named = (name for name in logs.names() if any(name in values for values in marks))
+        return [each.path for each in old + [logs / name for name in named if name not in current]]
 
     def seed(self, table: KeyedTable, rows: DataFrame) -> None:
         """Give a table its starting rows. If it was ever written, as on a restart, do nothing."""
@@ -261,21 +303,36 @@ class KeyedStore:
                 commit.write(table, rows)
 
     @contextmanager
-    def commit(self, position: Position | None = None) -> Iterator[Commit]:
-        """Merge what the block writes into the tables, all at once or not at all."""
+    def commit(self, position: Position | None = None, live: bool = False) -> Iterator[Commit]:
+        """Merge what the block writes into the tables, all at once or not at all.
+
+        A `live` writer goes on at once, while older commits are merged in the background.
+        """
         spans = self._spans()
         version = spans[-1].last + 1 if spans else 0
         with self._publish(_Span(version, version), spans, position or self.position()) as commit:
             yield commit
-        self._compact()
+        if live:
+            self._start_merges()
+        else:
+            self.compact()
+
+    def compact(self) -> None:
+        """Wait for the merges in the background, then make all others that are due."""
+        wait(self._merging)
+        self._settle_merges()
+        while run := self._due():
+            self._merge(run)
+            self._retire(run)
+        self._expire()
 
     @contextmanager
     def rebuild(self) -> Iterator[Commit]:
         """Replace all tables by what the block writes, and forget the stream position."""
-        spans = self._spans()
-        with self._publish(_Span(0, spans[-1].last + 1 if spans else 0), [], None) as commit:
+        last = self.version()
+        with self._publish(_Span(0, 0 if last is None else last + 1), [], None) as commit:
             yield commit
-            if self._spans() != spans:
+            if self.version() != last:
                 raise RuntimeError(f"{self.folder.path} changed during the rebuild; stop its job")
 
     @contextmanager
@@ -284,7 +341,8 @@ class KeyedStore:
     ) -> Iterator[Commit]:
         parts, marks = self._parts(earlier), self._note(earlier, _MARKS_NOTE)
         with self.folder.publish(span.name) as draft:
-            with closing(Commit(draft, parts, span.last, position, marks)) as commit:
+            commit = Commit(draft, self.folder / _LOGS, parts, span.last, position, marks)
+            with closing(commit):
                 yield commit
             if marks:
                 draft.write_note(_MARKS_NOTE, json.dumps(marks))
@@ -296,6 +354,10 @@ class KeyedStore:
         text = (self.folder / spans[-1].name).read_note(name) if spans else None
         return json.loads(text or "{}")
 
+    def _position(self, spans: list[_Span]) -> Position | None:
+        note = self._note(spans, _POSITION_NOTE)
+        return Position(**note) if note else None
+
     def _spans(self) -> list[_Span]:
         """The commits that no wider commit covers, oldest first."""
         found = (_Span(*map(int, name.split("-"))) for name in self.folder.names())
@@ -309,17 +371,44 @@ class KeyedStore:
         commits = (self.folder / span.name for span in spans)
         return [_Part(name, f"{each.path}/{name}") for each in commits for name in each.names()]
 
-    def _compact(self) -> None:
-        """Merge the newest commits for as long as enough of them have the same size."""
-        while len(run := self._spans()[-_FAN_IN:]) == _FAN_IN and run[0].size <= run[-1].size:
+    def _due(self) -> list[_Span]:
+        """The oldest run of enough commits of one size that no merge is working on, if any."""
+        spans, taken = self._spans(), {span for run in self._merging.values() for span in run}
+        runs = (spans[first : first + _FAN_IN] for first in range(len(spans) - _FAN_IN + 1))
+        return next((r for r in runs if r[0].size <= r[-1].size and taken.isdisjoint(r)), [])
+
+    def _start_merges(self) -> None:
+        """Merge each due run in a thread of its own, so a large merge holds up no smaller one."""
+
+        def merge(run: list[_Span]) -> None:
+            self.spark.sparkContext.setLocalProperty("spark.scheduler.pool", MERGE_POOL)
             self._merge(run)
-            expiry = time.monotonic() + self._retention_seconds
-            self._expiring += [(expiry, self._written.pop(s)) for s in run if s in self._written]
+
+        self._settle_merges()
+        while run := self._due():
+            in_this_job_group = inheritable_thread_target(self.spark)(merge)
+            self._merging[self._mergers.submit(in_this_job_group, run)] = run
+        self._expire()
+
+    def _settle_merges(self) -> None:
+        """Note the merges that have ended. A failed one changed nothing and is due again."""
+        for merge in [merge for merge in self._merging if merge.done()]:
+            run = self._merging.pop(merge)
+            if error := merge.exception():
+                logging.getLogger(__name__).warning("cannot merge %s: %s", self.folder.path, error)
+            else:
+                self._retire(run)
+
+    def _retire(self, run: list[_Span]) -> None:
+        expiry = time.monotonic() + self._retention_seconds
+        self._expiring += [(expiry, self._written.pop(s)) for s in run if s in self._written]
+
+    def _expire(self) -> None:
         while self._expiring and self._expiring[0][0] <= time.monotonic():
             self._expiring.pop(0)[1].remove()
 
     def _merge(self, run: list[_Span]) -> None:
         names = {part.table for part in self._parts(run)}
-        with self._publish(_Span(run[0].first, run[-1].last), run, self.position()) as commit:
+        with self._publish(_Span(run[0].first, run[-1].last), run, self._position(run)) as commit:
             for table in (self._tables[name] for name in sorted(names)):
                 commit.write(table, commit.before.read(table))

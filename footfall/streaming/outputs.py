@@ -11,7 +11,7 @@ from footfall.operators.bans import COUNTER_KEY, count_clicks
 from footfall.operators.joins import lookup
 from footfall.operators.leaderboards import BOARD_KEY, CITY_COUNT_KEY, area_boards, area_totals
 from footfall.sinks import keyed
-from footfall.sinks.keyed import Commit, KeyedStore, KeyedTable, Snapshot, covering
+from footfall.sinks.keyed import Commit, KeyedStore, KeyedTable, LoggedTable, Snapshot, covering
 from footfall.sinks.logs import AppendLog
 from footfall.sinks.serving import ServingStore
 from footfall.sources.schemas import AD_LOG
@@ -25,7 +25,7 @@ from footfall.streaming.gate import (
 )
 from footfall.streaming.staff_edits import EDIT_TABLES
 
-REJECTS = KeyedTable("rejects", f"{AD_LOG.schema}, reason string")
+REJECTS = LoggedTable("rejects", f"{AD_LOG.schema}, reason string")
 CITY_COUNTS = KeyedTable(
     "city_counts",
     "click_day date, area string, city string, ad_id string, click_count bigint",
@@ -72,13 +72,13 @@ ADMITTED_SCHEMA = (
 
 def open_ad_store(spark: SparkSession, path: str) -> KeyedStore:
     """The store that holds the gate's tables and those of its outputs."""
-    kept = (REJECTS, CITY_COUNTS, LEADERBOARDS, EVIDENCE, LEDGER, VERDICTS)
+    kept = (CITY_COUNTS, LEADERBOARDS, EVIDENCE, LEDGER, VERDICTS)
     return KeyedStore(spark, path, (*GATE_TABLES, *EDIT_TABLES, *kept))
 
 
 def keep_rejects(batch: GatedBatch, commit: Commit) -> None:
     """Keep the malformed messages with their reasons."""
-    commit.write(REJECTS, rejected_messages(batch.messages))
+    commit.append(REJECTS, rejected_messages(batch.messages))
 
 
 def upsert_city_counts(batch: GatedBatch, commit: Commit) -> None:

@@ -93,7 +93,7 @@ def into_store(
         if done and done.query_id != position.query_id:
             raise ValueError(f"{store.folder.path} is fed from another checkpoint")
         if done is None or batch_id > done.batch_id:
-            with store.commit(position) as commit:
+            with store.commit(position, live=run.every_seconds is not None) as commit:
                 update(batch, commit)
         elif stateful:
             _drain(batch)

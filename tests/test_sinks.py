@@ -1,6 +1,7 @@
 """Keyed stores, logs, result databases and serving stores."""
 
 import json
+import threading
 import uuid
 from pathlib import Path
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from footfall.folders import Folder, Passes, materialize
 from footfall.session import session_defaults
 from footfall.sinks import keyed
-from footfall.sinks.keyed import KeyedStore, KeyedTable, Position
+from footfall.sinks.keyed import KeyedStore, KeyedTable, LoggedTable, Position
 from footfall.sinks.logs import AppendLog
 from footfall.sinks.results import FolderResults, JdbcResults, ResultTable, open_results
 from footfall.sinks.serving import FolderServingStore, RedisServingStore
@@ -24,14 +25,17 @@ TALLY = KeyedTable(
     {"total": keyed.add, "newest": keyed.replace, "least": F.min},
 )
 EVENTS = KeyedTable("events", "name string")
+NOTES = LoggedTable("notes", "id bigint")
 REPORT = ResultTable("report", "task_id string, label string, amount bigint")
 
 
-def put(store: KeyedStore, name: str, value: int, position: Position | None = None) -> None:
+def put(
+    store: KeyedStore, name: str, value: int, position: Position | None = None, live: bool = False
+) -> None:
     change = store.spark.sql(
         "SELECT :name AS name, :v AS total, :v AS newest, :v AS least", {"name": name, "v": value}
     )
-    with store.commit(position) as commit:
+    with store.commit(position, live) as commit:
         commit.write(TALLY, change)
         commit.write(EVENTS, change)
 
@@ -79,6 +83,60 @@ def test_compaction_keeps_values_and_position_and_removes_only_its_own_commits(s
     assert [Path(path).name for path in store.superseded()] == ["0000000000-0000000000"]
 
 
+def store_whose_merges_call(hook, spark, path) -> KeyedStore:
+    def add(column: str):
+        hook()
+        return keyed.add(column)
+
+    hooked = KeyedTable(TALLY.name, TALLY.schema, {**TALLY.merge, "total": add})
+    return KeyedStore(spark, path, [hooked, EVENTS], retention_seconds=0)
+
+
+def test_a_live_writer_goes_on_while_its_merges_are_held_up(spark, tmp_path):
+    released = threading.Event()
+    store = store_whose_merges_call(lambda: released.wait(120), spark, tmp_path)
+    for batch_id in range(17):
+        put(store, "a", batch_id, Position("query", batch_id), live=True)
+    assert store.snapshot().depth(TALLY) == 17
+    assert rows(store.read(TALLY)) == [("a", 136, 16, 0)]
+    released.set()
+    store.compact()
+    assert len(store.folder.names()) == 3 and store.position() == Position("query", 16)
+    assert rows(store.read(TALLY)) == [("a", 136, 16, 0)] and store.read(EVENTS).count() == 17
+
+
+def test_a_merge_that_fails_in_the_background_is_reported_and_made_again(spark, tmp_path, caplog):
+    divisors = iter([0, 1])
+    store = store_whose_merges_call(lambda: 1 / next(divisors), spark, tmp_path)
+    for value in range(8):
+        put(store, "a", value, live=True)
+    store.compact()
+    assert "division by zero" in caplog.text and len(list(tmp_path.iterdir())) == 1
+    assert rows(store.read(TALLY)) == [("a", 28, 7, 0)]
+
+
+def test_logged_rows_are_written_once_until_a_rebuild_replaces_them(spark, store):
+    def append(batch_id: int, divisor: int = 1) -> None:
+        with store.commit(Position("query", batch_id)) as commit:
+            commit.append(NOTES, spark.range(batch_id, batch_id + 1, numPartitions=1))
+            commit.marks["share"] = 1 / divisor
+
+    assert rows(store.read_log(NOTES)) == []
+    append(0)
+    first_files = set(store.read_log(NOTES).inputFiles())
+    with pytest.raises(ZeroDivisionError):
+        append(1, divisor=0)
+    for batch_id in range(1, 9):
+        append(batch_id)
+    assert len(store.superseded()) == 8 and first_files < set(store.read_log(NOTES).inputFiles())
+    with store.rebuild() as commit:
+        commit.append(NOTES, spark.range(100, 101))
+        assert rows(store.read_log(NOTES)) == [(n,) for n in range(9)]
+    assert rows(store.read_log(NOTES)) == [(100,)]
+    [old_log] = [path for path in store.superseded() if Path(path).name.startswith(NOTES.name)]
+    assert all(old_log in file for file in first_files)
+
+
 def test_a_rebuild_replaces_everything_while_earlier_reads_stay_valid(store):
     put(store, "a", 1, Position("query", 0))
     earlier = store.read(TALLY)

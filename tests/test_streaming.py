@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from footfall.jobs import ad_stream, store_migration
-from footfall.operators.bans import BanRule
+from footfall.operators.bans import COUNTER_KEY, BanRule, batched_clicks, count_clicks
 from footfall.plans import categories as category_plans
 from footfall.plans import gated_streams, open_streams
 from footfall.plans.inputs import read
@@ -39,7 +39,7 @@ from footfall.streaming import (
     serving_tables,
     staff_edits,
 )
-from footfall.streaming.runner import StreamRun
+from footfall.streaming.runner import StreamRun, into_store
 from footfall.streaming.served_bans import ServedBans
 from tests import brute_force
 from tests.awkward_data import write_table
@@ -127,7 +127,7 @@ def test_the_gate_and_all_its_outputs(spark, feed, pieces, awkward_dir):
         gated_streams.STREAM_USER_AD_TOTALS_SQL: evidence.selectExpr(
             "*", "click_count >= 100 AS at_threshold"
         ),
-        open_streams.AD_LOG_REJECTS_SQL: store.read(outputs.REJECTS),
+        open_streams.AD_LOG_REJECTS_SQL: store.read_log(outputs.REJECTS),
     }
     for statement, result in expectations.items():
         assert_matches_sql(result, statement, awkward_dir)
@@ -150,6 +150,23 @@ def test_a_throttled_replay_stays_exact_while_its_commits_are_merged(spark, feed
     assert_matches_sql(ad_stream.read_entries(store), gated_streams.AD_STREAM_JOB_SQL, awkward_dir)
 
 
+def test_a_live_stream_has_its_commits_merged_in_the_background(spark, feed, caplog):
+    def count(batch, commit):
+        commit.write(gate.COUNTERS, count_clicks(batched_clicks(batch, BanRule()), COUNTER_KEY))
+
+    for number in range(10):
+        feed.send(numbered([(number, line())], number))
+    store = KeyedStore(spark, feed.folder / "store", [gate.COUNTERS])
+    messages = stream_parquet(spark, feed.topic.path, AD_LOG, 1)
+    query = into_store(messages, store, count, StreamRun(feed.run.checkpoint, every_seconds=0))
+    query.processAllAvailable()
+    store.compact()
+    query.stop()
+    assert "cannot merge" not in caplog.text and len(store.superseded()) == 8
+    assert store.position().batch_id == 9
+    assert rows(store.read(gate.COUNTERS).select("click_count")) == [(10,)]
+
+
 def test_inherited_counters_count_once_however_often_the_job_starts(spark, feed):
     store = outputs.open_ad_store(spark, feed.folder / "store")
     key = "user_click_ad:2019-12-20"
@@ -168,7 +185,8 @@ def test_the_job_carries_on_from_a_backfill(spark, feed, pieces, awkward_dir):
     feed.send(pieces[1] + pieces[2])
     ad_stream.start(feed.topic, store, feed.run, banned=banned).awaitTermination()
     assert_matches_sql(ad_stream.read_entries(store), gated_streams.AD_STREAM_JOB_SQL, awkward_dir)
-    assert_matches_sql(store.read(outputs.REJECTS), open_streams.AD_LOG_REJECTS_SQL, awkward_dir)
+    rejects = store.read_log(outputs.REJECTS)
+    assert_matches_sql(rejects, open_streams.AD_LOG_REJECTS_SQL, awkward_dir)
     assert ad_stream.reconcile(store).where("counter_clicks != city_clicks").isEmpty()
 
 
