@@ -2,7 +2,8 @@
 
 Paragraphs are matched by MinHash banding, verified by exact Jaccard similarity and clustered into
 components. A passage pasted into the middle of other text is no paragraph, so winnowed windows
-(Schleimer, Wilkerson and Aiken, 2003) find verbatim passages as well.
+(Schleimer, Wilkerson and Aiken, 2003) find verbatim passages as well. The outermost windows of each
+are then extended word by word against the document that holds them first.
 """
 
 import math
@@ -12,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm import arrays, linking
@@ -49,6 +50,10 @@ class Repeats:
     min_words: int = 25
     passage_words: int = 50
 
+    @property
+    def window_words(self) -> int:
+        return self.passage_words // 2 + 1
+
     def banding(self) -> tuple[int, int]:
         """Bands and rows per band: the most selective choice that still reaches the recall."""
         for rows in range(self.max_hashes, 0, -1):
@@ -63,10 +68,9 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     """One row per input row: `doc_id`, the remaining `text`, `removed_spans` and `removed_chars`.
 
     Of each component of paragraphs, the first by `doc_id` and position stays. Verbatim passages
-    stay in the first document that holds them, and elsewhere lose all but fewer than
-    `passage_words / 2` words at either end. Spans count code points of the original text, end
-    exclusive, and take in white space between two removals. In matching, case of A to Z and the
-    amount of white space do not matter.
+    stay in the first document that holds them, and elsewhere go for as many words as they agree
+    with it. Spans count code points of the original text, end exclusive, and take in white space
+    between two removals. In matching, case of A to Z and the amount of white space do not matter.
 
     Null and empty texts come back as they are, and so do rows without a `doc_id`, which take no
     part. Repeated rows all get the result of one. Other columns are ignored, and an empty table
@@ -75,11 +79,17 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     rows = docs.select("doc_id", row_key().alias("row_key"), "text")
     texts = rows.where("doc_id IS NOT NULL").select("doc_id", "row_key", text_bytes())
     units = store(map_portions(texts, partial(_units, repeats=repeats), _UNITS), "units")
-    removals = _later_paragraphs(units.where("size > 0"), texts, repeats)
-    removals = removals.union(_later_windows(units.where("size = 0")))
-    spans = F.collect_list(F.struct("start", "end")).alias("spans")
+    removals = _later_paragraphs(units.where("size > 0"), texts, repeats).unionByName(
+        _later_windows(units.where("size = 0"), texts, repeats), allowMissingColumns=True
+    )
+    spans = F.collect_set(F.struct("start", "end", "context")).alias("spans")
     marked = lookup(rows, store(removals.groupBy("row_key").agg(spans), "cuts"), "row_key", "left")
-    cut = F.arrow_udf(_cut, "text string, spans array<struct<start: long, end: long>>")
+
+    def cut_all(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        pairs = zip(texts, spans, strict=True)
+        return pa.array([_cut(text.as_py(), own.as_py(), repeats) for text, own in pairs], _CUT)
+
+    cut = F.arrow_udf(cut_all, "text string, spans array<struct<start: long, end: long>>")
     affected = F.when(F.col("spans").isNotNull(), F.col("text").cast("binary"))
     return marked.withColumn("cut", cut(affected, "spans")).selectExpr(
         "doc_id",
@@ -124,14 +134,43 @@ def _later_paragraphs(paragraphs: DataFrame, texts: DataFrame, repeats: Repeats)
     return later.select("row_key", "start", "end")
 
 
-def _later_windows(windows: DataFrame) -> DataFrame:
-    """The places of the windows that a document with a smaller id holds too."""
+def _later_windows(windows: DataFrame, texts: DataFrame, repeats: Repeats) -> DataFrame:
+    """The places of the windows that a document with a smaller id holds too.
+
+    Those at the edge of a passage come with their `context` in the first such document.
+    """
+    shared = store(_shared_windows(windows), "windows")
+    origin = F.min(F.when(~F.col("later"), F.struct("row_key", "start"))).alias("origin")
+    origins = shared.where("edge OR NOT later").groupBy("set_id")
+    origins = origins.agg(origin, F.max("later").alias("asked")).where("asked")
+    wanted = F.collect_list(F.struct("set_id", "origin.start")).alias("wanted")
+    holders = texts.join(origins.groupBy("origin.row_key").agg(wanted), "row_key")
+    describe = partial(_contexts, repeats=repeats)
+    found = map_portions(holders.select("wanted", "text"), describe, "set_id long, context binary")
+    contexts = store(found.distinct().withColumn("edge", F.lit(True)), "contexts")
+    later = lookup(shared.where("later"), contexts, ["set_id", "edge"], "left")
+    return later.select("row_key", "start", "end", "context")
+
+
+def _shared_windows(windows: DataFrame) -> DataFrame:
+    """The windows that several documents hold: `later` in all but the first of them.
+
+    An `edge` is one that others with the same first holder do not overlap on both sides.
+    """
     holders = windows.groupBy("set_id").agg(
         F.min("doc_id").alias("keeper"), F.max("doc_id").alias("latest")
     )
     shared = holders.where("keeper < latest").select("set_id", "keeper")
-    later = lookup(windows, shared, "set_id").where("doc_id > keeper")
-    return later.select("row_key", "start", "end")
+    held = lookup(windows, shared, "set_id").withColumn("later", F.expr("doc_id > keeper"))
+    in_order = F.sort_array(F.collect_set(F.struct("start", "end", "set_id"))).alias("own")
+
+    def flagged(window: Column, place: Column) -> Column:
+        before, after = F.get("own", place - 1), F.get("own", place + 1)
+        inner = (before["end"] > window["start"]) & (after["start"] < window["end"])
+        return window.withField("edge", ~inner.eqNullSafe(True))
+
+    by_text = held.groupBy("row_key", "keeper", "later").agg(in_order)
+    return by_text.select("row_key", "later", F.inline(F.transform("own", flagged)))
 
 
 def _units(batch: pa.RecordBatch, repeats: Repeats) -> Iterator[pa.RecordBatch]:
@@ -154,7 +193,7 @@ def _units(batch: pa.RecordBatch, repeats: Repeats) -> Iterator[pa.RecordBatch]:
     signatures = _band_signatures(shingles, bounds, *repeats.banding())
     yield located(firsts, ends, arrays.sums(shingles, bounds), np.diff(bounds), signatures)
 
-    firsts, ends, hashes = _winnow(words, repeats.passage_words)
+    firsts, ends, hashes = _winnow(words, repeats)
     unsigned = np.empty((len(firsts), 0), np.uint64)
     yield located(firsts, ends, hashes, np.zeros_like(firsts), unsigned)
 
@@ -168,9 +207,9 @@ def _band_signatures(shingles: np.ndarray, bounds: np.ndarray, bands: int, rows:
     return arrays.mix(least + seeds[:, None]).reshape(bands, rows, -1).sum(axis=1).T
 
 
-def _winnow(words: Words, passage_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _winnow(words: Words, repeats: Repeats) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First word, end and hash of the smallest half-length window in every passage-long stretch."""
-    width = passage_words // 2 + 1
+    passage_words, width = repeats.passage_words, repeats.window_words
     reach = passage_words - width + 1
     positions = np.arange(max(len(words.starts) - width + 1, 0))
     hashes = arrays.run_hashes(words.hashes, positions, positions + width)
@@ -190,17 +229,56 @@ def _with_shingles(batch: pa.RecordBatch, width: int) -> Iterator[pa.RecordBatch
     yield batch.drop_columns(["text"]).append_column("shingles", arrays.pack(shingles, bounds))
 
 
-def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    pairs = zip(texts, spans, strict=True)
-    return pa.array([_cut_text(text.as_py(), places.as_py()) for text, places in pairs], _CUT)
+def _surroundings(words: Words, firsts: np.ndarray, repeats: Repeats) -> np.ndarray:
+    """For each window, the hashes of the words before and after it, nearest first; 0 for none.
+
+    They reach as far as a passage can go on without sharing a further window.
+    """
+    steps = np.arange(repeats.passage_words - repeats.window_words)
+    firsts = firsts[:, None, None]
+    places = firsts + np.array([-1 - steps, repeats.window_words + steps])
+    owners = np.searchsorted(words.bounds, firsts, "right") - 1
+    inside = (words.bounds[owners] <= places) & (places < words.bounds[owners + 1])
+    return words.hashes.take(places, mode="clip") * inside
+
+
+def _contexts(batch: pa.RecordBatch, repeats: Repeats) -> Iterator[pa.RecordBatch]:
+    """The surroundings of each window that is `wanted` from some documents, as bytes."""
+    texts = Texts([text.lower() for text in batch["text"].to_pylist()])
+    words, wanted = texts.words(), batch["wanted"].flatten()
+    owners = arrays.owners(batch["wanted"].value_lengths().to_numpy())
+    firsts = np.searchsorted(words.starts, texts.starts[owners] + wanted.field("start").to_numpy())
+    contexts = [around.tobytes() for around in _surroundings(words, firsts, repeats)]
+    yield pa.record_batch(
+        {"set_id": wanted.field("set_id"), "context": pa.array(contexts, pa.binary())}
+    )
 
 
-def _cut_text(text: bytes | None, spans: list[dict] | None) -> tuple[str | None, list[tuple]]:
-    """A text without some byte spans, and those spans merged and counted in code points."""
+def _extended(text: bytes, edges: list[dict], repeats: Repeats) -> list[tuple[int, int]]:
+    """The byte spans of some windows, each with the words around it that equal its `context`."""
+    if not edges:
+        return []
+    texts = Texts([text.lower()])
+    words, offset = texts.words(), texts.starts[0]
+    firsts = np.searchsorted(words.starts, [offset + edge["start"] for edge in edges])
+    own = _surroundings(words, firsts, repeats)
+    original = np.frombuffer(b"".join(edge["context"] for edge in edges), np.uint64)
+    agrees = (own == original.reshape(own.shape)) & (own != 0)
+    before, after = np.logical_and.accumulate(agrees, axis=2).sum(axis=2).T
+    starts = words.starts[firsts - before] - offset
+    ends = words.ends[firsts + repeats.window_words - 1 + after] - offset
+    return list(zip(starts.tolist(), ends.tolist(), strict=True))
+
+
+def _cut(
+    text: bytes | None, spans: list[dict] | None, repeats: Repeats
+) -> tuple[str | None, list[tuple]]:
+    """A text without some byte spans, and those spans extended, merged and in code points."""
     if text is None:
         return None, []
+    edges = _extended(text, [span for span in spans if span["context"]], repeats)
     merged = []
-    for start, end in sorted((span["start"], span["end"]) for span in spans):
+    for start, end in sorted(edges + [(span["start"], span["end"]) for span in spans]):
         if merged and not text[merged[-1][1] : start].strip():
             merged[-1][1] = max(merged[-1][1], end)
         else:

@@ -93,3 +93,15 @@ def personal_spans(text: str | None) -> list[tuple[str, int, int]]:
 
 def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
     return sorted(_spans(_SECRET, text), key=lambda span: span[1])
+
+
+def without_earlier_windows(texts: list[str], width: int) -> list[list[str]]:
+    """Each text's words, less those in any window that an earlier text holds."""
+    seen, remaining = set(), []
+    for text in texts:
+        words, lower = text.split(), text.lower().split()
+        windows = [tuple(lower[n : n + width]) for n in range(len(words) - width + 1)]
+        gone = {n + k for n, window in enumerate(windows) if window in seen for k in range(width)}
+        remaining.append([word for n, word in enumerate(words) if n not in gone])
+        seen.update(windows)
+    return remaining

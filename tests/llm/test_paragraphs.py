@@ -39,6 +39,7 @@ def test_passages_inside_other_text_go_and_clean_or_odd_rows_stay(spark):
     records = [*enumerate(hosts + untouched), (None, hosts[0]), (0, hosts[0])]
     found = remove_repeats(table(spark, records)).collect()
 
+    expected = brute_force.without_earlier_windows(hosts, 50)
     assert len(found) == len(records)
     for doc_id, text, spans, removed_chars in found:
         original = dict(records)[doc_id]
@@ -46,5 +47,29 @@ def test_passages_inside_other_text_go_and_clean_or_odd_rows_stay(spark):
             assert (text, spans, removed_chars) == (original, [], 0)
             continue
         [(start, end)] = spans
-        assert original[start:end] in passages[doc_id % 20] and removed_chars == end - start
-        assert len(original[start:end].split()) > 25 and text == original[:start] + original[end:]
+        assert passages[doc_id % 20] in original[start:end] and removed_chars == end - start
+        assert text == original[:start] + original[end:] and text.split() == expected[doc_id]
+
+
+def test_excerpts_of_any_extent_go_to_the_word_as_with_all_windows(spark):
+    rng = random.Random(3)
+    texts = [f"灯 {text_of(n, 300)} é😀" for n in range(4)]
+
+    def excerpt() -> str:
+        words, size = rng.choice(texts[:4]).split(), rng.choice([50, 51, 75, 200])
+        first = rng.choice([0, len(words) - size, rng.randrange(len(words) - size)])
+        chosen = [w.upper() if w.isascii() and size == 75 else w for w in words[first:][:size]]
+        return rng.choice([" ", " \t ", "\n"]).join(chosen)
+
+    def own_words() -> str:
+        return " ".join(f"own{rng.getrandbits(40)}" for _ in range(rng.choice([0, 1, 30])))
+
+    for n in range(120):
+        texts.append(f"{own_words()} {excerpt()} between{n} {excerpt()} {own_words()}")
+    records = [*enumerate(texts), (0, texts[0]), (9, texts[9])]
+    found = remove_repeats(table(spark, records), Repeats(min_words=1000)).collect()
+
+    expected = brute_force.without_earlier_windows(texts, 50)
+    assert len(found) == len(records)
+    for row in found:
+        assert row.text.split() == expected[row.doc_id]
