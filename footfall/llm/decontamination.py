@@ -2,7 +2,7 @@
 
 Both sides become templates, with a typed placeholder for each such slot. Their windows are joined
 by hash. A run of windows counts if its slots correspond one to one: where the item repeats a value,
-so does the document.
+so does the document. Where a template would be nearly all slots, only the same values count.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -21,6 +21,7 @@ from footfall.operators.joins import lookup
 
 _WORD, _NUMBER, _NAME, _UNIT = range(4)
 _LISTED = {_NUMBER: gazetteers.NUMBER_WORDS, _NAME: gazetteers.GIVEN_NAMES, _UNIT: gazetteers.UNITS}
+_VERBATIM, _LISTED_NAMES, _ANY_NAMES = range(3)
 _LEAST_FIXED_WORDS = 4
 # The sieve has about 2**11 bits per benchmark window, and never more than 16 MiB.
 _SIEVE_SPARE_BITS, _SIEVE_MOST_BITS = 11, 27
@@ -33,10 +34,11 @@ _WINDOWS = (
 class Overlap:
     """What counts as holding an item.
 
-    Templates are compared in windows of `window` words; a shorter item is one window. Windows with
-    fewer than four words besides their slots prove nothing and are left out. A document holds an
-    item if it matches `min_words` of its words, or `min_share` of them. In a matching run, the
-    distinct slot values of either side must be at least `min_consistency` of the distinct pairs.
+    Templates are compared in windows of `window` words; a shorter item is one window. A window with
+    fewer than four words besides its slots must match word for word, and an item of under four
+    words proves nothing. A document holds an item if it matches `min_words` of its words, or
+    `min_share` of them. In a matching run, the distinct slot values of either side must be at least
+    `min_consistency` of the distinct pairs. Windows that match word for word always count.
     """
 
     window: int = 8
@@ -102,7 +104,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFra
         "text_key",
         "item_key",
         "words",
-        "place - item_place AS shift",
+        "IF(exists(slots, slot -> slot != 0), place - item_place, NULL) AS shift",
         "sequence(first, end - 1) AS covered",
         "filter(arrays_zip(item_slots, slots), pair -> pair.slots != 0) AS pairs",
     )
@@ -162,9 +164,10 @@ class _Template:
     def describe(
         self, keys: pa.Array, starts: np.ndarray, hashes: np.ndarray, width: int
     ) -> pa.RecordBatch:
-        """A row for each of the windows that has enough fixed words."""
+        """A row for each window with enough fixed words; one without slots only if verbatim."""
         inside = starts[:, None] + np.arange(width)
-        telling = (self._kinds[inside] == _WORD).sum(axis=1) >= _LEAST_FIXED_WORDS
+        fixed = (self._kinds[inside] == _WORD).sum(axis=1)
+        telling = (fixed >= _LEAST_FIXED_WORDS) & ((fixed < width) | (self._reading == _VERBATIM))
         starts, inside = starts[telling], inside[telling]
         owners = np.searchsorted(self.bounds, starts, "right") - 1
         totals = np.cumulative_sum(self._words.hashes, include_initial=True)
@@ -190,25 +193,28 @@ def _gazetteer() -> tuple[arrays.KeySet, np.ndarray]:
 
 
 def _templates(batch: pa.RecordBatch) -> Iterator[_Template]:
-    """Two readings: with listed names only, and with any capitalised word inside a sentence too.
+    """Three readings: without slots, with listed names, and with any capitalised word as a name.
 
-    The first survives changes of case and punctuation; the second knows unlisted names.
+    The first finds copies of items that are mostly slots. The second survives changes of case and
+    punctuation. The third knows unlisted names, unless they open a sentence.
     """
     texts = Texts(batch["text"].to_pylist())
     words, (_, characters) = texts.terms(), texts.folded
+    yield _Template(words, np.full(len(words.starts), _WORD, np.uint8), _VERBATIM)
+
     initials = characters[words.starts]
     kinds = (initials == DIGIT) * np.uint8(_NUMBER)
     listed, listed_kinds = _gazetteer()
     found, entries = listed.find(words.hashes)
     kinds[found] = listed_kinds[entries]
-    yield _Template(words, kinds, reading=0)
+    yield _Template(words, kinds, _LISTED_NAMES)
 
     capitals = np.flatnonzero((initials == CAPITAL) & (kinds == _WORD))
     starts = words.starts[capitals]
     after_word = (characters[starts - 2] >= DIGIT) | (texts.data[starts - 2] == ord(","))
     inside = after_word & (texts.data[starts - 1] == ord(" "))
     kinds[capitals[inside & (characters[words.ends[capitals] - 1] == LETTER)]] = _NAME
-    yield _Template(words, kinds, reading=1)
+    yield _Template(words, kinds, _ANY_NAMES)
 
 
 def _item_windows(batch: pa.RecordBatch, width: int) -> Iterator[pa.RecordBatch]:

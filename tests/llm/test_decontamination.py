@@ -65,3 +65,23 @@ def test_matched_words_equal_a_plain_window_search(spark):
         starts = [n for n, window in enumerate(brute_force.windows(item, 8)) if window in held]
         covered = len({start + k for start in starts for k in range(8)})
         assert row[3] == (covered if covered >= 13 else 0)
+
+
+def test_items_that_are_mostly_slots_are_found_with_their_own_values_only(spark):
+    numbers = ", ".join(str(n * 37 % 101) for n in range(20))
+    items = table(spark, [(1, "What is 1234 + 5678?"), (2, f"Sort: {numbers}")], ITEMS)
+    cases = {
+        "Question 7. What is 1234 + 5678? 6912": (1,),
+        "What is 1234 + 9?": (),
+        f"12 {numbers} 99": (2,),
+        f"Sort: {numbers[::-1]}": (),
+    }
+    found = rows(decontamination.find_contamination(corpus(spark, cases), items))
+    assert [(row[2], row[4]) for row in found] == [(held, False) for held in cases.values()]
+
+
+def test_a_copied_stretch_counts_beside_inconsistent_slots(spark):
+    copied = " ".join(prose(random.Random(1), 15, "qxz"))
+    items = table(spark, [(1, f"{copied} 1 or else 1 or else 1 or else 1 or else")], ITEMS)
+    docs = corpus(spark, [f"{copied} 2 or else 3 or else 4 or else 5 or else"])
+    assert rows(decontamination.find_contamination(docs, items)) == [(0, True, (1,), 15, False)]
