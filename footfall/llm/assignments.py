@@ -4,13 +4,32 @@ import re
 from dataclasses import dataclass, field
 
 _NAME = r"[A-Za-z_][\w.-]*+"
+_IS = r"""["']?[ \t]*+[:=][ \t]*+"""
 _TARGET = re.compile(
     rf"""
     <(?P<tag>{_NAME})>(?=[^<>\n]++</(?P=tag)>)                   # <name>value</name>
-    | (?<![\w.])(?<![\w.-]-)(?P<name>{_NAME})["']?\]?[ \t]*+     # name, "name", settings["name"]
-      (?::[ \t]*+&?(?i:str|string|bytes|final)[ \t]*+(?==))?     # a declared type
-      (?P<sign>:=|=>|\+=|=(?!=)|:(?![:/]))[ \t]*+
     | (?<![\w.-])--(?P<flag>{_NAME})=                            # --name=value
+    | (?<!\w)(?:
+        (?i:name|key){_IS}["']?(?P<entry>{_NAME})["']?           # key="name" value="value"
+        [\s,]++["']?(?i:value){_IS}
+      | (?i:add|define|get|put|set)\w*+\(\s*+                    # put("name", value)
+        ["'](?P<argument>{_NAME})["'][ \t]*+,\s*+
+      | (?i:set|with)(?P<setter>[A-Z_]\w*+)\(\s*+                # setName(value)
+      | ENV[ \t]++(?P<variable>{_NAME})[ \t]++(?![:=])           # ENV name value
+      | (?<!\.)(?<![\w.-]-)(?P<name>{_NAME})["']?\]?[ \t]*+      # name, "name", settings["name"]
+        (?::[ \t]*+&?(?i:str|string|bytes|final)[ \t]*+(?==))?   # a declared type
+        (?P<sign>:=|=>|\+=|=(?!=)|:(?![:/]))[ \t]*+
+    )
+    """,
+    re.VERBOSE,
+)
+_FORMS = ("name", "tag", "flag", "entry", "variable", "argument", "setter")
+# In these forms, a bare word is always a variable and never a literal.
+_CALLS = ("argument", "setter")
+_LINES = re.compile(
+    r"""
+    [bfru]?(?P<quote>\"{3}|'{3}|`)\s*+(?P<string>(?:(?!(?P=quote))[\s\S])++)(?P=quote)
+    | [|>][+-]?[ \t]*+\r?\n(?P<indent>[ \t]++)(?P<block>[^\n]++(?:\n(?P=indent)[^\n]++)*+)
     """,
     re.VERBOSE,
 )
@@ -22,7 +41,9 @@ _TERM = re.compile(
     re.VERBOSE,
 )
 _PLUS = re.compile(r"[ \t]*+(?:\+|\.(?=\s)|\|\|)\s*+")
-_VARIABLE = re.compile(r"\$\{?(\w+)\}?")
+_VARIABLE = re.compile(r"\$\{?\w+\}?")
+_REFERENCE = re.compile(r"[$#]?\{(?P<braced>\w++)\}|\$(?P<plain>\w++)")
+_URL_PASSWORD = re.compile(r"""://[^\s:/@"']*+:([^\s/@"']++)@""")
 
 
 @dataclass
@@ -35,8 +56,9 @@ class Binding:
     length: int = 0
 
     def add_literal(self, start: int, end: int, quoted: bool) -> None:
-        self.literals.append((start, end, quoted))
-        self._grow(end - start)
+        if start < end:
+            self.literals.append((start, end, quoted))
+            self._grow(end - start)
 
     def add_source(self, source: "Binding") -> None:
         self.sources.append(source)
@@ -47,36 +69,71 @@ class Binding:
 
 
 def bindings(text: str) -> list[Binding]:
-    """All assignments in a text, in order. A value is a term, or several joined by `+`.
+    """All assignments in a text, in order, and then the passwords inside its URLs.
 
-    A term that spells a name assigned earlier, bare or as `$name` or `${name}`, stands for that
-    name's latest value. Calls and subscripts are not constants and are left out.
+    A value is a term, several joined by `+`, a string over many lines or an indented block. A name
+    assigned earlier stands for its latest value, bare or as `$name`, `${name}` or `{name}` inside a
+    term. Calls and subscripts are not constants and are left out. A value over many lines may be a
+    file of its own, so it is searched for assignments too.
     """
-    found, scope, position = [], {}, 0
+    lexer, found, position, lines_end = _Lexer(text), [], 0, 0
     while target := _TARGET.search(text, position):
-        binding = Binding(target["name"] or target["tag"] or target["flag"])
-        if target["sign"] == "+=" and binding.name in scope:
-            binding.add_source(scope[binding.name])
-        position = target.end()
-        while term := _TERM.match(text, position):
-            if target["sign"] == ":" and _starts_assignment(text, position):
-                break
-            part = "string" if term["quote"] else "bare"
-            variable = _VARIABLE.fullmatch(term[part])
-            name = variable[1] if variable else term["bare"]
-            if name in scope and not term["call"]:
-                binding.add_source(scope[name])
-            elif term[part] and not variable and not term["call"]:
-                binding.add_literal(*term.span(part), quoted=part == "string")
-            plus = _PLUS.match(text, term.end())
-            position = (plus or term).end()
-            if not plus:
-                break
-        scope[binding.name] = binding
+        form = next(form for form in _FORMS if target[form])
+        binding, position = Binding(target[form]), target.end()
+        if target["sign"] == "+=" and binding.name in lexer.scope:
+            binding.add_source(lexer.scope[binding.name])
+        lines = position >= lines_end and _LINES.match(text, position)
+        if lines and "\n" in lines[0]:
+            part, lines_end = "string" if lines["quote"] else "block", lines.end()
+            start = lines.start(part)
+            lexer.add_text(binding, start, start + len(lines[part].rstrip()), quoted=True)
+        elif not (target["sign"] == ":" and _starts_assignment(text, position)):
+            position = lexer.add_terms(binding, position, bare_literals=form not in _CALLS)
+        if form not in _CALLS:
+            lexer.scope[binding.name] = binding
         found.append(binding)
+    for url in _URL_PASSWORD.finditer(text):
+        found.append(Binding("password"))
+        lexer.add_text(found[-1], *url.span(1), quoted=True)
     return found
 
 
+@dataclass
+class _Lexer:
+    """Reads values from a text, given the latest binding of each name so far."""
+
+    text: str
+    scope: dict[str, Binding] = field(default_factory=dict)
+
+    def add_terms(self, binding: Binding, position: int, bare_literals: bool) -> int:
+        """Add the terms that start at `position`, and return where the next target may start."""
+        while term := _TERM.match(self.text, position):
+            if term["call"]:
+                # The call may hold a pair of its own, as in `getenv("name", "default")`.
+                return term.end("bare") - len(re.split(r"\W", term["bare"])[-1])
+            if term["quote"]:
+                self.add_text(binding, *term.span("string"), quoted=True)
+            elif term["bare"] in self.scope:
+                binding.add_source(self.scope[term["bare"]])
+            elif bare_literals or _VARIABLE.fullmatch(term["bare"]):
+                self.add_text(binding, *term.span("bare"), quoted=False)
+            plus = _PLUS.match(self.text, term.end())
+            if not plus:
+                return term.end()
+            position = plus.end()
+        return position
+
+    def add_text(self, binding: Binding, start: int, end: int, quoted: bool) -> None:
+        """Add a stretch of text as literals, but for the known names interpolated into it."""
+        for reference in _REFERENCE.finditer(self.text, start, end):
+            if source := self.scope.get(reference["braced"] or reference["plain"]):
+                binding.add_literal(start, reference.start(), quoted)
+                binding.add_source(source)
+                start = reference.end()
+        if not _VARIABLE.fullmatch(self.text, start, end):
+            binding.add_literal(start, end, quoted)
+
+
 def _starts_assignment(text: str, position: int) -> bool:
     """Whether a colon merely leads into an assignment, as in `Example: key = "value"`."""
     inner = _TARGET.match(text, position)

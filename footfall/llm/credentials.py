@@ -100,12 +100,13 @@ def _score(literal: Column) -> Column:
     """From 0 to 1: mostly the target's sensitivity, and then how random the literal looks."""
     value = literal["value"]
     like_prose = value.rlike(r"\A\p{L}?\p{Ll}*+[.!?:]?\z") & ~literal["quoted"]
+    like_sentence = value.rlike(r"\s\S++\s") & ~value.rlike("[A-Za-z0-9+/=]{40}")
     odds = (
         7 * literal["sensitivity"]
         + F.least(literal["entropy"], F.lit(4.0)) / 2
         + (value.rlike("[0-9]") & value.rlike("[A-Za-z]")).cast("int")
         + (literal["whole_length"] >= 20).cast("int")
-        - 5 * (like_prose | value.rlike(r"\s\S++\s")).cast("int")
+        - 5 * (like_prose | like_sentence).cast("int")
         - 6
     )
     harmless = (literal["whole_length"] < 6) | value.rlike(_PLACEHOLDER)
@@ -114,7 +115,7 @@ def _score(literal: Column) -> Column:
 
 def _literals(texts: list[bytes]) -> pa.Array:
     def may_assign(text: bytes) -> bool:
-        return b"=" in text or b":" in text or b"<" in text
+        return any(sign in text for sign in (b"=", b":", b"<", b"(", b"ENV"))
 
     found = [_reaching(t.decode(errors="replace")) if may_assign(t) else [] for t in texts]
     return pa.array(found, _LITERALS)

@@ -7,6 +7,9 @@ from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, corpus, table
 from tests.support import rows
 
+KEY_LINES = ["-----BEGIN MADE UP KEY-----", "N0tReal" * 7, "-----END MADE UP KEY-----"]
+KEY, INDENTED_KEY = "\n".join(KEY_LINES), "\n  ".join(KEY_LINES)
+
 LITERALS = {
     'é😀 db_password: str = "made up!9"': ["made up!9"],
     '{"clientSecret": "n0t-real#1", "user": "someone1"}': ["n0t-real#1"],
@@ -21,6 +24,28 @@ LITERALS = {
     'password = getpass()\ntoken = os.environ["T"]\nsecret = $UNSET\npassword == "abc123!"': [],
     'password = "********"\nsecret = "<your secret>"\ntoken_count = "123456"\nkey = "name"': [],
     "The secret: nobody knows. A compass: north12": [],
+    f'PRIVATE_KEY = """\n{KEY}\n"""': [KEY],
+    f"signing_key: |\n  {INDENTED_KEY}\nport: 80801234": [INDENTED_KEY],
+    'files: |\n  user: someone1\n  pwd: n0treal13\ns = """\npw = "n0treal14"\n"""': [
+        "n0treal13",
+        "n0treal14",
+    ],
+    '<add key="DbPassword" value="n0treal15"/><add key="Port" value="80801234"/>': ["n0treal15"],
+    "env:\n- name: API_TOKEN\n  value: n0treal16\nENV DB_PASS n0treal17": [
+        "n0treal16",
+        "n0treal17",
+    ],
+    "define('DB_PASSWORD', 'n0treal18'); db.setPassword('n0treal19')": ["n0treal18", "n0treal19"],
+    't = os.getenv("TOKEN", "n0treal20")\nk = "n0treal21"\nm.put("secret", k)': [
+        "n0treal20",
+        "n0treal21",
+    ],
+    'a = "n0t"\nb = "real22"\nsecret = f"{a}-{b}"': ["n0t", "real22"],
+    "A=n0treal23\nTOKEN=${A}tail24": ["n0treal23", "tail24"],
+    'url = "postgres://app:n0treal25@db.example.com:5432/shop"': ["n0treal25"],
+    'db.setPassword(typed_in2); m.put("token", row_7); fields = ("password", "username")': [],
+    "http://app:${UNSET}@example.com:8080/a and http://example.com:8080/a@b": [],
+    "secret: >\n  The butler did it, and nobody\n  ever found out.": [],
 }
 
 
@@ -47,6 +72,7 @@ def test_base_spans_equal_the_plain_patterns(spark):
 def test_long_chains_long_runs_and_odd_rows(spark):
     doubling = 'v = "n0treal12"\n' + "v = v + v\n" * 20_000 + "password = v"
     runs = ["z-" * 100_000 + " ; =", "z" * 200_000 + "=1", "k='" * 50_000, "<z>" * 50_000]
+    runs += [" k: |\n" * 50_000, "k=" * 50_000 + "f(", "://a:" * 50_000, "k=`\n" * 50_001]
     records = [(None, doubling), (None, doubling), *enumerate(runs)]
     found = rows(find_secrets(table(spark, records)))
-    assert [literals(doubling, spans) for _, spans in found] == [["n0treal12"]] * 2 + [[]] * 4
+    assert [literals(doubling, spans) for _, spans in found] == [["n0treal12"]] * 2 + [[]] * len(runs)
