@@ -21,6 +21,8 @@ from footfall.llm.frames import map_portions, per_text, portions, store
 _K1, _B = 1.2, 0.75
 # A document weighs at least this many tokens in its shard, which bounds a shard's documents too.
 _LEAST_LOAD = 256
+# A term is common in a shard if more than one in so many of its documents hold it.
+_COMMON_ONE_IN = 12
 _SEQUENCES_PER_SHARD = 2**32
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
@@ -33,14 +35,13 @@ def pack(
     vocabulary: tokens.Vocabulary,
     window: int = 2048,
     shard_tokens: int = 2**21,
-    query_terms: int = 32,
 ) -> DataFrame:
     """Pack every id of every document into sequences of `window` ids; one row per piece.
 
     A piece holds `length` of its document's `doc_tokens` ids, from `start` on, and lies at `offset`
     in `sequence_id`. `token_ids` are those ids as little-endian 32-bit numbers. A seed queries with
-    its `query_terms` weightiest tokens. The neighbour that overflows a window is cut, and its rest
-    seeds the next one, so only the last sequence of each shard of about `shard_tokens` is short.
+    every token of its whole text. The neighbour that overflows a window is cut, and its rest seeds
+    the next one, so only the last sequence of each shard of about `shard_tokens` is short.
 
     A null or empty text is just the end id. Every row is packed, also a repeated one or one without
     a `doc_id`. Tied neighbours go by `doc_id`. Other columns are ignored, and an empty table gives
@@ -54,7 +55,7 @@ def pack(
     def pack_shard(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
         ids, bounds = arrays.unpack(shard["ids"], dtype)
-        index = Bm25Index(ids, bounds, rarity, mean_length, query_terms)
+        index = Bm25Index(ids, bounds, rarity, mean_length)
         return _pieces(shard.take(retrieval_order(index, np.diff(bounds), window)), dtype, window)
 
     sharded = _deal(encoded, dtype, rarity, shard_tokens)
@@ -121,36 +122,40 @@ def _deal(encoded: DataFrame, dtype: np.dtype, rarity: np.ndarray, shard_tokens:
 
 
 class Bm25Index:
-    """An inverted index over one shard's documents, which are also its queries."""
-
-    def __init__(
-        self,
-        ids: np.ndarray,
-        bounds: np.ndarray,
-        rarity: np.ndarray,
-        mean_length: float,
-        query_terms: int,
-    ):
+    """An inverted index over one shard's documents, which are also its queries.
+
+    A rare term lists its documents. A common one has a row with a gain for every document, which
+    is much faster to add up, so that no term of a query need be left out.
+    """
+
+    def __init__(self, ids: np.ndarray, bounds: np.ndarray, rarity: np.ndarray, mean_length: float):
         lengths = np.diff(bounds)
         pairs, counts = np.unique(arrays.owners(lengths) << 32 | ids, return_counts=True)
-        documents, self._terms = pairs >> 32, pairs.astype(ids.dtype)
+        documents, terms = pairs >> 32, pairs & 0xFFFFFFFF
         saturation = _K1 * (1 - _B + _B * lengths / mean_length)
-        self._weights = rarity[self._terms] * counts * (_K1 + 1) / (counts + saturation[documents])
-        self._bounds = documents.searchsorted(np.arange(len(bounds)))
-        by_term = self._terms.argsort(kind="stable")
-        self._postings = documents[by_term], self._weights[by_term]
-        self._sizes = np.bincount(self._terms, minlength=len(rarity))
+        gains = rarity[terms] * counts * (_K1 + 1) / (counts + saturation[documents])
+        self._terms, self._bounds = terms, documents.searchsorted(np.arange(len(bounds)))
+
+        holders = np.bincount(terms, minlength=len(rarity))
+        common = holders * _COMMON_ONE_IN > len(lengths)
+        # Rare terms all fall into row 0, which is never read.
+        self._rows = np.cumsum(common) * common
+        self._table = np.zeros((common.sum() + 1, len(lengths)), np.float32)
+        self._table[self._rows[terms], documents] = gains
+
+        rare = np.flatnonzero(~common[terms])
+        by_term = rare[terms[rare].astype(ids.dtype).argsort(kind="stable")]
+        self._postings = documents[by_term], gains[by_term]
+        self._sizes = holders * ~common
         self._firsts = arrays.bounds_of(self._sizes)
-        self._query_terms = query_terms
 
     def scores(self, seed: int) -> np.ndarray:
-        """Every document's BM25 score for the seed's weightiest terms."""
-        own = slice(self._bounds[seed], self._bounds[seed + 1])
-        weights, terms = self._weights[own], self._terms[own]
-        query = terms[np.argsort(-weights, kind="stable")[: self._query_terms]]
-        hits = arrays.ranges(self._firsts[query], self._sizes[query])
+        """Every document's BM25 score for all the distinct terms of the seed."""
+        query = self._terms[self._bounds[seed] : self._bounds[seed + 1]]
+        rows, hits = self._rows[query], arrays.ranges(self._firsts[query], self._sizes[query])
         documents, gains = self._postings
-        return np.bincount(documents[hits], gains[hits], len(self._bounds) - 1)
+        by_common = self._table.take(rows[rows > 0], axis=0).sum(axis=0)
+        return by_common + np.bincount(documents[hits], gains[hits], len(by_common))
 
 
 def retrieval_order(index: Bm25Index, lengths: np.ndarray, window: int) -> list[int]:

@@ -73,18 +73,28 @@ def test_sequences_hold_one_topic_and_odd_rows_are_packed_too(spark, vocabulary)
     assert ((pieces.doc_id % 6).groupby(pieces.sequence_id).nunique() == 1).mean() > 0.8
 
 
-def test_the_index_scores_like_the_bm25_formula():
+@pytest.mark.parametrize("count", [1, 20, 200])
+def test_the_index_scores_all_terms_like_the_bm25_formula(count):
     rng = np.random.default_rng(0)
-    documents = [rng.integers(0, 30, rng.integers(1, 40)).astype("<u2") for _ in range(20)]
-    rarity, bounds = rng.random(30) + 0.1, np.cumsum([0, *map(len, documents)])
-    index = packing.Bm25Index(np.concatenate(documents), bounds, rarity, 20.0, query_terms=30)
+    documents = [(rng.zipf(1.2, rng.integers(1, 400)) % 900).astype("<u2") for _ in range(count)]
+    rarity, bounds = rng.random(900) + 0.1, np.cumsum([0, *map(len, documents)])
+    index = packing.Bm25Index(np.concatenate(documents), bounds, rarity, 200.0)
 
-    def score(document) -> float:
-        counts = np.array([(document == term).sum() for term in set(documents[3])])
-        damped = counts * 2.2 / (counts + 1.2 * (0.25 + 0.75 * len(document) / 20))
-        return rarity[list(set(documents[3]))] @ damped
+    def score(query, document) -> float:
+        counts = np.bincount(document, minlength=900)[query]
+        damped = counts * 2.2 / (counts + 1.2 * (0.25 + 0.75 * len(document) / 200))
+        return rarity[query] @ damped
 
-    assert index.scores(3) == pytest.approx([score(document) for document in documents])
+    for seed, own in enumerate(documents):
+        expected = [score(np.unique(own), document) for document in documents]
+        assert index.scores(seed) == pytest.approx(expected)
+
+
+def test_a_neighbour_is_found_by_the_least_weighty_term_of_a_long_seed():
+    documents = [np.arange(100), np.arange(200, 210), np.array([99, 300])]
+    rarity, bounds = np.linspace(5, 1, 301), np.cumsum([0, *map(len, documents)])
+    index = packing.Bm25Index(np.concatenate(documents).astype("<u2"), bounds, rarity, 40.0)
+    assert packing.retrieval_order(index, np.diff(bounds), window=128) == [0, 2, 1]
 
 
 @pytest.mark.parametrize("size", [1, 2, 3, 4, 5, 17, 256, 1025])
