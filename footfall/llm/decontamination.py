@@ -118,8 +118,11 @@ def _matches(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFra
     consistent = runs.where(values >= overlap.min_consistency * F.size("pairs"))
     matches = consistent.groupBy("text_key", "item_key", "words").agg(
         F.size(gathered("covered")).cast("long").alias("matched_words"),
-        F.max(F.expr("pairs.item_slots != pairs.slots")).alias("reworded"),
+        F.max(F.expr("IF(shift IS NULL, size(covered), 0)")).alias("copied_words"),
+        F.max(F.expr("pairs.item_slots != pairs.slots")).alias("altered"),
     )
+    # A number or name next to a plain copy runs into its outermost slot, but rewords nothing.
+    matches = matches.withColumn("reworded", F.expr("altered AND copied_words < matched_words"))
     enough = F.least(F.lit(overlap.min_words), overlap.min_share * F.col("words"))
     return matches.where(F.col("matched_words") >= enough)
 

@@ -69,12 +69,14 @@ def test_matched_words_equal_a_plain_window_search(spark):
 
 def test_items_that_are_mostly_slots_are_found_with_their_own_values_only(spark):
     numbers = ", ".join(str(n * 37 % 101) for n in range(20))
-    items = table(spark, [(1, "What is 1234 + 5678?"), (2, f"Sort: {numbers}")], ITEMS)
+    questions = ["What is 1234 + 5678?", f"Sort: {numbers}", "What is the square root of 81?"]
+    items = table(spark, enumerate(questions, start=1), ITEMS)
     cases = {
         "Question 7. What is 1234 + 5678? 6912": (1,),
         "What is 1234 + 9?": (),
         f"12 {numbers} 99": (2,),
         f"Sort: {numbers[::-1]}": (),
+        "What is the square root of 81? 9": (3,),
     }
     found = rows(decontamination.find_contamination(corpus(spark, cases), items))
     assert [(row[2], row[4]) for row in found] == [(held, False) for held in cases.values()]
