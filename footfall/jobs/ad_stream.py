@@ -93,7 +93,8 @@ def backfill(
         clicks = commit.scratch(bans.batched_clicks(archive, rule).drop("message_id"))
         blacklist = commit.write(gate.BLACKLIST, bans.replay_blacklist(clicks, banned, rule))
         whole_log = gate.GatedBatch(archive, bans.screen(clicks, blacklist), rule)
-        gate.write_outputs(whole_log, commit, [gate.add_counters, gate.advance_clock, *_OUTPUTS])
+        writes = [gate.add_counters, gate.advance_clock(clicks), *_OUTPUTS]
+        gate.write_outputs(whole_log, commit, writes)
 
 
 def read_entries(store: KeyedStore) -> DataFrame:

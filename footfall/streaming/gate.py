@@ -169,7 +169,7 @@ def start_gate(
             if commit.before.has(COUNTERS) or commit.before.has(INHERITED_COUNTERS):
                 counters = counters_at_risk(commit, clicks, rule.threshold)
             gated = GatedBatch(batch, screen(clicks, counters, commit, rule), rule)
-            write_outputs(gated, commit, [add_counters, advance_clock, *outputs])
+            write_outputs(gated, commit, [add_counters, advance_clock(clicks), *outputs])
             if afterwards:
                 afterwards(gated, commit)
 
@@ -190,8 +190,12 @@ def add_counters(batch: GatedBatch, commit: Commit) -> None:
     commit.write(COUNTERS, bans.count_clicks(batch.admitted, COUNTER_KEY))
 
 
-def advance_clock(batch: GatedBatch, commit: Commit) -> None:
-    """Mark the newest batch that has been screened."""
-    newest = batch.clicks.agg(F.max(F.unix_seconds("batch_start"))).first()[0]
-    if newest is not None:
-        commit.marks[CLOCK] = max(newest, commit.marks.get(CLOCK, newest))
+def advance_clock(clicks: DataFrame) -> Output:
+    """An output that marks the newest batch of `clicks`. Pass them unscreened, to save a join."""
+
+    def advance(batch: GatedBatch, commit: Commit) -> None:
+        newest = clicks.agg(F.max(F.unix_seconds("batch_start"))).first()[0]
+        if newest is not None:
+            commit.marks[CLOCK] = max(newest, commit.marks.get(CLOCK, newest))
+
+    return advance
