@@ -1,21 +1,23 @@
 """Packing related documents into the same training sequence, by BM25 retrieval.
 
-The corpus is dealt into shards of bounded size, in which documents with a telling token in common
-tend to meet. Each shard builds an inverted index with the whole corpus's statistics. A seed
-document queries it, and its best unused neighbours fill the seed's window (Staniszewski et al.,
-"Structured packing in LLM training improves long context utilization", 2023).
+A seed document queries the whole corpus, and its best unused neighbours fill the seed's window
+(Staniszewski et al., "Structured packing in LLM training improves long context utilization", 2023).
+Many streams of sequences grow side by side. In each pass their seeds go as one block to the
+inverted index of every shard, and the hits are merged. The search is exact, so its cost grows with
+the square of the corpus.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm import arrays, tokens
-from footfall.llm.frames import map_portions, per_text, portions, store
+from footfall.llm.frames import lean_writes, map_portions, per_text, portions, row_key, store
 
 # BM25's usual saturation of term counts and weight of document length.
 _K1, _B = 1.2, 0.75
@@ -23,7 +25,13 @@ _K1, _B = 1.2, 0.75
 _LEAST_LOAD = 256
 # A term is common in a shard if more than one in so many of its documents hold it.
 _COMMON_ONE_IN = 12
-_SEQUENCES_PER_SHARD = 2**32
+# One stream for so many windows keeps the passes few; the most streams bound the size of a pass.
+_WINDOWS_PER_STREAM, _MOST_STREAMS = 16, 1024
+# Hits per seed and pass. A seed that finds too many of them taken asks again in the next pass.
+_PAGE = 1024
+_SEEDS_AT_ONCE = 128
+_SEQUENCES_PER_STREAM = 2**32
+_LAST_NUMBER = 2**32 - 1
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
     "token_ids binary"
@@ -39,27 +47,60 @@ def pack(
     """Pack every id of every document into sequences of `window` ids; one row per piece.
 
     A piece holds `length` of its document's `doc_tokens` ids, from `start` on, and lies at `offset`
-    in `sequence_id`. `token_ids` are those ids as little-endian 32-bit numbers. A seed queries with
-    every token of its whole text. The neighbour that overflows a window is cut, and its rest seeds
-    the next one, so only the last sequence of each shard of about `shard_tokens` is short.
+    in `sequence_id`. `token_ids` are those ids as little-endian 32-bit numbers. A seed queries all
+    unused documents with every token of its whole text. The neighbour that overflows a window is
+    cut, and its rest seeds the next one. The streams' unfinished last windows are packed together,
+    so at most one sequence is short. `shard_tokens` only bounds what a task indexes at once.
 
     A null or empty text is just the end id. Every row is packed, also a repeated one or one without
     a `doc_id`. Tied neighbours go by `doc_id`. Other columns are ignored, and an empty table gives
     an empty result.
     """
     dtype, size = vocabulary.dtype, vocabulary.size
-    encoded = docs.select("doc_id", per_text(vocabulary.encode, "binary").alias("ids"))
-    encoded = store(encoded, "ids")
+    encoded, lengths = _encode(docs, vocabulary)
     rarity, mean_length = _statistics(encoded, dtype, size)
+    search = _Search(dtype, rarity, mean_length, shard_tokens)
+    positions, ends = _place(encoded, lengths, search, window)
+    shared = docs.sparkSession.sparkContext.broadcast(positions)
 
-    def pack_shard(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
-        ids, bounds = arrays.unpack(shard["ids"], dtype)
-        index = Bm25Index(ids, bounds, rarity, mean_length)
-        return _pieces(shard.take(retrieval_order(index, np.diff(bounds), window)), dtype, window)
+    def cut(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+        ids, bounds = arrays.unpack(batch["ids"], dtype)
+        sizes = np.diff(bounds)
+        whole = {"start": np.zeros_like(sizes), "length": sizes, "doc_tokens": sizes}
+        parts = pa.table(whole | {"doc_id": batch["doc_id"]})
+        return _pieces(parts, ids, shared.value[batch["number"].to_numpy()], window).to_batches()
+
+    def pack_rests(rests: pa.Table) -> pa.Table:
+        rests = rests.sort_by([("sequence_id", "ascending"), ("offset", "ascending")])
+        ids, bounds = arrays.unpack(rests["token_ids"], "<u4")
+        firsts = np.append(np.flatnonzero(rests["offset"].to_numpy() == 0), len(rests))
+        index = Bm25Index(ids, bounds[firsts], rarity, mean_length)
+        order = retrieval_order(index, np.diff(bounds[firsts]), window)
+        rests = rests.take(arrays.ranges(firsts[order], np.diff(firsts)[order]))
+        ids, bounds = arrays.unpack(rests["token_ids"], "<u4")
+        return _pieces(rests, ids, len(ends) * _SEQUENCES_PER_STREAM * window + bounds[:-1], window)
+
+    unfinished = F.col("sequence_id").isin((ends // window).tolist())
+    pieces = map_portions(encoded, cut, _PIECES, "ids")
+    rests = pieces.where(unfinished).groupBy(F.lit("rests")).applyInArrow(pack_rests, _PIECES)
+    return pieces.where(~unfinished).unionByName(rests)
+
+
+def _encode(docs: DataFrame, vocabulary: tokens.Vocabulary) -> tuple[DataFrame, np.ndarray]:
+    """The documents' `ids`, with a `number` from 0 in the order of `doc_id`, and their lengths."""
+    ordered = docs.select("doc_id", "text").orderBy("doc_id", row_key())
+    place = F.monotonically_increasing_id().alias("place")
+    encoded = ordered.select("doc_id", per_text(vocabulary.encode, "binary").alias("ids"), place)
+    encoded = store(encoded, "ids")
 
-    sharded = _deal(encoded, dtype, rarity, shard_tokens)
-    return sharded.groupBy("shard").applyInArrow(pack_shard, _PIECES)
+    # A place holds its partition above 33 bits that count the partition's rows.
+    part, row = F.shiftright("place", 33).cast("int"), F.col("place") % 2**33
+    counts = dict(encoded.groupBy(part).count().collect())
+    firsts = arrays.bounds_of([counts.get(n, 0) for n in range(max(counts, default=0))])
+    number = (F.lit(firsts.tolist())[part] + row).alias("number")
+    encoded = encoded.select("doc_id", "ids", number)
+    sizes = _dense(encoded.select("number", F.length("ids")), sum(counts.values()))
+    return encoded, sizes // vocabulary.dtype.itemsize
 
 
 def _statistics(encoded: DataFrame, dtype: np.dtype, size: int) -> tuple[np.ndarray, float]:
@@ -88,41 +129,112 @@ def _dense(totals: DataFrame, size: int) -> np.ndarray:
     return dense
 
 
-def _deal(encoded: DataFrame, dtype: np.dtype, rarity: np.ndarray, shard_tokens: int) -> DataFrame:
-    """Give every document a `shard`, by its topic: a MinHash of its tokens, weighted by rarity.
+class _Search:
+    """Exact BM25 search in all shards.
 
-    Topics are laid end to end by their load and cut into equal shards. A document falls anywhere
-    within its topic's stretch, so a topic of any size is spread evenly.
+    A hit is one integer, with the score's bits above the document's number counted backwards, so
+    that the greater hit is the better one.
     """
-    draws = np.random.default_rng(0).exponential(size=len(rarity)) / rarity**2
-    ranks = draws.argsort().argsort().astype(np.int32)
 
-    def with_topics(batch: pa.RecordBatch, carried: list[str]) -> Iterator[pa.RecordBatch]:
-        ids, bounds = arrays.unpack(batch["ids"], dtype)
-        topics = np.minimum.reduceat(ranks.take(ids), bounds[:-1])
-        found = {"topic": topics, "load": np.maximum(np.diff(bounds), _LEAST_LOAD)}
-        yield pa.record_batch(found | {name: batch[name] for name in carried})
-
-    topics = map_portions(
-        encoded.select("ids"), partial(with_topics, carried=[]), "topic int, load long", "ids"
-    )
-    loads = _dense(topics.groupBy("topic").sum("load"), len(ranks))
-    begins = arrays.bounds_of(loads)
-    shards = max(-(-begins[-1] // shard_tokens), 1)
-    stride = begins[-1] // shards + 1
-
-    def with_shards(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for found in with_topics(batch, ["doc_id", "ids"]):
-            topic = found["topic"].to_numpy()
-            shard = (begins[topic] + batch["salt"].to_numpy() % loads[topic]) // stride
-            yield found.select(["doc_id", "ids"]).append_column("shard", pa.array(shard))
-
-    salted = encoded.withColumn("salt", F.xxhash64("doc_id", "ids"))
-    return map_portions(salted, with_shards, "doc_id long, ids binary, shard long", "ids")
+    def __init__(self, dtype: np.dtype, rarity: np.ndarray, mean_length: float, shard_tokens: int):
+        self._dtype, self._shard_tokens, self._page = dtype, shard_tokens, _PAGE
+        self._index = partial(Bm25Index, rarity=rarity, mean_length=mean_length)
+
+    def neighbours(self, encoded: DataFrame, seeds: np.ndarray, unused: np.ndarray) -> np.ndarray:
+        """For each seed, a page with the numbers of its best unused documents, best first."""
+        spark = encoded.sparkSession
+        shared = spark.sparkContext.broadcast((self._queries(encoded, seeds), unused))
+
+        def probe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return self._probe(batches, *shared.value)
+
+        def merge(found: pa.Table) -> pa.Table:
+            height = found["seeds"][0].as_py()
+            pages = [np.frombuffer(page, np.int64) for page in found["hits"].to_pylist()]
+            best = self._best([page.reshape(height, -1) for page in pages])
+            return pa.table({"first": found["first"][:1], "hits": [np.sort(best).tobytes()]})
+
+        with lean_writes(spark):
+            found = encoded.drop("doc_id").mapInArrow(probe, "first long, seeds long, hits binary")
+            merged = found.groupBy("first").applyInArrow(merge, "first long, hits binary").toArrow()
+        shared.destroy()
+        hits, _ = arrays.unpack(merged.sort_by("first")["hits"], np.int64)
+        return _LAST_NUMBER - (hits.reshape(len(seeds), -1)[:, ::-1] & _LAST_NUMBER)
+
+    def _queries(self, encoded: DataFrame, seeds: np.ndarray) -> list[np.ndarray]:
+        listed = ", ".join(map(str, seeds))
+        ids = dict(encoded.where(f"number IN ({listed})").select("number", "ids").collect())
+        return [np.unique(np.frombuffer(ids[seed], self._dtype)) for seed in seeds]
+
+    def _probe(
+        self, batches: Iterable[pa.RecordBatch], queries: list[np.ndarray], unused: np.ndarray
+    ) -> Iterator[pa.RecordBatch]:
+        """One task's best hits, as a row for each few seeds from the `first` on."""
+        best = {}
+        for shard in self._shards(batches, unused):
+            index = self._index(*arrays.unpack(shard["ids"], self._dtype))
+            backwards = _LAST_NUMBER - shard["number"].to_numpy()
+            for first in range(0, len(queries), _SEEDS_AT_ONCE):
+                scores = index.search(queries[first : first + _SEEDS_AT_ONCE]).astype(np.float32)
+                hits = scores.view(np.int32).astype(np.int64) << 32 | backwards
+                best[first] = self._best([best.get(first, hits[:, :0]), hits])
+        for first, hits in best.items():
+            row = {"first": [first], "seeds": [len(hits)], "hits": [hits.tobytes()]}
+            yield pa.record_batch(row)
+
+    def _shards(self, batches: Iterable[pa.RecordBatch], unused: np.ndarray) -> Iterator[pa.Table]:
+        """All unused documents of a task, in tables that are small enough to index."""
+        held, load = [], 0
+        for batch in batches:
+            for part in portions(batch["ids"]):
+                held.append(batch[part].filter(unused[batch["number"][part].to_numpy()]))
+                load += max(held[-1]["ids"].nbytes // self._dtype.itemsize, len(held[-1]))
+                if load >= self._shard_tokens:
+                    yield from self._divide(pa.Table.from_batches(held))
+                    held, load = [], 0
+        if load:
+            yield from self._divide(pa.Table.from_batches(held))
+
+    def _divide(self, held: pa.Table) -> Iterator[pa.Table]:
+        lengths = pc.binary_length(held["ids"]).to_numpy() // self._dtype.itemsize
+        loads = np.maximum(lengths, _LEAST_LOAD)
+        stride = loads.sum() // max(loads.sum() // self._shard_tokens, 1) + 1
+        return (held[part] for part in arrays.portions(loads, stride))
+
+    def _best(self, pages: list[np.ndarray]) -> np.ndarray:
+        hits = np.hstack(pages)
+        surplus = max(hits.shape[1] - self._page, 0)
+        hits.partition(surplus)
+        return hits[:, surplus:].copy()
+
+
+def _place(
+    encoded: DataFrame, lengths: np.ndarray, search: _Search, window: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Where each document starts and each stream ends, as `sequence_id * window + offset`.
+
+    The first documents with something to ask for, that is more than the end id, each open a stream.
+    In a pass, the streams take turns to fill one window.
+    """
+    streams = min(-(-lengths.sum() // (window * _WINDOWS_PER_STREAM)), _MOST_STREAMS, len(lengths))
+    seeds = np.argsort(lengths == 1, kind="stable")[:streams].copy()
+    positions, unused = np.zeros(len(lengths), np.int64), np.ones(len(lengths), bool)
+    positions[seeds], unused[seeds] = np.arange(streams) * _SEQUENCES_PER_STREAM * window, False
+    ends = positions[seeds] + lengths[seeds]
+    while unused.any():
+        for stream, page in enumerate(search.neighbours(encoded, seeds, unused)):
+            free, room = page[unused[page]], window - ends[stream] % window
+            offsets = arrays.bounds_of(lengths[free])
+            taken = free[offsets[:-1] < room]
+            positions[taken], unused[taken] = ends[stream] + offsets[: len(taken)], False
+            ends[stream] += offsets[len(taken)]
+            if offsets[len(taken)] >= room:
+                seeds[stream] = taken[-1]
+    return positions, ends
 
 
 class Bm25Index:
-    """An inverted index over one shard's documents, which are also its queries.
+    """An inverted index over one shard's documents.
 
     A rare term lists its documents. A common one has a row with a gain for every document, which
     is much faster to add up, so that no term of a query need be left out.
@@ -140,7 +252,7 @@ class Bm25Index:
         common = holders * _COMMON_ONE_IN > len(lengths)
         # Rare terms all fall into row 0, which is never read.
         self._rows = np.cumsum(common) * common
-        self._table = np.zeros((common.sum() + 1, len(lengths)), np.float32)
+        self._table = np.zeros((common.sum() + 1, len(lengths)))
         self._table[self._rows[terms], documents] = gains
 
         rare = np.flatnonzero(~common[terms])
@@ -150,12 +262,20 @@ class Bm25Index:
         self._firsts = arrays.bounds_of(self._sizes)
 
     def scores(self, seed: int) -> np.ndarray:
-        """Every document's BM25 score for all the distinct terms of the seed."""
-        query = self._terms[self._bounds[seed] : self._bounds[seed + 1]]
-        rows, hits = self._rows[query], arrays.ranges(self._firsts[query], self._sizes[query])
+        """Every document's BM25 score for all the distinct terms of one of them."""
+        return self.search([self._terms[self._bounds[seed] : self._bounds[seed + 1]]])[0]
+
+    def search(self, queries: Sequence[np.ndarray]) -> np.ndarray:
+        """A row with every document's BM25 score for each query of distinct terms."""
+        asked = np.zeros((len(queries), len(self._table)))
+        for own, query in zip(asked, queries, strict=True):
+            own[self._rows[query]] = 1
+        scores = asked[:, 1:] @ self._table[1:]
         documents, gains = self._postings
-        by_common = self._table.take(rows[rows > 0], axis=0).sum(axis=0)
-        return by_common + np.bincount(documents[hits], gains[hits], len(by_common))
+        for own, query in zip(scores, queries, strict=True):
+            hits = arrays.ranges(self._firsts[query], self._sizes[query])
+            own += np.bincount(documents[hits], gains[hits], len(own))
+        return scores
 
 
 def retrieval_order(index: Bm25Index, lengths: np.ndarray, window: int) -> list[int]:
@@ -175,17 +295,16 @@ def retrieval_order(index: Bm25Index, lengths: np.ndarray, window: int) -> list[
     return order
 
 
-def _pieces(ordered: pa.Table, dtype: np.dtype, window: int) -> pa.Table:
-    ids, bounds = arrays.unpack(ordered["ids"], dtype)
-    lengths = np.diff(bounds)
-    pieces = tokens.cut(bounds[:-1], lengths, window)
+def _pieces(parts: pa.Table, ids: np.ndarray, positions: np.ndarray, window: int) -> pa.Table:
+    """Cut parts of documents, which hold `ids` and lie at `positions`, where sequences end."""
+    pieces = tokens.cut(positions, parts["length"].to_numpy(), window)
     return pa.table(
         {
-            "doc_id": ordered["doc_id"].take(pieces.document),
-            "start": pieces.start,
+            "doc_id": parts["doc_id"].take(pieces.document),
+            "start": parts["start"].to_numpy()[pieces.document] + pieces.start,
             "length": pieces.length,
-            "doc_tokens": lengths[pieces.document],
-            "sequence_id": ordered["shard"][0].as_py() * _SEQUENCES_PER_SHARD + pieces.sequence,
+            "doc_tokens": parts["doc_tokens"].take(pieces.document),
+            "sequence_id": pieces.sequence,
             "offset": pieces.offset,
             "token_ids": arrays.pack(ids.astype("<u4"), arrays.bounds_of(pieces.length)),
         }

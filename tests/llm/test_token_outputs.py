@@ -73,6 +73,23 @@ def test_sequences_hold_one_topic_and_odd_rows_are_packed_too(spark, vocabulary)
     assert ((pieces.doc_id % 6).groupby(pieces.sequence_id).nunique() == 1).mean() > 0.8
 
 
+@pytest.mark.parametrize("page", [2, 1024])
+def test_seeds_get_their_best_unused_neighbours_from_all_shards(
+    spark, vocabulary, monkeypatch, page
+):
+    monkeypatch.setattr(packing, "_PAGE", page, raising=False)
+    texts = [text_of(n % 13, 15 + n % 13) for n in range(18)]
+    documents = plain_ids(vocabulary, texts)
+    bounds = np.cumsum([0, *map(len, documents)])
+    holders = np.bincount([token for own in documents for token in set(own)])
+    rarity = np.log((len(texts) + 1) / (holders + 0.5))
+    whole = packing.Bm25Index(np.concatenate(documents), bounds, rarity, bounds[-1] / len(texts))
+
+    pieces = packing.pack(corpus(spark, texts), vocabulary, window=256, shard_tokens=600)
+    found = pieces.where("start = 0").orderBy("sequence_id", "offset").collect()
+    assert [row.doc_id for row in found] == packing.retrieval_order(whole, np.diff(bounds), 256)
+
+
 @pytest.mark.parametrize("count", [1, 20, 200])
 def test_the_index_scores_all_terms_like_the_bm25_formula(count):
     rng = np.random.default_rng(0)
