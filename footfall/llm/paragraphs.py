@@ -3,7 +3,8 @@
 Paragraphs are matched by MinHash banding, verified by exact Jaccard similarity and clustered into
 components. A passage pasted into the middle of other text is no paragraph, so winnowed windows
 (Schleimer, Wilkerson and Aiken, 2003) find verbatim passages as well. The outermost windows of each
-are then extended word by word against the document that holds them first.
+are then extended word by word against the document that holds them first. Lines and texts that are
+too short to be paragraphs are compared word for word.
 """
 
 import math
@@ -25,6 +26,8 @@ _UNITS = (
     "doc_id long, row_key long, start long, end long, set_id long, size long, "
     "signatures array<long>"
 )
+# A paragraph's `size` counts its shingles. These sizes mark the other two kinds of unit.
+_WINDOW, _SNIPPET = 0, -1
 _CUT = pa.struct(
     {
         "text": pa.string(),
@@ -37,10 +40,14 @@ _CUT = pa.struct(
 class Repeats:
     """What counts as repeated.
 
-    A paragraph is a line of at least `min_words` words. Two match if their sets of `width`-word
+    A paragraph has at least `min_words` words. It is a line, a run of shorter lines with no blank
+    one between them, or a whole text that has neither. Two match if their sets of `width`-word
     shingles reach a Jaccard `threshold`; at most `max_hashes` MinHash values find such a pair with
-    at least the chance `recall`. A verbatim passage of `passage_words` words is always found, and
-    one of at most half as many never.
+    at least the chance `recall`.
+
+    Snippets match word for word. They are the shorter lines and runs that fill a shingle, and whole
+    texts of under `passage_words` words. Inside other text, a verbatim passage of `passage_words`
+    words is always found, and one of at most half as many never.
     """
 
     width: int = 5
@@ -67,10 +74,11 @@ class Repeats:
 def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     """One row per input row: `doc_id`, the remaining `text`, `removed_spans` and `removed_chars`.
 
-    Of each component of paragraphs, the first by `doc_id` and position stays. Verbatim passages
-    stay in the first document that holds them, and elsewhere go for as many words as they agree
-    with it. Spans count code points of the original text, end exclusive, and take in white space
-    between two removals. In matching, case of A to Z and the amount of white space do not matter.
+    Of each component of paragraphs, and of equal snippets, the first by `doc_id` and position
+    stays. Verbatim passages stay in the first document that holds them, and elsewhere go for as
+    many words as they agree with it. Spans count code points of the original text, end exclusive,
+    and take in white space between two removals. In matching, case of A to Z and the amount of
+    white space do not matter.
 
     Null and empty texts come back as they are, and so do rows without a `doc_id`, which take no
     part. Repeated rows all get the result of one. Other columns are ignored, and an empty table
@@ -79,9 +87,11 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     rows = docs.select("doc_id", row_key().alias("row_key"), "text")
     texts = rows.where("doc_id IS NOT NULL").select("doc_id", "row_key", text_bytes())
     units = store(map_portions(texts, partial(_units, repeats=repeats), _UNITS), "units")
-    removals = _later_paragraphs(units.where("size > 0"), texts, repeats).unionByName(
-        _later_windows(units.where("size = 0"), texts, repeats), allowMissingColumns=True
-    )
+    size = F.col("size")
+    paragraphs = _later_paragraphs(units.where(size > 0), texts, repeats)
+    snippets = _later_snippets(units.where(size == _SNIPPET))
+    windows = _later_windows(units.where(size == _WINDOW), texts, repeats)
+    removals = paragraphs.unionByName(snippets).unionByName(windows, allowMissingColumns=True)
     spans = F.collect_set(F.struct("start", "end", "context")).alias("spans")
     marked = lookup(rows, store(removals.groupBy("row_key").agg(spans), "cuts"), "row_key", "left")
 
@@ -134,6 +144,16 @@ def _later_paragraphs(paragraphs: DataFrame, texts: DataFrame, repeats: Repeats)
     return later.select("row_key", "start", "end")
 
 
+def _later_snippets(snippets: DataFrame) -> DataFrame:
+    """The places of all snippets but the first with the same words."""
+    place = F.struct("doc_id", "start", "end", "row_key")
+    keepers = snippets.groupBy("set_id").agg(
+        F.min(place).alias("keeper"), F.count("*").alias("copies")
+    )
+    later = lookup(snippets, keepers.where("copies > 1"), "set_id").where(place != F.col("keeper"))
+    return later.select("row_key", "start", "end")
+
+
 def _later_windows(windows: DataFrame, texts: DataFrame, repeats: Repeats) -> DataFrame:
     """The places of the windows that a document with a smaller id holds too.
 
@@ -174,7 +194,7 @@ def _shared_windows(windows: DataFrame) -> DataFrame:
 
 
 def _units(batch: pa.RecordBatch, repeats: Repeats) -> Iterator[pa.RecordBatch]:
-    """The paragraphs of some documents, and their winnowed windows, which have a `size` of 0."""
+    """The paragraphs, snippets and winnowed windows of some documents."""
     texts = Texts([text.lower() for text in batch["text"].to_pylist()])
     words = texts.words()
 
@@ -186,16 +206,38 @@ def _units(batch: pa.RecordBatch, repeats: Repeats) -> Iterator[pa.RecordBatch]:
         columns |= {"set_id": set_ids.view(np.int64), "size": sizes}
         return pa.record_batch(columns | {"signatures": arrays.table_rows(signatures)})
 
-    lines = np.searchsorted(words.starts, np.flatnonzero(texts.data == ord("\n")))
-    long = np.diff(lines) >= max(repeats.min_words, 1)
-    firsts, ends = lines[:-1][long], lines[1:][long]
+    def verbatim(firsts, ends, hashes, kind) -> pa.RecordBatch:
+        unsigned = np.empty((len(firsts), 0), np.uint64)
+        return located(firsts, ends, hashes, np.full_like(firsts, kind), unsigned)
+
+    (firsts, ends), snippets = _divide(texts, words, repeats)
     shingles, bounds = arrays.shingles(words.hashes, firsts, ends, repeats.width)
     signatures = _band_signatures(shingles, bounds, *repeats.banding())
     yield located(firsts, ends, arrays.sums(shingles, bounds), np.diff(bounds), signatures)
-
-    firsts, ends, hashes = _winnow(words, repeats)
-    unsigned = np.empty((len(firsts), 0), np.uint64)
-    yield located(firsts, ends, hashes, np.zeros_like(firsts), unsigned)
+    yield verbatim(*snippets, arrays.run_hashes(words.hashes, *snippets), _SNIPPET)
+    yield verbatim(*_winnow(words, repeats), _WINDOW)
+
+
+def _divide(texts: Texts, words: Words, repeats: Repeats) -> tuple[np.ndarray, np.ndarray]:
+    """The paragraphs and the snippets, each as a row of first words and a row of ends."""
+    least = max(repeats.min_words, 1)
+    feeds = np.flatnonzero(texts.data == ord("\n"))
+    bounds = np.searchsorted(words.starts, feeds)
+    lines, sizes = np.stack([bounds[:-1], bounds[1:]]), np.diff(bounds)
+    short = (sizes > 0) & (sizes < least)
+    joins = np.pad(short[:-1] & short[1:], 1)
+    joins[np.searchsorted(feeds, texts.starts - 1)] = False
+    runs = np.stack([lines[0, short & ~joins[:-1]], lines[1, short & ~joins[1:]]])
+    long = runs[1] - runs[0] >= least
+    paragraphs = np.hstack([lines[:, sizes >= least], runs[:, long]])
+
+    wholes = np.stack([words.bounds[:-1], words.bounds[1:]])
+    undivided = words.counts >= least
+    undivided[np.searchsorted(words.bounds, paragraphs[0], "right") - 1] = False
+    brief = (words.counts > 0) & (words.counts < repeats.passage_words)
+    parts = np.hstack([lines[:, short], runs[:, ~long]])
+    snippets = np.hstack([parts[:, parts[1] - parts[0] >= repeats.width], wholes[:, brief]])
+    return np.hstack([paragraphs, wholes[:, undivided]]), np.unique(snippets, axis=1)
 
 
 def _band_signatures(shingles: np.ndarray, bounds: np.ndarray, bands: int, rows: int) -> np.ndarray:

@@ -73,3 +73,23 @@ def test_excerpts_of_any_extent_go_to_the_word_as_with_all_windows(spark):
     assert len(found) == len(records)
     for row in found:
         assert row.text.split() == expected[row.doc_id]
+
+
+def test_wrapped_paragraphs_short_lines_and_short_copies_go(spark):
+    def wrapped(text: str, size: int, gap: str = "\n") -> str:
+        words = text.split()
+        return gap.join(" ".join(words[n : n + size]) for n in range(0, len(words), size))
+
+    paragraph, note, footer = text_of(1, 40), text_of(2, 30), text_of(3, 9)
+    own = [text_of(10 + n, 30) for n in range(5)]
+    firsts = [wrapped(paragraph, 7), wrapped(note, 4, "\n\n"), f"{own[0]}\n{footer}", "bo ka", "di"]
+    cases = [
+        *zip(firsts, firsts, strict=True),
+        (f"{own[1]}\n{wrapped(paragraph, 11)} more", f"{own[1]}\n"),
+        (wrapped(f"{note} more", 3, "\n\n"), ""),
+        (f"{own[2]}\n{footer}\n{own[3]}", f"{own[2]}\n\n{own[3]}"),
+        ("BO\nka", ""),
+        (f"{own[4]} {footer}", f"{own[4]} {footer}"),
+    ]
+    found = remove_repeats(corpus(spark, [text for text, _ in cases])).select("doc_id", "text")
+    assert rows(found) == list(enumerate(left for _, left in cases))
