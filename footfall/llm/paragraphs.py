@@ -3,7 +3,7 @@
 Paragraphs are matched by MinHash banding, verified by exact Jaccard similarity and clustered into
 components. A passage pasted into the middle of other text is no paragraph, so winnowed windows
 (Schleimer, Wilkerson and Aiken, 2003) find verbatim passages as well. The outermost windows of each
-are then extended word by word against the document that holds them first. Lines and texts that are
+are then extended word by word against the place that holds them first. Lines and texts that are
 too short to be paragraphs are compared word for word.
 """
 
@@ -24,7 +24,7 @@ from footfall.operators.joins import lookup
 
 _UNITS = (
     "doc_id long, row_key long, start long, end long, set_id long, size long, "
-    "signatures array<long>"
+    "again boolean, signatures array<long>"
 )
 # A paragraph's `size` counts its shingles. These sizes mark the other two kinds of unit.
 _WINDOW, _SNIPPET = 0, -1
@@ -75,10 +75,10 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     """One row per input row: `doc_id`, the remaining `text`, `removed_spans` and `removed_chars`.
 
     Of each component of paragraphs, and of equal snippets, the first by `doc_id` and position
-    stays. Verbatim passages stay in the first document that holds them, and elsewhere go for as
-    many words as they agree with it. Spans count code points of the original text, end exclusive,
-    and take in white space between two removals. In matching, case of A to Z and the amount of
-    white space do not matter.
+    stays. Verbatim passages stay at their first place, and at later ones, in that document or
+    another, go for as many words as they agree with it. Spans count code points of the original
+    text, end exclusive, and take in white space between two removals. In matching, case of A to Z
+    and the amount of white space do not matter.
 
     Null and empty texts come back as they are, and so do rows without a `doc_id`, which take no
     part. Repeated rows all get the result of one. Other columns are ignored, and an empty table
@@ -155,9 +155,9 @@ def _later_snippets(snippets: DataFrame) -> DataFrame:
 
 
 def _later_windows(windows: DataFrame, texts: DataFrame, repeats: Repeats) -> DataFrame:
-    """The places of the windows that a document with a smaller id holds too.
+    """The places of the windows that an earlier place, by `doc_id` and position, holds too.
 
-    Those at the edge of a passage come with their `context` in the first such document.
+    Those at the edge of a passage come with their `context` at the first such place.
     """
     shared = store(_shared_windows(windows), "windows")
     origin = F.min(F.when(~F.col("later"), F.struct("row_key", "start"))).alias("origin")
@@ -173,15 +173,17 @@ def _later_windows(windows: DataFrame, texts: DataFrame, repeats: Repeats) -> Da
 
 
 def _shared_windows(windows: DataFrame) -> DataFrame:
-    """The windows that several documents hold: `later` in all but the first of them.
+    """The windows that several places hold: `later` at all that lie wholly after the first.
 
     An `edge` is one that others with the same first holder do not overlap on both sides.
     """
     holders = windows.groupBy("set_id").agg(
-        F.min("doc_id").alias("keeper"), F.max("doc_id").alias("latest")
+        F.min("doc_id").alias("keeper"),
+        F.max("doc_id").alias("latest"),
+        F.max("again").alias("again"),
     )
-    shared = holders.where("keeper < latest").select("set_id", "keeper")
-    held = lookup(windows, shared, "set_id").withColumn("later", F.expr("doc_id > keeper"))
+    shared = holders.where("keeper < latest OR again").select("set_id", "keeper")
+    held = lookup(windows, shared, "set_id").withColumn("later", F.expr("doc_id > keeper OR again"))
     in_order = F.sort_array(F.collect_set(F.struct("start", "end", "set_id"))).alias("own")
 
     def flagged(window: Column, place: Column) -> Column:
@@ -203,7 +205,8 @@ def _units(batch: pa.RecordBatch, repeats: Repeats) -> Iterator[pa.RecordBatch]:
         columns = {name: batch[name].take(owners) for name in ("doc_id", "row_key")}
         columns["start"] = words.starts[firsts] - texts.starts[owners]
         columns["end"] = words.ends[ends - 1] - texts.starts[owners]
-        columns |= {"set_id": set_ids.view(np.int64), "size": sizes}
+        again = _recurs(owners, firsts, ends, set_ids)
+        columns |= {"set_id": set_ids.view(np.int64), "size": sizes, "again": again}
         return pa.record_batch(columns | {"signatures": arrays.table_rows(signatures)})
 
     def verbatim(firsts, ends, hashes, kind) -> pa.RecordBatch:
@@ -218,6 +221,18 @@ def _units(batch: pa.RecordBatch, repeats: Repeats) -> Iterator[pa.RecordBatch]:
     yield verbatim(*_winnow(words, repeats), _WINDOW)
 
 
+def _recurs(
+    owners: np.ndarray, firsts: np.ndarray, ends: np.ndarray, set_ids: np.ndarray
+) -> np.ndarray:
+    """Whether each unit lies wholly after an equal one of its own text."""
+    order = firsts.argsort()
+    keys = set_ids + owners.view(np.uint64) * arrays.GOLDEN
+    _, earliest, which = np.unique(keys[order], return_index=True, return_inverse=True)
+    again = np.empty(len(order), bool)
+    again[order] = firsts[order] >= ends[order][earliest[which]]
+    return again
+
+
 def _divide(texts: Texts, words: Words, repeats: Repeats) -> tuple[np.ndarray, np.ndarray]:
     """The paragraphs and the snippets, each as a row of first words and a row of ends."""
     least = max(repeats.min_words, 1)

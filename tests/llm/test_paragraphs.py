@@ -93,3 +93,14 @@ def test_wrapped_paragraphs_short_lines_and_short_copies_go(spark):
     ]
     found = remove_repeats(corpus(spark, [text for text, _ in cases])).select("doc_id", "text")
     assert rows(found) == list(enumerate(left for _, left in cases))
+
+
+def test_a_passage_repeated_inside_one_document_stays_once(spark):
+    passage, loop, chant = text_of(1, 50), text_of(2, 40), text_of(3, 3)
+    texts = [f"é😀 {passage} b {passage} c {passage} d", f"{loop} " * 9, f"{chant} " * 99]
+    records = [*enumerate(texts), (0, texts[0]), (3, f"e {passage} f")]
+    found = rows(remove_repeats(table(spark, records)).select("doc_id", "text"))
+    first, twin, looped, chanted, other = (text.split() for _, text in found)
+    assert first == twin == f"é😀 {passage} b c d".split()
+    assert looped == loop.split() and other == ["e", "f"]
+    assert 3 <= len(chanted) < 50 and chanted == texts[2].split()[: len(chanted)]
