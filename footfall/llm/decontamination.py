@@ -21,12 +21,13 @@ from footfall.operators.joins import lookup
 
 _WORD, _NUMBER, _NAME, _UNIT = range(4)
 _LISTED = {_NUMBER: gazetteers.NUMBER_WORDS, _NAME: gazetteers.GIVEN_NAMES, _UNIT: gazetteers.UNITS}
-_VERBATIM, _LISTED_NAMES, _ANY_NAMES = range(3)
+_VERBATIM, _LISTED_NAMES, _INNER_NAMES, _OPENING_NAMES = range(4)
 _LEAST_FIXED_WORDS = 4
 # The sieve has about 2**11 bits per benchmark window, and never more than 16 MiB.
 _SIEVE_SPARE_BITS, _SIEVE_MOST_BITS = 11, 27
 _WINDOWS = (
-    "text_key long, window long, place long, first long, end long, words long, slots array<long>"
+    "text_key long, window long, place long, first long, end long, words long, slots array<long>, "
+    "openers boolean"
 )
 
 
@@ -104,6 +105,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFra
         "text_key",
         "item_key",
         "words",
+        "openers",
         "IF(exists(slots, slot -> slot != 0), place - item_place, NULL) AS shift",
         "sequence(first, end - 1) AS covered",
         "filter(arrays_zip(item_slots, slots), pair -> pair.slots != 0) AS pairs",
@@ -112,7 +114,8 @@ def _matches(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFra
     def gathered(name: str) -> Column:
         return F.array_distinct(F.flatten(F.collect_set(name))).alias(name)
 
-    runs = hits.groupBy("text_key", "item_key", "words", "shift")
+    # An opening word may be no name at all, so its slots must not spoil the other readings' runs.
+    runs = hits.groupBy("text_key", "item_key", "words", "shift", "openers")
     runs = runs.agg(gathered("covered"), gathered("pairs"))
     values = F.least(*(F.size(F.array_distinct(f"pairs.{s}")) for s in ("item_slots", "slots")))
     consistent = runs.where(values >= overlap.min_consistency * F.size("pairs"))
@@ -144,12 +147,19 @@ def _sieve(items: DataFrame, bits: int) -> Callable[[np.ndarray], np.ndarray]:
 
 
 class _Template:
-    """Some texts' words with each run of numbers, names or units as one placeholder."""
+    """Some texts' words with each run of numbers, names or units as one placeholder.
 
-    def __init__(self, words: Words, kinds: np.ndarray, reading: int):
+    The words at `breaks` start a run of their own.
+    """
+
+    def __init__(
+        self, words: Words, kinds: np.ndarray, reading: int, breaks: np.ndarray | None = None
+    ):
         opens = np.ones(len(kinds) + 1, bool)
         opens[1:-1] = (kinds[1:] == _WORD) | (kinds[1:] != kinds[:-1])
         opens[words.bounds] = True
+        if breaks is not None:
+            opens[breaks] = True
         self._words, self._reading, self._edges = words, reading, np.flatnonzero(opens)
         self._kinds = kinds[opens[:-1]]
         self._tokens = words.hashes[opens[:-1]]
@@ -184,6 +194,7 @@ class _Template:
                 "end": self._edges[starts + width] - self._words.bounds[owners],
                 "words": self._words.counts[owners],
                 "slots": arrays.table_rows(values * (self._kinds[inside] != _WORD)),
+                "openers": np.full(len(starts), self._reading == _OPENING_NAMES),
             }
         )
 
@@ -195,11 +206,16 @@ def _gazetteer() -> tuple[arrays.KeySet, np.ndarray]:
     return arrays.KeySet(hashes), np.array(list(_LISTED))[listed.owners[firsts]]
 
 
+@cache
+def _plain_openers() -> np.ndarray:
+    return Texts([" ".join(gazetteers.SENTENCE_OPENERS).encode()]).terms().hashes
+
+
 def _templates(batch: pa.RecordBatch) -> Iterator[_Template]:
-    """Three readings: without slots, with listed names, and with any capitalised word as a name.
+    """Four readings: without slots, with listed names, and twice with capitalised words as names.
 
     The first finds copies of items that are mostly slots. The second survives changes of case and
-    punctuation. The third knows unlisted names, unless they open a sentence.
+    punctuation. The third knows unlisted names inside a sentence, the fourth also at its opening.
     """
     texts = Texts(batch["text"].to_pylist())
     words, (_, characters) = texts.terms(), texts.folded
@@ -212,12 +228,17 @@ def _templates(batch: pa.RecordBatch) -> Iterator[_Template]:
     kinds[found] = listed_kinds[entries]
     yield _Template(words, kinds, _LISTED_NAMES)
 
-    capitals = np.flatnonzero((initials == CAPITAL) & (kinds == _WORD))
+    capitals = np.flatnonzero((initials == CAPITAL) & ((kinds == _WORD) | (kinds == _NAME)))
     starts = words.starts[capitals]
     after_word = (characters[starts - 2] >= DIGIT) | (texts.data[starts - 2] == ord(","))
     inside = after_word & (texts.data[starts - 1] == ord(" "))
-    kinds[capitals[inside & (characters[words.ends[capitals] - 1] == LETTER)]] = _NAME
-    yield _Template(words, kinds, _ANY_NAMES)
+    name_like = characters[words.ends[capitals] - 1] == LETTER
+    kinds[capitals[inside & name_like]] = _NAME
+    yield _Template(words, kinds, _INNER_NAMES)
+
+    openers = capitals[~inside & name_like]
+    kinds[openers[~np.isin(words.hashes[openers], _plain_openers())]] = _NAME
+    yield _Template(words, kinds, _OPENING_NAMES, breaks=openers)
 
 
 def _item_windows(batch: pa.RecordBatch, width: int) -> Iterator[pa.RecordBatch]:

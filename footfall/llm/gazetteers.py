@@ -12,6 +12,15 @@ GIVEN_NAMES = """
     ursula william
 """.split()
 
+# English words that often open a sentence and are hardly ever names.
+SENTENCE_OPENERS = """
+    a after all also although and as at because before both but by calculate compute determine
+    did does during each every finally find first for from given he her here his how however i if
+    in is it its last later let my next now of on our she since so solve suppose that the their
+    then there these they this those to today tomorrow was we were what when where which while who
+    whose why with yesterday you your
+""".split()
+
 # English cardinal numbers and their like.
 NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen

@@ -87,3 +87,19 @@ def test_a_copied_stretch_counts_beside_inconsistent_slots(spark):
     items = table(spark, [(1, f"{copied} 1 or else 1 or else 1 or else 1 or else")], ITEMS)
     docs = corpus(spark, [f"{copied} 2 or else 3 or else 4 or else 5 or else"])
     assert rows(decontamination.find_contamination(docs, items)) == [(0, True, (1,), 15, False)]
+
+
+def test_unlisted_names_that_open_sentences_are_slots_too(spark):
+    question = (
+        "{} has 3 apples. {} brings another 5 apples. {} eats 2 of them."
+        " How many apples does {} have now?"
+    ).format
+    items = table(spark, [(1, question("Zorvan", "Quilla", "Zorvan", "Zorvan"))], ITEMS)
+    cases = {
+        question("Zorvan", "Quilla", "Zorvan", "Zorvan"): (21, False),
+        question("Brenlo", "Tavish", "Brenlo", "Brenlo"): (21, True),
+        "Asked by Marn. " + question("Alice", "Tavish Orl", "Alice", "Alice"): (21, True),
+        question("Brenlo", "Tavish", "Ulmer", "Wexa"): (0, False),
+    }
+    found = rows(decontamination.find_contamination(corpus(spark, cases), items))
+    assert [tuple(row[3:]) for row in found] == list(cases.values())
