@@ -90,6 +90,20 @@ def test_seeds_get_their_best_unused_neighbours_from_all_shards(
     assert [row.doc_id for row in found] == packing.retrieval_order(whole, np.diff(bounds), 256)
 
 
+def test_only_the_terms_of_long_seeds_leave_the_cluster(spark, vocabulary, monkeypatch):
+    docs = corpus(spark, [f"{text_of(n, 10)} " * 1000 for n in range(8)])
+    collect, fetched = type(docs).collect, []
+
+    def recording(frame):
+        found = collect(frame)
+        fetched.extend(len(value) for row in found for value in row if isinstance(value, bytes))
+        return found
+
+    monkeypatch.setattr(type(docs), "collect", recording)
+    packing.pack(docs, vocabulary, window=8192)
+    assert 0 < sum(fetched) < 2000
+
+
 @pytest.mark.parametrize("count", [1, 20, 200])
 def test_the_index_scores_all_terms_like_the_bm25_formula(count):
     rng = np.random.default_rng(0)
