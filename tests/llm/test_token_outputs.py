@@ -104,6 +104,24 @@ def test_only_the_terms_of_long_seeds_leave_the_cluster(spark, vocabulary, monke
     assert 0 < sum(fetched) < 2000
 
 
+def test_a_search_makes_one_page_per_core_however_many_splits_there_are(spark, vocabulary):
+    pages = spark.sparkContext.accumulator(0)
+
+    class Counting(packing._Search):
+        def _probe(self, *arguments):
+            pages.add(1)
+            return super()._probe(*arguments)
+
+    cores = spark.sparkContext.defaultParallelism
+    texts = [text_of(n % (2 * cores), 20) for n in range(4 * cores)]
+    encoded, lengths = packing._encode(corpus(spark, texts), vocabulary)
+    counted = packing._count_terms(encoded, vocabulary.dtype).repartition(3 * cores)
+    search = Counting(vocabulary.dtype, np.ones(vocabulary.size), lengths.mean(), 2**21)
+    (page,) = search.neighbours(counted, np.array([0]), np.arange(len(texts)) > 0)
+    assert page[0] == 2 * cores and sorted(page) == list(range(1, len(texts)))
+    assert pages.value == cores
+
+
 @pytest.mark.parametrize("count", [1, 20, 200])
 def test_the_index_scores_all_terms_like_the_bm25_formula(count):
     rng = np.random.default_rng(0)
