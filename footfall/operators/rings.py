@@ -1,11 +1,13 @@
 """Rings of users who click the same ads at the same moments.
 
 A slot is one ad in one short span of time. Pairing everyone in a slot would be quadratic in the
-crowds that announcements draw. But users who share n slots also share one that is not among the
-n - 1 most crowded of either, so only those other slots propose pairs; the counts are still exact.
+traffic. But if slots are dealt into n - 1 piles, users who share n slots share a couple from one
+pile, which strangers hardly ever do. So couples propose the pairs, and these are counted exactly.
+
+Users with very many slots, or whose couples whole crowds hold, are compared slot by slot instead.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.folders import materialize
@@ -13,59 +15,131 @@ from footfall.functions.times import floor_time
 from footfall.operators.graphs import connected_components
 from footfall.operators.joins import lookup
 from footfall.operators.ranking import top_k
+from footfall.operators.shuffles import spread
+
+# A team with more slots than this has too many couples to list.
+_LONGEST_LIST = 512
 
 
 def find_rings(clicks: DataFrame, min_slots: int = 10, slot_seconds: int = 5) -> DataFrame:
     """Each user who shares `min_slots` slots with another: their ring and their direct partners."""
-    slot = F.struct(floor_time("event_time", slot_seconds).alias("at"), "ad_id").alias("slot")
-    visits = materialize(clicks.select("user_id", slot).distinct(), "slots")
-    crowds = visits.groupBy("slot").agg(F.count("*").alias("crowd")).where("crowd > 1")
-    visits = materialize(lookup(visits, crowds, "slot"), "shared-slots")
+    visits = materialize(_shared_slots(clicks, slot_seconds), "shared-slots")
 
-    # Accounts with exactly the same shared slots move as one team, named by a 128-bit digest.
+    # Accounts with exactly the same shared slots move as one team, found by a 128-bit digest.
     halves = (F.bit_xor(F.xxhash64(F.lit(salt), "slot")) for salt in (1, 2))
-    users = visits.groupBy("user_id").agg(F.concat_ws(":", *halves).alias("team"), F.count("*"))
-    users = users.toDF("user_id", "team", "slots").where(F.col("slots") >= min_slots).drop("slots")
-    users = materialize(users, "teams")
-    team_visits = lookup(visits, users, "user_id").drop("user_id").distinct()
-    links = materialize(_in_step(materialize(team_visits, "team-slots"), min_slots), "links")
+    users = visits.groupBy("user_id").agg(F.concat_ws(":", *halves), F.count("*"))
+    users = users.toDF("user_id", "digest", "slots").where(F.col("slots") >= min_slots)
+    users = materialize(users, "members")
+    teams = users.groupBy("digest", "slots").agg(
+        F.count("*").alias("size"), F.min("user_id").alias("user_id")
+    )
+    teams = materialize(teams.withColumn("team", F.monotonically_increasing_id()), "teams")
+    links = materialize(_in_step(visits, teams, min_slots), "links")
 
-    sizes = users.groupBy("team").agg(F.count("*").alias("size"))
+    sizes = teams.select("team", "size")
     both_ways = links.union(links.select("target", "source")).toDF("own", "team")
     outside = lookup(both_ways, sizes, "team").select("own", "size")
     partners = sizes.selectExpr("team", "size - 1 AS size").union(outside).groupBy("team")
     partners = partners.agg(F.sum("size").alias("partner_count")).where("partner_count > 0")
-    teams = partners.join(connected_components(links).toDF("team", "ring"), "team", "left")
-    members = lookup(users, teams, "team").withColumn("ring", F.coalesce("ring", "team"))
+    linked = partners.join(connected_components(links).toDF("team", "ring"), "team", "left")
+    linked = linked.join(teams.select("team", "digest"), "team")
+    members = lookup(users, linked, "digest").withColumn("ring", F.coalesce("ring", "team"))
+    members = materialize(members.select("user_id", "ring", "partner_count"), "ring-members")
     rings = members.groupBy("ring").agg(
         F.min("user_id").alias("ring_id"), F.count("*").alias("ring_size")
     )
     return lookup(members, rings, "ring").select("user_id", "ring_id", "ring_size", "partner_count")
 
 
-def _in_step(visits: DataFrame, min_slots: int) -> DataFrame:
+def _shared_slots(clicks: DataFrame, seconds: int) -> DataFrame:
+    """Each user's numbered slots that hold a `crowd` of several users."""
+    clicks = clicks.select("user_id", floor_time("event_time", seconds).alias("at"), "ad_id")
+    visits = spread(clicks, clicks.count(), "at", "ad_id").distinct()
+    visits = visits.withColumn("number", F.monotonically_increasing_id())
+    slot = Window.partitionBy("at", "ad_id")
+    return visits.select(
+        "user_id", F.min("number").over(slot).alias("slot"), F.count("*").over(slot).alias("crowd")
+    ).where("crowd > 1")
+
+
+def _in_step(visits: DataFrame, teams: DataFrame, min_slots: int) -> DataFrame:
     """The pairs of teams, once each, that share at least `min_slots` slots.
 
-    A team's quiet slots begin at its `limit`. For the team of a pair with the later limit, all its
-    quiet slots that the other shares are quiet there too, so only its crowded ones need a look.
+    The visits of a team's `user_id` stand for those of all its members.
+    """
+    piles = max(min_slots - 1, 1)
+    is_busy = F.col("slots") > (_LONGEST_LIST if min_slots > 1 else 0)
+    busy = materialize(teams.where(is_busy).select("user_id", "team"), "busy-teams")
+    lists = (
+        spread(lookup(visits, busy, "user_id", "left_anti"), visits.count(), "user_id")
+        .join(teams.select("user_id", "team"), "user_id")
+        .groupBy("user_id", "team")
+        .agg(F.sort_array(F.collect_list(F.struct("crowd", "slot")), asc=False).alias("visits"))
+    )
+    # So many users would a team meet slot by slot, which spares it its most crowded ones.
+    quiet = F.slice("visits.crowd", min_slots, _LONGEST_LIST)
+    meetings = F.aggregate(quiet, F.lit(0).cast("bigint"), lambda total, crowd: total + crowd)
+    lists = materialize(lists.select("team", "visits", meetings.alias("meetings")), "team-slots")
+
+    squares = teams.where(~is_busy).selectExpr("ifnull(sum(slots * slots), 0)").first()[0]
+    couples = materialize(_shared_couples(lists, piles, squares // (2 * piles)), "couples")
+    proposals = couples.groupBy("team").agg(F.sum(F.col("holders") - 1).alias("proposals"))
+    thronged = lists.join(proposals, "team").where("proposals > meetings").select("team")
+    thronged = materialize(thronged.withColumn("direct", F.lit(True)), "thronged-teams")
+
+    columns = ("team", "direct", "crowd", "slot")
+    listed = lookup(lists, thronged, "team", "left").fillna(False, "direct")
+    unlisted = lookup(visits, busy, "user_id").withColumn("direct", F.lit(True)).select(*columns)
+    team_visits = listed.select("team", "direct", F.inline("visits")).union(unlisted)
+    coupled = _by_couples(lookup(couples, thronged, "team", "left_anti"), lists, min_slots)
+    return coupled.unionByName(_slot_by_slot(team_visits, min_slots))
+
+
+def _shared_couples(lists: DataFrame, piles: int, expected: int) -> DataFrame:
+    """Each team's couples of slots from one pile that have several `holders`.
+
+    A couple is a hash, so a collision proposes a needless pair and loses none.
     """
-    # Ties go to the smaller slot, so this key runs from the most crowded slot to the least.
-    order = F.struct((-F.col("crowd")).alias("calm"), "slot")
-    top = top_k(visits, min_slots, ["crowd"], "slot", "place", ["team"])
-    teams = top.groupBy("team").agg(
-        F.max(order).alias("limit"),
-        F.collect_list(F.when(F.col("place") < min_slots, F.col("slot"))).alias("crowded"),
+    dealt = F.transform(
+        F.sequence(F.lit(0), F.lit(piles - 1)),
+        lambda pile: F.filter("slots", lambda slot: F.pmod(F.hash(slot), F.lit(piles)) == pile),
     )
-    quiet = lookup(visits, teams, "team").where(order >= F.col("limit"))
-    quiet = quiet.select("slot", F.struct("limit", "team").alias("one"))
-    pairs = (
-        lookup(quiet, quiet.toDF("slot", "other"), "slot")
-        .where("one > other")
-        .groupBy(F.col("one.team").alias("source"), F.col("other.team").alias("target"))
-        .count()
+    couples = (
+        lists.selectExpr("team", "visits.slot AS slots")
+        .select("team", F.explode(dealt).alias("pile"))
+        .select("team", "pile", F.posexplode("pile").alias("before", "one"))
+        .select("team", "one", F.explode(F.slice("pile", 1, F.col("before"))).alias("other"))
+        .select("team", F.xxhash64("one", "other").alias("couple"))
     )
-    crowded = teams.select(F.col("team").alias("source"), F.explode("crowded").alias("slot"))
+    holders = F.count("*").over(Window.partitionBy("couple"))
+    return spread(couples, expected, "couple").withColumn("holders", holders).where("holders > 1")
+
+
+def _by_couples(couples: DataFrame, lists: DataFrame, min_slots: int) -> DataFrame:
+    """The pairs in step among the teams that hold the same couple."""
+    ends = ("source", "target")
+    sources, targets = (couples.selectExpr("couple", f"team AS {end}") for end in ends)
+    pairs = lookup(sources, targets, "couple").where("source > target").select(*ends).distinct()
+    for end in ends:
+        pairs = lookup(pairs, lists.selectExpr(f"team AS {end}", f"visits.slot AS of_{end}"), end)
+    shared = F.size(F.array_intersect("of_source", "of_target"))
+    return pairs.where(shared >= min_slots).select(*ends)
+
+
+def _slot_by_slot(visits: DataFrame, min_slots: int) -> DataFrame:
+    """The pairs in step of which at least one team is `direct`.
+
+    Whoever shares n slots with a team shares one that is not among its n - 1 most crowded. So only
+    its other slots propose pairs, and the crowded ones are looked up for those that fall short.
+    """
+    own = visits.where("direct").selectExpr("team AS source", "slot", "crowd")
+    others = visits.selectExpr("team AS target", "slot", "direct")
+    crowded = top_k(own, min_slots - 1, ["crowd"], "slot", "place", ["source"])
+    crowded = materialize(crowded.select("source", "slot"), "crowded-slots")
+    quiet = lookup(own, crowded, ["source", "slot"], "left_anti")
+    pairs = lookup(others, quiet, "slot").where("source > target OR NOT direct")
+    pairs = materialize(pairs.groupBy("source", "target").count(), "pairs")
     checks = lookup(pairs.where(F.col("count") < min_slots), crowded, "source")
-    met = lookup(checks, visits.selectExpr("team AS target", "slot"), ["target", "slot"])
+    met = lookup(checks, lookup(others, crowded, "slot", "left_semi"), ["target", "slot"])
     shared = pairs.union(met.select("source", "target", F.lit(1))).groupBy("source", "target")
     return shared.agg(F.sum("count").alias("n")).where(F.col("n") >= min_slots).drop("n")

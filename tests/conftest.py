@@ -1,10 +1,12 @@
 """Fixtures. TEST_DATA_DIR names the folder that holds sf0.001, sf0.01 and sf0.1."""
 
 import os
+import re
 from pathlib import Path
 
 import pytest
 
+from footfall.folders import OwnFolder
 from footfall.session import build_session
 from tests.awkward_data import write_awkward_tables, write_empty_tables
 
@@ -72,3 +74,19 @@ def empty_dir(tmp_path_factory) -> str:
 def data_dir(request) -> str:
     """Ordinary data, then awkward data."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def shuffled_rows(spark, monkeypatch, capsys):
+    """The row counts of the shuffles behind all scratch tables that the test writes."""
+    counts, save = [], OwnFolder.save
+
+    def recording(folder, rows):
+        rows.collect()
+        rows.explain("formatted")
+        sizes = re.findall(r"ShuffleQueryStage .*rowCount=([^)]+)", capsys.readouterr().out)
+        counts.extend(map(float, sizes))
+        return save(folder, rows)
+
+    monkeypatch.setattr(OwnFolder, "save", recording)
+    return counts
