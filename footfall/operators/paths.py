@@ -2,62 +2,90 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.folders import Passes, materialize
+from footfall.folders import materialize
+from footfall.functions.times import HOUR, floor_time
 from footfall.operators.joins import lookup
-from footfall.operators.ranking import rank_all
-from footfall.operators.sequences import with_next
 from footfall.operators.sessions import timed_actions
+from footfall.operators.shuffles import spread
 
 
 def page_visits(actions: DataFrame) -> DataFrame:
-    """Each session's visits, numbered by `place`. Neighbouring actions on one page count once."""
+    """The `pages` of the visits that each numbered `session` begins in an `hour`, in order.
+
+    Neighbouring actions on one page count once. A session of several hours is `divided`, and only
+    the ends of its hours meet in one task.
+    """
     views = timed_actions(actions).where("page_id IS NOT NULL")
-    steps = views.select("session_id", "at", "page_id").distinct()
-    leaving = with_next(steps, "session_id", "at", "page_id").where("NOT page_id <=> next_page_id")
-    timed = leaving.select("session_id", "page_id", (-F.unix_seconds("at")).alias("earliness"))
-    return rank_all(timed, ["earliness"], "page_id", "place", ["session_id"]).drop("earliness")
+    views = views.select("session_id", floor_time("at", HOUR).alias("hour"), "at", "page_id")
+    hours = (
+        spread(views, actions.count(), "session_id", "hour")
+        .groupBy("session_id", "hour")
+        .agg(F.sort_array(F.collect_set(F.struct("at", "page_id")))["page_id"].alias("pages"))
+        .withColumn("pages", F.expr("filter(pages, (page, n) -> NOT page <=> get(pages, n - 1))"))
+    )
+    hours = materialize(hours.withColumn("number", F.monotonically_increasing_id()), "hours")
+
+    in_order = Window.partitionBy("session_id").orderBy("hour")
+    ends = hours.withColumns({"entry": F.get("pages", 0), "exit": F.element_at("pages", -1)})
+    seams = ends.select(
+        "number",
+        F.first("number").over(in_order).alias("session"),
+        F.lag("exit").over(in_order).eqNullSafe(F.col("entry")).alias("stays"),
+        (F.count("*").over(Window.partitionBy("session_id")) > 1).alias("divided"),
+    )
+    begun = "IF(stays, slice(pages, 2, size(pages)), pages) AS pages"
+    visits = hours.join(seams, "number").selectExpr("session", "hour", "divided", begun)
+    return visits.where("size(pages) > 0")
 
 
 def frequent_paths(actions: DataFrame, min_sessions: int = 5, one_in: int = 1000) -> DataFrame:
     """The paths, of any length, that `min_sessions` sessions hold and one of every `one_in`.
 
-    Every visit carries the pages from it onwards. Each pass doubles those windows that are frequent
-    as a whole and counts their new prefixes, so a path of n pages takes log n passes.
+    Each pass takes the visits at which one of the longest frequent paths so far begins, and counts
+    the paths from there up to twice that length, so a path of n pages takes log n passes.
     """
-    passes = Passes("windows")
-    visits = page_visits(actions)
-    windows = passes.save(
-        visits.selectExpr("session_id", "place", "array(page_id) AS pages", "true AS frequent")
-    )
-    sessions = windows.where("place = 1").count()
+    visits = materialize(page_visits(actions), "visits")
+    sessions, starts = visits.selectExpr("count(DISTINCT session)", "sum(size(pages))").first()
     needed = max(min_sessions, -(-sessions // one_in))
     found, length = [], 1
-    while True:
-        ahead = windows.selectExpr("session_id", f"place - {length} AS place", "pages AS more")
-        grown = windows.join(ahead, ["session_id", "place"], "left").selectExpr(
-            "session_id",
-            "place",
-            "IF(frequent AND more IS NOT NULL, concat(pages, more), pages) AS pages",
-        )
-        prefixes = f"transform(sequence({length} + 1, size(pages)), n -> slice(pages, 1, n))"
+    while starts or not found:
+        windows = _windows(visits, 2 * length).where(F.size("pages") > length)
+        if found:
+            stems = found[-1].where(F.size("pages") == length).selectExpr("pages AS stem")
+            windows = windows.withColumn("stem", F.slice("pages", 1, length))
+            windows = lookup(windows, stems, "stem", "left_semi")
+        sizes = F.explode(F.sequence(F.lit(length + 1), F.size("pages")))
+        held = windows.withColumn("n", sizes).selectExpr("session", "slice(pages, 1, n) AS pages")
         counts = (
-            grown.where(F.size("pages") > length)
-            .select("session_id", F.explode(F.expr(prefixes)).alias("pages"))
+            spread(held, (starts or 0) * length, "session", "pages")
             .groupBy("pages")
-            .agg(F.count_distinct("session_id").alias("session_count"))
+            .agg(F.count_distinct("session").alias("session_count"), F.count("*").alias("starts"))
         )
         found.append(materialize(counts.where(F.col("session_count") >= needed), "paths"))
         length *= 2
-        whole = found[-1].where(F.size("pages") == length).selectExpr("pages", "true AS frequent")
-        if whole.isEmpty():
-            break
-        windows = passes.save(lookup(grown, whole, "pages", "left"))
+        starts = found[-1].where(F.size("pages") == length).agg(F.sum("starts")).first()[0]
     return reduce(DataFrame.union, found).select(
         F.array_join(F.col("pages").cast("array<string>"), ",").alias("page_path"),
         F.size("pages").alias("path_length"),
         "session_count",
         F.try_divide("session_count", F.lit(sessions)).alias("support"),
     )
+
+
+def _windows(visits: DataFrame, width: int) -> DataFrame:
+    """For every visit, its `session` and up to `width` `pages` from it onwards."""
+    # Every hour holds a visit, so a window ends within the next `width - 1` of them.
+    later = Window.partitionBy("session").orderBy("hour").rowsBetween(1, width - 1)
+    ahead = F.slice(F.flatten(F.collect_list("head").over(later)), 1, width - 1)
+    divided = visits.where("divided")
+    heads = divided.withColumn("head", F.slice("pages", 1, width - 1))
+    sequels = heads.select("session", "hour", ahead.alias("ahead"))
+    continued = divided.join(sequels, ["session", "hour"]).selectExpr(
+        "session", "size(pages) AS own", "concat(pages, ahead) AS pages"
+    )
+    whole = visits.where("NOT divided").selectExpr("session", "size(pages) AS own", "pages")
+    placed = whole.union(continued).withColumn("place", F.explode(F.sequence(F.lit(1), "own")))
+    return placed.select("session", F.slice("pages", F.col("place"), width).alias("pages"))
