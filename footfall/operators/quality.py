@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from footfall.functions.actions import ID_LISTS, is_category_click
 from footfall.functions.text import is_number_list, non_empty
 from footfall.functions.times import day_of, exact_date, exact_time
+from footfall.operators.shuffles import spread
 
 
 def broken_rules(
@@ -40,8 +41,15 @@ def _row_rules(actions: DataFrame) -> DataFrame:
     }
     copies = F.col("count")
     failures = {name: F.when(broken, copies) for name, broken in rules.items()}
-    distinct_rows = actions.groupBy(actions.columns).count()
-    return _tally(distinct_rows, {**failures, "repeated_row": copies - 1})
+    return _tally(count_copies(actions), {**failures, "repeated_row": copies - 1})
+
+
+def count_copies(rows: DataFrame) -> DataFrame:
+    """Each different row with its `count`. A task holds a bounded number of them.
+
+    The rows are counted first, so store them if they are costly to compute.
+    """
+    return spread(rows, rows.count(), *rows.columns).groupBy(rows.columns).count()
 
 
 def _unknown_ids(
