@@ -88,8 +88,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 def count_repeats(rows: DataFrame, by: str) -> DataFrame:
     """Per value of `by`, the number of rows and of different rows."""
     return (
-        rows.groupBy(rows.columns)
-        .count()
+        count_copies(rows)
         .groupBy(by)
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))
     )

@@ -27,3 +27,9 @@ def test_the_quality_report_bounds_the_rows_of_a_task(spark, actions, capsys):
     report = quality.broken_rules(actions, *dimensions)
     assert tasks_for_whole_rows(report, capsys) == [30]
     assert ("repeated_row", 1000, 3000) in rows(report)
+
+
+def test_counting_repeats_bounds_the_rows_of_a_task(actions, capsys):
+    repeats = quality.count_repeats(actions, "city_id")
+    assert tasks_for_whole_rows(repeats, capsys) == [30]
+    assert rows(repeats) == [(0, 1500, 1000), (1, 1500, 1000)]
