@@ -44,6 +44,7 @@ def all_plans_of(spark, tiny_dir, plan_of, monkeypatch):
 
     monkeypatch.setattr(OwnFolder, "save", recording(OwnFolder.save))
     monkeypatch.setattr(Commit, "write", recording(Commit.write))
+    monkeypatch.setattr(Commit, "append", recording(Commit.append))
 
     def explain(name: str) -> str:
         stages.append(QUERIES[name](spark, tiny_dir))
