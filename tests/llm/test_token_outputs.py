@@ -6,10 +6,11 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from footfall.llm import packing, queries, tokens, training_order
+from footfall.llm import arrays, packing, queries, tokens, training_order
 from tests.llm.support import ODD_TEXTS, corpus, prose, table, text_of
 from tests.support import rows
 
@@ -122,6 +123,70 @@ def test_a_search_makes_one_page_per_core_however_many_splits_there_are(spark, v
     assert pages.value == cores
 
 
+def test_passes_stop_reading_placed_documents_and_pack_the_same(spark, vocabulary, monkeypatch):
+    docs = corpus(spark, [text_of(n % 150, 10 + n % 25) for n in range(200)])
+    in_one_shard = sorted(packing.pack(docs, vocabulary).collect())
+    neighbours, read = packing._Search.neighbours, []
+
+    def recording(search, counted, *arguments):
+        read.append((counted, counted.count()))
+        return neighbours(search, counted, *arguments)
+
+    monkeypatch.setattr(packing._Search, "neighbours", recording)
+    assert sorted(packing.pack(docs, vocabulary, shard_tokens=600).collect()) == in_one_shard
+    assert read[0][1] == 200 and read[-1][1] < 100
+    assert not any(counted.is_cached for counted, _ in read)
+
+
+@pytest.mark.parametrize("dealing", ["repartition", "repartitionByRange"])
+def test_a_page_is_whole_wherever_its_hits_lie(spark, vocabulary, monkeypatch, dealing):
+    monkeypatch.setattr(packing, "_PAGE", 64)
+    texts = [text_of(0 if n < 80 else n, 20) for n in range(800)]
+    documents, rarity = plain_ids(vocabulary, texts), np.linspace(1, 5, vocabulary.size)
+    bounds = np.cumsum([0, *map(len, documents)])
+    whole = packing.Bm25Index(np.concatenate(documents), bounds, rarity, 50.0)
+
+    encoded, _ = packing._encode(corpus(spark, texts), vocabulary)
+    counted = getattr(packing._count_terms(encoded, vocabulary.dtype), dealing)(8, "number")
+    seeds = np.array([400, 0, 799])
+    unused = ~np.isin(np.arange(len(texts)), seeds)
+    pages = packing._Search(vocabulary.dtype, rarity, 50.0, 600).neighbours(counted, seeds, unused)
+    for seed, page in zip(seeds, pages, strict=True):
+        ranked = np.argsort(-whole.scores(seed).astype(np.float32), kind="stable")
+        assert page.tolist() == ranked[unused[ranked]][:64].tolist()
+
+
+def test_a_shard_skips_hopeless_queries_but_none_that_reaches_its_floor(monkeypatch):
+    rng = np.random.default_rng(0)
+    documents = [rng.zipf(1.2, rng.integers(1, 400)) % 900 for _ in range(200)]
+    bounds = np.cumsum([0, *map(len, documents)])
+    index = packing.Bm25Index(np.concatenate(documents), bounds, rng.random(900) + 0.1, 200.0)
+    expected = np.array([index.scores(seed) for seed in range(200)])
+    common_scores, summed = index._common_scores, []
+
+    def recording(terms, cuts):
+        summed.append(len(cuts) - 1)
+        return common_scores(terms, cuts)
+
+    monkeypatch.setattr(index, "_common_scores", recording)
+    monkeypatch.setattr(packing, "_ASKED_AT_ONCE", 5000)
+    hits = packing._hits(expected.max(axis=1) * np.tile([1, 1.001, 4, 4], 50), 0)
+    found, scores = index.search(index.terms, index.bounds, packing._floors(hits))
+    assert found.tolist() == list(range(0, 200, 4))
+    assert scores == pytest.approx(expected[found], rel=1e-12)
+    assert sum(summed) <= 100
+
+
+@pytest.mark.parametrize("segments", [[], [[]], [[], []], [[1, 2], [], [3]]])
+def test_slices_and_chunks_of_a_packed_column_unpack(segments):
+    column = pa.array([np.array(own, "<u2").tobytes() for own in [[9], *segments, [9]]])[1:-1]
+    chunks = pa.chunked_array([column[n : n + 1] for n in range(len(column))], pa.binary())
+    for packed in (column, chunks, pa.array(column.to_pylist(), pa.large_binary())):
+        values, bounds = arrays.unpack(packed, "<u2")
+        assert values.tolist() == sum(segments, []) and values.flags.writeable
+        assert bounds.tolist() == np.cumsum([0, *map(len, segments)]).tolist()
+
+
 @pytest.mark.parametrize("count", [1, 20, 200])
 def test_the_index_scores_all_terms_like_the_bm25_formula(count):
     rng = np.random.default_rng(0)
