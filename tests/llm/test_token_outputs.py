@@ -8,7 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models
 
 from footfall.llm import arrays, packing, queries, tokens, training_order
 from tests.llm.support import ODD_TEXTS, corpus, prose, table, text_of
@@ -46,6 +46,27 @@ def test_remembering_words_changes_no_id_even_when_memory_is_short(monkeypatch,
     tokens._encoder.cache_clear()
 
 
+@pytest.mark.parametrize("added", [[], ["a", "<end>", "<pad>"]])
+@pytest.mark.parametrize(
+    "model",
+    [
+        models.BPE({"a": 0, "b": 1, "ab": 2}, [("a", "b")]),
+        models.WordPiece({"a": 0, "##b": 1}),
+        models.WordLevel({"a": 0, "b": 7}),
+        models.Unigram([("a", -1.0), ("b", -2.0)]),
+    ],
+)
+def test_loading_a_vocabulary_counts_its_ids_without_building_the_tokenizer(
+    monkeypatch, tmp_path, model, added
+):
+    tokenizer, path = Tokenizer(model), str(tmp_path / "tokenizer.json")
+    tokenizer.add_special_tokens(added)
+    tokenizer.save(path)
+    monkeypatch.delattr(tokens, "Tokenizer")
+    size = tokens.Vocabulary.load(path, end_id=0).size
+    assert size == max(Tokenizer.from_file(path).get_vocab().values()) + 1
+
+
 def test_packing_places_every_id_once_in_gapless_full_sequences(spark, vocabulary):
     pieces = packing.pack(corpus(spark, TEXTS), vocabulary, window=128, shard_tokens=9000).collect()
     expected, documents, filled = plain_ids(vocabulary, TEXTS), defaultdict(list), defaultdict(int)
@@ -105,6 +126,20 @@ def test_only_the_terms_of_long_seeds_leave_the_cluster(spark, vocabulary, monke
     assert 0 < sum(fetched) < 2000
 
 
+def test_only_the_hits_that_are_placed_leave_the_cluster(spark, vocabulary, monkeypatch):
+    docs = corpus(spark, [text_of(n, 20) for n in range(400)])
+    collect, fetched = type(docs).collect, []
+
+    def recording(frame):
+        found = collect(frame)
+        fetched.extend(row.numbers for row in found if "numbers" in row)
+        return found
+
+    monkeypatch.setattr(type(docs), "collect", recording)
+    packing.pack(docs, vocabulary, window=8192)
+    assert sorted(np.frombuffer(b"".join(fetched), "<u4")) == list(range(1, 400))
+
+
 def test_a_search_makes_one_page_per_core_however_many_splits_there_are(spark, vocabulary):
     pages = spark.sparkContext.accumulator(0)
 
