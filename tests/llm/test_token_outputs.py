@@ -212,6 +212,50 @@ def test_a_shard_skips_hopeless_queries_but_none_that_reaches_its_floor(monkeypa
     assert sum(summed) <= 100
 
 
+def test_documents_that_no_seed_can_use_are_not_indexed(spark, vocabulary, monkeypatch):
+    monkeypatch.setattr(packing, "_PAGE", 2)
+    indexed = spark.sparkContext.accumulator(0)
+
+    class Counting(packing._Search):
+        def _index(self, shard):
+            indexed.add(len(shard))
+            return super()._index(shard)
+
+    cores = spark.sparkContext.defaultParallelism
+    texts = [text_of(0, 50)] * 20 * cores + [text_of(n, 4) for n in range(200 * cores)]
+    encoded, lengths = packing._encode(corpus(spark, texts), vocabulary)
+    settings = vocabulary.dtype, np.ones(vocabulary.size), lengths.mean(), 600
+    state = np.array([0]), np.arange(len(texts)) > 0
+    counted = packing._count_terms(encoded, vocabulary.dtype)
+    arranged = packing._Search(*settings).arrange(counted, *state)
+    (page,) = Counting(*settings).neighbours(arranged, *state)
+    assert page.tolist() == [1, 2]
+    assert indexed.value < len(texts) / 4
+
+
+def test_term_counts_take_one_byte_and_large_ones_stay_exact(spark, vocabulary):
+    documents = [np.repeat([3, 4, 5, 6], [300, 1, n, 2]) for n in (1, 254, 255, 256, 70_000)]
+    records = [(n, ids.astype(vocabulary.dtype).tobytes()) for n, ids in enumerate(documents)]
+    encoded = spark.createDataFrame(records, "number long, ids binary")
+    shard = packing._count_terms(encoded, vocabulary.dtype).orderBy("number").toArrow()
+    assert {len(counts) for counts in shard["counts"].to_pylist()} == {4}
+
+    rarity, bounds = np.linspace(1, 5, 7), np.cumsum([0, *map(len, documents)])
+    whole = packing.Bm25Index(np.concatenate(documents), bounds, rarity, 500.0)
+    index = packing._Search(vocabulary.dtype, rarity, 500.0, 600)._index(shard)
+    assert index.own_scores.tolist() == whole.own_scores.tolist()
+
+
+def test_small_subjects_get_their_own_topics_beside_a_large_one():
+    rng = np.random.default_rng(0)
+    subjects = rng.permutation(np.repeat(np.arange(16), [700, *[20] * 15]))
+    documents = [100 * subject + rng.choice(100, 60, replace=False) for subject in subjects]
+    rarity, bounds = np.ones(1600), np.arange(len(documents) + 1) * 60
+    index = packing.Bm25Index(np.concatenate(documents), bounds, rarity, 60.0)
+    groups = packing._Topics(index.terms, index.bounds, rarity).groups(index)
+    assert len(set(groups)) == len(set(zip(groups, subjects, strict=True))) == 16
+
+
 @pytest.mark.parametrize("segments", [[], [[]], [[], []], [[1, 2], [], [3]]])
 def test_slices_and_chunks_of_a_packed_column_unpack(segments):
     column = pa.array([np.array(own, "<u2").tobytes() for own in [[9], *segments, [9]]])[1:-1]
