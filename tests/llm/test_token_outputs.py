@@ -6,6 +6,7 @@ import string
 import zlib
 from collections import defaultdict
 from dataclasses import replace
+from functools import partial
 from unittest.mock import Mock
 
 import numpy as np
@@ -281,6 +282,69 @@ def test_documents_that_no_seed_can_use_are_not_indexed(spark, vocabulary, monke
     assert indexed.value < len(texts) / 4
 
 
+@pytest.mark.parametrize("waiting", [0, 12])
+def test_documents_of_like_weight_are_screened_out_without_losing_a_hit(
+    spark, vocabulary, monkeypatch, waiting
+):
+    monkeypatch.setattr(packing, "_SHARDS_WAITING", waiting, raising=False)
+    monkeypatch.setattr(packing, "_ASKED_AT_ONCE", 2000)
+    rng = np.random.default_rng(0)
+    # Every document comes twice and the later one is searched first, so that ties end each page.
+    documents = [(rng.zipf(1.2, 300) % 900).astype(vocabulary.dtype) for _ in range(1000)] * 2
+    rarity, bounds = rng.random(900) + 0.1, np.arange(len(documents) + 1) * 300
+    whole = packing.Bm25Index(np.concatenate(documents), bounds, rarity, 300.0)
+    records = [(n, ids.tobytes()) for n, ids in enumerate(documents)]
+    encoded = spark.createDataFrame(records, "number long, ids binary")
+    counted = packing._count_terms(encoded, vocabulary.dtype).orderBy("number", ascending=False)
+
+    search = packing._Search(vocabulary.dtype, rarity, 300.0, 20_000)
+    search._index = Mock(wraps=search._index)
+    seeds, unused = np.arange(11), np.arange(len(documents)) >= 11
+    asked = packing._some(whole.terms, whole.bounds, seeds)
+    (sent,) = search._probe(counted.toArrow().to_batches(), asked, unused, 4)
+    pages = np.frombuffer(sent["hits"][0].as_py(), np.int64).reshape(-1, 4)
+    for seed, page in zip(seeds, pages, strict=True):
+        hits = packing._hits(whole.scores(seed), np.arange(len(documents)))
+        assert sorted(page) == sorted(hits[unused])[-4:]
+    assert sum(len(call.args[0]) for call in search._index.call_args_list) < len(documents) * 0.75
+
+
+def test_screening_keeps_documents_that_only_rounding_tells_apart():
+    rng = np.random.default_rng(0)
+    terms, rarity, counts = np.arange(3000), np.full(3000, 0.7), rng.integers(1, 99, 3000, "<u4")
+    shuffled = np.concatenate([rng.permutation(counts) for _ in range(50)])
+    held = np.tile(terms, 50), shuffled, np.arange(51) * 3000
+    screen = packing._Screen(terms, np.array([0, 3000]), rarity, 1000.0, depth=1)
+    ((left, _),) = screen.candidates([pa.table({"ceiling": [np.inf] * 50})], lambda shard: held)
+    assert len(left) == 50
+
+
+@pytest.mark.parametrize(("room", "asks_again"), [(1, False), (10**6, True)])
+def test_short_pages_come_first_and_change_no_choice(
+    spark, vocabulary, monkeypatch, room, asks_again
+):
+    texts = [text_of(n % 50, 20) for n in range(800)]
+    encoded, lengths = packing._encode(corpus(spark, texts), vocabulary)
+    seeds, sizes = np.array([0, 50, 1]), spark.sparkContext.broadcast(lengths)
+    unused, rooms = ~np.isin(np.arange(len(texts)), seeds), np.full(len(seeds), room)
+    search = packing._Search(vocabulary.dtype, np.ones(vocabulary.size), lengths.mean(), 2**21)
+    counted = packing._count_terms(encoded, vocabulary.dtype)
+    state = counted, seeds, unused, partial(packing._take_turns, sizes, rooms)
+    pages, depths = packing._Search._pages, []
+
+    def recording(*arguments):
+        depths.append(arguments[-1])
+        return pages(*arguments)
+
+    monkeypatch.setattr(packing._Search, "_pages", recording)
+    expected = [taken.tolist() for taken in search.neighbours(*state)]
+    whole, search._reach = depths.copy(), 1
+    found = search.neighbours(*state, partial(packing._all_full, sizes, rooms))
+    assert [taken.tolist() for taken in found] == expected
+    first, *later = depths[len(whole) :]
+    assert first < min(whole) and later == (whole if asks_again else [])
+
+
 def test_term_counts_take_one_byte_and_large_ones_stay_exact(spark, vocabulary):
     documents = [np.repeat([3, 4, 5, 6], [300, 1, n, 2]) for n in (1, 254, 255, 256, 70_000)]
     records = [(n, ids.astype(vocabulary.dtype).tobytes()) for n, ids in enumerate(documents)]
