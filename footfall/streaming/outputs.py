ad_ban_lifting_job: serve new counts without a self-join

Symptom: Serving a commit's counts read the rows it had just written up to four times and joined them with themselves.
Evidence: On 2,000,000 messages, serving read 4,740,698 rows and shuffled 55 MB to write 1,253,967 entries.
Fix: Add the commit's increments to the matching entries of earlier commits, and look those up only if the store holds earlier counts.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 989 -> 674 s, shuffle 1.80 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 4.45 -> 3.23 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 436 -> 302 MB; at 6 GB of input CPU 4896 -> 2379 s, shuffle 19.46 -> 4.08 GB, spill 1.23 -> 0.00 GB, read 27.31 -> 18.79 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 1342 -> 1040 MB; with hot keys, at 1 GB of input CPU 1130 -> 694 s, shuffle 1.80 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 4.45 -> 3.23 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 436 -> 302 MB.

@@ -174,12 +174,15 @@ def serve_changes(store: ServingStore) -> Output:
     """An output, to run after all others, that serves the counts and leaderboards that changed.
 
     It runs before the commit and sets totals, so a crash in between only repeats the same writes.
+    A total is the commit's own increment plus what earlier commits, if any, hold for that entry.
     """
 
     def serve(batch: GatedBatch, commit: Commit) -> None:
-        changes = commit.changes
-        stored = count_entries(commit.after, covering(changes.read(COUNTERS), "click_day"))
-        counts = lookup(stored, count_entries(changes), ["store_key", "store_field"], "left_semi")
+        changes, earlier = commit.changes, commit.before
+        counts = count_entries(changes)
+        if any(map(earlier.has, (COUNTERS, INHERITED_COUNTERS, CITY_COUNTS))):
+            stored = count_entries(earlier, covering(changes.read(COUNTERS), "click_day"))
+            counts = counts.union(lookup(stored, counts, ["store_key", "store_field"], "left_semi"))
         boards = serving.leaderboard_entries(changes.read(LEADERBOARDS))
         store.put(serving.summed(counts).union(boards))
 
