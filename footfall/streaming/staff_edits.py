stream_blacklist_edits: tally the suspects' clicks once

Symptom: Finding a micro-batch's bans scanned its clicks four times and ran the same joins and windows twice.
Evidence: On 2,000,000 messages that step took 21 stages and shuffled 139 MB; every click was shuffled four times before the suspects' were picked out.
Fix: Write the suspects first, keep only their clicks before any other join, and hold their tallies until both uses have read them.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 689 -> 580 s, shuffle 1.12 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 2.72 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 404 -> 235 MB; at 6 GB of input CPU 3613 -> 1844 s, shuffle 13.87 -> 2.55 GB, spill 1.48 -> 0.00 GB, read 23.45 -> 15.94 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 923 -> 805 MB; with hot keys, at 1 GB of input CPU 713 -> 545 s, shuffle 1.12 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 2.72 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 404 -> 235 MB.

@@ -21,6 +21,7 @@ from footfall.operators.joins import lookup
 from footfall.sinks import keyed
 from footfall.sinks.keyed import Commit, KeyedStore, KeyedTable, Snapshot
 from footfall.streaming.gate import BLACKLIST, CLOCK, Screen, refuse_disorder
+from footfall.streaming.runner import cached
 
 # Overrides the blacklist: a user is dropped from `blocked_from` on, and null lifts their ban.
 # `changed_at` is the batch of their last edit or ban, and `changed_in` the store's version then.
@@ -83,14 +84,18 @@ def with_staff_edits(
         events = _with_standing_bans(edits, commit, rule)
 
         timed = clicks.withColumns({"batch": batch, "hour": F.floor(batch / HOUR)})
-        placed = _place_in_spells(timed, commit.scratch(_timeline(timed, _spells(events))))
-        suspects = find_suspects(clicks, rule.threshold) if counters is None else counters
-        at_risk = lookup(placed.where("NOT banned"), suspects, USER_DAY, "left_semi")
-        trips = commit.scratch(_find_trips(at_risk, counters, rule.threshold))
+        timeline = commit.scratch(_timeline(timed, _spells(events)))
+        if counters is None:
+            suspects = commit.scratch(find_suspects(clicks, rule.threshold))
+        else:
+            suspects = counters = commit.scratch(counters)
+        at_risk = _place_in_spells(lookup(timed, suspects, USER_DAY, "left_semi"), timeline)
+        with cached(_early_tallies(at_risk.where("NOT banned"), counters, rule.threshold)) as early:
+            trips = commit.scratch(_find_trips(early, rule.threshold))
         _record_changes(events.unionByName(trips, allowMissingColumns=True), commit, rule)
 
         admitted = "NOT banned AND (trip_batch IS NULL OR batch <= trip_batch) AS admitted"
-        screened = lookup(placed, trips, ["user_id", "spell"], "left")
+        screened = lookup(_place_in_spells(timed, timeline), trips, ["user_id", "spell"], "left")
         tripped_by_then = F.col("trip_batch") <= F.lit(commit.marks.get(CLOCK))
         screened = refuse_disorder(screened, tripped_by_then, commit, rule)
         return screened.selectExpr(*clicks.columns, admitted)
@@ -189,12 +194,8 @@ def _place_in_spells(clicks: DataFrame, timeline: DataFrame) -> DataFrame:
     )
 
 
-def _decisive_tallies(clicks: DataFrame, counters: DataFrame | None, threshold: int) -> DataFrame:
-    """Clicks per counter and batch, as far as they can decide a ban.
-
-    A spell is cut where it would trip even without earlier spells, and a counter is left out if
-    all that remains of it cannot reach the threshold.
-    """
+def _early_tallies(clicks: DataFrame, counters: DataFrame | None, threshold: int) -> DataFrame:
+    """Clicks per counter and batch, until a spell alone has given the counter `threshold`."""
     tallies = clicks.groupBy(*COUNTER_KEY, "spell", "batch").agg(F.count("*").alias("clicks"))
     in_order = Window.partitionBy(*COUNTER_KEY, "spell").orderBy("batch")
     numbered = tallies.withColumn("place", F.row_number().over(in_order))
@@ -202,9 +203,19 @@ def _decisive_tallies(clicks: DataFrame, counters: DataFrame | None, threshold:
     if counters is not None:
         tallies, stored = tallies.join(counters, COUNTER_KEY, "left"), F.zeroifnull("click_count")
     in_spell = F.sum("clicks").over(in_order)
-    early = tallies.withColumns({"stored": stored, "in_spell": in_spell}).where(
-        F.col("in_spell") - F.col("clicks") < threshold
+    return (
+        tallies.withColumns({"stored": stored, "in_spell": in_spell})
+        .where(F.col("in_spell") - F.col("clicks") < threshold)
+        .drop("place", "click_count")
     )
+
+
+def _decisive_tallies(early: DataFrame, threshold: int) -> DataFrame:
+    """The `early` tallies that can decide a ban. They are read twice.
+
+    A spell is cut where it would trip even without earlier spells, and a counter is left out if
+    all that remains of it cannot reach the threshold.
+    """
     deadlines = (
         early.where(F.col("stored") + F.col("in_spell") >= threshold)
         .groupBy("user_id", "spell")
@@ -219,7 +230,7 @@ def _decisive_tallies(clicks: DataFrame, counters: DataFrame | None, threshold:
     )
 
 
-def _find_trips(clicks: DataFrame, counters: DataFrame | None, threshold: int) -> DataFrame:
+def _find_trips(early: DataFrame, threshold: int) -> DataFrame:
     """The `trip_batch` of every spell in which the stream bans the user."""
     tally = F.struct(
         "batch",
@@ -228,7 +239,7 @@ def _find_trips(clicks: DataFrame, counters: DataFrame | None, threshold: int) -
         "clicks",
         (threshold - F.col("stored")).alias("allowance"),
     )
-    users = _decisive_tallies(clicks, counters, threshold).groupBy("user_id")
+    users = _decisive_tallies(early, threshold).groupBy("user_id")
     in_order = users.agg(F.sort_array(F.collect_list(tally)).alias("tallies"))
     return in_order.select("user_id", F.inline(F.expr(_TRIPS)))
 
