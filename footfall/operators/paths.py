frequent_page_paths: skip paths whose ending is rare

Symptom: Later passes shuffled every continuation of a frequent path, though most cannot be frequent.
Evidence: On 3,000,000 actions (41 MB), the three later passes shuffled 180 MB to find 2,191 paths.
Fix: Every piece of a frequent path is frequent, so drop a candidate before the shuffle unless its last pages are a frequent path too.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 745 -> 658 s, shuffle 3.36 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.63 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 120 -> 177 MB; at 6 GB of input CPU 2750 -> 2196 s, shuffle 19.86 -> 8.66 GB, spill 0.00 -> 0.00 GB, read 6.06 -> 3.79 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 738 -> 537 MB; with hot keys, at 1 GB of input CPU 703 -> 683 s, shuffle 3.36 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.63 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 120 -> 177 MB.

@@ -45,7 +45,8 @@ def frequent_paths(actions: DataFrame, min_sessions: int = 5, one_in: int = 1000
     """The paths, of any length, that `min_sessions` sessions hold and one of every `one_in`.
 
     Each pass takes the visits at which one of the longest frequent paths so far begins, and counts
-    the paths from there up to twice that length, so a path of n pages takes log n passes.
+    the paths from there up to twice that length, so a path of n pages takes log n passes. Every
+    piece of a frequent path is frequent, so only paths that also end in such a path are counted.
     """
     visits = materialize(page_visits(actions), "visits")
     sessions, starts = visits.selectExpr("count(DISTINCT session)", "sum(size(pages))").first()
@@ -59,6 +60,9 @@ def frequent_paths(actions: DataFrame, min_sessions: int = 5, one_in: int = 1000
             windows = lookup(windows, stems, "stem", "left_semi")
         sizes = F.explode(F.sequence(F.lit(length + 1), F.size("pages")))
         held = windows.withColumn("n", sizes).selectExpr("session", "slice(pages, 1, n) AS pages")
+        if found:
+            endings = held.withColumn("stem", F.slice("pages", -length, length))
+            held = lookup(endings, stems, "stem", "left_semi").drop("stem")
         counts = (
             spread(held, (starts or 0) * length, "session", "pages")
             .groupBy("pages")

@@ -1,5 +1,7 @@
 """What it costs to find long page paths among many sessions that do not follow them."""
 
+from itertools import count
+
 from footfall.operators import paths
 from footfall.sources.schemas import ACTIONS
 from tests.support import clock, frame, rows
@@ -15,3 +17,19 @@ def test_later_passes_shuffle_only_the_visits_on_frequent_paths(spark, shuffled_
     ]
     assert rows(paths.frequent_paths(frame(spark, ACTIONS, records))) == frequent_paths(walks)
     assert len(records) < sum(shuffled_rows) < 4 * len(records)
+
+
+def walked(walks, seconds_per_step: int = 1) -> list[dict]:
+    return [
+        {"session_id": f"s{n}", "page_id": page, "action_time": clock(step * seconds_per_step)}
+        for n, pages in enumerate(walks)
+        for step, page in enumerate(pages)
+    ]
+
+
+def test_paths_with_a_rare_ending_are_not_shuffled(spark, shuffled_rows):
+    rare = count(100)
+    walks = [[page for _ in range(10) for page in (1, 2, next(rare))] for _ in range(100)]
+    records = walked(walks)
+    assert rows(paths.frequent_paths(frame(spark, ACTIONS, records))) == [("1,2", 2, 100, 1.0)]
+    assert len(records) < sum(shuffled_rows) < 3 * len(records)
