stream_blacklist_edits: screen clicks with one small lookup

Symptom: Every output of a micro-batch read the whole timeline of edits again, shuffled all clicks against it and then joined the new bans.
Evidence: The timeline had a row per listed user and hour of clicking: 117,349 rows for 8,000 edits and 2,000,000 messages, read three times and too large to broadcast.
Fix: Keep one timeline row per user, holding the new bans too, and cut it into hours only for users with many edits. Spark still decides by size whether to broadcast it.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 689 -> 580 s, shuffle 1.12 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 2.72 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 404 -> 235 MB; at 6 GB of input CPU 3613 -> 1844 s, shuffle 13.87 -> 2.55 GB, spill 1.48 -> 0.00 GB, read 23.45 -> 15.94 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 923 -> 805 MB; with hot keys, at 1 GB of input CPU 713 -> 545 s, shuffle 1.12 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 2.72 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 404 -> 235 MB.

@@ -47,6 +47,11 @@ DirectChanges = Callable[[Snapshot], DataFrame]
 
 _BEGINNING = -(2**62)
 
+# A click is compared with every spell that starts in its period. That period is all time, unless
+# the user has more than a few edits; then it is the hour.
+_FEW_EDITS = 16
+_ALL_TIME = _BEGINNING
+
 # Walks through one user's `tallies` in batch order, with the clicks admitted so far per counter.
 _TRIPS = """
     aggregate(
@@ -82,22 +87,29 @@ def with_staff_edits(
         reached = in_order.agg(F.max(batch)).first()[0]
         edits = _take_due_edits(read_edits(), direct_changes, reached, commit, rule)
         events = _with_standing_bans(edits, commit, rule)
+        hourly = _much_edited(edits, commit)
+
+        def placed(clicks: DataFrame, events: DataFrame) -> DataFrame:
+            timed = _with_period(clicks.withColumn("batch", batch), "batch", hourly)
+            spells = _with_period(_spells(events), "spell", hourly)
+            return _place_in_spells(timed, commit.scratch(_timeline(timed, spells)))
 
-        timed = clicks.withColumns({"batch": batch, "hour": F.floor(batch / HOUR)})
-        timeline = commit.scratch(_timeline(timed, _spells(events)))
         if counters is None:
             suspects = commit.scratch(find_suspects(clicks, rule.threshold))
         else:
             suspects = counters = commit.scratch(counters)
-        at_risk = _place_in_spells(lookup(timed, suspects, USER_DAY, "left_semi"), timeline)
+        at_risk = placed(
+            lookup(clicks, suspects, USER_DAY, "left_semi"),
+            lookup(events, suspects, "user_id", "left_semi"),
+        )
         with cached(_early_tallies(at_risk.where("NOT banned"), counters, rule.threshold)) as early:
             trips = commit.scratch(_find_trips(early, rule.threshold))
-        _record_changes(events.unionByName(trips, allowMissingColumns=True), commit, rule)
+        events = events.unionByName(trips, allowMissingColumns=True)
+        _record_changes(events, commit, rule)
 
         admitted = "NOT banned AND (trip_batch IS NULL OR batch <= trip_batch) AS admitted"
-        screened = lookup(_place_in_spells(timed, timeline), trips, ["user_id", "spell"], "left")
         tripped_by_then = F.col("trip_batch") <= F.lit(commit.marks.get(CLOCK))
-        screened = refuse_disorder(screened, tripped_by_then, commit, rule)
+        screened = refuse_disorder(placed(clicks, events), tripped_by_then, commit, rule)
         return screened.selectExpr(*clicks.columns, admitted)
 
     return screen
@@ -159,37 +171,52 @@ def _with_standing_bans(edits: DataFrame, commit: Commit, rule: BanRule) -> Data
 
 
 def _spells(events: DataFrame) -> DataFrame:
-    """Where spells begin, and whether they begin `banned`."""
+    """Where spells begin, whether they begin `banned`, and their `trip_batch` if it is known."""
     last = F.max_by("banned", F.struct("new", "edited_at", "edit_id")).alias("banned")
-    return events.groupBy("user_id", "spell").agg(last)
+    return events.groupBy("user_id", "spell").agg(last, F.max("trip_batch").alias("trip_batch"))
+
+
+def _much_edited(edits: DataFrame, commit: Commit) -> DataFrame | None:
+    """The users with more than a few edits, or None if there are none."""
+    users = edits.groupBy("user_id").count().where(F.col("count") > _FEW_EDITS).select("user_id")
+    return None if users.isEmpty() else commit.scratch(users)
+
+
+def _with_period(rows: DataFrame, time: str, hourly: DataFrame | None) -> DataFrame:
+    """Add the `period` that `time` lies in: its hour for the `hourly` users, else all time."""
+    if hourly is None:
+        return rows.withColumn("period", F.lit(_ALL_TIME))
+    marked = lookup(rows, hourly.withColumn("hourly", F.lit(True)), "user_id", "left")
+    period = F.when(F.col("hourly"), F.floor(F.col(time) / HOUR)).otherwise(_ALL_TIME)
+    return marked.withColumn("period", period).drop("hourly")
 
 
 def _timeline(clicks: DataFrame, spells: DataFrame) -> DataFrame:
-    """Per user and hour, the spell `carried` into it and the `starts` of others, one per batch.
+    """Per user and period, the spell `carried` into it and the `starts` of others, one per batch.
 
-    However much a user clicks or is edited, their window has only one row per hour.
+    However much a user clicks, they have one row, or one per hour if they are much edited. So the
+    table grows like the blacklist, and Spark can usually join it without shuffling the clicks.
     """
-    starts = spells.selectExpr(
-        "user_id", f"floor(spell / {HOUR}) AS hour", "struct(spell, banned) AS start"
-    )
-    in_order = Window.partitionBy("user_id").orderBy("hour")
+    starts = spells.selectExpr("user_id", "period", "struct(spell, banned, trip_batch) AS start")
+    in_order = Window.partitionBy("user_id").orderBy("period")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     return (
-        lookup(clicks.select("user_id", "hour"), spells, "user_id", "left_semi")
+        clicks.where(F.col("period") != _ALL_TIME)
+        .select("user_id", "period")
         .unionByName(starts, allowMissingColumns=True)
-        .groupBy("user_id", "hour")
+        .groupBy("user_id", "period")
         .agg(F.collect_list("start").alias("starts"))
         .withColumn("carried", F.max(F.array_max("starts")).over(earlier))
     )
 
 
 def _place_in_spells(clicks: DataFrame, timeline: DataFrame) -> DataFrame:
-    """Add each click's `spell`, and whether that spell began `banned`."""
+    """Add each click's `spell`, whether that spell began `banned`, and its `trip_batch`."""
     begun = F.array_max(F.filter("starts", lambda start: start.spell <= F.col("batch")))
-    current = F.coalesce(begun, "carried")
     return (
-        lookup(clicks, timeline, ["user_id", "hour"], "left")
-        .select(*clicks.columns, current.spell.alias("spell"), current.banned.alias("banned"))
+        lookup(clicks, timeline, ["user_id", "period"], "left")
+        .withColumn("current", F.coalesce(begun, "carried"))
+        .select(*clicks.columns, "current.*")
         .fillna({"spell": _BEGINNING, "banned": False})
     )
 
