frequent_page_paths: shuffle sessions instead of their paths

Symptom: Each pass shuffled one row per occurrence of a path, only to count a session once.
Evidence: On 3,000,000 actions (41 MB), those rows made 113 of the 250 MB shuffled, and sessions that merely cross an hour were stitched together again in every pass.
Fix: Merge a short session's hours into one row once, shuffle that row, and cut it into paths where they are counted. Long sessions stay divided by hour and spread by path, so none fills a task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 745 -> 658 s, shuffle 3.36 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.63 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 120 -> 177 MB; at 6 GB of input CPU 2750 -> 2196 s, shuffle 19.86 -> 8.66 GB, spill 0.00 -> 0.00 GB, read 6.06 -> 3.79 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 738 -> 537 MB; with hot keys, at 1 GB of input CPU 703 -> 683 s, shuffle 3.36 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.63 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 120 -> 177 MB.

@@ -1,5 +1,6 @@
 """The page sequences that many sessions follow."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -11,12 +12,17 @@ from footfall.operators.joins import lookup
 from footfall.operators.sessions import timed_actions
 from footfall.operators.shuffles import spread
 
+# A session with at most this many visits is kept in one row, and a longer one in a row per hour.
+_SHORT = 256
+# A task that cuts up whole sessions holds the stems as well as its paths, so it is given fewer.
+_HEADROOM = 4
+
 
 def page_visits(actions: DataFrame) -> DataFrame:
-    """The `pages` of the visits that each numbered `session` begins in an `hour`, in order.
+    """The `pages` that each numbered `session` visits from an `hour` on, in order.
 
-    Neighbouring actions on one page count once. A session of several hours is `divided`, and only
-    the ends of its hours meet in one task.
+    Neighbouring actions on one page count once. A short session has one row. A long one is
+    `divided` into its hours, and of its busy hours only the ends meet in one task.
     """
     views = timed_actions(actions).where("page_id IS NOT NULL")
     views = views.select("session_id", floor_time("at", HOUR).alias("hour"), "at", "page_id")
@@ -29,48 +35,72 @@ def page_visits(actions: DataFrame) -> DataFrame:
     hours = materialize(hours.withColumn("number", F.monotonically_increasing_id()), "hours")
 
     in_order = Window.partitionBy("session_id").orderBy("hour")
-    ends = hours.withColumns({"entry": F.get("pages", 0), "exit": F.element_at("pages", -1)})
-    seams = ends.select(
-        "number",
-        F.first("number").over(in_order).alias("session"),
-        F.lag("exit").over(in_order).eqNullSafe(F.col("entry")).alias("stays"),
-        (F.count("*").over(Window.partitionBy("session_id")) > 1).alias("divided"),
+    entire = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    first, last = F.get("pages", 0), F.element_at("pages", -1)
+    is_busy = F.size("pages") > _SHORT
+    abridged = F.when(is_busy, F.array(first, last)).otherwise(F.col("pages"))
+    begun = F.expr("IF(stays, slice(pages, 2, size(pages)), pages)")
+    merged = F.flatten(F.collect_list(F.when(~F.col("divided"), begun)).over(entire))
+    seams = (
+        hours.withColumns({"visits": F.size("pages"), "pages": abridged})
+        .withColumns(
+            {
+                "session": F.first("number").over(in_order),
+                "stays": F.lag(last).over(in_order).eqNullSafe(first),
+                "divided": F.sum("visits").over(entire) > _SHORT,
+            }
+        )
+        .withColumn("pages", F.when(F.col("divided"), F.col("pages")).otherwise(merged))
+        .where("divided OR number = session")
+    )
+    seams = materialize(seams.drop("session_id", "visits"), "seams")
+
+    busy = hours.where(is_busy).selectExpr("number", "pages AS unabridged")
+    divided = (
+        seams.where("divided")
+        .join(busy, "number", "left")
+        .withColumn("pages", F.coalesce("unabridged", "pages"))
+        .select("session", "hour", begun.alias("pages"))
     )
-    begun = "IF(stays, slice(pages, 2, size(pages)), pages) AS pages"
-    visits = hours.join(seams, "number").selectExpr("session", "hour", "divided", begun)
-    return visits.where("size(pages) > 0")
+    divided = materialize(divided.where("size(pages) > 0"), "divided")
+    whole = seams.where("NOT divided").selectExpr("session", "hour", "false AS divided", "pages")
+    return whole.unionByName(divided.withColumn("divided", F.lit(True)))
 
 
 def frequent_paths(actions: DataFrame, min_sessions: int = 5, one_in: int = 1000) -> DataFrame:
     """The paths, of any length, that `min_sessions` sessions hold and one of every `one_in`.
 
-    Each pass takes the visits at which one of the longest frequent paths so far begins, and counts
-    the paths from there up to twice that length, so a path of n pages takes log n passes. Every
-    piece of a frequent path is frequent, so only paths that also end in such a path are counted.
+    Each pass takes the longest frequent paths so far as stems and counts the paths of up to twice
+    their length, so a path of n pages takes log n passes. Every piece of a frequent path is
+    frequent, so only paths that begin and end with a stem are counted.
     """
-    visits = materialize(page_visits(actions), "visits")
-    sessions, starts = visits.selectExpr("count(DISTINCT session)", "sum(size(pages))").first()
+    visits = page_visits(actions)
+    whole, divided = visits.where("NOT divided"), visits.where("divided")
+    sessions, starts, divided_visits = visits.selectExpr(
+        "count_if(NOT divided) + count(DISTINCT IF(divided, session, NULL))",
+        "coalesce(sum(size(pages)), 0)",
+        "coalesce(sum(IF(divided, size(pages), 0)), 0)",
+    ).first()
     needed = max(min_sessions, -(-sessions // one_in))
-    found, length = [], 1
+    found, stems, length = [], None, 1
     while starts or not found:
-        windows = _windows(visits, 2 * length).where(F.size("pages") > length)
-        if found:
-            stems = found[-1].where(F.size("pages") == length).selectExpr("pages AS stem")
-            windows = windows.withColumn("stem", F.slice("pages", 1, length))
-            windows = lookup(windows, stems, "stem", "left_semi")
-        sizes = F.explode(F.sequence(F.lit(length + 1), F.size("pages")))
-        held = windows.withColumn("n", sizes).selectExpr("session", "slice(pages, 1, n) AS pages")
-        if found:
-            endings = held.withColumn("stem", F.slice("pages", -length, length))
-            held = lookup(endings, stems, "stem", "left_semi").drop("stem")
+        # Short sessions are shuffled before they are cut up, and their paths stay in that task.
+        # A plain join keeps that partitioning, which a lookup would hide.
+        short = whole.where(F.size("pages") > length)
+        short = spread(short, _HEADROOM * starts * length, "session")
+        short = _paths(short.withColumn("own", F.size("pages")), length, stems, DataFrame.join)
+        long = _paths(_continued(divided, 2 * length), length, stems, lookup)
+        long = spread(long, min(starts, divided_visits) * length, "session", "pages")
         counts = (
-            spread(held, (starts or 0) * length, "session", "pages")
+            _held(short)
+            .union(_held(long))
             .groupBy("pages")
-            .agg(F.count_distinct("session").alias("session_count"), F.count("*").alias("starts"))
+            .agg(F.count("*").alias("session_count"), F.sum("starts").alias("starts"))
         )
         found.append(materialize(counts.where(F.col("session_count") >= needed), "paths"))
         length *= 2
-        starts = found[-1].where(F.size("pages") == length).agg(F.sum("starts")).first()[0]
+        longest = found[-1].where(F.size("pages") == length)
+        stems, starts = longest.selectExpr("pages AS stem"), longest.agg(F.sum("starts")).first()[0]
     return reduce(DataFrame.union, found).select(
         F.array_join(F.col("pages").cast("array<string>"), ",").alias("page_path"),
         F.size("pages").alias("path_length"),
@@ -79,17 +109,41 @@ def frequent_paths(actions: DataFrame, min_sessions: int = 5, one_in: int = 1000
     )
 
 
-def _windows(visits: DataFrame, width: int) -> DataFrame:
-    """For every visit, its `session` and up to `width` `pages` from it onwards."""
+def _continued(divided: DataFrame, width: int) -> DataFrame:
+    """Each hour's `pages`: its `own` visits, then the `width - 1` that follow in its `session`."""
     # Every hour holds a visit, so a window ends within the next `width - 1` of them.
     later = Window.partitionBy("session").orderBy("hour").rowsBetween(1, width - 1)
     ahead = F.slice(F.flatten(F.collect_list("head").over(later)), 1, width - 1)
-    divided = visits.where("divided")
     heads = divided.withColumn("head", F.slice("pages", 1, width - 1))
     sequels = heads.select("session", "hour", ahead.alias("ahead"))
-    continued = divided.join(sequels, ["session", "hour"]).selectExpr(
+    return divided.join(sequels, ["session", "hour"]).selectExpr(
         "session", "size(pages) AS own", "concat(pages, ahead) AS pages"
     )
-    whole = visits.where("NOT divided").selectExpr("session", "size(pages) AS own", "pages")
-    placed = whole.union(continued).withColumn("place", F.explode(F.sequence(F.lit(1), "own")))
+
+
+def _windows(visits: DataFrame, width: int) -> DataFrame:
+    """For each of a row's `own` visits, its `session` and up to `width` `pages` from it onwards."""
+    placed = visits.withColumn("place", F.explode(F.sequence(F.lit(1), "own")))
     return placed.select("session", F.slice("pages", F.col("place"), width).alias("pages"))
+
+
+def _paths(
+    visits: DataFrame, length: int, stems: DataFrame | None, join: Callable[..., DataFrame]
+) -> DataFrame:
+    """Every path of over `length` `pages`, and at most twice that, with a stem at both its ends."""
+
+    def with_stem_at(place: int, rows: DataFrame) -> DataFrame:
+        if stems is None:
+            return rows
+        marked = rows.withColumn("stem", F.slice("pages", place, length))
+        return join(marked, stems, "stem", "left_semi").drop("stem")
+
+    windows = with_stem_at(1, _windows(visits, 2 * length).where(F.size("pages") > length))
+    sizes = F.explode(F.sequence(F.lit(length + 1), F.size("pages")))
+    paths = windows.withColumn("n", sizes).selectExpr("session", "slice(pages, 1, n) AS pages")
+    return with_stem_at(-length, paths)
+
+
+def _held(paths: DataFrame) -> DataFrame:
+    """One row per session and path, with the number of visits at which it `starts`."""
+    return paths.groupBy("session", "pages").agg(F.count("*").alias("starts"))

@@ -1,6 +1,10 @@
 """What it costs to find long page paths among many sessions that do not follow them."""
 
-from itertools import count
+import random
+from collections import defaultdict
+from itertools import count, groupby
+
+import pytest
 
 from footfall.operators import paths
 from footfall.sources.schemas import ACTIONS
@@ -33,3 +37,43 @@ def test_paths_with_a_rare_ending_are_not_shuffled(spark, shuffled_rows):
     records = walked(walks)
     assert rows(paths.frequent_paths(frame(spark, ACTIONS, records))) == [("1,2", 2, 100, 1.0)]
     assert len(records) < sum(shuffled_rows) < 3 * len(records)
+
+
+def test_short_sessions_are_not_shuffled_path_by_path(spark, shuffled_rows):
+    walks = [range(12)] * 300
+    records = walked(walks, 400)
+    assert rows(paths.frequent_paths(frame(spark, ACTIONS, records))) == frequent_paths(walks)
+    assert len(records) < sum(shuffled_rows) < 2 * len(records)
+
+
+def test_long_and_short_sessions_count_alike_across_their_hours(spark):
+    rng, records, walks = random.Random(7), [], []
+    # Steps and the seconds between them: busy hours, quiet hours, and hours of a single action.
+    shapes = [(900, 5), (500, 1), (450, 900), (400, 3600), (330, 10), (60, 1000), (9, 3600), (1, 1)]
+    for number, (steps, seconds) in enumerate(shapes):
+        walks.append([rng.randrange(4) for _ in range(steps)])
+        records += [action | {"session_id": f"s{number}"} for action in walked(walks[-1:], seconds)]
+    actions = frame(spark, ACTIONS, records)
+    assert rows(paths.frequent_paths(actions)) == frequent_paths(walks)
+
+    sessions = defaultdict(list)
+    for session, _, divided, pages in rows(paths.page_visits(actions)):
+        assert divided or session not in sessions
+        sessions[session] += pages
+    assert sorted(sessions.values()) == sorted([page for page, _ in groupby(w)] for w in walks)
+
+
+@pytest.mark.parametrize("sessions", [0, 6])
+def test_null_empty_and_repeated_actions_change_no_path(spark, sessions):
+    walks = [[-1, 2**62, 2**62, 0, -1, 2**62]] * sessions
+    # These broken actions are made up for the test.
+    flaws = [
+        {"session_id": None},
+        {"session_id": ""},
+        {"page_id": None},
+        {"action_time": None},
+        {"action_time": "2019-02-30 00:00:00"},
+    ]
+    broken = [action | flaw for action in walked([[7, 8]] * 9) for flaw in flaws]
+    actions = frame(spark, ACTIONS, walked(walks, 1800) * 2 + broken)
+    assert rows(paths.frequent_paths(actions)) == frequent_paths(walks)
