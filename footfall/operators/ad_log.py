ad_ban_lifting_job: read each message of the topic once

Symptom: Every micro-batch was fetched and matched against the line format twice, once for clicks and once for rejects.
Evidence: On 2,000,000 messages, the second pass read all of them again to find 6,842 malformed lines.
Fix: Keep the malformed messages beside the parsed clicks that the gate already holds, and take the rejects from there.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 989 -> 674 s, shuffle 1.80 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 4.45 -> 3.23 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 436 -> 302 MB; at 6 GB of input CPU 4896 -> 2379 s, shuffle 19.46 -> 4.08 GB, spill 1.23 -> 0.00 GB, read 27.31 -> 18.79 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 1342 -> 1040 MB; with hot keys, at 1 GB of input CPU 1130 -> 694 s, shuffle 1.80 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 4.45 -> 3.23 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 436 -> 302 MB.

@@ -15,16 +15,22 @@ from footfall.functions.evaluation import evaluated_once
 from footfall.functions.times import UTC, day_of
 
 
-def parse_clicks(messages: DataFrame, zone: str = UTC) -> DataFrame:
-    """One typed click per well-formed message, with its calendar day in the given time zone."""
+def parse_clicks(messages: DataFrame, zone: str = UTC, keep_malformed: bool = False) -> DataFrame:
+    """One typed click per well-formed message, with its calendar day in the given time zone.
+
+    With `keep_malformed`, the other messages stay too. They have null fields and keep their
+    `raw_line`, which is left empty for clicks.
+    """
     line = F.col("raw_line")
     event_time, *texts = click_fields(F.col("fields"))
     day = day_of(event_time, zone).alias("click_day")
-    return (
-        messages.where(is_click_line(line))
-        .withColumn("fields", evaluated_once(split_fields(line)))
-        .select("message_id", "arrived_at", event_time, day, *texts)
-    )
+    fields, columns = split_fields(line), ["message_id", "arrived_at", event_time, day, *texts]
+    if keep_malformed:
+        fields = F.when(is_click_line(line), fields)
+        columns.append(F.when(F.isnull("fields"), line).otherwise("").alias("raw_line"))
+    else:
+        messages = messages.where(is_click_line(line))
+    return messages.withColumn("fields", evaluated_once(fields)).select(columns)
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:

@@ -42,11 +42,22 @@ class BanRule:
 DEFAULT_RULE = BanRule()
 
 
-def batched_clicks(messages: DataFrame, rule: BanRule = DEFAULT_RULE) -> DataFrame:
-    """The parsed clicks, with the `batch_start` of their arrival in place of their exact times."""
+def batched_clicks(
+    messages: DataFrame, rule: BanRule = DEFAULT_RULE, keep_malformed: bool = False
+) -> DataFrame:
+    """The parsed clicks, with the `batch_start` of their arrival in place of their exact times.
+
+    With `keep_malformed`, the other messages stay too, without a `click_day`. The columns
+    `arrived_at` and `raw_line` then hold their values, and mean nothing for clicks.
+    """
     start = floor_time("arrived_at", rule.interval_seconds)
-    clicks = parse_clicks(messages, rule.zone).withColumn("batch_start", start)
-    return clicks.drop("arrived_at", "event_time")
+    clicks = parse_clicks(messages, rule.zone, keep_malformed).withColumn("batch_start", start)
+    if not keep_malformed:
+        return clicks.drop("arrived_at", "event_time")
+    # Unlike a null, a constant takes next to no room in a cache.
+    epoch = F.timestamp_seconds(F.lit(0))
+    arrival = F.when(F.isnull("click_day"), F.col("arrived_at")).otherwise(epoch)
+    return clicks.withColumn("arrived_at", arrival).drop("event_time")
 
 
 def count_clicks(clicks: DataFrame, by: Sequence[str]) -> DataFrame:

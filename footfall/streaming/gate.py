@@ -23,10 +23,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions import store_keys
 from footfall.operators import bans
+from footfall.operators.ad_log import rejected_messages
 from footfall.operators.bans import COUNTER_KEY, DEFAULT_RULE, BanRule
 from footfall.operators.joins import lookup
 from footfall.sinks import keyed
 from footfall.sinks.keyed import Commit, KeyedStore, KeyedTable, Snapshot, covering
+from footfall.sources.schemas import AD_LOG
 from footfall.streaming.runner import StreamRun, cached, into_store
 
 # The mark that holds the start of the newest screened batch, in epoch seconds.
@@ -53,16 +55,24 @@ GATE_TABLES = (COUNTERS, BLACKLIST, INHERITED_COUNTERS)
 
 @dataclass(frozen=True)
 class GatedBatch:
-    """A micro-batch after the gate: its `messages`, and their `clicks` flagged as `admitted`."""
+    """A micro-batch after the gate: its `messages`, and their `clicks` flagged as `admitted`.
+
+    If the `malformed` messages were set aside while parsing, finding rejects needs no second read.
+    """
 
     messages: DataFrame
     clicks: DataFrame
     rule: BanRule
+    malformed: DataFrame | None = None
 
     @property
     def admitted(self) -> DataFrame:
         return self.clicks.where("admitted")
 
+    @property
+    def rejects(self) -> DataFrame:
+        return rejected_messages(self.messages if self.malformed is None else self.malformed)
+
 
 Output = Callable[[GatedBatch, Commit], None]
 # Given a micro-batch's clicks and its `counters_at_risk`, records new bans and adds `admitted`.
@@ -164,11 +174,13 @@ def start_gate(
     """
 
     def update(batch: DataFrame, commit: Commit) -> None:
-        with cached(bans.batched_clicks(batch, rule)) as clicks:
+        with cached(bans.batched_clicks(batch, rule, keep_malformed=True)) as parsed:
+            clicks = parsed.where("click_day IS NOT NULL").drop("arrived_at", "raw_line")
+            malformed = parsed.where("click_day IS NULL").select(*AD_LOG.columns)
             counters = None
             if commit.before.has(COUNTERS) or commit.before.has(INHERITED_COUNTERS):
                 counters = counters_at_risk(commit, clicks, rule.threshold)
-            gated = GatedBatch(batch, screen(clicks, counters, commit, rule), rule)
+            gated = GatedBatch(batch, screen(clicks, counters, commit, rule), rule, malformed)
             write_outputs(gated, commit, [add_counters, advance_clock(clicks), *outputs])
             if afterwards:
                 afterwards(gated, commit)

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from footfall.functions import store_keys
 from footfall.functions.times import floor_time
 from footfall.operators import serving
-from footfall.operators.ad_log import rejected_messages
 from footfall.operators.bans import COUNTER_KEY, count_clicks
 from footfall.operators.joins import lookup
 from footfall.operators.leaderboards import BOARD_KEY, CITY_COUNT_KEY, area_boards, area_totals
@@ -78,7 +77,7 @@ def open_ad_store(spark: SparkSession, path: str) -> KeyedStore:
 
 def keep_rejects(batch: GatedBatch, commit: Commit) -> None:
     """Keep the malformed messages with their reasons."""
-    commit.append(REJECTS, rejected_messages(batch.messages))
+    commit.append(REJECTS, batch.rejects)
 
 
 def upsert_city_counts(batch: GatedBatch, commit: Commit) -> None:
@@ -130,7 +129,7 @@ def add_to_ledger(batch: GatedBatch, commit: Commit) -> None:
     start = floor_time("arrived_at", batch.rule.interval_seconds)
     events = (
         batch.clicks.selectExpr("batch_start", "IF(admitted, 'admitted', 'dropped') AS event")
-        .union(rejected_messages(batch.messages).select(start, F.lit("rejected")))
+        .union(batch.rejects.select(start, F.lit("rejected")))
         .union(commit.changes.read(BLACKLIST).select("ban_batch", F.lit("ban")))
     )
     event = F.col("event")

@@ -4,6 +4,7 @@ import datetime
 import math
 import os
 import time
+from collections import Counter
 from itertools import batched, pairwise
 from pathlib import Path
 
@@ -137,6 +138,21 @@ def test_the_gate_and_all_its_outputs(spark, feed, pieces, awkward_dir):
     assert rows(served.read()) == rows(exported.read())
 
 
+@pytest.mark.parametrize("clicks", [[], [line(), line("", area="")]])
+def test_the_job_reads_each_message_once_for_clicks_and_rejects(spark, feed, clicks):
+    # The malformed lines are made up for this test.
+    reasons = {None: "empty", "": "empty", "too short": "short", line(at="soon"): "bad_time"}
+    messages = [*numbered((0, text) for text in [*reasons, *clicks]) * 2, (None, None, None)]
+    store = outputs.open_ad_store(spark, feed.folder / "store")
+    feed.send(messages)
+    query = ad_stream.start(feed.topic, store, feed.run)
+    query.awaitTermination()
+    rejects = [(*message, reasons[message[2]]) for message in messages if message[2] in reasons]
+    assert Counter(rows(store.read_log(outputs.REJECTS))) == Counter(rejects)
+    assert rows(store.read(gate.COUNTERS).select("click_count")) == [(2,)] * len(clicks)
+    assert sum(progress.numInputRows for progress in query.recentProgress) == len(messages)
+
+
 def test_a_throttled_replay_stays_exact_while_its_commits_are_merged(spark, feed, log, awkward_dir):
     for piece in batched(log, math.ceil(len(log) / 9)):
         feed.send(piece)
